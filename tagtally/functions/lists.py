@@ -26,3 +26,8 @@ def with_total_marker(values: Column | str) -> Column:
     as the counts per element.
     """
     return F.concat(or_empty(values), F.array(F.lit(None).cast("string")))
+
+
+def after_position(values: Column | str, position: Column) -> Column:
+    """The elements that follow the one at ``position``, which counts from 0."""
+    return F.slice(values, position + 2, F.size(values))

@@ -74,3 +74,8 @@ def studio_rollup(games: DataFrame) -> DataFrame:
         .agg(F.sum("games").alias("games"))
         .select(sum(F.col(level).isNotNull().cast("int") for level in levels).alias("depth"), "*")
     )
+
+
+def newest_period(games: DataFrame) -> int | None:
+    """The greatest ``batch_id``; none if there are no games."""
+    return games.agg(F.max("batch_id")).first()[0]
