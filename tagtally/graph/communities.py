@@ -11,10 +11,17 @@ from tagtally.graph.weighted import WeightedGraph
 from tagtally.operators.skew import with_group_stats
 from tagtally.storage import ScratchTable, checkpoint
 
-# Moving stops when all possible moves together promise less modularity than this.
+# Moving stops when a sweep promises or brings less modularity than this.
 MIN_GAIN = 1e-3
 
-MAX_SWEEPS = 20
+# A node moves only to gain this share of its strength. Many nodes that are all but indifferent
+# would otherwise flock to the same community at once, and make it worse.
+MIN_NODE_GAIN = 0.01
+
+# Moves made at the same time can undo each other. A sweep that fails is tried again with fewer.
+MOVING_SHARES = (1.0, 0.5, 0.5, 0.25, 0.25, 0.1)
+
+FLOAT_NOISE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -44,19 +51,12 @@ def communities(graph: WeightedGraph) -> DataFrame:
 def _divide(graph: WeightedGraph) -> tuple[DataFrame, float]:
     """Move single nodes while that helps, then do the same with whole communities as nodes."""
     best = start = _assess(graph, graph.nodes.withColumn("community", F.col("node")))
-    moving_share = 1.0
-    for sweep in range(MAX_SWEEPS):
-        if best.promised_gain < MIN_GAIN:
+    while best.promised_gain >= MIN_GAIN and (better := _sweep(graph, best)):
+        gained = better.modularity - best.modularity
+        best.table.remove()
+        best = better
+        if gained < MIN_GAIN:
             break
-        moves = uniform("node", F.lit(sweep)) < moving_share
-        moved = F.when(moves, F.col("choice")).otherwise(F.col("community"))
-        worse = _assess(graph, best.table.rows.withColumn("community", moved))
-        if worse.modularity > best.modularity:
-            best, worse = worse, best
-        else:
-            # Moves made at the same time have undone each other, so try fewer.
-            moving_share = max(moving_share / 2, 0.25)
-        worse.table.remove()
 
     members = checkpoint(best.table.rows.select("node", "community"))
     best.table.remove()
@@ -75,50 +75,53 @@ def _divide(graph: WeightedGraph) -> tuple[DataFrame, float]:
     return checkpoint(members.drop("part")), modularity
 
 
+def _sweep(graph: WeightedGraph, division: _Division) -> _Division | None:
+    """The division after nodes have followed their choice; none if no attempt improves on it."""
+    for attempt, share in enumerate(MOVING_SHARES):
+        moves = uniform("node", "volume", F.lit(attempt)) < share
+        moved = F.when(moves, F.col("choice")).otherwise(F.col("community"))
+        outcome = _assess(graph, division.table.rows.withColumn("community", moved))
+        if outcome.modularity > division.modularity + FLOAT_NOISE:
+            return outcome
+        outcome.table.remove()
+    return None
+
+
 def _assess(graph: WeightedGraph, members: DataFrame) -> _Division:
-    """Score a division, and find for each node the neighbouring community that suits it best."""
-    members = checkpoint(
-        with_group_stats(
-            members.select("node", "strength", "shards", "community"),
-            ["community"],
-            ["node"],
-            volume=F.sum("strength"),
-        )
-    )
-    to_itself = F.col("sender") == F.col("node")
-    ties = (
-        graph.send(members, F.col("community").alias("option"), F.col("volume").alias("option_volume"))
+    """Score a division, and find for each node the neighbouring community that suits it best.
+
+    A community's ``volume`` is the strength of its nodes. Its worth to a node is the weight of
+    the links between them (``tie``), less what random links would give.
+    """
+    members = members.selectExpr("node", "strength", "shards", "community")
+    members = checkpoint(with_group_stats(members, ["community"], ["node"], volume=F.sum("strength")))
+    share = f"strength / {graph.total_strength}"
+
+    # A lone node only joins a greater community, or two of them would just swap places.
+    is_open = """option != community
+        AND (volume > strength OR (option_volume, option) > (volume, community))"""
+    worth = f"tie - {share} * option_volume"
+    worth_of_staying = f"own_tie - {share} * (volume - strength)"
+    table = ScratchTable(
+        graph.send(members, "community AS option", "volume AS option_volume")
         .groupBy("node", "option", "option_volume")
         .agg(
-            F.sum(F.when(to_itself, 0).otherwise(F.col("weight"))).alias("tie"),
-            F.sum(F.when(to_itself, F.col("weight")).otherwise(0)).alias("loop"),
+            F.expr("sum(if(sender = node, 0, weight)) AS tie"),
+            F.expr("sum(if(sender = node, weight, 0)) AS self_tie"),
         )
         .join(members, "node")
-    )
-
-    share = F.col("strength") / graph.total_strength
-    is_own = F.col("option") == F.col("community")
-    # A lone node only joins a greater community, or two of them would just swap places.
-    is_open = ~is_own & (
-        (F.col("volume") > F.col("strength"))
-        | (F.struct("option_volume", "option") > F.struct("volume", "community"))
-    )
-    worth = F.col("tie") - share * F.col("option_volume")
-    nodes = ties.groupBy(*members.columns).agg(
-        F.sum(F.when(is_own, F.col("tie")).otherwise(0)).alias("own_tie"),
-        F.sum("loop").alias("loop"),
-        F.max(F.when(is_open, F.struct(worth.alias("worth"), "option"))).alias("best"),
-    )
-
-    worth_of_staying = F.col("own_tie") - share * (F.col("volume") - F.col("strength"))
-    gain = F.greatest(F.col("best.worth") - worth_of_staying, F.lit(0.0))
-    table = ScratchTable(
-        nodes.select(
-            *members.columns,
-            F.when(gain > 0, F.col("best.option")).otherwise(F.col("community")).alias("choice"),
-            (F.col("own_tie") + F.col("loop") - share * F.col("volume")).alias("surplus"),
-            (2 * gain).alias("gain"),
+        .groupBy(members.columns)
+        .agg(
+            F.expr("sum(if(option = community, tie, 0)) AS own_tie"),
+            F.expr("sum(self_tie) AS self_tie"),
+            F.expr(f"max(if({is_open}, struct({worth} AS worth, option), null)) AS best"),
+        )
+        .selectExpr("*", f"best.worth - ({worth_of_staying}) AS gain")
+        .selectExpr(
+            "* EXCEPT (own_tie, self_tie, best)",
+            f"if(gain > {MIN_NODE_GAIN} * strength, best.option, community) AS choice",
+            f"own_tie + self_tie - {share} * volume AS surplus",
         )
     )
-    surplus, gains = table.rows.agg(F.sum("surplus"), F.sum("gain")).first()
-    return _Division(table, surplus / graph.total_strength, gains / graph.total_strength)
+    surplus, gain = table.rows.selectExpr("sum(surplus)", "sum(if(choice = community, 0, gain))").first()
+    return _Division(table, surplus / graph.total_strength, 2 * gain / graph.total_strength)

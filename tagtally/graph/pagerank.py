@@ -1,5 +1,7 @@
 """Weighted PageRank of an undirected graph."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,43 +18,44 @@ def pagerank(graph: WeightedGraph, damping: float = 0.85, tolerance: float = 1e-
     graph this system is symmetric once each node is weighted by 1 / strength, so conjugate
     gradients solve it in a fraction of the passes that power iteration takes. The variant of
     Chronopoulos and Gear (1989) used here needs one pass over the links and one sum per step.
+    Scores move along ``heading``, and residuals along its image under the system, ``drift``.
     """
-    state = graph.nodes.withColumns({name: F.lit(0.0) for name in ("score", "heading", "drift")})
     if graph.node_count == 0:
-        return state.select("node", "score")
+        return graph.nodes.selectExpr("node", "0D AS score")
     restart = (1 - damping) / graph.node_count
-    state = state.withColumn("residual", F.lit(restart))
-
-    residual, strength = F.col("residual"), F.col("strength")
-    image = residual - damping * F.col("inflow")
+    state = graph.nodes.selectExpr(
+        "*", "0D AS score", f"{restart}D AS residual", "0D AS heading", "0D AS drift"
+    )
     kept = [F.max(name).alias(name) for name in state.columns if name != "node"]
-    norm = step = None
+    image = f"(residual - {damping}D * inflow)"
+
+    norm = step = math.inf
     for _ in range(MAX_PASSES):
-        received = graph.send(state, (residual / strength).alias("flow"))
         state = checkpoint(
-            received.select("node", (F.col("flow") * F.col("weight")).alias("inflow"))
+            graph.send(state, "residual / strength AS flow")
+            .selectExpr("node", "flow * weight AS inflow")
             .unionByName(state, allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.sum("inflow").alias("inflow"), *kept)
+            .agg(F.expr("sum(inflow) AS inflow"), *kept)
         )
-        new_norm, curvature, largest = state.agg(
-            F.sum(residual * residual / strength), F.sum(residual * image / strength), F.max(F.abs(residual))
+        new_norm, curvature, largest = state.selectExpr(
+            "sum(residual * residual / strength)",
+            f"sum(residual * {image} / strength)",
+            "max(abs(residual))",
         ).first()
         # The residual feeds the error as the restart feeds the score, so this bounds every node.
         if largest <= tolerance * restart:
             return state.select("node", "score")
 
-        carry = new_norm / norm if norm else 0.0
-        step = new_norm / (curvature - (carry * new_norm / step if step else 0.0))
-        norm = new_norm
-        heading = residual + carry * F.col("heading")
-        drift = image + carry * F.col("drift")
-        state = state.withColumns(
-            {
-                "heading": heading,
-                "drift": drift,
-                "score": F.col("score") + step * heading,
-                "residual": residual - step * drift,
-            }
-        ).drop("inflow")
+        carry = new_norm / norm
+        norm, step = new_norm, new_norm / (curvature - carry * new_norm / step)
+        state = state.selectExpr(
+            "* EXCEPT (heading, drift, inflow)",
+            f"residual + {carry}D * heading AS heading",
+            f"{image} + {carry}D * drift AS drift",
+        ).selectExpr(
+            "* EXCEPT (score, residual)",
+            f"score + {step}D * heading AS score",
+            f"residual - {step}D * drift AS residual",
+        )
     raise RuntimeError(f"PageRank did not converge in {MAX_PASSES} passes")

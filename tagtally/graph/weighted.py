@@ -38,21 +38,19 @@ class WeightedGraph:
                 F.ceil(F.count("*") / shard_links).cast("int").alias("shards"),
             )
         )
-        self.node_count, self.total_strength, most_shards = self.nodes.agg(
-            F.count("*"), F.sum("strength"), F.max("shards")
-        ).first()
+        self.node_count, self.total_strength = self.nodes.agg(F.count("*"), F.sum("strength")).first()
 
-        shard = F.lit(0)
-        if self.node_count and most_shards > 1:
-            hubs = self.nodes.where("shards > 1").select("node", "shards")
-            arcs = arcs.join(broadcast_if_small(hubs), "node", "left")
-            shard = F.pmod(F.hash("neighbour"), F.coalesce("shards", F.lit(1)))
+        hubs = self.nodes.where("shards > 1").select("node", "shards")
+        shard = F.pmod(F.hash("neighbour"), F.coalesce("shards", F.lit(1)))
         self._arcs = (
-            arcs.select("node", shard.alias("shard"), "neighbour", "weight")
+            arcs.join(broadcast_if_small(hubs), "node", "left")
+            .select("node", shard.alias("shard"), "neighbour", "weight")
             .repartition("node", "shard")
             .sortWithinPartitions("node", "shard")
             .persist()
         )
+        # The planner learns how a cached table is partitioned only once it has been computed.
+        self._arcs.count()
 
     def __enter__(self) -> "WeightedGraph":
         return self
@@ -61,14 +59,15 @@ class WeightedGraph:
         self._arcs.unpersist()
         self._table.remove()
 
-    def send(self, state: DataFrame, *values: Column | str) -> DataFrame:
+    def send(self, state: DataFrame, *values: str) -> DataFrame:
         """Each ``node`` with the ``values`` of each ``sender`` linked to it, and the ``weight``.
 
-        ``state`` has a row per sender, with the columns ``node`` and ``shards``.
+        ``state`` has a row per sender, with the columns ``node`` and ``shards`` and any that the
+        SQL expressions ``values`` use.
         """
-        shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+        sent = state.selectExpr("node", "explode(sequence(0, shards - 1)) AS shard", *values)
         return (
-            self._arcs.join(state.select("node", shard, *values).hint("merge"), ["node", "shard"])
+            self._arcs.join(sent.hint("merge"), ["node", "shard"])
             .withColumnRenamed("node", "sender")
             .withColumnRenamed("neighbour", "node")
             .drop("shard")

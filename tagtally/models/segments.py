@@ -26,10 +26,9 @@ def studio_segments(games: DataFrame, role: str, segments: int = 16) -> DataFram
     vectors = ScratchTable(_unit_vectors(games_per_pair(games, role), role)).rows
     if vectors.isEmpty():
         return vectors.select(role, F.lit(0).alias("cluster"))
-    means = KMeans(
-        k=segments, maxIter=MAX_PASSES, tol=SETTLED_DISTANCE, seed=SEED, predictionCol="cluster"
-    )
-    return means.fit(vectors).transform(vectors).select(role, "cluster")
+    # The block solver fails if there are fewer distinct vectors than segments.
+    means = KMeans(k=segments, maxIter=MAX_PASSES, tol=SETTLED_DISTANCE, seed=SEED, solver="row")
+    return means.fit(vectors).transform(vectors).select(role, F.col("prediction").alias("cluster"))
 
 
 def _unit_vectors(counts: DataFrame, role: str) -> DataFrame:

@@ -16,14 +16,15 @@ DELETE = "delete"
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Each game as its latest change leaves it. A ``deleted`` game has null lists."""
-    deleted = F.col("op") == DELETE
-    version = F.struct(
-        *CHANGE_ORDER,
-        deleted.alias("deleted"),
-        *[F.when(~deleted, F.col(name)).alias(name) for name in LISTS],
+    order = ", ".join(CHANGE_ORDER)
+    latest = F.expr(f"max_by(struct(op, {order}, {', '.join(LISTS)}), struct({order})) AS latest")
+    lists = [f"if(op = '{DELETE}', null, {name}) AS {name}" for name in LISTS]
+    return (
+        changes.groupBy("game_id")
+        .agg(latest)
+        .select("game_id", "latest.*")
+        .selectExpr("game_id", *lists, *CHANGE_ORDER, f"op = '{DELETE}' AS deleted")
     )
-    latest = F.max_by(version, F.struct(*CHANGE_ORDER))
-    return changes.groupBy("game_id").agg(latest.alias("latest")).select("game_id", "latest.*")
 
 
 def tag_intervals(games: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,8 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +19,8 @@ def null_safe_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join on equally named ``keys`` in which null matches null."""
     aliases = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    joined = left.join(right.withColumnsRenamed(aliases), reduce(operator.and_, same), how)
-    return joined.drop(*aliases.values())
+    same = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
+    return left.join(right.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())
 
 
 def with_group_stats(
@@ -55,6 +52,5 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     A join with them then leaves the other side where it lies. Larger rows come back as they are
     and join by shuffle. Measuring runs a job, so ``rows`` should be cached.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= limit else rows
+    size = rows.selectExpr(f"sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES})").first()[0]
+    return F.broadcast(rows) if (size or 0) <= limit else rows

@@ -15,7 +15,7 @@ from tagtally.streaming.incremental import (
     DeduplicatedTotalsJob,
     DeveloperProfileJob,
 )
-from tagtally.streaming.job import scratch_locations
+from tagtally.streaming.job import Locations
 from tagtally.streaming.landing import LandingJob
 from tagtally.streaming.monitors import (
     DeveloperHistoryJob,
@@ -30,7 +30,7 @@ from tagtally.streaming.totals import AllTotalsJob, WarmStartJob
 
 def tag_word_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw documents: each word's total, and its count in the last batch that had it."""
-    return backfill(WordJob(spark, *scratch_locations(spark)), read_game_docs(spark, data_dir))
+    return backfill(WordJob(Locations.scratch(spark)), read_game_docs(spark, data_dir))
 
 
 TAG_WORD_JOB_SQL = f"""
@@ -42,7 +42,7 @@ TAG_WORD_JOB_SQL = f"""
 
 def developer_tag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw documents: the running totals of each developer's whole tags."""
-    return backfill(DeveloperJob(spark, *scratch_locations(spark)), read_game_docs(spark, data_dir))
+    return backfill(DeveloperJob(Locations.scratch(spark)), read_game_docs(spark, data_dir))
 
 
 DEVELOPER_TAG_JOB_SQL = f"SELECT * FROM {sql.pair_totals('developer', sql.DECODED_DOCUMENTS)}"
@@ -50,7 +50,7 @@ DEVELOPER_TAG_JOB_SQL = f"SELECT * FROM {sql.pair_totals('developer', sql.DECODE
 
 def publisher_tag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw documents: the running totals of each publisher's whole tags."""
-    return backfill(PublisherJob(spark, *scratch_locations(spark)), read_game_docs(spark, data_dir))
+    return backfill(PublisherJob(Locations.scratch(spark)), read_game_docs(spark, data_dir))
 
 
 PUBLISHER_TAG_JOB_SQL = f"SELECT * FROM {sql.pair_totals('publisher', sql.DECODED_DOCUMENTS)}"
@@ -58,7 +58,7 @@ PUBLISHER_TAG_JOB_SQL = f"SELECT * FROM {sql.pair_totals('publisher', sql.DECODE
 
 def tag_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the twenty commonest words of each batch, and return what was shown."""
-    return backfill(PreviewJob(spark, *scratch_locations(spark)), read_games(spark, data_dir))
+    return backfill(PreviewJob(Locations.scratch(spark)), read_games(spark, data_dir))
 
 
 TAG_PREVIEW_JOB_SQL = f"""
@@ -70,7 +70,7 @@ TAG_PREVIEW_JOB_SQL = f"""
 
 def all_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word, developer and publisher totals, fed by a single stream of the catalog."""
-    return backfill(AllTotalsJob(spark, *scratch_locations(spark)), read_games(spark, data_dir))
+    return backfill(AllTotalsJob(Locations.scratch(spark)), read_games(spark, data_dir))
 
 
 ALL_TOTALS_JOB_SQL = f"""
@@ -81,7 +81,7 @@ ALL_TOTALS_JOB_SQL = f"""
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word totals at a crash halfway through the stream, and after resuming from it."""
-    return recovery_drill(read_games(spark, data_dir), *scratch_locations(spark))
+    return recovery_drill(read_games(spark, data_dir), Locations.scratch(spark))
 
 
 STREAM_RESUME_SQL = f"""
@@ -95,7 +95,7 @@ STREAM_RESUME_SQL = f"""
 def stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw delivery, landed exactly once in a table that later jobs can replay."""
     documents = read_table(spark, data_dir, "game_docs")
-    return backfill(LandingJob(spark, *scratch_locations(spark)), documents)
+    return backfill(LandingJob(Locations.scratch(spark)), documents)
 
 
 STREAM_SCAN_SQL = "SELECT doc_id, batch_id, payload FROM game_docs"
@@ -103,7 +103,7 @@ STREAM_SCAN_SQL = "SELECT doc_id, batch_id, payload FROM game_docs"
 
 def developer_tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full snapshot of the running developer totals for each batch."""
-    job = DeveloperHistoryJob(spark, *scratch_locations(spark))
+    job = DeveloperHistoryJob(Locations.scratch(spark))
     return backfill(job, read_games(spark, data_dir))
 
 
@@ -116,7 +116,7 @@ DEVELOPER_TAG_HISTORY_SQL = f"""
 
 def stream_developer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per developer with all its running tag totals."""
-    job = DeveloperProfileJob(spark, *scratch_locations(spark))
+    job = DeveloperProfileJob(Locations.scratch(spark))
     return backfill(job, read_games(spark, data_dir))
 
 
@@ -127,7 +127,7 @@ STREAM_DEVELOPER_PROFILES_SQL = f"""
 
 def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publisher totals that go on from the stored table."""
-    job = WarmStartJob(spark, *scratch_locations(spark))
+    job = WarmStartJob(Locations.scratch(spark))
     job.start_from(read_table(spark, data_dir, "stored_publisher_tags"))
     return backfill(job, read_games(spark, data_dir))
 
@@ -141,7 +141,7 @@ STREAM_WARM_START_SQL = f"""
 
 def stream_corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publisher totals kept right while games are inserted, retagged and deleted."""
-    job = CorrectedTotalsJob(spark, *scratch_locations(spark))
+    job = CorrectedTotalsJob(Locations.scratch(spark))
     job.start_from(read_games(spark, data_dir))
     return backfill(job, read_table(spark, data_dir, "game_changes"))
 
@@ -151,7 +151,7 @@ STREAM_CORRECTED_TOTALS_SQL = f"SELECT * FROM {sql.pair_totals('publisher', sql.
 
 def stream_deduplicated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per whole tag, each counted once although some are delivered again."""
-    job = DeduplicatedTotalsJob(spark, *scratch_locations(spark))
+    job = DeduplicatedTotalsJob(Locations.scratch(spark))
     return backfill(job, read_game_docs(spark, data_dir))
 
 
@@ -165,7 +165,7 @@ STREAM_DEDUPLICATED_TOTALS_SQL = f"""
 
 def stream_word_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words so far, after each batch."""
-    return backfill(LeaderboardJob(spark, *scratch_locations(spark)), read_games(spark, data_dir))
+    return backfill(LeaderboardJob(Locations.scratch(spark)), read_games(spark, data_dir))
 
 
 STREAM_WORD_LEADERBOARD_SQL = f"""
@@ -179,7 +179,7 @@ STREAM_WORD_LEADERBOARD_SQL = f"""
 
 def stream_new_publisher_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each tag that an already known publisher carries for the first time."""
-    return backfill(NewTagAlertJob(spark, *scratch_locations(spark)), read_games(spark, data_dir))
+    return backfill(NewTagAlertJob(Locations.scratch(spark)), read_games(spark, data_dir))
 
 
 STREAM_NEW_PUBLISHER_TAGS_SQL = f"""
@@ -191,7 +191,7 @@ STREAM_NEW_PUBLISHER_TAGS_SQL = f"""
 
 def stream_sliding_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over sliding 24-hour windows of crawl time, corrected for late games."""
-    job = SlidingWordCountJob(spark, *scratch_locations(spark))
+    job = SlidingWordCountJob(Locations.scratch(spark))
     return backfill(job, read_games(spark, data_dir))
 
 
@@ -204,7 +204,7 @@ STREAM_SLIDING_WORD_COUNTS_SQL = f"""
 
 def stream_closed_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final games per hour and whole tag, without the games that came too late."""
-    return backfill(ClosedHourJob(spark, *scratch_locations(spark)), read_games(spark, data_dir))
+    return backfill(ClosedHourJob(Locations.scratch(spark)), read_games(spark, data_dir))
 
 
 STREAM_CLOSED_HOUR_COUNTS_SQL = f"""
@@ -222,4 +222,4 @@ STREAM_CLOSED_HOUR_COUNTS_SQL = f"""
 
 def stream_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent publisher-tag pairs, tracked with state of a fixed size."""
-    return backfill(HeavyPairsJob(spark, *scratch_locations(spark)), read_games(spark, data_dir))
+    return backfill(HeavyPairsJob(Locations.scratch(spark)), read_games(spark, data_dir))

@@ -46,6 +46,7 @@ class BatchTable:
         self.schema = StructType.fromDDL(schema)
         self.retention = retention
         self._columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        self._sizes: dict[Part, int] = {}
         self._written: dict[Part, OwnFolder] = {}
         self._hidden_since: dict[Part, float] = {}
         self.refresh()
@@ -91,7 +92,9 @@ class BatchTable:
         return f"{self.folder.path}/{part.name}"
 
     def size(self, part: Part) -> int:
-        return (self.folder / part.name).usage().bytes
+        if part not in self._sizes:
+            self._sizes[part] = (self.folder / part.name).usage().bytes
+        return self._sizes[part]
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of ``batch``."""
@@ -128,4 +131,5 @@ class BatchTable:
             if now - self._hidden_since.setdefault(part, now) > self.retention:
                 self._written.pop(part).remove()
                 self._parts.remove(part)
+                self._sizes.pop(part, None)
                 del self._hidden_since[part]

@@ -1,16 +1,11 @@
 """A written copy of the catalog that follows a change feed."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.operators.changes import CHANGE_ORDER, latest_changes
-from tagtally.operators.skew import broadcast_if_small
+from tagtally.operators.changes import latest_changes
 from tagtally.sinks.keyed_table import KeyedTable
 from tagtally.sources.tables import LISTS, LISTS_SCHEMA
-from tagtally.storage import cached
 
 SCHEMA = f"game_id bigint, {LISTS_SCHEMA}, changed_at timestamp, change_id bigint, deleted boolean"
 
@@ -35,15 +30,14 @@ class CatalogCopy:
 
     def apply(self, changes: DataFrame) -> None:
         """Merge ``changes`` in. Repeated and outdated changes do nothing."""
-        with self.updates(changes) as updates:
-            self.table.upsert(updates)
+        self.table.upsert(self.updates(changes))
 
-    @contextmanager
-    def updates(self, changes: DataFrame, before: int | None = None) -> Iterator[DataFrame]:
+    def updates(self, changes: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that ``changes`` would write, each with the row it replaces as struct ``old``."""
-        with cached(latest_changes(changes)) as latest:
-            stored = self.table.lookup(broadcast_if_small(latest.select("game_id")), before)
-            old = stored.select("game_id", F.struct(*CHANGE_ORDER, *LISTS).alias("old"))
-            old_order = F.struct(*[F.col("old")[name].alias(name) for name in CHANGE_ORDER])
-            # Null fields sort first, so any change is newer than a new or unchanged game.
-            yield latest.join(old, "game_id", "left").where(F.struct(*CHANGE_ORDER) > old_order)
+        stored = self.table.lookup(changes.select("game_id").distinct(), before)
+        # Null fields sort first, so any change is newer than a new or an unchanged game.
+        return (
+            latest_changes(changes)
+            .join(stored.selectExpr("game_id", "struct(*) AS old"), "game_id", "left")
+            .where("(changed_at, change_id) > (old.changed_at, old.change_id)")
+        )

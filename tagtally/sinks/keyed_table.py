@@ -1,17 +1,21 @@
 """Upserts by key on plain Parquet."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.operators.skew import null_safe_join
+from tagtally.operators.skew import broadcast_if_small, null_safe_join
 from tagtally.sinks.batch_table import INITIAL_BATCH, RETENTION_SECONDS, BatchTable, Part
 
 # A table is compacted when a read would have to merge this many parts.
 MAX_PARTS = 16
 
 
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT _deleted").drop("_deleted", "_batch")
+
+
 class KeyedTable:
     """A table with one row per value of ``keys``, in which null is a key like any other.
 
@@ -30,64 +34,62 @@ class KeyedTable:
     ):
         self.log = BatchTable(spark, path, f"{schema}, _deleted boolean, _batch bigint", retention)
         self.keys = list(keys)
-        self.columns = self.log.schema.names[:-2]
         self.max_parts = max_parts
+        self._key_columns = [F.col(key) for key in keys]
+        self._newest_values = [
+            F.max_by(name, "_batch").alias(name) for name in self.log.schema.names if name not in keys
+        ]
 
     def initialize(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, unless it has been written before."""
         if self.log.last_batch is None:
             self.upsert(rows, INITIAL_BATCH)
 
-    def upsert(
-        self, rows: DataFrame, batch: int | None = None, delete_if: Column | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, batch: int | None = None, delete_if: str = "false") -> None:
         """Replace or insert ``rows``, whose keys must be distinct, in one atomic step.
 
-        A row that meets ``delete_if`` removes its key instead. A streaming job passes the number
-        of its ``batch``, so that a replay takes the place of the first attempt.
+        A row that meets the SQL condition ``delete_if`` removes its key instead. A streaming job
+        passes the number of its ``batch``, so that a replay takes the place of the first attempt.
         """
         last_batch = self.log.last_batch
         if batch is None:
             batch = 0 if last_batch is None else last_batch + 1
         if len(self.log.parts()) >= self.max_parts and batch > last_batch:
             self._compact()
-        deleted = F.lit(False) if delete_if is None else F.coalesce(delete_if, F.lit(False))
-        self.log.append(rows.withColumns({"_deleted": deleted, "_batch": F.lit(batch)}), batch)
+        marked = rows.selectExpr("*", f"({delete_if}) IS TRUE AS _deleted", f"{batch} AS _batch")
+        self.log.append(marked, batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` the given batch."""
-        return self._without_deleted(self._newest(self.log.parts(before), self.log.scan))
+        return _visible(self._merge(self.log.parts(before)))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of ``read`` whose keys are among the rows ``wanted``.
+        """The rows of ``read`` whose keys occur in the rows ``wanted``, which are read twice.
 
-        The other keys are dropped before any merging. If ``wanted`` is marked for broadcast,
-        the table is scanned but not shuffled.
+        Other keys are dropped before any merging. If the wanted keys are few enough to be
+        broadcast, the table is scanned but not shuffled.
         """
+        parts = self.log.parts(before)
+        rows = self.log.scan(parts)
+        if parts:
+            keys = broadcast_if_small(wanted.select(self._key_columns))
+            rows = null_safe_join(rows, keys, self.keys, "semi")
+        return _visible(self._newest_per_key(rows) if len(parts) > 1 else rows)
 
-        def scan(parts: Sequence[Part]) -> DataFrame:
-            return null_safe_join(self.log.scan(parts), wanted.select(self.keys), self.keys, "semi")
-
-        return self._without_deleted(self._newest(self.log.parts(before), scan))
-
-    def _without_deleted(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_deleted")).select(self.columns)
+    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self._key_columns).agg(*self._newest_values)
 
-    def _newest(
-        self, parts: Sequence[Part], scan: Callable[[Sequence[Part]], DataFrame]
-    ) -> DataFrame:
+    def _merge(self, parts: Sequence[Part]) -> DataFrame:
         """The newest row of each key in ``parts``, deletions included."""
         if len(parts) <= 1:
-            return scan(parts)
-        oldest_size, *newer_sizes = map(self.log.size, parts)
-        if oldest_size > sum(newer_sizes):
-            # The bulk of the table is only filtered, which needs no shuffle if the rest is small.
-            newer_keys = scan(parts[1:]).select(self.keys)
-            unchanged = null_safe_join(scan(parts[:1]), newer_keys, self.keys, "anti")
-            return unchanged.unionByName(self._newest(parts[1:], scan))
-        values = [name for name in self.log.schema.names if name not in self.keys]
-        newest = [F.max_by(name, "_batch").alias(name) for name in values]
-        return scan(parts).groupBy(self.keys).agg(*newest)
+            return self.log.scan(parts)
+        oldest, *newer = parts
+        if self.log.size(oldest) <= sum(map(self.log.size, newer)):
+            return self._newest_per_key(self.log.scan(parts))
+        # The bulk of the table is only filtered, which needs no shuffle if the rest is small.
+        newer_keys = self.log.scan(newer).select(self._key_columns)
+        unchanged = null_safe_join(self.log.scan([oldest]), newer_keys, self.keys, "anti")
+        return unchanged.unionByName(self._merge(newer))
 
     def _compact(self) -> None:
         """Merge the newest parts, going back until a part is over twice their size.
@@ -99,7 +101,7 @@ class KeyedTable:
         start = max(len(parts) - 2, 0)
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
-        merged = self._newest(parts[start:], self.log.scan)
+        merged = self._merge(parts[start:])
         if start == 0:
-            merged = merged.where(~F.col("_deleted"))
+            merged = merged.where("NOT _deleted")
         self.log.replace(merged, parts[-1].last, since=parts[start].first)

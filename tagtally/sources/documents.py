@@ -42,7 +42,8 @@ def stream_documents(
     The option ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` bounds the size of a batch.
     """
     reader = spark.readStream.format(file_format).schema(schema)
-    return reader.option("recursiveFileLookup", "true").options(**(options or {})).load(path)
+    reader = reader.options(recursiveFileLookup="true", mode="FAILFAST")
+    return reader.options(**(options or {})).load(path)
 
 
 def stream_json_lines(

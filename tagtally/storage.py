@@ -73,31 +73,46 @@ class OwnFolder(Folder):
         self._fs.delete(self._path, True)
 
 
-def shared_folder(spark: SparkSession) -> Folder:
+_scratch_roots: dict[tuple[str, str], OwnFolder] = {}
+
+
+def shared_path(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
     A local session that names none gets a temporary folder. On a cluster that would be a
     different folder on each machine, so there the setting is required.
     """
     context = spark.sparkContext
-    path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    path = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if path is None:
         if context.master != "local" and not context.master.startswith("local["):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="tagtally-")
-    if context.getCheckpointDir() is None:
+    if in_use is None:
         context.setCheckpointDir(path)
-    return Folder(spark, path)
+    return path
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A fresh path in the shared folder."""
-    return (shared_folder(spark) / f"tagtally-{spark.sparkContext.applicationId}").new_child(purpose)
+    """A fresh path within this process's own part of the shared folder."""
+    shared = shared_path(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _scratch_roots:
+        _scratch_roots[key] = Folder(spark, shared).new_child("tagtally")
+    return _scratch_roots[key].new_child(purpose)
+
+
+def remove_scratch() -> None:
+    """Remove every ``scratch_folder``. Results are read lazily from there, so use them first."""
+    while _scratch_roots:
+        _, root = _scratch_roots.popitem()
+        root.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
+    shared_path(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -116,7 +131,8 @@ class ScratchTable:
 
     This costs a little more than ``checkpoint``, but the result is compressed, is read column
     by column, can be removed, and tells the optimizer its true size. Loops that join a result
-    with itself need the last: estimated sizes would multiply with every pass.
+    with itself need the last: estimated sizes would multiply with every pass. A ``with`` block
+    gets the rows and removes the table at its end.
     """
 
     def __init__(self, rows: DataFrame):
@@ -125,5 +141,11 @@ class ScratchTable:
         rows.write.parquet(self.folder.path)
         self.rows = spark.read.schema(rows.schema).parquet(self.folder.path)
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
     def remove(self) -> None:
         self.folder.remove()

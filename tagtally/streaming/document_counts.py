@@ -2,7 +2,7 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,7 +11,7 @@ from tagtally.operators.documents import decode
 from tagtally.sinks.console import show_counts
 from tagtally.sources.documents import RAW_SCHEMA
 from tagtally.storage import cached
-from tagtally.streaming.job import StreamJob, each_batch
+from tagtally.streaming.job import Locations, StreamJob, each_batch
 
 
 class DocumentCountJob(StreamJob):
@@ -22,16 +22,17 @@ class DocumentCountJob(StreamJob):
     reports each batch's own counts and records the documents that could not be decoded.
     """
 
+    input_table = "game_docs"
     input_columns = ("doc_id", "batch_id", "payload")
     name: str
     keys: tuple[str, ...]
     preview_rows: int
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
+    def __init__(self, locations: Locations):
+        super().__init__(locations)
         self.counts_schema = "".join(f"{key} string, " for key in self.keys) + "count bigint"
-        self.totals = self.keyed_table(f"{self.name}_totals", self.counts_schema, self.keys)
-        self.undecodable = self.batch_table(f"{self.name}_undecodable", RAW_SCHEMA)
+        self.totals = locations.keyed_table(f"{self.name}_totals", self.counts_schema, self.keys)
+        self.undecodable = locations.batch_table(f"{self.name}_undecodable", RAW_SCHEMA)
 
     @abstractmethod
     def count(self, games: DataFrame) -> DataFrame:
@@ -64,9 +65,9 @@ class WordJob(DocumentCountJob):
     keys = ("tag",)
     preview_rows = 10
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        self.latest = self.keyed_table("word_latest_period", self.counts_schema, self.keys)
+    def __init__(self, locations: Locations):
+        super().__init__(locations)
+        self.latest = locations.keyed_table("word_latest_period", self.counts_schema, self.keys)
 
     def count(self, games: DataFrame) -> DataFrame:
         return word_counts(games)

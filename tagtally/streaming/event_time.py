@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagtally.operators import expand
 from tagtally.sinks.batch_table import INITIAL_BATCH
 from tagtally.storage import cached
-from tagtally.streaming.job import StreamJob, each_batch
+from tagtally.streaming.job import Locations, StreamJob, each_batch
 
 MICROSECOND = timedelta(microseconds=1)
 HOUR_MICROS = timedelta(hours=1) // MICROSECOND
@@ -25,9 +25,9 @@ class SlidingWordCountJob(StreamJob):
     window = "24 hours"
     slide = "6 hours"
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        self.counts = self.keyed_table(
+    def __init__(self, locations: Locations):
+        super().__init__(locations)
+        self.counts = locations.keyed_table(
             "sliding_word_counts",
             "window_start timestamp, tag string, count bigint",
             ["window_start", "tag"],
@@ -60,11 +60,11 @@ class ClosedHourJob(StreamJob):
     input_columns = ("game_id", "batch_id", "crawled_at", "tags")
     grace = timedelta(hours=6)
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        self.closed = self.batch_table("closed_hours", "hour_start timestamp, tag string, games bigint")
-        self.open = self.batch_table("open_hours", "hour bigint, tag string, games bigint")
-        self.set_aside = self.batch_table(
+    def __init__(self, locations: Locations):
+        super().__init__(locations)
+        self.closed = locations.batch_table("closed_hours", "hour_start timestamp, tag string, games bigint")
+        self.open = locations.batch_table("open_hours", "hour bigint, tag string, games bigint")
+        self.set_aside = locations.batch_table(
             "set_aside_games",
             "game_id bigint, batch_id bigint, crawled_at timestamp, tags array<string>, reason string",
         )

@@ -1,12 +1,12 @@
 """The most frequent pairs of a stream, from state that does not grow with the number of keys."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagtally.operators import expand
 from tagtally.sources.tables import LISTS
-from tagtally.streaming.job import StreamJob, each_batch
+from tagtally.streaming.job import Locations, StreamJob, each_batch
 
 
 class HeavyPairsJob(StreamJob):
@@ -24,9 +24,9 @@ class HeavyPairsJob(StreamJob):
     # A key is listed if its estimate reaches one in this many pairs.
     listed_one_in = 4000
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        self.summary = self.batch_table(
+    def __init__(self, locations: Locations):
+        super().__init__(locations)
+        self.summary = locations.batch_table(
             "heavy_pair_summary", "publisher string, tag string, estimate bigint"
         )
 

@@ -5,29 +5,27 @@ the tables as they were before the batch, and upserts the outcome. A replay read
 and so writes the same rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagtally.operators import expand
 from tagtally.operators.counts import pair_counts, profiles
 from tagtally.operators.documents import decode
-from tagtally.operators.skew import broadcast_if_small
 from tagtally.sinks.catalog import CatalogCopy
 from tagtally.sinks.keyed_table import KeyedTable
 from tagtally.sources.tables import LISTS
-from tagtally.storage import cached
-from tagtally.streaming.job import StreamJob, each_batch
+from tagtally.storage import ScratchTable, cached
+from tagtally.streaming.job import Locations, StreamJob, each_batch
 from tagtally.streaming.totals import pair_totals_schema
 
 
 def add_to_totals(totals: KeyedTable, amounts: DataFrame, value: str, batch: int) -> None:
     """Add signed ``amounts`` to column ``value`` of a table, and delete the keys that reach 0."""
     total = F.sum(value).alias(value)
-    with cached(amounts.groupBy(totals.keys).agg(total).where(F.col(value) != 0)) as net:
-        before = totals.lookup(broadcast_if_small(net.select(totals.keys)), before=batch)
-        after = net.unionByName(before).groupBy(totals.keys).agg(total)
-        totals.upsert(after, batch, delete_if=F.col(value) == 0)
+    with cached(amounts.groupBy(totals.keys).agg(total).where(f"{value} != 0")) as net:
+        after = net.unionByName(totals.lookup(net, before=batch)).groupBy(totals.keys).agg(total)
+        totals.upsert(after, batch, delete_if=f"{value} = 0")
 
 
 class DeveloperProfileJob(StreamJob):
@@ -36,9 +34,9 @@ class DeveloperProfileJob(StreamJob):
     input_columns = ("developer", "tags")
     default_period = "5 seconds"
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        self.profiles = self.keyed_table(
+    def __init__(self, locations: Locations):
+        super().__init__(locations)
+        self.profiles = locations.keyed_table(
             "developer_profiles",
             "developer string, profile array<struct<tag: string, count: bigint>>",
             ["developer"],
@@ -52,8 +50,7 @@ class DeveloperProfileJob(StreamJob):
 
     def _merge(self, games: DataFrame, batch: int) -> None:
         with cached(pair_counts(games, "developer")) as arrivals:
-            developers = broadcast_if_small(arrivals.select("developer").distinct())
-            before = self.profiles.lookup(developers, before=batch)
+            before = self.profiles.lookup(arrivals.select("developer").distinct(), before=batch)
             totals = (
                 arrivals.unionByName(before.select("developer", F.inline("profile")))
                 .groupBy("developer", "tag")
@@ -70,13 +67,14 @@ class DeduplicatedTotalsJob(StreamJob):
     ``dropDuplicates`` would leave to chance.
     """
 
+    input_table = "game_docs"
     input_columns = ("doc_id", "batch_id", "payload")
     default_period = "5 seconds"
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        self.counted = self.keyed_table("counted_documents", "doc_id bigint", ["doc_id"])
-        self.totals = self.keyed_table("tag_documents", "tag string, documents bigint", ["tag"])
+    def __init__(self, locations: Locations):
+        super().__init__(locations)
+        self.counted = locations.keyed_table("counted_documents", "doc_id bigint", ["doc_id"])
+        self.totals = locations.keyed_table("tag_documents", "tag string, documents bigint", ["tag"])
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         deliveries = decode(source, ("tags",)).where("is_object").select(*self.input_columns, "tags")
@@ -88,8 +86,8 @@ class DeduplicatedTotalsJob(StreamJob):
     def _count_new(self, deliveries: DataFrame, batch: int) -> None:
         first_tags = F.min_by("tags", F.struct("batch_id", "payload")).alias("tags")
         with cached(deliveries.groupBy("doc_id").agg(first_tags)) as documents:
-            known = self.counted.lookup(broadcast_if_small(documents.select("doc_id")), before=batch)
-            with cached(documents.join(known, "doc_id", "anti")) as new:
+            known = self.counted.lookup(documents, before=batch)
+            with ScratchTable(documents.join(known, "doc_id", "anti")) as new:
                 self.counted.upsert(new, batch)
                 tags = expand.distinct_tags(new).withColumn("documents", F.lit(1))
                 add_to_totals(self.totals, tags, "documents", batch)
@@ -101,13 +99,14 @@ class CorrectedTotalsJob(StreamJob):
     A change takes back the pairs of the version that it replaces and adds its own.
     """
 
+    input_table = "game_changes"
     input_columns = ("change_id", "game_id", "changed_at", "op", *LISTS)
     default_period = "5 seconds"
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        self.catalog = CatalogCopy(spark, f"{output}/current_games")
-        self.totals = self.keyed_table(
+    def __init__(self, locations: Locations):
+        super().__init__(locations)
+        self.catalog = CatalogCopy(self.spark, f"{locations.output}/current_games")
+        self.totals = locations.keyed_table(
             "publisher_totals", pair_totals_schema("publisher"), ["publisher", "tag"]
         )
 
@@ -123,9 +122,11 @@ class CorrectedTotalsJob(StreamJob):
         return self.totals.read()
 
     def _correct(self, changes: DataFrame, batch: int) -> None:
-        added = F.struct(F.lit(1).alias("count"), *LISTS)
-        taken_back = F.struct(F.lit(-1).alias("count"), *[F.col("old")[name].alias(name) for name in LISTS])
-        with self.catalog.updates(changes, before=batch) as updates, cached(updates):
+        with ScratchTable(self.catalog.updates(changes, before=batch)) as updates:
             self.catalog.table.upsert(updates, batch)
-            versions = updates.select(F.inline(F.array(added, taken_back)))
-            add_to_totals(self.totals, expand.pairs(versions, "publisher", ["count"]), "count", batch)
+            versions = updates.selectExpr(
+                """stack(2, 1, developer, publisher, tags, -1, old.developer, old.publisher, old.tags)
+                AS (count, developer, publisher, tags)"""
+            )
+            corrections = expand.pairs(versions, "publisher", ["count"])
+            add_to_totals(self.totals, corrections, "count", batch)

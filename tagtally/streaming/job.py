@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tagtally.session import default_settings
 from tagtally.sinks.batch_table import BatchTable
 from tagtally.sinks.keyed_table import KeyedTable
+from tagtally.sources.document_store import Collection, DocumentStore
 from tagtally.storage import scratch_folder
 
 # Running totals never drop a key, so their state belongs on disk rather than on the heap, and a
@@ -23,10 +25,31 @@ STATE_SETTINGS = {
 }
 
 
-def scratch_locations(spark: SparkSession) -> tuple[str, str]:
-    """A fresh output and checkpoint location in the shared folder, for a job that runs once."""
-    path = scratch_folder(spark, "job").path
-    return f"{path}/output", f"{path}/checkpoint"
+@dataclass(frozen=True)
+class Locations:
+    """Where a job keeps its tables (``output``) and its progress (``checkpoint``).
+
+    With a ``store``, keyed results go to its collections rather than to Parquet.
+    """
+
+    spark: SparkSession
+    output: str
+    checkpoint: str
+    store: DocumentStore | None = None
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Locations":
+        """Fresh locations in the shared folder, for a job that need not be resumed later."""
+        path = scratch_folder(spark, "job").path
+        return cls(spark, f"{path}/output", f"{path}/checkpoint")
+
+    def batch_table(self, name: str, schema: str) -> BatchTable:
+        return BatchTable(self.spark, f"{self.output}/{name}", schema)
+
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable | Collection:
+        if self.store:
+            return Collection(self.store, name, schema, keys)
+        return KeyedTable(self.spark, f"{self.output}/{name}", schema, keys)
 
 
 def each_batch(
@@ -36,14 +59,21 @@ def each_batch(
     return rows.writeStream.outputMode(mode).foreachBatch(handle)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all ``queries`` have ended, and raise as soon as any has failed."""
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(timeout=1)]
+
+
 class StreamJob(ABC):
-    """A job that keeps result tables under ``output`` and its progress under ``checkpoint``.
+    """A job that turns a stream into result tables.
 
-    Started again on the same two locations, a job goes on where it stopped. Spark then replays
+    Started again on the same locations, a job goes on where it stopped. Spark then replays
     the batch that was in flight, and the tables take the replay in place of the first attempt.
     """
 
-    # The columns that the job needs from its source.
+    # The table whose schema the job's source has, and the columns that the job needs of it.
+    input_table = "games"
     input_columns: tuple[str, ...]
 
     # Options for a file source, unless the caller has others.
@@ -51,10 +81,9 @@ class StreamJob(ABC):
 
     default_period = "500 milliseconds"
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        self.spark = spark
-        self.output = output
-        self.checkpoint = checkpoint
+    def __init__(self, locations: Locations):
+        self.spark = locations.spark
+        self.checkpoint = locations.checkpoint
 
     @abstractmethod
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
@@ -90,11 +119,4 @@ class StreamJob(ABC):
     def run(self, source: DataFrame, period: str | None = None, once: bool = False) -> None:
         """Run the job until it ends. If one of its queries fails, stop the others and raise."""
         with self.running(source, period, once) as queries:
-            while queries := [query for query in queries if not query.awaitTermination(1)]:
-                pass
-
-    def batch_table(self, name: str, schema: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.output}/{name}", schema)
-
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/{name}", schema, keys)
+            await_all(queries)

@@ -1,21 +1,22 @@
 """Landing raw deliveries in a table from which other jobs can replay them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagtally.sources.documents import RAW_SCHEMA
-from tagtally.streaming.job import StreamJob
+from tagtally.streaming.job import Locations, StreamJob
 
 
 class LandingJob(StreamJob):
     """Copies every delivery, unchanged and exactly once, to a table partitioned by ``batch_id``."""
 
+    input_table = "game_docs"
     input_columns = ("doc_id", "batch_id", "payload")
     source_options = {"maxFilesPerTrigger": "10000"}
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        self.path = f"{output}/landed_documents"
+    def __init__(self, locations: Locations):
+        super().__init__(locations)
+        self.path = f"{locations.output}/landed_documents"
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         writer = source.select(*self.input_columns).writeStream.format("parquet")

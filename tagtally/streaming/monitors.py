@@ -4,7 +4,7 @@ Their output is labelled with the ``batch_id`` of the games, or with the greates
 spans several periods.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,7 +17,7 @@ from tagtally.operators.skew import broadcast_if_small
 from tagtally.sinks.console import show_counts
 from tagtally.sources.tables import LISTS
 from tagtally.storage import cached
-from tagtally.streaming.job import StreamJob, each_batch
+from tagtally.streaming.job import Locations, StreamJob, each_batch
 
 
 class PreviewJob(StreamJob):
@@ -26,9 +26,9 @@ class PreviewJob(StreamJob):
     input_columns = ("batch_id", "tags")
     lines = 20
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        self.shown = self.batch_table(
+    def __init__(self, locations: Locations):
+        super().__init__(locations)
+        self.shown = locations.batch_table(
             "word_previews", "batch_id bigint, line_no int, tag string, count bigint"
         )
 
@@ -55,9 +55,9 @@ class LeaderboardJob(StreamJob):
     input_columns = ("batch_id", "tags")
     places = 10
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        self.boards = self.batch_table(
+    def __init__(self, locations: Locations):
+        super().__init__(locations)
+        self.boards = locations.batch_table(
             "word_leaderboards", "batch_id bigint, rank int, tag string, count bigint"
         )
 
@@ -93,9 +93,9 @@ class DeveloperHistoryJob(StreamJob):
     input_columns = ("batch_id", "developer", "tags")
     default_period = "5 seconds"
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        self.history = self.batch_table(
+    def __init__(self, locations: Locations):
+        super().__init__(locations)
+        self.history = locations.batch_table(
             "developer_history", "batch_id bigint, developer string, tag string, count bigint"
         )
 
@@ -126,9 +126,9 @@ class NewTagAlertJob(StreamJob):
 
     input_columns = ("batch_id", *LISTS)
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        self.alerts = self.batch_table(
+    def __init__(self, locations: Locations):
+        super().__init__(locations)
+        self.alerts = locations.batch_table(
             "new_tag_alerts", "publisher string, tag string, batch_id bigint, count bigint"
         )
 

@@ -1,9 +1,10 @@
 """A drill that shows, on the storage at hand, that a crashed job resumes with right totals."""
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtally.streaming.job import Locations
 from tagtally.streaming.replay import Replay
 from tagtally.streaming.totals import WordTotalsJob
 
@@ -11,8 +12,8 @@ from tagtally.streaming.totals import WordTotalsJob
 class _CrashingJob(WordTotalsJob):
     """Fails at the worst moment: its table has the batch, its checkpoint has not recorded that."""
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str, crash_in_batch: int):
-        super().__init__(spark, output, checkpoint)
+    def __init__(self, locations: Locations, crash_in_batch: int):
+        super().__init__(locations)
         self.crash_in_batch = crash_in_batch
         self.crashed = False
 
@@ -23,15 +24,14 @@ class _CrashingJob(WordTotalsJob):
             raise InterruptedError("planned crash of the recovery drill")
 
 
-def recovery_drill(games: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def recovery_drill(games: DataFrame, locations: Locations) -> DataFrame:
     """Count words, crash halfway through the periods of ``games``, and resume from what was saved.
 
     Returns each word with its ``count_at_stop`` and its final ``count``.
     """
-    spark = games.sparkSession
     with Replay(games.select("batch_id", "tags")) as replay:
         half = (len(replay.periods) + 1) // 2
-        first_run = _CrashingJob(spark, output, checkpoint, crash_in_batch=half - 1)
+        first_run = _CrashingJob(locations, crash_in_batch=half - 1)
         try:
             replay.feed(first_run, replay.periods[:half])
         except StreamingQueryException:
@@ -39,7 +39,7 @@ def recovery_drill(games: DataFrame, output: str, checkpoint: str) -> DataFrame:
                 raise
         at_stop = first_run.result().withColumnRenamed("count", "count_at_stop")
 
-        second_run = WordTotalsJob(spark, output, checkpoint)
+        second_run = WordTotalsJob(locations)
         replay.feed(second_run, replay.periods[half:])
 
     return (

@@ -1,6 +1,6 @@
 """Jobs that keep running totals of a stream of games in Spark's state and in keyed tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,7 +10,7 @@ from tagtally.sinks.batch_table import INITIAL_BATCH
 from tagtally.sources.documents import stream_documents
 from tagtally.sources.tables import LISTS
 from tagtally.storage import cached
-from tagtally.streaming.job import StreamJob, each_batch
+from tagtally.streaming.job import Locations, StreamJob, each_batch
 
 WORD_TOTALS_SCHEMA = "tag string, count bigint"
 
@@ -24,9 +24,9 @@ class WordTotalsJob(StreamJob):
 
     input_columns = ("tags",)
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        self.totals = self.keyed_table("word_totals", WORD_TOTALS_SCHEMA, ["tag"])
+    def __init__(self, locations: Locations):
+        super().__init__(locations)
+        self.totals = locations.keyed_table("word_totals", WORD_TOTALS_SCHEMA, ["tag"])
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         return {"word_totals": each_batch(word_counts(source), self.save)}
@@ -46,10 +46,10 @@ class AllTotalsJob(StreamJob):
 
     input_columns = LISTS
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
-        self.tables = {"word": self.keyed_table("word_totals", WORD_TOTALS_SCHEMA, ["tag"])} | {
-            role: self.keyed_table(f"{role}_totals", pair_totals_schema(role), [role, "tag"])
+    def __init__(self, locations: Locations):
+        super().__init__(locations)
+        self.tables = {"word": locations.keyed_table("word_totals", WORD_TOTALS_SCHEMA, ["tag"])} | {
+            role: locations.keyed_table(f"{role}_totals", pair_totals_schema(role), [role, "tag"])
             for role in expand.ROLES
         }
 
@@ -77,11 +77,11 @@ class WarmStartJob(StreamJob):
 
     input_columns = LISTS
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
-        super().__init__(spark, output, checkpoint)
+    def __init__(self, locations: Locations):
+        super().__init__(locations)
         schema = pair_totals_schema("publisher")
-        self.opening = self.batch_table("publisher_opening_totals", schema)
-        self.totals = self.keyed_table("publisher_totals", schema, ["publisher", "tag"])
+        self.opening = locations.batch_table("publisher_opening_totals", schema)
+        self.totals = locations.keyed_table("publisher_totals", schema, ["publisher", "tag"])
 
     def start_from(self, stored: DataFrame) -> None:
         """Take over the ``stored`` totals. Only the first call for an output location counts."""
