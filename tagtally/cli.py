@@ -12,7 +12,7 @@ from tagtally import plans
 from tagtally.operators.documents import decode
 from tagtally.session import build_session
 from tagtally.sources.document_store import DocumentStore
-from tagtally.sources.documents import stream_documents, stream_json_lines
+from tagtally.sources.documents import FILES_PER_BATCH, stream_documents, stream_json_lines
 from tagtally.sources.tables import SCHEMAS
 from tagtally.storage import remove_scratch
 from tagtally.streaming.document_counts import DeveloperJob, PublisherJob, WordJob
@@ -90,12 +90,12 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _source(job: StreamJob, arguments: argparse.Namespace) -> DataFrame:
-    options = {**job.source_options, **dict(arguments.option)}
+    options = {"files_per_batch": arguments.files_per_batch, **dict(arguments.option)}
     if arguments.format == "documents":
-        raw = stream_json_lines(job.spark, arguments.source, options)
+        raw = stream_json_lines(job.spark, arguments.source, **options)
         return raw if job.input_table == "game_docs" else decode(raw)
     schema = SCHEMAS[job.input_table]
-    return stream_documents(job.spark, arguments.source, schema, arguments.format, options)
+    return stream_documents(job.spark, arguments.source, schema, arguments.format, **options)
 
 
 def _read_result(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -109,7 +109,8 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
     store = DocumentStore(spark, arguments.database, dict(arguments.option), arguments.connector)
-    sync_store(Locations(spark, arguments.output, arguments.checkpoint, store), arguments.collection)
+    locations = Locations(spark, arguments.output, arguments.checkpoint, store)
+    sync_store(locations, arguments.collection)
 
 
 def _emit(rows: DataFrame, path: str | None) -> None:
@@ -137,12 +138,17 @@ def _add_locations(parser: argparse.ArgumentParser) -> None:
 
 def _add_options(parser: argparse.ArgumentParser, purpose: str) -> None:
     parser.add_argument(
-        "--option", action="append", default=[], type=_key_and_value, metavar="KEY=VALUE", help=purpose
+        "--option",
+        action="append",
+        default=[],
+        type=_key_and_value,
+        metavar="KEY=VALUE",
+        help=purpose,
     )
 
 
 def _add_save(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--save", help="write all rows to this new Parquet folder, not to the screen")
+    parser.add_argument("--save", help="write all rows to this new Parquet folder")
 
 
 def _add_job(parser: argparse.ArgumentParser, job: type[StreamJob]) -> None:
@@ -154,7 +160,13 @@ def _add_job(parser: argparse.ArgumentParser, job: type[StreamJob]) -> None:
         help=f"Spark format of files with the columns of {job.input_table}, or 'documents' for "
         "one raw JSON document per line (default: %(default)s)",
     )
-    _add_options(parser, "option of the file source, such as maxFilesPerTrigger=100")
+    parser.add_argument(
+        "--files-per-batch",
+        type=int,
+        default=FILES_PER_BATCH,
+        help="most files in one batch, or 0 for no limit (default: %(default)s)",
+    )
+    _add_options(parser, "option of Spark's file source, such as maxFileAge=30d")
     if job is not PreviewJob:
         _add_locations(parser)
     parser.add_argument(

@@ -1,4 +1,4 @@
-"""Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008)."""
+"""Communities of high modularity, by a parallel Louvain method (Blondel et al., 2008)."""
 
 from dataclasses import dataclass
 
@@ -94,7 +94,8 @@ def _assess(graph: WeightedGraph, members: DataFrame) -> _Division:
     the links between them (``tie``), less what random links would give.
     """
     members = members.selectExpr("node", "strength", "shards", "community")
-    members = checkpoint(with_group_stats(members, ["community"], ["node"], volume=F.sum("strength")))
+    members = with_group_stats(members, ["community"], ["node"], volume=F.sum("strength"))
+    members = checkpoint(members)
     share = f"strength / {graph.total_strength}"
 
     # A lone node only joins a greater community, or two of them would just swap places.
@@ -123,5 +124,6 @@ def _assess(graph: WeightedGraph, members: DataFrame) -> _Division:
             f"own_tie + self_tie - {share} * volume AS surplus",
         )
     )
-    surplus, gain = table.rows.selectExpr("sum(surplus)", "sum(if(choice = community, 0, gain))").first()
+    totals = table.rows.selectExpr("sum(surplus)", "sum(if(choice = community, 0, gain))")
+    surplus, gain = totals.first()
     return _Division(table, surplus / graph.total_strength, 2 * gain / graph.total_strength)

@@ -23,13 +23,14 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     them claim the same node. Distances at least halve with each pass, so even a long chain needs
     few. The last roots are then handed back down.
     """
+    local_roots = partial(kernels.local_roots, block_rows=block_edges)
     passes = []
     while True:
         claims = ScratchTable(
             edges.select(both_ways(*edges.columns))
             .repartitionByRange("node", "neighbour")
             .sortWithinPartitions("node", "neighbour")
-            .mapInArrow(partial(kernels.local_roots, block_rows=block_edges), "node string, root string")
+            .mapInArrow(local_roots, "node string, root string")
             .groupBy("node")
             .agg(F.sort_array(F.collect_set("root")).alias("roots"))
         )
@@ -44,7 +45,7 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
         if edges.isEmpty():
             break
 
-    *lower, roots = [claims.rows.select("node", F.col("roots")[0].alias("root")) for claims in passes]
+    *lower, roots = [claims.rows.selectExpr("node", "roots[0] AS root") for claims in passes]
     for nodes in reversed(lower):
         roots = nodes.join(roots.toDF("root", "final"), "root", "left").select(
             "node", F.coalesce("final", "root").alias("root")

@@ -38,7 +38,8 @@ class WeightedGraph:
                 F.ceil(F.count("*") / shard_links).cast("int").alias("shards"),
             )
         )
-        self.node_count, self.total_strength = self.nodes.agg(F.count("*"), F.sum("strength")).first()
+        totals = self.nodes.agg(F.count("*"), F.sum("strength"))
+        self.node_count, self.total_strength = totals.first()
 
         hubs = self.nodes.where("shards > 1").select("node", "shards")
         shard = F.pmod(F.hash("neighbour"), F.coalesce("shards", F.lit(1)))

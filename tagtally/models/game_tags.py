@@ -41,7 +41,10 @@ def _learn(known: DataFrame, shares: DataFrame) -> DataFrame:
     per_clue = counts.where(F.col("tag").isNull()).select("clue", F.col("games").alias("seen"))
     excess = (F.col("games") - F.col("seen") * F.col("share")) / (F.col("seen") + PRIOR_GAMES)
     telling = (
-        counts.join(shares, "tag").join(per_clue, "clue").withColumn("excess", excess).where("excess > 0")
+        counts.join(shares, "tag")
+        .join(per_clue, "clue")
+        .withColumn("excess", excess)
+        .where("excess > 0")
     )
     return (
         top_per_group(telling, ["clue"], [F.desc("excess"), "tag"], TAGS_PER_CLUE)
@@ -51,7 +54,7 @@ def _learn(known: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def suggest_game_tags(known: DataFrame, wanted: DataFrame, n: int = 5) -> DataFrame:
-    """For each of the games ``wanted``, the ``n`` likeliest tags of the ``known`` games by ``rank``.
+    """For each game ``wanted``, the ``n`` likeliest tags of the ``known`` games, by ``rank``.
 
     A tag's score is its share of all known games, plus the excess share that it has among the
     games of each of the game's clues. A game without any known clue gets the commonest tags.
@@ -74,7 +77,8 @@ def suggest_game_tags(known: DataFrame, wanted: DataFrame, n: int = 5) -> DataFr
         .groupBy("game_id", "tag")
         .agg((F.max("share") + F.sum("excess")).alias("score"))
     )
-    return top_per_group(scores, ["game_id"], [F.desc("score"), "tag"], n).select("game_id", "rank", "tag")
+    best = top_per_group(scores, ["game_id"], [F.desc("score"), "tag"], n)
+    return best.select("game_id", "rank", "tag")
 
 
 def evaluate_game_tags(games: DataFrame, n: int = 5) -> DataFrame:

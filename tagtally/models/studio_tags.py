@@ -42,13 +42,16 @@ def recommend_tags(history: DataFrame, role: str, n: int = 5) -> DataFrame:
 
     taken = carried.select(role, "tag").union(voted.select(role, "tag"))
     taken_by_unserved = taken.join(voted.where(F.col("rank") == n).select(role), role, "anti")
-    offers = voted.unionByName(_commonest_free(taken_by_unserved, per_tag, role, n), allowMissingColumns=True)
-    return top_per_group(offers, [role], [F.desc("score"), "place", "tag"], n).select(role, "rank", "tag")
+    fillers = _commonest_free(taken_by_unserved, per_tag, role, n)
+    offers = voted.unionByName(fillers, allowMissingColumns=True)
+    best = top_per_group(offers, [role], [F.desc("score"), "place", "tag"], n)
+    return best.select(role, "rank", "tag")
 
 
 def _companions(history: DataFrame, per_tag: DataFrame) -> DataFrame:
-    """Each ``tag`` with its ``companions``: other tags, and the ``share`` of its games they are on."""
-    links = shared_games(history).select(both_ways("tag_a", "tag_b"), F.col("games").alias("shared"))
+    """Each ``tag`` with its ``companions``: other tags, each with its ``share`` of the games."""
+    pairs = shared_games(history).withColumnRenamed("games", "shared")
+    links = pairs.select(both_ways("tag_a", "tag_b"), "shared")
     share = F.col("shared") / (F.col("games") + PRIOR_GAMES)
     return (
         top_per_group(links, ["node"], [F.desc("shared"), "neighbour"], COMPANIONS_PER_TAG)
@@ -78,7 +81,7 @@ def _commonest_free(taken: DataFrame, per_tag: DataFrame, role: str, n: int) ->
 
 
 def evaluate_recommendations(games: DataFrame, role: str, n: int = 5) -> DataFrame:
-    """Recommendations from all periods but the newest, and whether they were ``adopted`` in that."""
+    """Recommendations from all periods but the newest, and if they were ``adopted`` in that."""
     is_history = F.col("batch_id") < F.lit(newest_period(games))
     return (
         recommend_tags(games.where(is_history), role, n)

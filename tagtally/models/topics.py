@@ -1,4 +1,4 @@
-"""Hidden genres, learned by latent Dirichlet allocation with games as documents and tags as words."""
+"""Hidden genres, by latent Dirichlet allocation with games as documents and tags as words."""
 
 import json
 
@@ -26,7 +26,9 @@ LABEL_TAGS = 5
 SEED = 1
 
 GENRE_TAGS_SCHEMA = "topic int, rank int, tag string, weight double"
-GAME_GENRES_SCHEMA = "game_id bigint, mixture array<double>, main_topic int, main_topic_tags array<string>"
+GAME_GENRES_SCHEMA = (
+    "game_id bigint, mixture array<double>, main_topic int, main_topic_tags array<string>"
+)
 
 
 class GenreModel:
@@ -55,14 +57,15 @@ class GenreModel:
         """Each genre as a mixture of tags: its ``n`` tags of highest ``weight``, by ``rank``."""
         if not self.vocabulary:
             return self.spark.createDataFrame([], GENRE_TAGS_SCHEMA)
-        entries = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("position", "entry")
+        entries = F.posexplode(F.arrays_zip("termIndices", "termWeights"))
+        vocabulary = F.from_json(F.lit(json.dumps(self.vocabulary)), "array<string>")
         return (
             self._model.describeTopics(n)
-            .select("topic", entries)
+            .select("topic", entries.alias("position", "entry"))
             .select(
                 "topic",
                 (F.col("position") + 1).alias("rank"),
-                F.from_json(F.lit(json.dumps(self.vocabulary)), "array<string>")[F.col("entry.termIndices")].alias("tag"),
+                vocabulary[F.col("entry.termIndices")].alias("tag"),
                 F.col("entry.termWeights").alias("weight"),
             )
         )
@@ -80,12 +83,13 @@ class GenreModel:
             "game_id", F.explode(F.array(vector_to_array("topicDistribution"))).alias("mixture")
         )
         highest = F.array_max("mixture")
+        main_topic = (F.array_position("mixture", highest) - 1).cast("int")
         even = F.array_repeat(F.lit(1 / self.genres), self.genres)
         return (
             inferred.select(
                 "game_id",
                 F.when(highest > 0, F.col("mixture")).otherwise(even).alias("mixture"),
-                F.when(highest > 0, F.array_position("mixture", highest) - 1).cast("int").alias("main_topic"),
+                F.when(highest > 0, main_topic).alias("main_topic"),
             )
             .join(F.broadcast(labels.toDF("main_topic", "main_topic_tags")), "main_topic", "left")
             .select("game_id", "mixture", "main_topic", "main_topic_tags")

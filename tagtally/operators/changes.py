@@ -3,7 +3,7 @@
 The changes of a game are ordered by ``changed_at``, then ``change_id``, whenever they arrived.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtally.functions.lists import or_empty, value_set
@@ -12,6 +12,7 @@ from tagtally.sources.tables import LISTS
 
 CHANGE_ORDER = ("changed_at", "change_id")
 DELETE = "delete"
+SECONDS_PER_DAY = 86_400
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -48,6 +49,23 @@ def tag_intervals(games: DataFrame, changes: DataFrame) -> DataFrame:
     return _runs(_flips(versions)).unionByName(lifelong, allowMissingColumns=True)
 
 
+def daily_totals(intervals: DataFrame) -> DataFrame:
+    """Per tag and UTC ``day`` on which it was ``gained`` or ``lost``: its ``games`` that evening.
+
+    The row with a null day holds what the tag had before any change. ``intervals`` is the result
+    of ``tag_intervals``; it shrinks to one row per tag and day before the running sum.
+    """
+    moves = intervals.selectExpr("tag", "stack(2, true, added_at, false, removed_at) AS (gain, at)")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("at") / SECONDS_PER_DAY).cast("int"))
+    so_far = Window.partitionBy("tag").orderBy("day")
+    return (
+        moves.where("gain OR at IS NOT NULL")
+        .groupBy("tag", day.alias("day"))
+        .agg(F.count_if("gain").alias("gained"), F.count_if(~F.col("gain")).alias("lost"))
+        .withColumn("games", F.sum(F.col("gained") - F.col("lost")).over(so_far))
+    )
+
+
 def _flips(versions: DataFrame) -> DataFrame:
     """One row for each tag that a version gains or loses."""
     numbered = number_rows(versions, ["game_id"], CHANGE_ORDER, "version")

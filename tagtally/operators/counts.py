@@ -24,6 +24,13 @@ def pair_counts(games: DataFrame, role: str, by: Sequence[str] = ()) -> DataFram
     return expand.pairs(games, role, by).groupBy(*by, role, "tag").count()
 
 
+def latest_period(period_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's last ``batch_id`` among the ``period_counts``, and its ``count`` there."""
+    return period_counts.groupBy(*keys).agg(
+        F.max("batch_id").alias("batch_id"), F.max_by("count", "batch_id").alias("count")
+    )
+
+
 def games_per_pair(games: DataFrame, role: str) -> DataFrame:
     """The number of ``games`` that each studio has with each ``tag``."""
     return expand.distinct_pairs(games, role).groupBy(role, "tag").agg(F.count("*").alias("games"))
@@ -63,13 +70,15 @@ def studio_rollup(games: DataFrame) -> DataFrame:
 
     inside_parent = F.lit(True)
     for level in levels:
-        rows = rows.withColumn(level, F.explode(with_total_marker(F.when(inside_parent, rows[level]))))
+        groups = with_total_marker(F.when(inside_parent, F.col(level)))
+        rows = rows.withColumn(level, F.explode(groups))
         inside_parent = F.col(level).isNotNull()
 
-    grand_total_of_none = games.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("games"))
+    # This row gives a catalog without such games its grand total of 0.
+    no_game = games.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("games"))
     return (
         rows.withColumn("games", F.lit(1))
-        .unionByName(grand_total_of_none, allowMissingColumns=True)
+        .unionByName(no_game, allowMissingColumns=True)
         .groupBy(*levels)
         .agg(F.sum("games").alias("games"))
         .select(sum(F.col(level).isNotNull().cast("int") for level in levels).alias("depth"), "*")

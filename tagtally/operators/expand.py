@@ -24,7 +24,7 @@ def lines(games: DataFrame, keep: Sequence[str] = (), markup: Sequence[str] = MA
     """One cleaned ``line`` of tags per game, unless it is empty."""
     # A filter on the line would be pushed below the projection and clean every game twice.
     line_if_any = F.array_remove(F.array(line_of("tags", markup)), "")
-    return games.where(F.col("tags").isNotNull()).select(*keep, F.explode(line_if_any).alias("line"))
+    return games.where("tags IS NOT NULL").select(*keep, F.explode(line_if_any).alias("line"))
 
 
 def words(games: DataFrame, keep: Sequence[str] = (), markup: Sequence[str] = MARKUP) -> DataFrame:
@@ -57,7 +57,8 @@ def pairs_or_placeholder(games: DataFrame, role: str, keep: Sequence[str]) -> Da
     return (
         games.select(*keep, F.explode_outer(F.when(has_pairs, studio)).alias(role), "tags")
         .withColumn(role, F.when(studio != "", studio))
-        .select(*keep, role, F.explode_outer(F.when(studio.isNotNull(), F.col("tags"))).alias("tag"))
+        .withColumn("tags", F.when(studio.isNotNull(), F.col("tags")))
+        .select(*keep, role, F.explode_outer("tags").alias("tag"))
     )
 
 

@@ -29,7 +29,9 @@ def frequent_sets(
     popular tag in a single task.
     """
     lists = ScratchTable(
-        games.groupBy(F.sort_array(value_set("tags")).alias("rest")).agg(F.count("*").alias("games"))
+        games.select(F.sort_array(value_set("tags")).alias("rest"))
+        .groupBy("rest")
+        .agg(F.count("*").alias("games"))
     )
     tagged_games = lists.rows.where(F.size("rest") > 0).agg(F.sum("games")).first()[0] or 0
     needed = max(min_games, math.ceil(min_share * tagged_games))

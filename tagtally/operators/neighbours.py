@@ -108,7 +108,8 @@ def nearest_studios(
     )
     candidates = checkpoint(_candidates(ordered, n, block_items))
     is_partial = F.greatest("item.tags", "other.tags") > search_tags
-    scored = candidates.where(~is_partial).union(_full_cosines(candidates.where(is_partial), counts))
+    rescored = _full_cosines(candidates.where(is_partial), counts)
+    scored = candidates.where(~is_partial).union(rescored)
     named = scored.select(
         F.col("item.name").alias(role),
         F.col("other.name").alias("competitor"),

@@ -83,10 +83,11 @@ def relistings(games: DataFrame) -> DataFrame:
     listings = games.select("game_id", "batch_id", "title", developers.alias("developers")).where(
         (F.col("title") != "") & (F.size("developers") > 0)
     )
+    same_game = ["title", "developers"]
     earliest = F.min(F.struct("batch_id", "game_id"))["game_id"]
     return (
         with_group_stats(
-            listings, ["title", "developers"], ["game_id"], copies=F.count("*"), original_id=earliest
+            listings, same_game, ["game_id"], copies=F.count("*"), original_id=earliest
         )
         .where((F.col("copies") > 1) & (F.col("game_id") != F.col("original_id")))
         .select("game_id", "original_id")

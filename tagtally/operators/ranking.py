@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtally.operators.skew import null_safe_join
+from tagtally.operators.skew import broadcast_if_small, null_safe_join
 from tagtally.storage import checkpoint
 
 
@@ -57,9 +57,9 @@ def rank_by_count(rows: DataFrame, count: str) -> DataFrame:
     values, which is a few million for the largest catalog.
     """
     greater = Window.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = (
+    ranks = checkpoint(
         rows.groupBy(count)
         .agg(F.count("*").alias("_ties"))
         .select(count, (F.coalesce(F.sum("_ties").over(greater), F.lit(0)) + 1).alias("rank"))
     )
-    return rows.join(F.broadcast(ranks), count)
+    return rows.join(broadcast_if_small(ranks), count)

@@ -52,5 +52,6 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     A join with them then leaves the other side where it lies. Larger rows come back as they are
     and join by shuffle. Measuring runs a job, so ``rows`` should be cached.
     """
-    size = rows.selectExpr(f"sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES})").first()[0]
+    row_bytes = f"octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES}"
+    size = rows.selectExpr(f"sum({row_bytes})").first()[0]
     return F.broadcast(rows) if (size or 0) <= limit else rows

@@ -1,11 +1,11 @@
-"""Queries that measure what dirty data does to the counts."""
+"""Queries that measure what dirty, late and repeated data does to the counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtally.operators import quality
+from tagtally.operators import feeds, quality
 from tagtally.operators.counts import games_per_pair
 from tagtally.plans import sql_parts as sql
-from tagtally.sources.tables import read_games
+from tagtally.sources.tables import read_game_docs, read_games, read_table
 
 
 def blank_developer_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +82,36 @@ RELISTED_GAMES_SQL = f"""
     WHERE title <> '' AND len(developers) > 0
     WINDOW earliest_first AS (PARTITION BY title, developers ORDER BY batch_id, game_id)
     QUALIFY game_id <> original_id"""
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many games each period would set aside as late, to choose the grace of hourly counts."""
+    return feeds.lateness(read_table(spark, data_dir, "games"))
+
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+    WITH clocks AS (
+        SELECT batch_id, max(max(epoch(crawled_at))) OVER earlier AS clock
+        FROM games GROUP BY batch_id
+        WINDOW earlier AS (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+    SELECT batch_id, grace_hours, count(*) AS games,
+           count(*) FILTER ((floor(epoch(crawled_at) / 3600) + 1 + grace_hours) * 3600 <= clock)
+               AS late_games
+    FROM games JOIN clocks USING (batch_id), unnest({list(feeds.GRACE_HOURS)}) graces(grace_hours)
+    WHERE crawled_at IS NOT NULL GROUP BY batch_id, grace_hours"""
+
+
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each period's deliveries are new, repeated or broken."""
+    return feeds.deliveries(read_game_docs(spark, data_dir))
+
+
+REDELIVERY_REPORT_SQL = f"""
+    SELECT batch_id, count(*) AS deliveries,
+           count(*) FILTER (is_whole AND attempt = 1) AS new_documents,
+           count(*) FILTER (is_whole AND attempt > 1) AS repeats,
+           count(*) FILTER (NOT is_whole) AS broken
+    FROM (SELECT batch_id, document IS NOT NULL AS is_whole,
+                 row_number() OVER (PARTITION BY doc_id, is_whole ORDER BY batch_id) AS attempt
+          FROM {sql.PARSED_DOCUMENTS})
+    GROUP BY batch_id"""

@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtally.operators.counts import pair_counts, profiles, studio_rollup, word_counts
+from tagtally.operators.counts import (
+    latest_period,
+    pair_counts,
+    profiles,
+    studio_rollup,
+    word_counts,
+)
 from tagtally.plans import sql_parts as sql
 from tagtally.sources.tables import read_games
 
@@ -39,6 +45,16 @@ def period_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 PERIOD_TAG_COUNTS_SQL = f"SELECT batch_id, tag, count(*) AS count FROM {sql.words()} GROUP BY ALL"
 
 
+def latest_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's last period and its count there: the latest-period table, rebuilt at once."""
+    return latest_period(period_tag_counts(spark, data_dir), ["tag"])
+
+
+LATEST_PERIOD_COUNTS_SQL = f"""
+    SELECT tag, batch_id, count FROM ({PERIOD_TAG_COUNTS_SQL})
+    QUALIFY batch_id = max(batch_id) OVER (PARTITION BY tag)"""
+
+
 def period_developer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each developer's whole tags, counted within each arrival period."""
     return pair_counts(read_games(spark, data_dir), "developer", ["batch_id"])

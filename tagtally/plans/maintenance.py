@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtally.operators import expand
-from tagtally.operators.changes import tag_intervals
+from tagtally.operators.changes import daily_totals, tag_intervals
 from tagtally.operators.stored_totals import last_written, reconcile
 from tagtally.plans import sql_parts as sql
 from tagtally.plans.counts import publisher_tag_counts, tag_counts
@@ -110,3 +110,23 @@ GAME_TAG_INTERVALS_SQL = f"""
            first(changed_at ORDER BY version) AS added_at,
            last(ended_at ORDER BY version) AS removed_at
     FROM held GROUP BY game_id, tag, gaps"""
+
+
+def daily_tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many games gained, lost and held each tag on each day of the change feed."""
+    return daily_totals(game_tag_intervals(spark, data_dir))
+
+
+DAILY_TAG_TOTALS_SQL = f"""
+    WITH runs AS MATERIALIZED (
+        SELECT tag, timezone('UTC', added_at)::DATE AS added,
+               timezone('UTC', removed_at)::DATE AS removed
+        FROM ({GAME_TAG_INTERVALS_SQL})),
+    days AS (
+        SELECT tag, added AS day FROM runs
+        UNION SELECT tag, removed FROM runs WHERE removed IS NOT NULL)
+    SELECT tag, day, count(*) FILTER (added IS NOT DISTINCT FROM day) AS gained,
+           count(*) FILTER (removed = day) AS lost,
+           count(*) FILTER ((added IS NULL OR added <= day) AND (removed <= day) IS NOT TRUE)
+               AS games
+    FROM days JOIN runs USING (tag) GROUP BY tag, day"""

@@ -67,7 +67,9 @@ DECODED_DOCUMENTS = f"""(
 CURRENT_GAMES = """(
     SELECT game_id, developer, publisher, tags, change_id FROM (
         SELECT * FROM game_changes
-        QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY changed_at DESC, change_id DESC) = 1)
+        WINDOW latest_first AS (PARTITION BY game_id ORDER BY changed_at DESC, change_id DESC)
+        QUALIFY row_number() OVER latest_first = 1)
     WHERE op <> 'delete'
     UNION ALL
-    SELECT game_id, developer, publisher, tags, NULL FROM games ANTI JOIN game_changes USING (game_id))"""
+    SELECT game_id, developer, publisher, tags, NULL
+    FROM games ANTI JOIN game_changes USING (game_id))"""

@@ -6,6 +6,7 @@ Each starts from fresh locations in the shared folder and returns the job's fina
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtally.plans import sql_parts as sql
+from tagtally.sources.documents import FILES_PER_BATCH
 from tagtally.sources.tables import read_game_docs, read_games, read_table
 from tagtally.streaming.document_counts import DeveloperJob, PublisherJob, WordJob
 from tagtally.streaming.event_time import ClosedHourJob, SlidingWordCountJob
@@ -95,7 +96,7 @@ STREAM_RESUME_SQL = f"""
 def stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw delivery, landed exactly once in a table that later jobs can replay."""
     documents = read_table(spark, data_dir, "game_docs")
-    return backfill(LandingJob(Locations.scratch(spark)), documents)
+    return backfill(LandingJob(Locations.scratch(spark)), documents, FILES_PER_BATCH)
 
 
 STREAM_SCAN_SQL = "SELECT doc_id, batch_id, payload FROM game_docs"

@@ -111,7 +111,8 @@ class BatchTable:
         serial = self._parts[-1].serial + 1 if self._parts else 0
         target = self.folder.new_child(f"part_{serial:08d}_batches_{since}_{batch}")
         writer = rows.select(*self._columns).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target.path)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(target.path)
         part = Part(serial, since, batch, target.name)
         self._parts.append(part)
         self._written[part] = target

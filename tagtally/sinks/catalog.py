@@ -33,7 +33,7 @@ class CatalogCopy:
         self.table.upsert(self.updates(changes))
 
     def updates(self, changes: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that ``changes`` would write, each with the row it replaces as struct ``old``."""
+        """The rows that ``changes`` would write, each with the row it replaces in ``old``."""
         stored = self.table.lookup(changes.select("game_id").distinct(), before)
         # Null fields sort first, so any change is newer than a new or an unchanged game.
         return (

@@ -37,7 +37,9 @@ class KeyedTable:
         self.max_parts = max_parts
         self._key_columns = [F.col(key) for key in keys]
         self._newest_values = [
-            F.max_by(name, "_batch").alias(name) for name in self.log.schema.names if name not in keys
+            F.max_by(name, "_batch").alias(name)
+            for name in self.log.schema.names
+            if name not in keys
         ]
 
     def initialize(self, rows: DataFrame) -> None:

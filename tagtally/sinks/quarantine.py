@@ -7,7 +7,7 @@ from tagtally.operators.documents import with_faults
 from tagtally.sources.documents import RAW_SCHEMA
 from tagtally.storage import Folder
 
-FAULTS_SCHEMA = "faults array<struct<field: string, fault: string>>"
+QUARANTINE_SCHEMA = f"{RAW_SCHEMA}, faults array<struct<field: string, fault: string>>"
 
 
 class Quarantine:
@@ -32,7 +32,7 @@ class Quarantine:
 
     def quarantined(self) -> DataFrame:
         """The other documents, with their payload and their list of ``faults``."""
-        return self.spark.read.schema(f"{RAW_SCHEMA}, {FAULTS_SCHEMA}").parquet(self._quarantined.path)
+        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self._quarantined.path)
 
     def faults(self) -> DataFrame:
         """One row per quarantined document and fault."""

@@ -60,7 +60,8 @@ class Collection:
             rows.write.format(self.store.connector)
             .mode("append")
             .options(**self.store.options_for(self.name))
-            .options(operationType="replace", upsertDocument="true", idFieldList=",".join(self.keys))
+            .options(operationType="replace", upsertDocument="true")
+            .option("idFieldList", ",".join(self.keys))
             .save()
         )
 

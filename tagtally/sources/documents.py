@@ -1,7 +1,5 @@
 """Folders of documents, read at once or as a stream, always under a declared schema."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +11,9 @@ RAW_SCHEMA = SCHEMAS["game_docs"]
 # The fields of a game that the counts need.
 COUNTED_FIELDS_SCHEMA = f"game_id bigint, {LISTS_SCHEMA}"
 
+# A backlog is worked off in portions of this size, each of which is saved when it is done.
+FILES_PER_BATCH = 10_000
+
 
 def write_json_documents(rows: DataFrame, path: str) -> None:
     """Write one JSON document per row and line to a new folder."""
@@ -35,22 +36,27 @@ def stream_documents(
     path: str,
     schema: StructType | str,
     file_format: str = "parquet",
-    options: Mapping[str, str] | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
+    **options: str,
 ) -> DataFrame:
     """The documents of a folder and its subfolders as a stream, including those yet to come.
 
-    The option ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` bounds the size of a batch.
+    A batch takes at most ``files_per_batch`` files, oldest first; with none, all that are there.
+    Further ``options`` go to Spark's file source.
     """
     reader = spark.readStream.format(file_format).schema(schema)
     reader = reader.options(recursiveFileLookup="true", mode="FAILFAST")
-    return reader.options(**(options or {})).load(path)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.options(**options).load(path)
 
 
 def stream_json_lines(
-    spark: SparkSession, path: str, options: Mapping[str, str] | None = None
+    spark: SparkSession, path: str, files_per_batch: int | None = FILES_PER_BATCH, **options: str
 ) -> DataFrame:
     """Files with one JSON document per line as a stream of raw documents, not yet parsed."""
-    return as_raw_documents(stream_documents(spark, path, "payload string", "text", options))
+    lines = stream_documents(spark, path, "payload string", "text", files_per_batch, **options)
+    return as_raw_documents(lines)
 
 
 def as_raw_documents(payloads: DataFrame) -> DataFrame:

@@ -45,7 +45,9 @@ def read_game_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_on_all_cores(spark, data_dir, "game_docs")
 
 
-def _read_on_all_cores(spark: SparkSession, data_dir: str, name: str, *unique_key: str) -> DataFrame:
+def _read_on_all_cores(
+    spark: SparkSession, data_dir: str, name: str, *unique_key: str
+) -> DataFrame:
     """Deal a table out to the cores if it has too few row groups to occupy most of them.
 
     Only small tables and single files are shuffled by this; any other is read as it lies.

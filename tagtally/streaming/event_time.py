@@ -34,9 +34,10 @@ class SlidingWordCountJob(StreamJob):
         )
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        window = F.window("crawled_at", self.window, self.slide)
         counts = (
             expand.words(source, ["crawled_at"])
-            .select(F.window("crawled_at", self.window, self.slide).start.alias("window_start"), "tag")
+            .select(window.start.alias("window_start"), "tag")
             .groupBy("window_start", "tag")
             .count()
         )
@@ -62,11 +63,14 @@ class ClosedHourJob(StreamJob):
 
     def __init__(self, locations: Locations):
         super().__init__(locations)
-        self.closed = locations.batch_table("closed_hours", "hour_start timestamp, tag string, games bigint")
+        self.closed = locations.batch_table(
+            "closed_hours", "hour_start timestamp, tag string, games bigint"
+        )
         self.open = locations.batch_table("open_hours", "hour bigint, tag string, games bigint")
         self.set_aside = locations.batch_table(
             "set_aside_games",
-            "game_id bigint, batch_id bigint, crawled_at timestamp, tags array<string>, reason string",
+            "game_id bigint, batch_id bigint, crawled_at timestamp, tags array<string>, "
+            "reason string",
         )
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
@@ -114,8 +118,9 @@ class ClosedHourJob(StreamJob):
         # A step is done once the state is written. Anything published since then is redone.
         done = max((part.last for part in self.open.parts(before=step)), default=INITIAL_BATCH)
         is_open = F.col("hour") >= first_open_hour
-        marker = self.spark.range(first_open_hour, first_open_hour + 1, numPartitions=1).toDF("hour")
+        marker = self.spark.sql("SELECT bigint(?) AS hour", [first_open_hour])
         with cached(counts):
             final = counts.where(~is_open).withColumn("hour_start", F.timestamp_micros("hour"))
             self.closed.replace(final, step, since=done + 1)
-            self.open.replace(counts.where(is_open).unionByName(marker, allowMissingColumns=True), step)
+            state = counts.where(is_open).unionByName(marker, allowMissingColumns=True)
+            self.open.replace(state, step)

@@ -1,14 +1,15 @@
 """Jobs whose next result depends on earlier rows in ways that no running aggregate can express.
 
-Their tables are their state. Each batch first shrinks to one row per key, looks those keys up in
-the tables as they were before the batch, and upserts the outcome. A replay reads the same rows
-and so writes the same rows.
+Each batch first shrinks to one row per key, looks those keys up in the job's tables as they were
+before the batch, and upserts the outcome. A replay reads the same rows and so writes the same
+rows. A lookup scans its table, so these jobs suit longer periods.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tagtally.functions.json_fields import json_object
 from tagtally.operators import expand
 from tagtally.operators.counts import pair_counts, profiles
 from tagtally.operators.documents import decode
@@ -63,8 +64,9 @@ class DeduplicatedTotalsJob(StreamJob):
     """Counts the documents per whole tag, taking each ``doc_id`` once however often it comes.
 
     The delivery that counts is the first that holds a JSON object, so a document that was cut
-    off is counted when it comes whole. Within a period the smallest payload wins, a choice that
-    ``dropDuplicates`` would leave to chance.
+    off is counted when it comes whole. Spark's state holds nothing but the keys seen so far, and
+    tells which are new. It would leave the choice among a batch's deliveries to chance, so that
+    is made apart: the lowest ``batch_id`` wins, then the smallest payload.
     """
 
     input_table = "game_docs"
@@ -73,24 +75,29 @@ class DeduplicatedTotalsJob(StreamJob):
 
     def __init__(self, locations: Locations):
         super().__init__(locations)
-        self.counted = locations.keyed_table("counted_documents", "doc_id bigint", ["doc_id"])
-        self.totals = locations.keyed_table("tag_documents", "tag string, documents bigint", ["tag"])
+        self.totals = locations.keyed_table("tag_totals", "tag string, documents bigint", ["tag"])
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        deliveries = decode(source, ("tags",)).where("is_object").select(*self.input_columns, "tags")
-        return {"tag_documents": each_batch(deliveries, self._count_new)}
+        deliveries = decode(source, ("tags",)).where("is_object")
+        is_object = json_object("payload", fields=()).isNotNull()
+        new_keys = source.where(is_object).select("doc_id").dropDuplicates()
+        both = deliveries.select(*self.input_columns, "tags").unionByName(
+            new_keys.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+        )
+        return {"deduplicated_totals": each_batch(both, self._count_new)}
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _count_new(self, deliveries: DataFrame, batch: int) -> None:
-        first_tags = F.min_by("tags", F.struct("batch_id", "payload")).alias("tags")
-        with cached(deliveries.groupBy("doc_id").agg(first_tags)) as documents:
-            known = self.counted.lookup(documents, before=batch)
-            with ScratchTable(documents.join(known, "doc_id", "anti")) as new:
-                self.counted.upsert(new, batch)
-                tags = expand.distinct_tags(new).withColumn("documents", F.lit(1))
-                add_to_totals(self.totals, tags, "documents", batch)
+    def _count_new(self, deliveries_and_new_keys: DataFrame, batch: int) -> None:
+        first_tags = "min_by(tags, struct(batch_id, payload)) FILTER (WHERE is_new IS NULL) AS tags"
+        new = (
+            deliveries_and_new_keys.groupBy("doc_id")
+            .agg(F.expr(first_tags), F.expr("bool_or(is_new) AS is_new"))
+            .where("is_new")
+        )
+        tags = expand.distinct_tags(new).withColumn("documents", F.lit(1))
+        add_to_totals(self.totals, tags, "documents", batch)
 
 
 class CorrectedTotalsJob(StreamJob):
@@ -125,7 +132,8 @@ class CorrectedTotalsJob(StreamJob):
         with ScratchTable(self.catalog.updates(changes, before=batch)) as updates:
             self.catalog.table.upsert(updates, batch)
             versions = updates.selectExpr(
-                """stack(2, 1, developer, publisher, tags, -1, old.developer, old.publisher, old.tags)
+                """stack(2, +1, developer, publisher, tags,
+                            -1, old.developer, old.publisher, old.tags)
                 AS (count, developer, publisher, tags)"""
             )
             corrections = expand.pairs(versions, "publisher", ["count"])

@@ -1,7 +1,7 @@
 """What all streaming jobs share: locations, triggers, state settings and the life cycle."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -55,7 +55,7 @@ class Locations:
 def each_batch(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "update"
 ) -> DataStreamWriter:
-    """Pass each batch of ``rows`` and its number to ``handle``; by default the changed rows only."""
+    """Pass each batch of ``rows`` and its number to ``handle``: by default, changed rows only."""
     return rows.writeStream.outputMode(mode).foreachBatch(handle)
 
 
@@ -76,9 +76,6 @@ class StreamJob(ABC):
     input_table = "games"
     input_columns: tuple[str, ...]
 
-    # Options for a file source, unless the caller has others.
-    source_options: Mapping[str, str] = {}
-
     default_period = "500 milliseconds"
 
     def __init__(self, locations: Locations):
@@ -104,7 +101,8 @@ class StreamJob(ABC):
 
         With ``once`` it instead takes the input that is there now, without pauses, and ends.
         """
-        trigger = {"availableNow": True} if once else {"processingTime": period or self.default_period}
+        period = period or self.default_period
+        trigger = {"availableNow": True} if once else {"processingTime": period}
         queries = []
         try:
             for name, writer in self.writers(source).items():

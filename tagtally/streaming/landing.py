@@ -12,7 +12,6 @@ class LandingJob(StreamJob):
 
     input_table = "game_docs"
     input_columns = ("doc_id", "batch_id", "payload")
-    source_options = {"maxFilesPerTrigger": "10000"}
 
     def __init__(self, locations: Locations):
         super().__init__(locations)

@@ -63,8 +63,11 @@ class LeaderboardJob(StreamJob):
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         # The null word changes with every game, and so names the period of a batch without words.
-        words = source.select("batch_id", F.explode(with_total_marker(words_of("tags"))).alias("tag"))
-        totals = words.groupBy("tag").agg(F.count("*").alias("count"), F.max("batch_id").alias("period"))
+        totals = (
+            source.select("batch_id", F.explode(with_total_marker(words_of("tags"))).alias("tag"))
+            .groupBy("tag")
+            .agg(F.count("*").alias("count"), F.max("batch_id").alias("period"))
+        )
         return {"word_leaderboards": each_batch(totals, self._publish)}
 
     def result(self) -> DataFrame:
@@ -82,7 +85,10 @@ class LeaderboardJob(StreamJob):
         )
         in_order = Window.orderBy(*marker_then_best)
         board = contenders.withColumns(
-            {"batch_id": F.first("period").over(in_order), "rank": F.row_number().over(in_order) - 1}
+            {
+                "batch_id": F.first("period").over(in_order),
+                "rank": F.row_number().over(in_order) - 1,
+            }
         )
         self.boards.append(board.where(F.col("rank").between(1, self.places)), batch)
 

@@ -1,6 +1,6 @@
 """Backfills: running a streaming job over a stored table, period by period."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +19,14 @@ class Replay:
     """Delivers a table to a stream so that each ``batch_id`` becomes one batch.
 
     The table is written once, in parallel, with a folder per period. The folders are then moved
-    into the stream's inbox one by one, so a period may have any number of files.
+    into the stream's inbox one by one, so a period may have any number of files. With
+    ``files_per_batch``, a period of more files than that becomes several batches.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, files_per_batch: int | None = None):
         self.spark = table.sparkSession
         self.schema = table.schema
+        self.files_per_batch = files_per_batch
         self.folder = scratch_folder(self.spark, "replay")
         self._staged = self.folder / "staged"
         self._inbox = self.folder / "inbox"
@@ -45,9 +47,11 @@ class Replay:
     def __exit__(self, *_) -> None:
         self.folder.remove()
 
-    def stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The periods delivered so far and from now on."""
-        return stream_documents(self.spark, self._inbox.path, self.schema, options=options)
+        return stream_documents(
+            self.spark, self._inbox.path, self.schema, files_per_batch=self.files_per_batch
+        )
 
     def deliver(self, period: int) -> None:
         (self._staged / f"period={period}").move_to(self._inbox / f"period_{period}")
@@ -66,7 +70,7 @@ class Replay:
     def _run(self, job: StreamJob, periods: Sequence[int]) -> None:
         with (
             default_settings(self.spark, self._settings),
-            job.running(self.stream(job.source_options), period="0 seconds") as queries,
+            job.running(self.stream(), period="0 seconds") as queries,
         ):
 
             def catch_up() -> None:
@@ -79,9 +83,10 @@ class Replay:
                 catch_up()
 
 
-def backfill(job: StreamJob, table: DataFrame) -> DataFrame:
+def backfill(job: StreamJob, table: DataFrame, files_per_batch: int | None = None) -> DataFrame:
     """Run ``job`` over all periods of ``table`` in ascending order, and return its result."""
-    with Replay(table.select(*dict.fromkeys(["batch_id", *job.input_columns]))) as replay:
+    needed = [name for name in table.columns if name in ("batch_id", *job.input_columns)]
+    with Replay(table.select(needed), files_per_batch) as replay:
         replay.feed(job, replay.periods)
     job.finish()
     return job.result()

@@ -7,12 +7,8 @@ from tagtally.sources.documents import RAW_SCHEMA, stream_documents
 from tagtally.streaming.document_counts import DeveloperJob, DocumentCountJob, PublisherJob, WordJob
 from tagtally.streaming.job import Locations, await_all
 
-FILES_PER_BATCH = 1000
 
-
-def sync_store(
-    locations: Locations, collection: str, files_per_batch: int = FILES_PER_BATCH
-) -> list[DocumentCountJob]:
+def sync_store(locations: Locations, collection: str) -> list[DocumentCountJob]:
     """Count the games of ``collection`` in ``locations.store``, and return the finished jobs.
 
     A database cursor can be neither shared nor resumed. So the collection is first copied to the
@@ -22,14 +18,10 @@ def sync_store(
     snapshot = locations.batch_table("collection_snapshot", RAW_SCHEMA)
     if snapshot.last_batch is None:
         snapshot.append(locations.store.raw_documents(collection), INITIAL_BATCH)
-    source = stream_documents(
-        locations.spark,
-        snapshot.path_of(snapshot.parts()[0]),
-        RAW_SCHEMA,
-        options={"maxFilesPerTrigger": str(files_per_batch)},
-    )
+    source = stream_documents(locations.spark, snapshot.path_of(snapshot.parts()[0]), RAW_SCHEMA)
 
     jobs = [WordJob(locations), DeveloperJob(locations), PublisherJob(locations)]
     with ExitStack() as stack:
-        await_all([query for job in jobs for query in stack.enter_context(job.running(source, once=True))])
+        running = [stack.enter_context(job.running(source, once=True)) for job in jobs]
+        await_all([query for queries in running for query in queries])
     return jobs

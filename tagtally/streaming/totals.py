@@ -48,10 +48,10 @@ class AllTotalsJob(StreamJob):
 
     def __init__(self, locations: Locations):
         super().__init__(locations)
-        self.tables = {"word": locations.keyed_table("word_totals", WORD_TOTALS_SCHEMA, ["tag"])} | {
-            role: locations.keyed_table(f"{role}_totals", pair_totals_schema(role), [role, "tag"])
-            for role in expand.ROLES
-        }
+        self.tables = {"word": locations.keyed_table("word_totals", WORD_TOTALS_SCHEMA, ["tag"])}
+        for role in expand.ROLES:
+            schema = pair_totals_schema(role)
+            self.tables[role] = locations.keyed_table(f"{role}_totals", schema, [role, "tag"])
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         totals = expand.words_and_pairs(source).groupBy("kind", "studio", "tag").count()
@@ -62,7 +62,8 @@ class AllTotalsJob(StreamJob):
         stacked = self.tables["word"].read().withColumn("kind", F.lit("word"))
         for role in expand.ROLES:
             pairs = self.tables[role].read().withColumnRenamed(role, "studio")
-            stacked = stacked.unionByName(pairs.withColumn("kind", F.lit(role)), allowMissingColumns=True)
+            pairs = pairs.withColumn("kind", F.lit(role))
+            stacked = stacked.unionByName(pairs, allowMissingColumns=True)
         return stacked.select("kind", "studio", "tag", "count")
 
     def _save(self, changed: DataFrame, batch: int) -> None:

@@ -11,6 +11,8 @@ DECOMPOSED = "Cafe\N{COMBINING ACUTE ACCENT}"
 WIDE_LETTER = "\N{FULLWIDTH LATIN CAPITAL LETTER R}"
 DIE = "\N{GAME DIE}"
 
+COPIES = range(100, 112)
+
 # Period -1 and period 5 have neither words nor pairs, and the numbers have gaps.
 GAMES = [
     game(1, None, None, None, -1),
@@ -27,10 +29,10 @@ GAMES = [
     game(12, [DIE, WIDE_LETTER, 'a "b"\nc'], [DIE, WIDE_LETTER], ["West"], 10, "Tide 2", at(33.9)),
     game(13, ["Action", "Open World", None], None, ["East", "North"], 10, "Tide", at(34)),
     game(14, None, ["Elm"], None, 10, "Moss", at(48)),
-    *[game(100 + n, ["Action", "Co-op", "Solo"], ["Oak"], ["Oak"], 2, "Copy", at(9)) for n in range(12)],
+    *[game(n, ["Action", "Co-op", "Solo"], ["Oak"], ["Oak"], 2, "Copy", at(9)) for n in COPIES],
 ]
 
-_WHOLE = json.dumps({"developer": ["Ash"], "publisher": ["North"], "tags": ["Action", "Open World"]})
+_WHOLE = '{"developer": ["Ash"], "publisher": ["North"], "tags": ["Action", "Open World"]}'
 
 GAME_DOCS = [
     (1, 0, _WHOLE),
@@ -48,7 +50,7 @@ GAME_DOCS = [
     (2, 3, _WHOLE),
     (4, 3, '{"tags": ["late"]}'),
     (11, 3, '{"developer": ["Ash", null], "publisher": 7, "tags": [7, true, null, ""]}'),
-    (12, 3, '{"developer": {"name": ""}, "publisher": "North", "tags": "Open World", "price": 1.5}'),
+    (12, 3, '{"developer":{"name":""},"publisher":"North","tags":"Open World","price":1.5}'),
     (13, 3, '{"developer": null, "Tags": ["x"], "addons": [{"tags": ["y"]}], "free": false}'),
     (14, 3, json.dumps({"developer": [COMPOSED], "publisher": [], "tags": [DIE]}, indent=1)),
 ]

@@ -23,6 +23,8 @@ from tests.support import assert_matches_sql, assert_rows, write_rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LOCATIONS = "--output @/out --checkpoint @/progress"
+
 GAMES = [
     {"developer": ["Ash"], "publisher": ["North"], "tags": ["Open World", None], "price": 1},
     {"developer": "", "publisher": ["North"], "tags": ["Open World"]},
@@ -63,7 +65,7 @@ class FolderDatabase(DataSource, DataSourceReader, DataSourceWriter):
         for document in documents.values():
             for stage in json.loads(self.options.get("aggregation.pipeline", "[]")):
                 document = {
-                    target: json.dumps({name: document[name] for name in nested if name in document})
+                    target: json.dumps({key: document[key] for key in nested if key in document})
                     for target, nested in stage["$project"].items()
                 }
             yield tuple(document.get(field) for field in self.fields)
@@ -81,7 +83,7 @@ def test_a_job_goes_on_with_the_files_that_came_since_its_last_run(spark, comman
         # The last line is cut off on purpose.
         text = "\n".join([*map(json.dumps, lines), '{"tags": ['])
         (tmp_path / "inbox" / f"{number}.json").write_text(text)
-        command("run publishers --source @/inbox --format documents --output @/out --checkpoint @/at --once")
+        command(f"run publishers --source @/inbox --format documents {LOCATIONS} --once")
 
     command("result publishers --output @/out --save @/totals")
     totals = spark.read.parquet(f"{tmp_path}/totals")
@@ -98,7 +100,11 @@ def test_the_preview_needs_only_a_source(command, tmp_path, capsys):
     ("job", "flags", "sql"),
     [
         ("closed-hours", "--final", streams.STREAM_CLOSED_HOUR_COUNTS_SQL),
-        ("warm-totals", "--once --start-from {}/stored_publisher_tags.parquet", streams.STREAM_WARM_START_SQL),
+        (
+            "warm-totals",
+            "--once --start-from {}/stored_publisher_tags.parquet",
+            streams.STREAM_WARM_START_SQL,
+        ),
     ],
     ids=["closed-hours", "warm-totals"],
 )
@@ -108,8 +114,8 @@ def test_jobs_on_parquet_files(spark, command, awkward_dir, tmp_path, job, flags
         write_rows(path, "games", [row for row in awkward.GAMES if row[1] == period])
         os.utime(path, (time.time() - 100 + period,) * 2)
 
-    locations = "--source @/inbox --output @/out --checkpoint @/at"
-    command(f"run {job} {locations} --option maxFilesPerTrigger=1 {flags.format(awkward_dir)}")
+    flags = flags.format(awkward_dir)
+    command(f"run {job} --source @/inbox --files-per-batch 1 {LOCATIONS} {flags}")
     command(f"result {job} --output @/out --save @/result")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), sql, awkward_dir)
 
@@ -134,7 +140,7 @@ def test_sync_upserts_four_collections_and_keeps_their_other_documents(spark, co
     for _ in range(2):
         command(
             "sync --connector folder_database --option root=@ --database shop --collection games"
-            " --output @/out --checkpoint @/at"
+            f" {LOCATIONS}"
         )
 
     def content(name, *keys):
@@ -144,7 +150,10 @@ def test_sync_upserts_four_collections_and_keeps_their_other_documents(spark, co
     assert content("word_totals") == words | {("Old", 99)}
     assert content("word_latest_period") == words
     assert content("developer_totals", "developer") == {("Ash", "Open World", 1), ("Ash", None, 1)}
-    assert content("publisher_totals", "publisher") == {("North", "Open World", 2), ("North", None, 1)}
+    assert content("publisher_totals", "publisher") == {
+        ("North", "Open World", 2),
+        ("North", None, 1),
+    }
 
 
 def test_default_periods():
@@ -153,7 +162,9 @@ def test_default_periods():
         assert JOBS[name].default_period == "500 milliseconds"
 
 
-@pytest.mark.parametrize(("line", "mentioned"), [("run", "heavy-pairs"), ("query", "frequent_tag_sets")])
+@pytest.mark.parametrize(
+    ("line", "mentioned"), [("run", "heavy-pairs"), ("query", "frequent_tag_sets")]
+)
 def test_help_lists_the_choices(command, capsys, line, mentioned):
     with pytest.raises(SystemExit):
         command(f"{line} --help")

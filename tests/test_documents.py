@@ -77,7 +77,8 @@ def test_accepted_and_quarantined_rows_together_are_the_input(spark, awkward_dir
     quarantine.sort(read_table(spark, awkward_dir, "game_docs"))
 
     assert sorted(row.doc_id for row in quarantine.accepted().collect()) == [1, 1, 2, 14]
-    assert_rows(quarantine.accepted().union(quarantine.quarantined().drop("faults")), awkward.GAME_DOCS)
+    together = quarantine.accepted().union(quarantine.quarantined().drop("faults"))
+    assert_rows(together, awkward.GAME_DOCS)
 
 
 def test_a_typed_scan_refuses_a_field_of_the_wrong_type(spark, tmp_path):

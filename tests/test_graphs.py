@@ -21,7 +21,7 @@ PAIR = {("left", "right"): 7}
 
 def graph_of(spark, links: dict, **options) -> WeightedGraph:
     rows = [(*ends, weight) for ends, weight in links.items()]
-    return WeightedGraph(spark.createDataFrame(rows, "a string, b string, weight bigint"), **options)
+    return WeightedGraph(spark.createDataFrame(rows, "a string, b string, n bigint"), **options)
 
 
 def smallest_reachable(edges) -> dict[str, str]:
@@ -50,7 +50,7 @@ def solved_pagerank(links: dict) -> dict[str, float]:
 
 def modularity(links: dict, community: dict[str, str]) -> float:
     total = sum(links.values())
-    inner = sum(weight for (one, other), weight in links.items() if community[one] == community[other])
+    inner = sum(weight for (a, b), weight in links.items() if community[a] == community[b])
     volumes = Counter()
     for ends, weight in links.items():
         for node in ends:
@@ -70,7 +70,7 @@ def assert_valid_communities(links: dict, rows) -> dict[str, str]:
 def test_studio_networks(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     studios = [game["developer"] | game["publisher"] for game in games_as_sets(data_dir)]
-    roots = smallest_reachable((one, other) for names in studios for one in names for other in names)
+    roots = smallest_reachable((a, b) for names in studios for a in names for b in names)
     sizes = Counter(roots.values())
 
     expected = [(studio, root, sizes[root]) for studio, root in roots.items()]
@@ -80,7 +80,8 @@ def test_studio_networks(spark, request, tables):
 def test_a_long_chain_and_a_hub_that_span_many_blocks(spark):
     chain = [f"link {number}" for number in range(3000)]
     random.Random(1).shuffle(chain)
-    edges = [*pairwise(chain), *[("zz hub", f"spoke {number}") for number in range(500)], ("x", "x")]
+    spokes = [("zz hub", f"spoke {number}") for number in range(500)]
+    edges = [*pairwise(chain), *spokes, ("x", "x")]
 
     found = connected_components(spark.createDataFrame(edges, "a string, b string"), block_edges=50)
     assert_rows(found, smallest_reachable(edges).items())

@@ -124,7 +124,8 @@ def test_nearest_embeddings_are_tags_used_together(spark, medium_dir):
 
     assert list(tags) == sorted(tag for tag, count in holders.items() if count >= 20)
     assert vectors.shape[1] == 32 and np.allclose(np.linalg.norm(vectors, axis=1), 1)
-    nearest = [tags[index] for index in (vectors @ vectors.T - 2 * np.eye(len(tags))).argmax(axis=1)]
+    cosines_to_others = vectors @ vectors.T - 2 * np.eye(len(tags))
+    nearest = [tags[index] for index in cosines_to_others.argmax(axis=1)]
     lifts = [
         links[min(one, other), max(one, other)] * len(games) / (holders[one] * holders[other])
         for one, other in zip(tags, nearest, strict=True)
@@ -136,7 +137,8 @@ def test_planted_genres_are_found_in_unseen_games(spark, tmp_path):
     chance = random.Random(1)
     genres = [[f"{name} {number}" for number in range(8)] for name in ("sea", "space", "farm")]
     games = [
-        game(number, chance.sample(genres[number % 3], 4), batch_id=number // 600) for number in range(660)
+        game(number, chance.sample(genres[number % 3], 4), batch_id=number // 600)
+        for number in range(660)
     ]
     games += [game(-1, ["unheard of"], batch_id=1), game(-2, [None, ""], batch_id=1)]
     catalog = read_games(spark, write_tables(tmp_path, games=games))
@@ -147,7 +149,8 @@ def test_planted_genres_are_found_in_unseen_games(spark, tmp_path):
     assert stranger == (-1, [1 / 6] * 6, None, None)
     assert len(unseen) == 60
     for row in unseen:
-        assert sum(row.mixture) == pytest.approx(1) and row.mixture[row.main_topic] == max(row.mixture)
+        assert sum(row.mixture) == pytest.approx(1)
+        assert row.mixture[row.main_topic] == max(row.mixture)
         assert set(row.main_topic_tags) <= set(genres[row.game_id % 3])
 
 
@@ -159,7 +162,8 @@ def test_genres_predict_a_hidden_tag_better_than_popularity(spark, medium_dir):
     hidden = {row["game_id"]: chance.choice(sorted(row["tags"])) for row in trials}
     shown = [(row["game_id"], sorted(row["tags"] - {hidden[row["game_id"]]})) for row in trials]
 
-    model = GenreModel(read_games(spark, medium_dir).where(F.col("batch_id") < trials[0]["batch_id"]))
+    history = read_games(spark, medium_dir).where(F.col("batch_id") < trials[0]["batch_id"])
+    model = GenreModel(history)
     weights = {(row.topic, row.tag): row.weight for row in model.genre_tags().collect()}
     assert sum(weights.values()) == pytest.approx(model.genres)
     ratios = []

@@ -76,7 +76,8 @@ def test_a_report_that_uses_its_counts_twice_scans_at_most_once(spark, small_dir
 
 def test_a_table_of_many_files_is_read_without_a_shuffle(spark, tmp_path):
     games = spark.range(300_000).selectExpr("id AS game_id", "array(md5(string(id))) AS tags")
-    games.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/games.parquet")
+    files = spark.sparkContext.defaultParallelism
+    games.repartition(files).write.parquet(f"{tmp_path}/games.parquet")
     assert "Exchange" not in final_plan(read_games(spark, str(tmp_path)).where("game_id = 1"))
 
 
@@ -91,7 +92,8 @@ def test_group_stats_equal_a_window_and_spread_the_hot_group(spark, skewed):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_row_numbers_equal_a_window_and_spread_the_hot_group(spark, skewed, keys):
     order = [F.desc("id")]
-    expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    window = Window.partitionBy(*keys).orderBy(*order)
+    expected = skewed.withColumn("n", F.row_number().over(window))
     with large_data_plans(spark):
         actual = number_rows(skewed, keys, order, "n")
         assert_rows(actual, tuples(expected.toArrow()))
@@ -102,4 +104,5 @@ def test_only_measured_small_rows_are_broadcast(spark, skewed):
     keys = spark.range(100).toDF("key")
     with large_data_plans(spark):
         assert "Broadcast" in final_plan(skewed.join(broadcast_if_small(keys), "key"))
-        assert "Broadcast" not in final_plan(skewed.join(broadcast_if_small(keys, limit=1000), "key"))
+        too_large = broadcast_if_small(keys, limit=1000)
+        assert "Broadcast" not in final_plan(skewed.join(too_large, "key"))

@@ -40,8 +40,7 @@ CRASHES = [
     (WarmStartJob, streams.STREAM_WARM_START_SQL, "publisher_totals"),
     (CorrectedTotalsJob, streams.STREAM_CORRECTED_TOTALS_SQL, "current_games"),
     (CorrectedTotalsJob, streams.STREAM_CORRECTED_TOTALS_SQL, "publisher_totals"),
-    (DeduplicatedTotalsJob, streams.STREAM_DEDUPLICATED_TOTALS_SQL, "counted_documents"),
-    (DeduplicatedTotalsJob, streams.STREAM_DEDUPLICATED_TOTALS_SQL, "tag_documents"),
+    (DeduplicatedTotalsJob, streams.STREAM_DEDUPLICATED_TOTALS_SQL, "tag_totals"),
     (DeveloperProfileJob, streams.STREAM_DEVELOPER_PROFILES_SQL, "developer_profiles"),
     (DeveloperHistoryJob, streams.DEVELOPER_TAG_HISTORY_SQL, "developer_history"),
     (LeaderboardJob, streams.STREAM_WORD_LEADERBOARD_SQL, "word_leaderboards"),
@@ -92,7 +91,9 @@ def run_despite_crashes(new_job, table):
 
 
 @pytest.mark.parametrize(
-    ("job_class", "sql", "table_name"), CRASHES, ids=[f"{job.__name__}-{name}" for job, _, name in CRASHES]
+    ("job_class", "sql", "table_name"),
+    CRASHES,
+    ids=[f"{job.__name__}-{name}" for job, _, name in CRASHES],
 )
 def test_a_crash_in_every_batch_loses_and_repeats_nothing(
     spark, awkward_dir, locations, crash_after_writing, job_class, sql, table_name
@@ -111,11 +112,14 @@ def test_a_crash_in_every_batch_loses_and_repeats_nothing(
 
 def test_totals_do_not_depend_on_how_the_input_is_cut(spark, small_dir, locations):
     recut = read_table(spark, small_dir, "games").withColumn("batch_id", F.col("game_id") % 3)
-    assert_matches_sql(backfill(AllTotalsJob(locations), recut), streams.ALL_TOTALS_JOB_SQL, small_dir)
+    totals = backfill(AllTotalsJob(locations), recut)
+    assert_matches_sql(totals, streams.ALL_TOTALS_JOB_SQL, small_dir)
 
 
 @pytest.mark.parametrize("atomic_moves", [True, False])
-def test_a_period_of_many_files_is_one_batch(spark, awkward_dir, locations, monkeypatch, atomic_moves):
+def test_a_period_of_many_files_is_one_batch(
+    spark, awkward_dir, locations, monkeypatch, atomic_moves
+):
     monkeypatch.setattr(Folder, "moves_atomically", lambda _: atomic_moves)
     job = PreviewJob(locations)
     shown = backfill(job, read_table(spark, awkward_dir, "games").repartition(5))
@@ -148,8 +152,8 @@ def test_undecodable_documents_are_recorded_and_each_batch_is_shown(
 
 
 def test_landing_takes_bounded_portions_and_only_new_files(spark, awkward_dir, locations):
-    with Replay(read_table(spark, awkward_dir, "game_docs")) as replay:
-        source = replay.stream({"maxFilesPerTrigger": "1"})
+    with Replay(read_table(spark, awkward_dir, "game_docs"), files_per_batch=1) as replay:
+        source = replay.stream()
         batches = []
         for arrivals in [replay.periods[:1], [], replay.periods[1:], []]:
             for period in arrivals:
@@ -162,7 +166,7 @@ def test_landing_takes_bounded_portions_and_only_new_files(spark, awkward_dir, l
     assert_rows(LandingJob(locations).result(), awkward.GAME_DOCS)
 
 
-def test_hours_are_published_as_they_close_and_later_games_are_set_aside(spark, locations, tmp_path):
+def test_hours_are_published_as_they_close_and_late_games_set_aside(spark, locations, tmp_path):
     arrivals = [(0, 0.5), (0, 7), (0, None), (1, 0.99), (1, 1), (1, 8.5), (2, 8.7), (2, 9)]
     games = [
         game(number, ["a"], batch_id=period, crawled_at=None if hours is None else at(hours))
@@ -197,7 +201,8 @@ def assert_heavy_pair_bounds(listed_rows, data_dir, one_in):
 
 
 def test_heavy_pairs_keep_their_bounds(spark, medium_dir):
-    assert_heavy_pair_bounds(streams.stream_heavy_pairs(spark, medium_dir).collect(), medium_dir, 4000)
+    listed = streams.stream_heavy_pairs(spark, medium_dir).collect()
+    assert_heavy_pair_bounds(listed, medium_dir, 4000)
 
 
 def test_a_tiny_summary_keeps_its_size_and_bounds_across_crashes(
@@ -207,6 +212,7 @@ def test_a_tiny_summary_keeps_its_size_and_bounds_across_crashes(
         counters = listed_one_in = 500
 
     crash_after_writing("heavy_pair_summary")
-    job = run_despite_crashes(lambda: TinySummaryJob(locations), read_table(spark, small_dir, "games"))
+    games = read_table(spark, small_dir, "games")
+    job = run_despite_crashes(lambda: TinySummaryJob(locations), games)
     assert all(job.summary.read(before=batch).count() <= 501 for batch in range(1, 9))
     assert_heavy_pair_bounds(job.result().collect(), small_dir, 500)
