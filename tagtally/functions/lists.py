@@ -14,6 +14,11 @@ def has_blank(values: Column | str) -> Column:
     return F.coalesce(F.array_contains(values, ""), F.lit(False))
 
 
+def has_value(values: Column | str) -> Column:
+    """Whether ``value_set`` has any element, found without building it."""
+    return F.coalesce(F.array_max(values) > "", F.lit(False))
+
+
 def value_set(values: Column | str) -> Column:
     """The distinct elements that are neither null nor ``""``; empty for a null list."""
     return or_empty(F.array_except(values, F.array(F.lit(""), F.lit(None))))

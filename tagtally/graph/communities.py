@@ -1,11 +1,11 @@
 """Communities of high modularity, by a parallel Louvain method (Blondel et al., 2008)."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.functions.hashing import uniform
 from tagtally.graph.components import connected_components
 from tagtally.graph.weighted import WeightedGraph
 from tagtally.operators.skew import with_group_stats
@@ -18,11 +18,6 @@ MIN_GAIN = 1e-3
 # would otherwise flock to the same community at once, and make it worse.
 MIN_NODE_GAIN = 0.01
 
-# Moves made at the same time can undo each other. A sweep that fails is tried again with fewer.
-MOVING_SHARES = (1.0, 0.5, 0.5, 0.25, 0.25, 0.1)
-
-FLOAT_NOISE = 1e-12
-
 
 @dataclass(frozen=True)
 class _Division:
@@ -51,16 +46,16 @@ def communities(graph: WeightedGraph) -> DataFrame:
 def _divide(graph: WeightedGraph) -> tuple[DataFrame, float]:
     """Move single nodes while that helps, then do the same with whole communities as nodes."""
     best = start = _assess(graph, graph.nodes.withColumn("community", F.col("node")))
-    while best.promised_gain >= MIN_GAIN and (better := _sweep(graph, best)):
+    gained = math.inf
+    while min(gained, best.promised_gain) >= MIN_GAIN:
+        better = _sweep(graph, best)
         gained = better.modularity - best.modularity
         best.table.remove()
         best = better
-        if gained < MIN_GAIN:
-            break
 
     members = checkpoint(best.table.rows.select("node", "community"))
     best.table.remove()
-    if best is start:
+    if best.modularity - start.modularity < MIN_GAIN:
         return members, best.modularity
 
     between_communities = (
@@ -75,16 +70,28 @@ def _divide(graph: WeightedGraph) -> tuple[DataFrame, float]:
     return checkpoint(members.drop("part")), modularity
 
 
-def _sweep(graph: WeightedGraph, division: _Division) -> _Division | None:
-    """The division after nodes have followed their choice; none if no attempt improves on it."""
-    for attempt, share in enumerate(MOVING_SHARES):
-        moves = uniform("node", "volume", F.lit(attempt)) < share
-        moved = F.when(moves, F.col("choice")).otherwise(F.col("community"))
-        outcome = _assess(graph, division.table.rows.withColumn("community", moved))
-        if outcome.modularity > division.modularity + FLOAT_NOISE:
-            return outcome
-        outcome.table.remove()
-    return None
+def _sweep(graph: WeightedGraph, division: _Division) -> _Division:
+    """The division after nodes have followed their choice.
+
+    All move at once if that helps. But such moves can undo each other, and then only those are
+    made that are the best for both communities they touch. Their gains add up exactly.
+    """
+    nodes = division.table.rows
+    all_moved = _assess(graph, nodes.withColumn("community", F.col("choice")))
+    if all_moved.modularity >= division.modularity + MIN_GAIN / 2:
+        return all_moved
+    all_moved.table.remove()
+
+    approvals = (
+        nodes.where("choice != community")
+        .withColumn("touched", F.explode(F.array("community", "choice")))
+        .groupBy("touched")
+        .agg(F.max(F.struct("gain", F.xxhash64("node"), "node"))["node"].alias("node"))
+        .groupBy("node")
+        .agg(F.count("*").alias("approvals"))
+    )
+    moved = F.when(F.col("approvals") == 2, F.col("choice")).otherwise(F.col("community"))
+    return _assess(graph, nodes.join(approvals, "node", "left").withColumn("community", moved))
 
 
 def _assess(graph: WeightedGraph, members: DataFrame) -> _Division:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.functions.lists import value_set, with_total_marker
+from tagtally.functions.lists import has_value, value_set, with_total_marker
 from tagtally.operators.counts import games_per_tag, newest_period
 from tagtally.operators.ranking import top_per_group
 from tagtally.storage import ScratchTable
@@ -32,9 +32,8 @@ def _clues() -> Column:
 def _learn(known: DataFrame, shares: DataFrame) -> DataFrame:
     """Each ``clue`` with its ``evidence``: by what ``excess`` it raises the ``share`` of tags."""
     counts = ScratchTable(
-        known.select(with_total_marker(value_set("tags")).alias("tags"), _clues().alias("clues"))
-        .select("tags", F.explode("clues").alias("clue"))
-        .select("clue", F.explode("tags").alias("tag"))
+        known.select("tags", F.explode(_clues()).alias("clue"))
+        .select("clue", F.explode(with_total_marker(value_set("tags"))).alias("tag"))
         .groupBy("clue", "tag")
         .agg(F.count("*").alias("games"))
     ).rows
@@ -86,7 +85,7 @@ def evaluate_game_tags(games: DataFrame, n: int = 5) -> DataFrame:
 
     ``hit`` says whether the game really has the tag.
     """
-    is_known = (F.col("batch_id") < F.lit(newest_period(games))) & (F.size(value_set("tags")) > 0)
+    is_known = (F.col("batch_id") < F.lit(newest_period(games))) & has_value("tags")
     wanted = games.where(~is_known)
     actual = wanted.select("game_id", value_set("tags").alias("actual"))
     return (

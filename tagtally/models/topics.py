@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.functions.lists import value_set
+from tagtally.functions.lists import has_value, value_set
 from tagtally.operators.counts import games_per_tag
 from tagtally.storage import checkpoint
 
@@ -96,5 +96,5 @@ class GenreModel:
         )
 
     def _documents(self, games: DataFrame) -> DataFrame:
-        tagged = games.select("game_id", value_set("tags").alias("tags")).where(F.size("tags") > 0)
+        tagged = games.where(has_value("tags")).select("game_id", value_set("tags").alias("tags"))
         return self._vectorizer.transform(tagged).select("game_id", "features")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.functions.lists import value_set, with_total_marker
+from tagtally.functions.lists import has_value, value_set, with_total_marker
 from tagtally.operators import expand
 from tagtally.storage import checkpoint
 
@@ -62,11 +62,11 @@ def studio_rollup(games: DataFrame) -> DataFrame:
     work of a distinct count and no game key is shuffled.
     """
     levels = ("publisher", "developer", "tag")
-    rows = games.select(
+    rows = games.where(has_value("publisher") & has_value("developer") & has_value("tags")).select(
         value_set("publisher").alias("publisher"),
         value_set("developer").alias("developer"),
         value_set("tags").alias("tag"),
-    ).where(F.least(*[F.size(level) for level in levels]) > 0)
+    )
 
     inside_parent = F.lit(True)
     for level in levels:

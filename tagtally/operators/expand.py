@@ -91,8 +91,5 @@ def distinct_tags(games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def distinct_pairs(games: DataFrame, role: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per game, studio and ``tag``, taking the lists as sets and skipping no game."""
-    return (
-        games.select(*keep, role, value_set("tags").alias("tags"))
-        .select(*keep, F.explode(value_set(role)).alias(role), "tags")
-        .select(*keep, role, F.explode("tags").alias("tag"))
-    )
+    studios = games.select(*keep, F.explode(value_set(role)).alias(role), "tags")
+    return distinct_tags(studios, [*keep, role])

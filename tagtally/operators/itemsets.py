@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.functions.lists import after_position, value_set
+from tagtally.functions.lists import after_position, has_value, value_set
 from tagtally.operators.skew import broadcast_if_small
 from tagtally.storage import ScratchTable, checkpoint
 
@@ -29,11 +29,12 @@ def frequent_sets(
     popular tag in a single task.
     """
     lists = ScratchTable(
-        games.select(F.sort_array(value_set("tags")).alias("rest"))
+        games.where(has_value("tags"))
+        .select(F.sort_array(value_set("tags")).alias("rest"))
         .groupBy("rest")
         .agg(F.count("*").alias("games"))
     )
-    tagged_games = lists.rows.where(F.size("rest") > 0).agg(F.sum("games")).first()[0] or 0
+    tagged_games = lists.rows.agg(F.sum("games")).first()[0] or 0
     needed = max(min_games, math.ceil(min_share * tagged_games))
 
     # A match is a set of `tags` found in a list, with the `rest` of the list that may extend it.

@@ -48,7 +48,7 @@ def local_roots(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[
 def best_in_block(
     batches: Iterable[pa.RecordBatch], block_rows: int, n: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each ``item``, the ``n`` most similar ``other`` items of its block.
+    """For each ``item``, the ``n`` most similar ``other`` items of its block and ``order``.
 
     Items are lists of distinct ``features``. With ``weights`` their ``similarity`` is the dot
     product, without it is the Jaccard index.
@@ -62,6 +62,9 @@ def best_in_block(
             shared = _dot_products(features, np.ones(sizes.sum(), np.float32))
             similarity = shared / np.maximum(sizes[:, None] + sizes - shared, 1)
         np.fill_diagonal(similarity, 0)
+        orders = block["order"].to_numpy()
+        if orders[0] != orders[-1]:
+            similarity[orders[:, None] != orders] = 0
 
         best = np.argpartition(-similarity, min(n, len(sizes)) - 1, axis=1)[:, :n]
         items, places = np.nonzero(np.take_along_axis(similarity, best, axis=1) > 0)

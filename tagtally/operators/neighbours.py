@@ -1,8 +1,8 @@
 """Approximate nearest neighbours among games and among studios.
 
-Items are sorted by their tags, taken in a random order of all tags. Two items agree in their
-first tag with a probability that grows with their similarity (min-hashing), so similar items end
-up close together. Each item is then compared with its block of the sorted list, in several such
+Items are sorted by tags that are drawn from them by hashing. Two items draw the same tag with a
+probability that grows with their similarity (min-hashing), so that similar items end up close
+together. Each item is then compared with its block of the sorted list, in each of several such
 orders. The work per item is constant, and since the list is cut by range, a popular tag or a mass
 of identical items is spread over as many tasks as it fills. No item is left out.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.functions.hashing import uniform
-from tagtally.functions.lists import value_set
+from tagtally.functions.lists import has_value, value_set
 from tagtally.operators import kernels
 from tagtally.operators.counts import games_per_pair
 from tagtally.operators.ranking import top_per_group
@@ -23,20 +23,19 @@ from tagtally.storage import ScratchTable, checkpoint
 ORDERS = 4
 BLOCK_ITEMS = 256
 
-# A studio takes part in the search with this many of its commonest tags.
-SEARCH_TAGS = 128
+# A studio is placed in each order by this many of its tags.
+PLACING_TAGS = 4
 
+# A studio is compared within its block by this many of its commonest tags.
+SEARCH_TAGS = 1000
 
-def _in_every_order(items: DataFrame, orders: int) -> DataFrame:
-    return items.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
 
-
-def _candidates(ordered: DataFrame, n: int, block_items: int) -> DataFrame:
-    """Each ``item`` with the best ``other`` items that any order puts into its block."""
-    item_type = ordered.schema["item"].dataType.simpleString()
-    position = ["order", "features", "item"]
+def _candidates(items: DataFrame, placed_by: str, n: int, block_items: int) -> DataFrame:
+    """Each ``item`` with the best ``other`` items that any ``order`` puts into its block."""
+    item_type = items.schema["item"].dataType.simpleString()
+    position = ["order", placed_by, "item"]
     return (
-        ordered.repartitionByRange(*position)
+        items.repartitionByRange(*position)
         .sortWithinPartitions(*position)
         .mapInArrow(
             partial(kernels.best_in_block, block_rows=block_items, n=n),
@@ -53,11 +52,13 @@ def nearest_games(
 ) -> DataFrame:
     """Up to ``n`` games with nearly the most similar tags for each game, by Jaccard index."""
     hashes = F.transform("tags", lambda tag: F.xxhash64("order", tag))
-    items = games.select(F.col("game_id").alias("item"), value_set("tags").alias("tags"))
-    ordered = _in_every_order(items.where(F.size("tags") > 0), orders).select(
-        "order", "item", F.sort_array(hashes).alias("features")
+    items = (
+        games.where(has_value("tags"))
+        .select(F.col("game_id").alias("item"), value_set("tags").alias("tags"))
+        .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+        .select("order", "item", F.sort_array(hashes).alias("features"))
     )
-    candidates = _candidates(ordered, n, block_items)
+    candidates = _candidates(items, "features", n, block_items)
     return top_per_group(candidates, ["item"], [F.desc("similarity"), "other"], n).select(
         F.col("item").alias("game_id"), "rank", F.col("other").alias("similar_id"), "similarity"
     )
@@ -77,36 +78,9 @@ def nearest_studios(
     commonest. Its candidates are then scored on all tags, so every similarity is exact.
     """
     counts = ScratchTable(games_per_pair(games, role).toDF("name", "tag", "games")).rows
-    lengths = counts.groupBy("name").agg(
-        F.count("*").alias("tags"), F.sqrt(F.sum(F.pow("games", 2))).alias("length")
-    )
-    items = (
-        top_per_group(counts, ["name"], [F.desc("games"), "tag"], search_tags)
-        .groupBy("name")
-        .agg(F.collect_list(F.struct("tag", "games")).alias("entries"))
-        .join(lengths, "name")
-    )
+    items = _studio_items(counts, orders, search_tags)
+    candidates = checkpoint(_candidates(items, "place", n, block_items))
 
-    def place_in_order(entry: Column) -> Column:
-        # In this race of exponential clocks a tag comes first in proportion to its squared count.
-        clock = -F.log(uniform("order", entry["tag"])) / F.pow(entry["games"], 2)
-        return F.struct(
-            clock.alias("clock"),
-            F.xxhash64("order", entry["tag"]).alias("feature"),
-            (entry["games"] / F.col("length")).alias("weight"),
-        )
-
-    ordered = (
-        _in_every_order(checkpoint(items), orders)
-        .withColumn("entries", F.sort_array(F.transform("entries", place_in_order)))
-        .select(
-            "order",
-            F.struct("tags", "name", "length").alias("item"),
-            F.col("entries.feature").alias("features"),
-            F.col("entries.weight").alias("weights"),
-        )
-    )
-    candidates = checkpoint(_candidates(ordered, n, block_items))
     is_partial = F.greatest("item.tags", "other.tags") > search_tags
     rescored = _full_cosines(candidates.where(is_partial), counts)
     scored = candidates.where(~is_partial).union(rescored)
@@ -120,6 +94,42 @@ def nearest_studios(
     )
 
 
+def _studio_items(counts: DataFrame, orders: int, search_tags: int) -> DataFrame:
+    """One row per studio and order, with its ``place`` there and its unit vector."""
+
+    def winner(race: int) -> Column:
+        # Among exponential clocks, a tag comes first in proportion to its squared count.
+        clock = -F.log(uniform("feature", F.lit(race))) / F.col("square")
+        return F.min_by("feature", clock)
+
+    places = [
+        F.array(*[winner(order * PLACING_TAGS + race) for race in range(PLACING_TAGS)])
+        for order in range(orders)
+    ]
+    entries = counts.select(
+        "name", F.xxhash64("tag").alias("feature"), F.pow("games", 2).alias("square")
+    )
+    summaries = entries.groupBy("name").agg(
+        F.count("*").alias("tags"),
+        F.sqrt(F.sum("square")).alias("length"),
+        F.array(*places).alias("places"),
+    )
+    weights = F.transform("entries.square", lambda square: F.sqrt(square) / F.col("length"))
+    studios = checkpoint(
+        top_per_group(entries, ["name"], [F.desc("square"), "feature"], search_tags)
+        .groupBy("name")
+        .agg(F.collect_list(F.struct("feature", "square")).alias("entries"))
+        .join(summaries, "name")
+        .select(
+            F.struct("tags", "name", "length").alias("item"),
+            F.col("entries.feature").alias("features"),
+            weights.alias("weights"),
+            "places",
+        )
+    )
+    return studios.select("*", F.posexplode("places").alias("order", "place")).drop("places")
+
+
 def _full_cosines(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     """Score each candidate by looking up the narrower studio's tags among the wider one's."""
     product = F.col("narrow_games").cast("double") * F.col("wide_games")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtally.operators.counts import games_per_tag
 from tagtally.operators.ranking import rank_by_count, top_per_group
+from tagtally.operators.skew import broadcast_if_small
 from tagtally.storage import checkpoint
 
 
@@ -40,7 +41,7 @@ def rising_words(period_counts: DataFrame, n: int = 10) -> DataFrame:
     lead = _product("count", "previous_words") - _product("previous_count", "words")
     gain = F.col("lead").cast("double") / _product("words", "previous_words").cast("double")
     rising = (
-        counts.join(periods, "batch_id")
+        counts.join(broadcast_if_small(periods), "batch_id")
         .join(previous, ["previous_batch", "tag"], "left")
         .fillna({"previous_count": 0})
         .withColumn("lead", lead)

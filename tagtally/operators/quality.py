@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.functions.folding import folded, folded_elements
-from tagtally.functions.lists import has_blank, or_empty, value_set
+from tagtally.functions.lists import has_blank, has_value, or_empty, value_set
 from tagtally.functions.words import NULL_WORD, strip_markup
 from tagtally.operators.skew import with_group_stats
 from tagtally.sources.tables import LISTS
@@ -79,9 +79,8 @@ def fold_lists(games: DataFrame, *lists: str) -> DataFrame:
 
 def relistings(games: DataFrame) -> DataFrame:
     """Games with the title and the developers of an earlier game, whose key is ``original_id``."""
-    developers = F.sort_array(value_set("developer"))
-    listings = games.select("game_id", "batch_id", "title", developers.alias("developers")).where(
-        (F.col("title") != "") & (F.size("developers") > 0)
+    listings = games.where((F.col("title") != "") & has_value("developer")).select(
+        "game_id", "batch_id", "title", F.sort_array(value_set("developer")).alias("developers")
     )
     same_game = ["title", "developers"]
     earliest = F.min(F.struct("batch_id", "game_id"))["game_id"]

@@ -28,10 +28,10 @@ def tag_reach(games: DataFrame) -> DataFrame:
     )
     is_first = F.col("position") == 0
     rows = (
-        games.select(value_set("tags").alias("tags"), F.posexplode(studios).alias("position", "of"))
+        games.select("tags", F.posexplode(studios).alias("position", "of"))
         .select("tags", "position", "of.developer", "of.publisher")
         .where(is_first | F.coalesce("developer", "publisher").isNotNull())
-        .withColumn("tag", F.explode("tags"))
+        .withColumn("tag", F.explode(value_set("tags")))
     )
     return rows.groupBy("tag").agg(
         F.count_if(is_first).alias("games"),

@@ -79,10 +79,9 @@ def tag_concentration(totals: DataFrame, role: str) -> DataFrame:
 def partnerships(games: DataFrame) -> DataFrame:
     """Each developer and publisher with shared ``games``, and the ``top_tag`` of these games."""
     per_tag = (
-        games.select("developer", "publisher", with_total_marker(value_set("tags")).alias("tags"))
-        .withColumn("developer", F.explode(value_set("developer")))
+        games.withColumn("developer", F.explode(value_set("developer")))
         .withColumn("publisher", F.explode(value_set("publisher")))
-        .select("developer", "publisher", F.explode("tags").alias("tag"))
+        .withColumn("tag", F.explode(with_total_marker(value_set("tags"))))
         .groupBy("developer", "publisher", "tag")
         .count()
     )

@@ -35,7 +35,9 @@ class BatchTable:
 
     Each write goes to a new folder and counts once Spark has put its ``_SUCCESS`` file there.
     It then hides the earlier writes of the same batches. Nothing is changed in place, so an
-    interrupted write loses nothing and readers never see half a batch. A table has one writer.
+    interrupted write loses nothing and readers never see half a batch.
+
+    A table has one writer. Any other instance sees it as it was when that instance was made.
     """
 
     def __init__(
@@ -46,30 +48,23 @@ class BatchTable:
         self.schema = StructType.fromDDL(schema)
         self.retention = retention
         self._columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        self._finished: dict[Part, bool] = {}
         self._sizes: dict[Part, int] = {}
         self._written: dict[Part, OwnFolder] = {}
         self._hidden_since: dict[Part, float] = {}
-        self.refresh()
-
-    def refresh(self) -> None:
-        """Catch up with what another process has written since the table was opened."""
         matches = filter(None, map(_PART_NAME.fullmatch, self.folder.names()))
-        self._parts = sorted(
-            Part(*map(int, match.groups()), match.group())
-            for match in matches
-            if (self.folder / f"{match.group()}/_SUCCESS").exists()
-        )
+        self._parts = sorted(Part(*map(int, match.groups()), match.group()) for match in matches)
 
     @property
     def last_batch(self) -> int | None:
         """The number of the newest batch; none in a table that was never written."""
-        return self._parts[-1].last if self._parts else None
+        return next((part.last for part in reversed(self._parts) if self._is_finished(part)), None)
 
     def parts(self, before: int | None = None) -> list[Part]:
         """The parts that make up the table, or made it up ``before`` a batch, oldest first."""
         visible = []
         for part in reversed(self._parts):
-            if before is None or part.last < before:
+            if (before is None or part.last < before) and self._is_finished(part):
                 visible.append(part)
                 before = part.first
         return visible[::-1]
@@ -126,11 +121,17 @@ class BatchTable:
         names = sorted(filter(_PART_NAME.fullmatch, self.folder.names()))
         return [f"{self.folder.path}/{name}" for name in names if name not in needed]
 
+    def _is_finished(self, part: Part) -> bool:
+        if part not in self._finished:
+            self._finished[part] = (self.folder / f"{part.name}/_SUCCESS").exists()
+        return self._finished[part]
+
     def _remove_expired(self, batch: int) -> None:
         now = time.monotonic()
         for part in self._written.keys() - {*self.parts(), *self.parts(before=batch)}:
             if now - self._hidden_since.setdefault(part, now) > self.retention:
                 self._written.pop(part).remove()
                 self._parts.remove(part)
+                self._finished.pop(part, None)
                 self._sizes.pop(part, None)
                 del self._hidden_since[part]

@@ -53,10 +53,14 @@ class KeyedTable:
         A row that meets the SQL condition ``delete_if`` removes its key instead. A streaming job
         passes the number of its ``batch``, so that a replay takes the place of the first attempt.
         """
-        last_batch = self.log.last_batch
-        if batch is None:
-            batch = 0 if last_batch is None else last_batch + 1
-        if len(self.log.parts()) >= self.max_parts and batch > last_batch:
+        next_batch = 0 if self.log.last_batch is None else self.log.last_batch + 1
+        batch = next_batch if batch is None else batch
+        if batch > next_batch:
+            raise ValueError(
+                f"cannot write batch {batch} to {self.log.folder.path}, which lacks batch "
+                f"{next_batch}: a new output location needs a new checkpoint"
+            )
+        if batch == next_batch and len(self.log.parts()) >= self.max_parts:
             self._compact()
         marked = rows.selectExpr("*", f"({delete_if}) IS TRUE AS _deleted", f"{batch} AS _batch")
         self.log.append(marked, batch)

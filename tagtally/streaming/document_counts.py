@@ -54,8 +54,10 @@ class DocumentCountJob(StreamJob):
 
     def _inspect(self, games: DataFrame, batch: int) -> None:
         with cached(games):
-            self.undecodable.append(games.where("undecodable"), batch)
             self.report(self.count(games), batch)
+            flagged = games.where("undecodable")
+            if not flagged.isEmpty():
+                self.undecodable.append(flagged, batch)
 
 
 class WordJob(DocumentCountJob):

@@ -64,9 +64,10 @@ class DeduplicatedTotalsJob(StreamJob):
     """Counts the documents per whole tag, taking each ``doc_id`` once however often it comes.
 
     The delivery that counts is the first that holds a JSON object, so a document that was cut
-    off is counted when it comes whole. Spark's state holds nothing but the keys seen so far, and
-    tells which are new. It would leave the choice among a batch's deliveries to chance, so that
-    is made apart: the lowest ``batch_id`` wins, then the smallest payload.
+    off is counted when it comes whole. Spark's state holds only each key's number of such
+    deliveries, and a document is new if all of them are in the current batch. Among these the
+    lowest ``batch_id`` wins, then the smallest payload. ``dropDuplicates`` would leave that choice
+    to chance, and would send all copies of a document to one task.
     """
 
     input_table = "game_docs"
@@ -80,20 +81,20 @@ class DeduplicatedTotalsJob(StreamJob):
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         deliveries = decode(source, ("tags",)).where("is_object")
         is_object = json_object("payload", fields=()).isNotNull()
-        new_keys = source.where(is_object).select("doc_id").dropDuplicates()
+        times_seen = source.where(is_object).groupBy("doc_id").agg(F.count("*").alias("times_seen"))
         both = deliveries.select(*self.input_columns, "tags").unionByName(
-            new_keys.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+            times_seen, allowMissingColumns=True
         )
         return {"deduplicated_totals": each_batch(both, self._count_new)}
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _count_new(self, deliveries_and_new_keys: DataFrame, batch: int) -> None:
-        first_tags = "min_by(tags, struct(batch_id, payload)) FILTER (WHERE is_new IS NULL) AS tags"
+    def _count_new(self, deliveries_and_times_seen: DataFrame, batch: int) -> None:
+        first_tags = "min_by(tags, (batch_id, payload)) FILTER (WHERE payload IS NOT NULL) AS tags"
         new = (
-            deliveries_and_new_keys.groupBy("doc_id")
-            .agg(F.expr(first_tags), F.expr("bool_or(is_new) AS is_new"))
+            deliveries_and_times_seen.groupBy("doc_id")
+            .agg(F.expr(first_tags), F.expr("count(payload) = max(times_seen) AS is_new"))
             .where("is_new")
         )
         tags = expand.distinct_tags(new).withColumn("documents", F.lit(1))

@@ -52,11 +52,9 @@ class Locations:
         return KeyedTable(self.spark, f"{self.output}/{name}", schema, keys)
 
 
-def each_batch(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "update"
-) -> DataStreamWriter:
-    """Pass each batch of ``rows`` and its number to ``handle``: by default, changed rows only."""
-    return rows.writeStream.outputMode(mode).foreachBatch(handle)
+def each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Pass the new and changed ``rows`` of each batch, and its number, to ``handle``."""
+    return rows.writeStream.outputMode("update").foreachBatch(handle)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tagtally.functions.lists import with_total_marker
 from tagtally.functions.words import words_of
 from tagtally.operators import expand
-from tagtally.operators.counts import word_counts
+from tagtally.operators.counts import newest_period, word_counts
 from tagtally.operators.ranking import top_per_group
 from tagtally.operators.skew import broadcast_if_small
 from tagtally.sinks.console import show_counts
@@ -94,7 +94,10 @@ class LeaderboardJob(StreamJob):
 
 
 class DeveloperHistoryJob(StreamJob):
-    """Appends a full snapshot of the running developer totals after each batch."""
+    """Appends a full snapshot of the running developer totals after each batch.
+
+    The last snapshot is all the state that the job needs: the next is that plus the new pairs.
+    """
 
     input_columns = ("batch_id", "developer", "tags")
     default_period = "5 seconds"
@@ -106,21 +109,20 @@ class DeveloperHistoryJob(StreamJob):
         )
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        totals = (
-            expand.pairs_or_placeholder(source, "developer", ["batch_id"])
-            .groupBy("developer", "tag")
-            .agg(F.count("*").alias("count"), F.max("batch_id").alias("period"))
-        )
-        return {"developer_history": each_batch(totals, self._append_snapshot, mode="complete")}
+        return {"developer_history": each_batch(source.select(*self.input_columns), self._append)}
 
     def result(self) -> DataFrame:
         return self.history.read()
 
-    def _append_snapshot(self, totals: DataFrame, batch: int) -> None:
-        with cached(totals):
-            period = totals.agg(F.max("period")).first()[0]
-            snapshot = totals.where(F.col("developer").isNotNull())
-            self.history.append(snapshot.withColumn("batch_id", F.lit(period)), batch)
+    def _append(self, games: DataFrame, batch: int) -> None:
+        snapshot = (
+            expand.pairs(games, "developer")
+            .withColumn("count", F.lit(1))
+            .unionByName(self.history.read_newest(before=batch).drop("batch_id"))
+            .groupBy("developer", "tag")
+            .agg(F.sum("count").alias("count"))
+        )
+        self.history.append(snapshot.withColumn("batch_id", F.lit(newest_period(games))), batch)
 
 
 class NewTagAlertJob(StreamJob):

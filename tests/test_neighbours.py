@@ -82,7 +82,7 @@ def test_every_one_of_a_mass_of_copies_gets_five_of_the_others(spark, tmp_path):
 def test_lists_longer_than_a_slab_are_compared_in_full():
     size = 3 * kernels.SLAB_FEATURES
     features = [list(range(size)), list(range(1, size + 1))]
-    block = pa.record_batch({"item": [1, 2], "features": features})
+    block = pa.record_batch({"order": [1, 1], "item": [1, 2], "features": features})
     [best] = kernels.best_in_block([block], block_rows=8, n=5)
     assert best["similarity"].to_pylist() == [(size - 1) / (size + 1)] * 2
 

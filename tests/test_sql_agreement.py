@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from tagtally.cli import named_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, game, write_tables
 
 QUERIES = named_queries()
 SQL = {
@@ -14,6 +14,17 @@ SQL = {
     if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
+ROWS_FOR_ONE_GAME = {
+    "approx_state_growth": 1,
+    "approx_tag_count_quantiles": 1,
+    "approx_tag_reach": 1,
+    "cluster_developers": 1,
+    "game_tag_topics": 1,
+    "stream_heavy_pairs": 1,
+    "studio_networks": 1,
+    "topic_tag_weights": 20,
+}
+
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SQL)
@@ -29,3 +40,9 @@ def test_other_query_gives_no_rows_but_the_same_columns_on_empty_tables(
     empty = QUERIES[name](spark, empty_dir)
     assert empty.collect() == []
     assert empty.dtypes == QUERIES[name](spark, awkward_dir).dtypes
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))
+def test_other_query_copes_with_a_catalog_of_one_game(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, games=[game(1, ["Solo"], ["Oak"], ["Oak"])])
+    assert QUERIES[name](spark, data_dir).count() == ROWS_FOR_ONE_GAME.get(name, 0)

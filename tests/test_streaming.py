@@ -72,6 +72,15 @@ def crash_after_writing(monkeypatch):
     return arm
 
 
+@pytest.fixture(autouse=True)
+def two_state_stores(spark):
+    """These tests restart their jobs many times, and each start opens every state store."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def run_despite_crashes(new_job, table):
     """Deliver each period of ``table``, starting a new job object after every crash."""
 
@@ -116,6 +125,21 @@ def test_totals_do_not_depend_on_how_the_input_is_cut(spark, small_dir, location
     assert_matches_sql(totals, streams.ALL_TOTALS_JOB_SQL, small_dir)
 
 
+def test_a_long_feed_is_corrected_across_compactions_and_crashes(
+    spark, small_dir, locations, crash_after_writing
+):
+    def new_job():
+        job = CorrectedTotalsJob(locations)
+        job.totals.max_parts = job.catalog.table.max_parts = 2
+        job.start_from(read_table(spark, small_dir, "games"))
+        return job
+
+    crash_after_writing("publisher_totals")
+    job = run_despite_crashes(new_job, read_table(spark, small_dir, "game_changes"))
+    assert len(job.totals.log.parts()) == 2
+    assert_matches_sql(job.result(), streams.STREAM_CORRECTED_TOTALS_SQL, small_dir)
+
+
 @pytest.mark.parametrize("atomic_moves", [True, False])
 def test_a_period_of_many_files_is_one_batch(
     spark, awkward_dir, locations, monkeypatch, atomic_moves

@@ -77,10 +77,13 @@ def test_files_of_a_write_that_never_finished_are_not_read(open_table, rows):
     assert open_table().log.obsolete_paths() == [unfinished]
 
 
-def test_a_stream_that_starts_over_cannot_overwrite_a_table(open_table, rows):
-    open_table().upsert(rows(("a", "x", 1)), batch=5)
-    with pytest.raises(ValueError, match="new output location"):
+def test_a_table_refuses_a_stream_that_started_over_or_ran_ahead(open_table, rows):
+    for batch in (0, 1):
+        open_table().upsert(rows(("a", "x", 1)), batch)
+    with pytest.raises(ValueError, match="needs a new output location"):
         open_table().upsert(rows(("a", "x", 1)), batch=0)
+    with pytest.raises(ValueError, match="needs a new checkpoint"):
+        open_table().upsert(rows(("a", "x", 1)), batch=3)
 
 
 def test_many_upserts_and_deletes_agree_with_a_dictionary(open_table, rows, tmp_path):
