@@ -14,7 +14,7 @@ from tagtally.session import build_session
 from tagtally.sources.document_store import DocumentStore
 from tagtally.sources.documents import FILES_PER_BATCH, stream_documents, stream_json_lines
 from tagtally.sources.tables import SCHEMAS
-from tagtally.storage import remove_scratch
+from tagtally.storage import remove_scratch, scratch_folder
 from tagtally.streaming.document_counts import DeveloperJob, PublisherJob, WordJob
 from tagtally.streaming.event_time import ClosedHourJob, SlidingWordCountJob
 from tagtally.streaming.heavy_pairs import HeavyPairsJob
@@ -31,6 +31,7 @@ from tagtally.streaming.monitors import (
     NewTagAlertJob,
     PreviewJob,
 )
+from tagtally.streaming.replay import backfill
 from tagtally.streaming.store_sync import sync_store
 from tagtally.streaming.totals import AllTotalsJob, WarmStartJob, WordTotalsJob
 
@@ -79,16 +80,27 @@ def main(argv: Sequence[str] | None = None) -> None:
         remove_scratch()
 
 
-def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    locations = Locations(spark, arguments.output, arguments.checkpoint)
-    job = arguments.job(locations if arguments.output else Locations.scratch(spark))
+def _open_job(spark: SparkSession, arguments: argparse.Namespace) -> StreamJob:
+    """The chosen job, with scratch folders for the locations that its command does not take."""
+    output = arguments.output or scratch_folder(spark, "output").path
+    checkpoint = arguments.checkpoint or scratch_folder(spark, "checkpoint").path
+    job = arguments.job(Locations(spark, output, checkpoint))
     if arguments.start_from:
         job.start_from(spark.read.parquet(arguments.start_from))
+    return job
+
+
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    job = _open_job(spark, arguments)
     job.run(_source(job, arguments), arguments.period, arguments.once or arguments.final)
     if arguments.final:
         job.finish()
 
 
+def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    backfill(_open_job(spark, arguments), spark.read.parquet(arguments.table))
+
+
 def _source(job: StreamJob, arguments: argparse.Namespace) -> DataFrame:
     options = {"files_per_batch": arguments.files_per_batch, **dict(arguments.option)}
     if arguments.format == "documents":
@@ -152,7 +164,21 @@ def _add_save(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_job(parser: argparse.ArgumentParser, job: type[StreamJob]) -> None:
-    parser.set_defaults(action=_run_job, job=job, output=None, checkpoint=None, start_from=None)
+    parser.set_defaults(job=job, output=None, checkpoint=None, start_from=None)
+    if hasattr(job, "start_from"):
+        parser.add_argument("--start-from", help="Parquet table that the first run takes over")
+
+
+def _add_backfill(parser: argparse.ArgumentParser, job: type[StreamJob]) -> None:
+    _add_job(parser, job)
+    parser.set_defaults(action=_backfill)
+    parser.add_argument("--table", required=True, help=f"Parquet table like {job.input_table}")
+    parser.add_argument("--output", required=True, help="new folder for the job's tables")
+
+
+def _add_run(parser: argparse.ArgumentParser, job: type[StreamJob]) -> None:
+    _add_job(parser, job)
+    parser.set_defaults(action=_run_job)
     parser.add_argument("--source", required=True, help="folder to watch for files")
     parser.add_argument(
         "--format",
@@ -174,8 +200,6 @@ def _add_job(parser: argparse.ArgumentParser, job: type[StreamJob]) -> None:
     )
     parser.add_argument("--once", action="store_true", help="take the files there now, then end")
     parser.add_argument("--final", action="store_true", help="as --once, for the last input ever")
-    if hasattr(job, "start_from"):
-        parser.add_argument("--start-from", help="Parquet table that the first run takes over")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -183,10 +207,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-level", default="WARN", help="of Spark (default: %(default)s)")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    jobs = commands.add_parser("run", help="run a streaming job")
-    jobs = jobs.add_subparsers(metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        _add_job(jobs.add_parser(name, help=_summary(job)), job)
+    for command, purpose, add_arguments in [
+        ("run", "run a streaming job on a folder of files", _add_run),
+        ("backfill", "run a streaming job over a stored table, period by period", _add_backfill),
+    ]:
+        jobs = commands.add_parser(command, help=purpose)
+        jobs = jobs.add_subparsers(metavar="JOB", required=True)
+        for name, job in JOBS.items():
+            add_arguments(jobs.add_parser(name, help=_summary(job)), job)
 
     result = commands.add_parser("result", help="read the tables of a streaming job")
     result.set_defaults(action=_read_result)

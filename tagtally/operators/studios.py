@@ -42,8 +42,8 @@ def signature_tags(totals: DataFrame, role: str, n: int = 3, min_count: int = 3)
     )
     # Within a studio, lift goes by this quotient. As a single division it keeps ties exact.
     share_of_tag = F.col("count") / F.col("tag_pairs")
-    all_pairs = totals.agg(F.sum("count")).scalar()
-    lift = share_of_tag * all_pairs / F.col("studio_pairs")
+    all_pairs = totals.agg(F.sum("count").cast("double")).scalar()
+    lift = F.col("count") * all_pairs / (F.col("studio_pairs").cast("double") * F.col("tag_pairs"))
     return (
         top_per_group(candidates, [role], [share_of_tag.desc(), "tag"], n)
         .join(_pairs_per_studio(totals, role), role)

@@ -14,6 +14,10 @@ COUNTED_FIELDS_SCHEMA = f"game_id bigint, {LISTS_SCHEMA}"
 # A backlog is worked off in portions of this size, each of which is saved when it is done.
 FILES_PER_BATCH = 10_000
 
+# Left to its defaults, Spark would skip a file that is dated a week before the newest it has
+# seen, and would read a field of the wrong type as null.
+STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "mode": "FAILFAST"}
+
 
 def write_json_documents(rows: DataFrame, path: str) -> None:
     """Write one JSON document per row and line to a new folder."""
@@ -44,8 +48,7 @@ def stream_documents(
     A batch takes at most ``files_per_batch`` files, oldest first; with none, all that are there.
     Further ``options`` go to Spark's file source.
     """
-    reader = spark.readStream.format(file_format).schema(schema)
-    reader = reader.options(recursiveFileLookup="true", mode="FAILFAST")
+    reader = spark.readStream.format(file_format).schema(schema).options(**STREAM_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.options(**options).load(path)

@@ -1,17 +1,17 @@
 """Jobs that publish something about each batch: a preview, a leaderboard, a snapshot, alerts.
 
 Their output is labelled with the ``batch_id`` of the games, or with the greatest one if a batch
-spans several periods.
+spans several periods. Games without a ``batch_id`` go by the number of their batch.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagtally.functions.lists import with_total_marker
 from tagtally.functions.words import words_of
 from tagtally.operators import expand
-from tagtally.operators.counts import newest_period, word_counts
+from tagtally.operators.counts import word_counts
 from tagtally.operators.ranking import top_per_group
 from tagtally.operators.skew import broadcast_if_small
 from tagtally.sinks.console import show_counts
@@ -20,6 +20,10 @@ from tagtally.storage import cached
 from tagtally.streaming.job import Locations, StreamJob, each_batch
 
 
+def _label(period: Column | int | None, batch: int) -> Column:
+    return F.coalesce(F.lit(period), F.lit(batch))
+
+
 class PreviewJob(StreamJob):
     """Shows the commonest words of each batch, and keeps a record of what it showed."""
 
@@ -39,7 +43,8 @@ class PreviewJob(StreamJob):
         return self.shown.read()
 
     def _show(self, games: DataFrame, batch: int) -> None:
-        counts = word_counts(games, ["batch_id"])
+        labelled = games.withColumn("batch_id", _label(F.col("batch_id"), batch))
+        counts = word_counts(labelled, ["batch_id"])
         top = top_per_group(counts, ["batch_id"], [F.desc("count"), "tag"], self.lines)
         self.shown.append(top.withColumnRenamed("rank", "line_no"), batch)
         show_counts(self.shown.read_newest(), f"word counts of batch {batch}", self.lines)
@@ -74,23 +79,20 @@ class LeaderboardJob(StreamJob):
         return self.boards.read()
 
     def _publish(self, changed: DataFrame, batch: int) -> None:
-        marker_then_best = [F.col("tag").isNotNull(), F.desc("count"), "tag"]
-        contenders = (
-            changed.orderBy(*marker_then_best)
-            .limit(self.places + 1)
-            .unionByName(self.boards.read_newest(before=batch), allowMissingColumns=True)
-            .coalesce(1)
-            .groupBy("tag")
-            .agg(F.max("count").alias("count"), F.max("period").alias("period"))
-        )
-        in_order = Window.orderBy(*marker_then_best)
-        board = contenders.withColumns(
-            {
-                "batch_id": F.first("period").over(in_order),
-                "rank": F.row_number().over(in_order) - 1,
-            }
-        )
-        self.boards.append(board.where(F.col("rank").between(1, self.places)), batch)
+        marker_then_best = changed.orderBy(F.isnotnull("tag"), F.desc("count"), "tag")
+        with cached(marker_then_best.limit(self.places + 1)) as risers:
+            marker = risers.where("tag IS NULL").first()
+            if marker is None:
+                return
+            contenders = (
+                risers.where("tag IS NOT NULL")
+                .unionByName(self.boards.read_newest(before=batch), allowMissingColumns=True)
+                .groupBy("tag")
+                .agg(F.max("count").alias("count"))
+                .withColumn("batch_id", _label(marker.period, batch))
+            )
+            board = top_per_group(contenders, ["batch_id"], [F.desc("count"), "tag"], self.places)
+            self.boards.append(board, batch)
 
 
 class DeveloperHistoryJob(StreamJob):
@@ -115,6 +117,9 @@ class DeveloperHistoryJob(StreamJob):
         return self.history.read()
 
     def _append(self, games: DataFrame, batch: int) -> None:
+        arrivals, period = games.selectExpr("count(*)", "max(batch_id)").first()
+        if not arrivals:
+            return
         snapshot = (
             expand.pairs(games, "developer")
             .withColumn("count", F.lit(1))
@@ -122,7 +127,7 @@ class DeveloperHistoryJob(StreamJob):
             .groupBy("developer", "tag")
             .agg(F.sum("count").alias("count"))
         )
-        self.history.append(snapshot.withColumn("batch_id", F.lit(newest_period(games))), batch)
+        self.history.append(snapshot.withColumn("batch_id", _label(period, batch)), batch)
 
 
 class NewTagAlertJob(StreamJob):
@@ -160,4 +165,6 @@ class NewTagAlertJob(StreamJob):
     def _alert(self, sightings: DataFrame, batch: int) -> None:
         with cached(sightings.where("is_new")) as new:
             newcomers = broadcast_if_small(new.where("not is_pair").select("publisher"))
-            self.alerts.append(new.where("is_pair").join(newcomers, "publisher", "anti"), batch)
+            alerts = new.where("is_pair").join(newcomers, "publisher", "anti")
+            labelled = alerts.withColumn("batch_id", _label(F.col("batch_id"), batch))
+            self.alerts.append(labelled, batch)

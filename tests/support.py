@@ -1,6 +1,8 @@
 """Helpers to build tables and to compare results."""
 
 import math
+import os
+import time
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from itertools import combinations
@@ -48,6 +50,22 @@ def write_tables(folder, **rows_by_table) -> str:
     return str(folder)
 
 
+def by_period(table: str, rows) -> list[list[tuple]]:
+    """The ``rows`` of each ``batch_id``, in ascending order."""
+    place = list(COLUMNS[table]).index("batch_id")
+    periods = sorted({row[place] for row in rows})
+    return [[row for row in rows if row[place] == period] for period in periods]
+
+
+def write_in_order(folder, table: str, portions) -> None:
+    """Write a file for each portion of rows, dated so that a stream takes them in this order."""
+    os.makedirs(folder, exist_ok=True)
+    start = time.time() - len(portions)
+    for number, rows in enumerate(portions):
+        write_rows(f"{folder}/{number}.parquet", table, rows)
+        os.utime(f"{folder}/{number}.parquet", (start + number, start + number))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")

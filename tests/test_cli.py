@@ -19,7 +19,7 @@ from pyspark.sql.datasource import (
 from tagtally.cli import JOBS, main
 from tagtally.plans import counts, streams
 from tests import awkward
-from tests.support import assert_matches_sql, assert_rows, write_rows
+from tests.support import assert_matches_sql, assert_rows, by_period, write_in_order
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -82,7 +82,10 @@ def test_a_job_goes_on_with_the_files_that_came_since_its_last_run(spark, comman
     for number, lines in enumerate([GAMES, GAMES[:1]]):
         # The last line is cut off on purpose.
         text = "\n".join([*map(json.dumps, lines), '{"tags": ['])
-        (tmp_path / "inbox" / f"{number}.json").write_text(text)
+        path = tmp_path / "inbox" / f"{number}.json"
+        path.write_text(text)
+        # The second file comes from an archive and is dated long before the first.
+        os.utime(path, (time.time() - number * 1e8,) * 2)
         command(f"run publishers --source @/inbox --format documents {LOCATIONS} --once")
 
     command("result publishers --output @/out --save @/totals")
@@ -109,17 +112,20 @@ def test_the_preview_needs_only_a_source(command, tmp_path, capsys):
     ids=["closed-hours", "warm-totals"],
 )
 def test_jobs_on_parquet_files(spark, command, awkward_dir, tmp_path, job, flags, sql):
-    for period in sorted({row[1] for row in awkward.GAMES}):
-        path = tmp_path / "inbox" / f"{period}.parquet"
-        write_rows(path, "games", [row for row in awkward.GAMES if row[1] == period])
-        os.utime(path, (time.time() - 100 + period,) * 2)
-
+    write_in_order(tmp_path / "inbox", "games", by_period("games", awkward.GAMES))
     flags = flags.format(awkward_dir)
     command(f"run {job} --source @/inbox --files-per-batch 1 {LOCATIONS} {flags}")
     command(f"result {job} --output @/out --save @/result")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), sql, awkward_dir)
 
 
+def test_a_backfill_fills_the_tables_of_a_job(spark, command, awkward_dir, tmp_path):
+    command(f"backfill leaderboard --table {awkward_dir}/games.parquet --output @/out")
+    command("result leaderboard --output @/out --save @/boards")
+    boards = spark.read.parquet(f"{tmp_path}/boards")
+    assert_matches_sql(boards, streams.STREAM_WORD_LEADERBOARD_SQL, awkward_dir)
+
+
 def test_a_query_is_saved(spark, command, awkward_dir, tmp_path):
     command(f"query tag_counts --data {awkward_dir} --save @/counts")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/counts"), counts.TAG_COUNTS_SQL, awkward_dir)

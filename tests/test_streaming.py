@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tagtally.plans import counts, streams
 from tagtally.sinks.batch_table import BatchTable
-from tagtally.sources.tables import read_table
+from tagtally.sources.documents import stream_documents
+from tagtally.sources.tables import SCHEMAS, read_table
 from tagtally.storage import Folder
 from tagtally.streaming.document_counts import DeveloperJob, PublisherJob, WordJob
 from tagtally.streaming.event_time import ClosedHourJob, SlidingWordCountJob
@@ -28,26 +29,54 @@ from tagtally.streaming.monitors import (
 from tagtally.streaming.replay import Replay, backfill
 from tagtally.streaming.totals import AllTotalsJob, WarmStartJob, WordTotalsJob
 from tests import awkward
-from tests.support import assert_matches_sql, assert_rows, at, game, run_sql, tuples, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    by_period,
+    game,
+    run_sql,
+    tuples,
+    write_in_order,
+    write_tables,
+)
 
-# Each job, its expected result, and the table after whose write it is made to crash.
+EXPECTED = {
+    WordJob: streams.TAG_WORD_JOB_SQL,
+    DeveloperJob: streams.DEVELOPER_TAG_JOB_SQL,
+    PublisherJob: streams.PUBLISHER_TAG_JOB_SQL,
+    PreviewJob: streams.TAG_PREVIEW_JOB_SQL,
+    LandingJob: streams.STREAM_SCAN_SQL,
+    AllTotalsJob: streams.ALL_TOTALS_JOB_SQL,
+    WarmStartJob: streams.STREAM_WARM_START_SQL,
+    CorrectedTotalsJob: streams.STREAM_CORRECTED_TOTALS_SQL,
+    DeduplicatedTotalsJob: streams.STREAM_DEDUPLICATED_TOTALS_SQL,
+    DeveloperProfileJob: streams.STREAM_DEVELOPER_PROFILES_SQL,
+    DeveloperHistoryJob: streams.DEVELOPER_TAG_HISTORY_SQL,
+    LeaderboardJob: streams.STREAM_WORD_LEADERBOARD_SQL,
+    NewTagAlertJob: streams.STREAM_NEW_PUBLISHER_TAGS_SQL,
+    SlidingWordCountJob: streams.STREAM_SLIDING_WORD_COUNTS_SQL,
+    ClosedHourJob: streams.STREAM_CLOSED_HOUR_COUNTS_SQL,
+}
+
+# Jobs, each with a table after whose write it is made to crash.
 CRASHES = [
-    (WordJob, streams.TAG_WORD_JOB_SQL, "word_latest_period"),
-    (DeveloperJob, streams.DEVELOPER_TAG_JOB_SQL, "developer_totals"),
-    (PublisherJob, streams.PUBLISHER_TAG_JOB_SQL, "publisher_undecodable"),
-    (PreviewJob, streams.TAG_PREVIEW_JOB_SQL, "word_previews"),
-    (AllTotalsJob, streams.ALL_TOTALS_JOB_SQL, "developer_totals"),
-    (WarmStartJob, streams.STREAM_WARM_START_SQL, "publisher_totals"),
-    (CorrectedTotalsJob, streams.STREAM_CORRECTED_TOTALS_SQL, "current_games"),
-    (CorrectedTotalsJob, streams.STREAM_CORRECTED_TOTALS_SQL, "publisher_totals"),
-    (DeduplicatedTotalsJob, streams.STREAM_DEDUPLICATED_TOTALS_SQL, "tag_totals"),
-    (DeveloperProfileJob, streams.STREAM_DEVELOPER_PROFILES_SQL, "developer_profiles"),
-    (DeveloperHistoryJob, streams.DEVELOPER_TAG_HISTORY_SQL, "developer_history"),
-    (LeaderboardJob, streams.STREAM_WORD_LEADERBOARD_SQL, "word_leaderboards"),
-    (NewTagAlertJob, streams.STREAM_NEW_PUBLISHER_TAGS_SQL, "new_tag_alerts"),
-    (SlidingWordCountJob, streams.STREAM_SLIDING_WORD_COUNTS_SQL, "sliding_word_counts"),
-    (ClosedHourJob, streams.STREAM_CLOSED_HOUR_COUNTS_SQL, "closed_hours"),
-    (ClosedHourJob, streams.STREAM_CLOSED_HOUR_COUNTS_SQL, "open_hours"),
+    (WordJob, "word_latest_period"),
+    (DeveloperJob, "developer_totals"),
+    (PublisherJob, "publisher_undecodable"),
+    (PreviewJob, "word_previews"),
+    (AllTotalsJob, "developer_totals"),
+    (WarmStartJob, "publisher_totals"),
+    (CorrectedTotalsJob, "current_games"),
+    (CorrectedTotalsJob, "publisher_totals"),
+    (DeduplicatedTotalsJob, "tag_totals"),
+    (DeveloperProfileJob, "developer_profiles"),
+    (DeveloperHistoryJob, "developer_history"),
+    (LeaderboardJob, "word_leaderboards"),
+    (NewTagAlertJob, "new_tag_alerts"),
+    (SlidingWordCountJob, "sliding_word_counts"),
+    (ClosedHourJob, "closed_hours"),
+    (ClosedHourJob, "open_hours"),
 ]
 
 STARTING_TABLES = {WarmStartJob: "stored_publisher_tags", CorrectedTotalsJob: "games"}
@@ -99,24 +128,35 @@ def run_despite_crashes(new_job, table):
     return new_job()
 
 
-@pytest.mark.parametrize(
-    ("job_class", "sql", "table_name"),
-    CRASHES,
-    ids=[f"{job.__name__}-{name}" for job, _, name in CRASHES],
-)
+def open_job(job_class, locations, data_dir):
+    job = job_class(locations)
+    if job_class in STARTING_TABLES:
+        job.start_from(read_table(locations.spark, data_dir, STARTING_TABLES[job_class]))
+    return job
+
+
+@pytest.mark.parametrize(("job_class", "table_name"), CRASHES)
 def test_a_crash_in_every_batch_loses_and_repeats_nothing(
-    spark, awkward_dir, locations, crash_after_writing, job_class, sql, table_name
+    spark, awkward_dir, locations, crash_after_writing, job_class, table_name
 ):
-    def new_job():
-        job = job_class(locations)
-        if job_class in STARTING_TABLES:
-            job.start_from(read_table(spark, awkward_dir, STARTING_TABLES[job_class]))
-        return job
-
     crashed = crash_after_writing(table_name)
-    job = run_despite_crashes(new_job, read_table(spark, awkward_dir, job_class.input_table))
+    table = read_table(spark, awkward_dir, job_class.input_table)
+    job = run_despite_crashes(lambda: open_job(job_class, locations, awkward_dir), table)
     assert len(crashed) >= 3
-    assert_matches_sql(job.result(), sql, awkward_dir)
+    assert_matches_sql(job.result(), EXPECTED[job_class], awkward_dir)
+
+
+@pytest.mark.parametrize("job_class", EXPECTED)
+def test_empty_batches_change_nothing(spark, awkward_dir, locations, tmp_path, job_class):
+    table = job_class.input_table
+    portions = by_period(table, awkward.TABLES[table])
+    write_in_order(tmp_path / "inbox", table, [[], *portions[:2], [], *portions[2:]])
+
+    job = open_job(job_class, locations, awkward_dir)
+    source = stream_documents(spark, f"{tmp_path}/inbox", SCHEMAS[table], files_per_batch=1)
+    job.run(source, once=True)
+    job.finish()
+    assert_matches_sql(job.result(), EXPECTED[job_class], awkward_dir)
 
 
 def test_totals_do_not_depend_on_how_the_input_is_cut(spark, small_dir, locations):
