@@ -97,7 +97,7 @@ class BatchTable:
 
     def replace(self, rows: DataFrame, batch: int, since: int = INITIAL_BATCH) -> None:
         """Let ``rows`` stand for the batches from ``since`` to ``batch``: by default, for all."""
-        if self._parts and batch < self.last_batch:
+        if self.last_batch is not None and batch < self.last_batch:
             raise ValueError(
                 f"cannot write batch {batch} to {self.folder.path}, which is at batch "
                 f"{self.last_batch}: a new checkpoint needs a new output location"

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tagtally.sources.documents import as_raw_documents
 from tagtally.sources.tables import LISTS
@@ -57,7 +58,8 @@ class Collection:
         The rows hold totals, not increments, so a replayed ``batch`` needs no special care.
         """
         (
-            rows.write.format(self.store.connector)
+            rows.to(StructType.fromDDL(self.schema))
+            .write.format(self.store.connector)
             .mode("append")
             .options(**self.store.options_for(self.name))
             .options(operationType="replace", upsertDocument="true")

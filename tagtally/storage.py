@@ -50,6 +50,9 @@ class Folder:
         summary = self._fs.getContentSummary(self._path)
         return Usage(summary.getFileCount(), summary.getLength())
 
+    def is_local(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
     def moves_atomically(self) -> bool:
         return self._fs.getUri().getScheme() in ATOMIC_MOVE_SCHEMES
 

@@ -12,7 +12,7 @@ from tagtally.session import default_settings
 from tagtally.sinks.batch_table import BatchTable
 from tagtally.sinks.keyed_table import KeyedTable
 from tagtally.sources.document_store import Collection, DocumentStore
-from tagtally.storage import scratch_folder
+from tagtally.storage import Folder, scratch_folder
 
 # Running totals never drop a key, so their state belongs on disk rather than on the heap, and a
 # batch should upload its changes only. A session's own settings take precedence.
@@ -24,12 +24,21 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk, Spark's default checkpoint writer starts several processes for each file.
+LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class Locations:
     """Where a job keeps its tables (``output``) and its progress (``checkpoint``).
 
-    With a ``store``, keyed results go to its collections rather than to Parquet.
+    With a ``store``, keyed results go to its collections rather than to Parquet. That suits the
+    jobs that only write them, which are all but those in ``streaming.incremental``.
     """
 
     spark: SparkSession
@@ -101,11 +110,13 @@ class StreamJob(ABC):
         """
         period = period or self.default_period
         trigger = {"availableNow": True} if once else {"processingTime": period}
+        is_local = Folder(self.spark, self.checkpoint).is_local()
+        settings = STATE_SETTINGS | (LOCAL_CHECKPOINT_SETTINGS if is_local else {})
         queries = []
         try:
             for name, writer in self.writers(source).items():
                 writer.option("checkpointLocation", f"{self.checkpoint}/{name}").trigger(**trigger)
-                with default_settings(source.sparkSession, STATE_SETTINGS):
+                with default_settings(source.sparkSession, settings):
                     queries.append(writer.start())
             yield queries
         finally:

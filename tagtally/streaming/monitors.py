@@ -13,7 +13,7 @@ from tagtally.functions.words import words_of
 from tagtally.operators import expand
 from tagtally.operators.counts import word_counts
 from tagtally.operators.ranking import top_per_group
-from tagtally.operators.skew import broadcast_if_small
+from tagtally.operators.skew import with_group_stats
 from tagtally.sinks.console import show_counts
 from tagtally.sources.tables import LISTS
 from tagtally.storage import cached
@@ -164,7 +164,8 @@ class NewTagAlertJob(StreamJob):
 
     def _alert(self, sightings: DataFrame, batch: int) -> None:
         with cached(sightings.where("is_new")) as new:
-            newcomers = broadcast_if_small(new.where("not is_pair").select("publisher"))
-            alerts = new.where("is_pair").join(newcomers, "publisher", "anti")
+            # A publisher's own row is among the new ones only in its first batch.
+            judged = with_group_stats(new, ["publisher"], ["tag"], known=F.bool_and("is_pair"))
+            alerts = judged.where("known")
             labelled = alerts.withColumn("batch_id", _label(F.col("batch_id"), batch))
             self.alerts.append(labelled, batch)

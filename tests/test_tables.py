@@ -55,15 +55,19 @@ def test_a_replay_takes_the_place_of_the_first_attempt(open_table, rows):
     assert_rows(table.read(), [("a", "x", 3)])
 
 
-def test_an_interrupted_write_changes_nothing(spark, open_table, rows):
-    table = open_table()
-    table.initialize(rows(("a", "0", 1)))
+@pytest.mark.parametrize("stored", [[("a", "0", 1)], []], ids=["later write", "first write"])
+def test_an_interrupted_write_changes_nothing_and_can_be_retried(spark, open_table, rows, stored):
+    if stored:
+        open_table().initialize(rows(*stored))
     failing = spark.range(8, numPartitions=8).selectExpr(
         "'a' AS studio", "string(id) AS tag", "if(id < 7, id, raise_error('disk full')) AS count"
     )
     with pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
-        table.upsert(failing)
-    assert_rows(open_table().read(), [("a", "0", 1)])
+        open_table().upsert(failing, batch=0)
+    assert_rows(open_table().read(), stored)
+
+    open_table().upsert(rows(("b", "0", 2)), batch=0)
+    assert_rows(open_table().read(), [*stored, ("b", "0", 2)])
 
 
 def test_files_of_a_write_that_never_finished_are_not_read(open_table, rows):
