@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.operators.skew import broadcast_if_small
+from tagtally.session import partitions_for
 from tagtally.storage import ScratchTable, checkpoint
 
 # The links of a node with more than this many are split into shards, which tasks share.
 SHARD_LINKS = 10_000
 
+# Fewer bytes of the written links than this are not worth a partition.
+MIN_PARTITION_BYTES = 4 << 20
+
 
 def both_ways(one_end: str, other_end: str) -> Column:
     """Two rows of ``node`` and ``neighbour`` for each link."""
@@ -43,10 +47,12 @@ class WeightedGraph:
 
         hubs = self.nodes.where("shards > 1").select("node", "shards")
         shard = F.pmod(F.hash("neighbour"), F.coalesce("shards", F.lit(1)))
+        size = self._table.folder.usage().bytes
+        partitions = partitions_for(links.sparkSession, size // MIN_PARTITION_BYTES)
         self._arcs = (
             arcs.join(broadcast_if_small(hubs), "node", "left")
             .select("node", shard.alias("shard"), "neighbour", "weight")
-            .repartition("node", "shard")
+            .repartition(partitions, "node", "shard")
             .sortWithinPartitions("node", "shard")
             .persist()
         )

@@ -86,7 +86,7 @@ def evaluate_game_tags(games: DataFrame, n: int = 5) -> DataFrame:
     ``hit`` says whether the game really has the tag.
     """
     is_known = (F.col("batch_id") < F.lit(newest_period(games))) & has_value("tags")
-    wanted = games.where(~is_known)
+    wanted = ScratchTable(games.where(~is_known)).rows
     actual = wanted.select("game_id", value_set("tags").alias("actual"))
     return (
         suggest_game_tags(games.where(is_known), wanted.drop("tags"), n)

@@ -1,5 +1,6 @@
 """Spark session set-up."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -16,6 +17,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_settings_lock = threading.RLock()
+
 
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,14 +32,33 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def partitions_for(spark: SparkSession, full_partitions: int) -> int:
+    """How many partitions to give data that would fill ``full_partitions`` of a worthwhile size.
+
+    This is for shuffles whose small partitions Spark does not merge by itself. It gives each
+    core one, but never more than the session's number of shuffle partitions.
+    """
+    useful = max(full_partitions, spark.sparkContext.defaultParallelism)
+    return min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the ``defaults`` for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block, except those that the user has set."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` inside the block. Threads take turns, so each restores the right ones."""
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

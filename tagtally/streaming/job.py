@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tagtally.session import default_settings
+from tagtally.session import SHUFFLE_PARTITIONS, temporary_settings, unless_set
 from tagtally.sinks.batch_table import BatchTable
 from tagtally.sinks.keyed_table import KeyedTable
 from tagtally.sources.document_store import Collection, DocumentStore
@@ -102,21 +102,25 @@ class StreamJob(ABC):
 
     @contextmanager
     def running(
-        self, source: DataFrame, period: str | None = None, once: bool = False
+        self,
+        source: DataFrame,
+        period: str | None = None,
+        once: bool = False,
+        partitions: int | None = None,
     ) -> Iterator[list[StreamingQuery]]:
         """Run the job inside the block, with a batch every ``period``.
 
         With ``once`` it instead takes the input that is there now, without pauses, and ends.
+        ``partitions`` overrides the session's shuffle partitions on the job's first run.
         """
         period = period or self.default_period
         trigger = {"availableNow": True} if once else {"processingTime": period}
-        is_local = Folder(self.spark, self.checkpoint).is_local()
-        settings = STATE_SETTINGS | (LOCAL_CHECKPOINT_SETTINGS if is_local else {})
         queries = []
         try:
             for name, writer in self.writers(source).items():
                 writer.option("checkpointLocation", f"{self.checkpoint}/{name}").trigger(**trigger)
-                with default_settings(source.sparkSession, settings):
+                # A query copies the session's settings as it starts.
+                with temporary_settings(self.spark, self._settings(partitions)):
                     queries.append(writer.start())
             yield queries
         finally:
@@ -127,3 +131,11 @@ class StreamJob(ABC):
         """Run the job until it ends. If one of its queries fails, stop the others and raise."""
         with self.running(source, period, once) as queries:
             await_all(queries)
+
+    def _settings(self, partitions: int | None) -> dict[str, str]:
+        settings = unless_set(self.spark, STATE_SETTINGS)
+        if Folder(self.spark, self.checkpoint).is_local():
+            settings |= unless_set(self.spark, LOCAL_CHECKPOINT_SETTINGS)
+        if partitions:
+            settings[SHUFFLE_PARTITIONS] = str(partitions)
+        return settings

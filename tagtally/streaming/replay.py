@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.session import default_settings
+from tagtally.session import partitions_for
 from tagtally.sources.documents import stream_documents
 from tagtally.storage import scratch_folder
 from tagtally.streaming.job import StreamJob
 
-# Where the session does not set the number of shuffle partitions, which also becomes the number
-# of state stores, a replay takes one per this many bytes of its table and at least one per core.
-BYTES_PER_PARTITION = 1 << 30
+# Each partition of a stream opens a state store, which less of the table than this is not worth.
+MIN_PARTITION_BYTES = 32 << 20
 
 
 class Replay:
@@ -37,9 +36,8 @@ class Replay:
         names = [name for name in self._staged.names() if name.startswith("period=")]
         self.periods = sorted(int(name.removeprefix("period=")) for name in names)
 
-        cores = self.spark.sparkContext.defaultParallelism
-        partitions = max(cores, self._staged.usage().bytes // BYTES_PER_PARTITION)
-        self._settings = {"spark.sql.shuffle.partitions": str(partitions)}
+        size = self._staged.usage().bytes
+        self._partitions = partitions_for(self.spark, size // MIN_PARTITION_BYTES)
 
     def __enter__(self) -> "Replay":
         return self
@@ -68,10 +66,7 @@ class Replay:
             self._run(job, [])
 
     def _run(self, job: StreamJob, periods: Sequence[int]) -> None:
-        with (
-            default_settings(self.spark, self._settings),
-            job.running(self.stream(), period="0 seconds") as queries,
-        ):
+        with job.running(self.stream(), "0 seconds", partitions=self._partitions) as queries:
 
             def catch_up() -> None:
                 for query in queries:

@@ -12,6 +12,7 @@ from tagtally.graph.components import connected_components
 from tagtally.graph.pagerank import pagerank
 from tagtally.graph.weighted import WeightedGraph
 from tagtally.plans import networks
+from tagtally.session import SHUFFLE_PARTITIONS, temporary_settings
 from tests.support import assert_rows, final_plan, games_as_sets, tag_links
 
 STAR = {("hub", f"leaf {number}"): number for number in range(1, 30)}
@@ -99,8 +100,10 @@ def test_pagerank_of_a_bipartite_disconnected_graph_with_a_sharded_hub(spark):
         assert dict(pagerank(graph).collect()) == pytest.approx(solved_pagerank(links), rel=1e-8)
 
 
-def test_sending_shuffles_node_values_but_not_links(spark):
-    with graph_of(spark, STAR) as graph:
+@pytest.mark.parametrize("partitions", ["2", "200"])
+def test_sending_shuffles_node_values_but_not_links(spark, partitions):
+    settings = {SHUFFLE_PARTITIONS: partitions}
+    with temporary_settings(spark, settings), graph_of(spark, STAR) as graph:
         plan = final_plan(graph.send(graph.nodes, "strength"))
     assert plan.count("ENSURE_REQUIREMENTS") == 1
 

@@ -4,6 +4,7 @@ import re
 from contextlib import contextmanager
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tagtally.operators.documents import decode
 from tagtally.operators.ranking import number_rows
 from tagtally.operators.skew import broadcast_if_small, with_group_stats
 from tagtally.plans import counts, documents, expansions, rankings
-from tagtally.session import default_settings
+from tagtally.session import temporary_settings
 from tagtally.sources.tables import read_game_docs, read_games
 from tests.support import assert_rows, final_plan, tuples
 
@@ -24,7 +25,7 @@ def large_data_plans(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with default_settings(spark, settings):
+    with temporary_settings(spark, settings):
         yield
 
 
@@ -74,11 +75,15 @@ def test_a_report_that_uses_its_counts_twice_scans_at_most_once(spark, small_dir
         assert final_plan(query(spark, small_dir)).count("FileScan") <= 1
 
 
-def test_a_table_of_many_files_is_read_without_a_shuffle(spark, tmp_path):
+@pytest.mark.parametrize(("files", "is_shuffled"), [(1, True), (8, False)])
+def test_only_a_table_of_too_few_files_is_dealt_out(
+    spark, tmp_path, monkeypatch, files, is_shuffled
+):
     games = spark.range(300_000).selectExpr("id AS game_id", "array(md5(string(id))) AS tags")
-    files = spark.sparkContext.defaultParallelism
     games.repartition(files).write.parquet(f"{tmp_path}/games.parquet")
-    assert "Exchange" not in final_plan(read_games(spark, str(tmp_path)).where("game_id = 1"))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    plan = final_plan(read_games(spark, str(tmp_path)).where("game_id = 1"))
+    assert ("Exchange" in plan) == is_shuffled
 
 
 def test_group_stats_equal_a_window_and_spread_the_hot_group(spark, skewed):

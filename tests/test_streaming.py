@@ -1,12 +1,14 @@
 """Streaming jobs across crashes, restarts and different batch cuts."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tagtally.plans import counts, streams
+from tagtally.session import SHUFFLE_PARTITIONS, temporary_settings
 from tagtally.sinks.batch_table import BatchTable
 from tagtally.sources.documents import stream_documents
 from tagtally.sources.tables import SCHEMAS, read_table
@@ -104,10 +106,8 @@ def crash_after_writing(monkeypatch):
 @pytest.fixture(autouse=True)
 def two_state_stores(spark):
     """These tests restart their jobs many times, and each start opens every state store."""
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "2")
-    yield
-    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    with temporary_settings(spark, {SHUFFLE_PARTITIONS: "2"}):
+        yield
 
 
 def run_despite_crashes(new_job, table):
@@ -191,6 +191,18 @@ def test_a_period_of_many_files_is_one_batch(
     assert_matches_sql(shown, streams.TAG_PREVIEW_JOB_SQL, awkward_dir)
 
 
+def test_a_small_backfill_opens_few_state_stores_and_leaves_the_session_as_it_was(
+    spark, awkward_dir, locations
+):
+    with temporary_settings(spark, {SHUFFLE_PARTITIONS: "5000"}):
+        before = spark.conf.getAll
+        backfill(WordTotalsJob(locations), read_table(spark, awkward_dir, "games"))
+        assert spark.conf.getAll == before
+
+    stores = {log.parent for log in Path(locations.checkpoint).rglob("*.changelog")}
+    assert len(stores) == spark.sparkContext.defaultParallelism
+
+
 def test_the_drill_replays_one_batch_and_rereads_no_other(spark, awkward_dir, monkeypatch):
     save, batches = WordTotalsJob.save, []
 
