@@ -24,13 +24,14 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     few. The last roots are then handed back down.
     """
     local_roots = partial(kernels.local_roots, block_rows=block_edges)
+    node_type = edges.dtypes[0][1]
     passes = []
     while True:
         claims = ScratchTable(
             edges.select(both_ways(*edges.columns))
             .repartitionByRange("node", "neighbour")
             .sortWithinPartitions("node", "neighbour")
-            .mapInArrow(local_roots, "node string, root string")
+            .mapInArrow(local_roots, f"node {node_type}, root {node_type}")
             .groupBy("node")
             .agg(F.sort_array(F.collect_set("root")).alias("roots"))
         )

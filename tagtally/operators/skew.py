@@ -5,9 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The salts of a group are the bits of one bigint. Adaptive execution splits further if need be.
+from tagtally.session import shuffle_partitions
+from tagtally.storage import checkpoint
+
+# A group is spread over this many tasks. Adaptive execution splits further if need be.
 SALTS = 64
 
+# A key is hot if it has more rows than half a shuffle partition, and more than this many.
+HOT_KEY_ROWS = 256
+
 BROADCAST_BYTES = 32 << 20
 
 # What a row costs in a broadcast hash table, on top of its values.
@@ -37,15 +43,52 @@ def with_group_stats(
     per_salt = (
         salted.groupBy(*keys)
         .agg(
-            F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"),
+            F.collect_set("_salt").alias("_salts"),
             *[stat.alias(name) for name, stat in stats.items()],
         )
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        .where(F.bit_get("_salts", "_salt") == 1)
+        .withColumn("_salt", F.explode("_salts"))
     )
     return null_safe_join(salted, per_salt, [*keys, "_salt"]).drop("_salt", "_salts")
 
 
+class HotKeys:
+    """Splits the keys that hold a large share of a join's rows, each in proportion to its share.
+
+    ``sizes`` has a row for each value of ``key``, with its number of rows in column ``size``. At
+    most two keys per shuffle partition can be hot, so their list is always fit to broadcast.
+    """
+
+    def __init__(self, sizes: DataFrame, key: str, size: str):
+        total = sizes.agg(F.sum(size)).first()[0] or 0
+        share = max(total / (2 * shuffle_partitions(sizes.sparkSession)), HOT_KEY_ROWS)
+        hot = sizes.where(F.col(size) > share).select(
+            F.xxhash64(key).alias("_hot"), F.ceil(F.col(size) / share).cast("int").alias("_salts")
+        )
+        self.key = key
+        self._hot = F.broadcast(checkpoint(hot.repartition(1)))
+
+    def scatter(self, rows: DataFrame, *spread_by: str) -> DataFrame:
+        """Give each row one ``salt`` of its key, chosen by the columns ``spread_by``."""
+        salt = F.pmod(F.hash(*spread_by), "_salts")
+        return self._with_salt_count(rows).withColumn("salt", salt).drop("_salts")
+
+    def replicate(self, lookup: DataFrame) -> DataFrame:
+        """Copy each row to every ``salt`` of its key."""
+        salts = F.sequence(F.lit(0), F.col("_salts") - 1)
+        return self._with_salt_count(lookup).withColumn("salt", F.explode(salts)).drop("_salts")
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, *spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """An inner, left, semi or anti join on the key, with hot keys spread over many tasks."""
+        scattered = self.scatter(rows, *spread_by)
+        return scattered.join(self.replicate(lookup), [self.key, "salt"], how).drop("salt")
+
+    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
+        marked = rows.join(self._hot, F.xxhash64(self.key) == F.col("_hot"), "left")
+        return marked.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hot")
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Mark ``rows`` for broadcast if they measure at most ``limit`` bytes.
 

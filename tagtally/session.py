@@ -32,6 +32,10 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def partitions_for(spark: SparkSession, full_partitions: int) -> int:
     """How many partitions to give data that would fill ``full_partitions`` of a worthwhile size.
 
@@ -39,7 +43,7 @@ def partitions_for(spark: SparkSession, full_partitions: int) -> int:
     core one, but never more than the session's number of shuffle partitions.
     """
     useful = max(full_partitions, spark.sparkContext.defaultParallelism)
-    return min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return min(useful, shuffle_partitions(spark))
 
 
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:

@@ -37,23 +37,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed catalog, ready for work that expands each game into many rows."""
-    return _read_on_all_cores(spark, data_dir, "games", "game_id")
+    games = read_table(spark, data_dir, "games")
+    return on_all_cores(games, table_path(data_dir, "games"), "game_id")
 
 
 def read_game_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw JSON documents, ready to be parsed."""
-    return _read_on_all_cores(spark, data_dir, "game_docs")
+    return on_all_cores(read_table(spark, data_dir, "game_docs"), table_path(data_dir, "game_docs"))
 
 
-def _read_on_all_cores(
-    spark: SparkSession, data_dir: str, name: str, *unique_key: str
-) -> DataFrame:
-    """Deal a table out to the cores if it has too few row groups to occupy most of them.
+def on_all_cores(table: DataFrame, path: str, *unique_key: str) -> DataFrame:
+    """Deal the table at ``path`` out to the cores if it has too few row groups to occupy most.
 
     Only small tables and single files are shuffled by this; any other is read as it lies.
     """
-    table = read_table(spark, data_dir, name)
-    usage = Folder(spark, table_path(data_dir, name)).usage()
+    spark = table.sparkSession
+    usage = Folder(spark, path).usage()
     row_groups = max(usage.files, usage.bytes // ROW_GROUP_BYTES)
     tasks = min(spark.sparkContext.defaultParallelism, usage.bytes // MIN_TASK_BYTES)
     return table.repartition(tasks, *unique_key) if tasks > 2 * row_groups else table

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # File systems on which a moved folder appears all at once. Object stores copy file by file.
 ATOMIC_MOVE_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs")
@@ -34,6 +35,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, so that it means the same on any machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -129,6 +134,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each query in the block as it ends, unless the session says how.
+
+    They would otherwise fill the executors' disks until some later garbage collection.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 class ScratchTable:
     """``rows`` computed once into a Parquet table in the shared folder.
 
@@ -141,7 +162,8 @@ class ScratchTable:
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
         self.folder = scratch_folder(spark, "table")
-        rows.write.parquet(self.folder.path)
+        with releasing_shuffles(spark):
+            rows.write.parquet(self.folder.path)
         self.rows = spark.read.schema(rows.schema).parquet(self.folder.path)
 
     def __enter__(self) -> DataFrame:
@@ -152,3 +174,26 @@ class ScratchTable:
 
     def remove(self) -> None:
         self.folder.remove()
+
+
+class Workspace:
+    """The scratch tables of one computation. A ``with`` block removes them all at its end."""
+
+    def __init__(self):
+        self._tables: list[ScratchTable] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        while self._tables:
+            self._tables.pop().remove()
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        self._tables.append(ScratchTable(rows))
+        return self._tables[-1].rows
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """``rows`` as a scratch table that lasts until ``remove_scratch``: a computation's result."""
+    return ScratchTable(rows).rows
