@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.session import shuffle_partitions
-from tagtally.storage import checkpoint
 
 # A group is spread over this many tasks. Adaptive execution splits further if need be.
 SALTS = 64
@@ -59,13 +58,18 @@ class HotKeys:
     """
 
     def __init__(self, sizes: DataFrame, key: str, size: str):
-        total = sizes.agg(F.sum(size)).first()[0] or 0
-        share = max(total / (2 * shuffle_partitions(sizes.sparkSession)), HOT_KEY_ROWS)
-        hot = sizes.where(F.col(size) > share).select(
-            F.xxhash64(key).alias("_hot"), F.ceil(F.col(size) / share).cast("int").alias("_salts")
-        )
+        spark = sizes.sparkSession
+        even_share = sizes.agg(F.sum(size)).scalar() / (2 * shuffle_partitions(spark))
+        salts = F.ceil(F.col(size) / F.greatest(even_share, F.lit(HOT_KEY_ROWS))).cast("int")
+        hot = sizes.select(F.xxhash64(key).alias("_hot"), salts.alias("_salts")).where("_salts > 1")
+        listed = hot.toArrow()
         self.key = key
-        self._hot = F.broadcast(checkpoint(hot.repartition(1)))
+        self._hot = F.broadcast(spark.createDataFrame(listed)) if listed.num_rows else None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> "HotKeys":
+        """The hot values of ``key`` among ``rows``, which takes a pass over them."""
+        return cls(rows.groupBy(key).agg(F.count("*").alias("_rows")), key, "_rows")
 
     def scatter(self, rows: DataFrame, *spread_by: str) -> DataFrame:
         """Give each row one ``salt`` of its key, chosen by the columns ``spread_by``."""
@@ -85,6 +89,8 @@ class HotKeys:
         return scattered.join(self.replicate(lookup), [self.key, "salt"], how).drop("salt")
 
     def _with_salt_count(self, rows: DataFrame) -> DataFrame:
+        if self._hot is None:
+            return rows.withColumn("_salts", F.lit(1))
         marked = rows.join(self._hot, F.xxhash64(self.key) == F.col("_hot"), "left")
         return marked.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hot")
 

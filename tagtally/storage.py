@@ -189,8 +189,12 @@ class Workspace:
         while self._tables:
             self._tables.pop().remove()
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Store ``rows``. The earlier result that they are ``replacing`` is then removed."""
         self._tables.append(ScratchTable(rows))
+        for table in [table for table in self._tables if table.rows is replacing]:
+            self._tables.remove(table)
+            table.remove()
         return self._tables[-1].rows
 
 

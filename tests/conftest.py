@@ -25,16 +25,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def stored_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """A catalog of 1,000 games."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """A catalog of 10,000 games, which is enough to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

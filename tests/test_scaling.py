@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagtally.operators.counts import pair_counts
 from tagtally.operators.documents import decode
 from tagtally.operators.ranking import number_rows
-from tagtally.operators.skew import broadcast_if_small, with_group_stats
+from tagtally.operators.skew import HotKeys, broadcast_if_small, with_group_stats
 from tagtally.plans import counts, documents, expansions, rankings
 from tagtally.session import temporary_settings
 from tagtally.sources.tables import read_game_docs, read_games
@@ -105,6 +105,15 @@ def test_row_numbers_equal_a_window_and_spread_the_hot_group(spark, skewed, keys
         assert largest_task_share(actual.where("n > 0")) < 0.45
 
 
+def test_a_join_on_hot_keys_equals_a_plain_one_and_spreads_the_hottest(spark, skewed):
+    rows, lookup = skewed.fillna(7), spark.range(400).selectExpr("id AS key", "-id AS value")
+    with large_data_plans(spark):
+        plain = rows.join(lookup, "key", "left")
+        split = HotKeys.of(rows, "key").join(rows, lookup, "id", how="left")
+        assert_rows(split, tuples(plain.toArrow()))
+        assert largest_task_share(plain) > 0.5 and largest_task_share(split) < 0.3
+
+
 def test_only_measured_small_rows_are_broadcast(spark, skewed):
     keys = spark.range(100).toDF("key")
     with large_data_plans(spark):
