@@ -1,27 +1,24 @@
 """Short vectors for tags, in which tags that are used together lie close."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.functions.hashing import uniform
-from tagtally.functions.lists import after_position, or_empty
+from tagtally.graph.weighted import both_ways
+from tagtally.models.matrices import SparseMatrix, vector_of, vector_sum
 from tagtally.operators.cooccurrence import tag_lifts
 from tagtally.operators.counts import games_per_tag
-from tagtally.storage import checkpoint
+from tagtally.operators.skew import with_group_stats
+from tagtally.storage import Workspace, saved
 
 DIMENSIONS = 32
 MIN_GAMES = 20
+PASSES = 10
 
-# Two tags count as used together if they meet at least this many times more often than by chance.
-MIN_LIFT = 2.0
-
-# The cosine between a tag and its parent.
-KINSHIP = 0.93
-
-# Ancestors further up than this add almost nothing to a vector.
-GENERATIONS = 32
+# The weight of a tag's link to itself. It favours the directions in which linked tags agree over
+# those in which they are opposite, and it gives a tag without links a vector too.
+SELF_WEIGHT = 0.2
 
 
 def tag_vectors(
@@ -29,66 +26,56 @@ def tag_vectors(
 ) -> DataFrame:
     """A unit ``vector`` for each ``tag`` with at least ``min_games`` games.
 
-    The model is a forest in the manner of Chow and Liu: a tag's parent is the commoner tag that
-    tells most about it. A tag's vector is its parent's, turned a little in a direction of its
-    own, so tags lie nearest to their parent and children, then to the rest of their tree.
-
-    Factorizing the co-occurrences would instead put tags with the same companions together.
-    In a large catalog those are mostly spellings of one tag, which never share a game.
+    The vectors span the leading eigenvectors of the tags' positive pointwise mutual information,
+    found by block power iteration. The start is drawn from hashes of the tags, so runs agree.
     """
     per_tag, tagged_games = games_per_tag(games)
     common = per_tag.where(F.col("games") >= min_games)
-    parents = _parents(tag_lifts(games, common, tagged_games))
-    lineages = _lineages(common.select("tag").join(parents, "tag", "left"))
-
-    axes = F.sequence(F.lit(1), F.lit(dimensions))
-    vectors = lineages.select("tag", F.transform(axes, _coordinate).alias("vector"))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
-    return vectors.withColumn("length", length).select(
-        "tag", F.transform("vector", lambda value: value / F.col("length")).alias("vector")
+    with Workspace() as workspace:
+        links = workspace.save(_links(tag_lifts(games, common, tagged_games)))
+        loops = common.select("tag", "tag", F.lit(SELF_WEIGHT))
+        matrix = SparseMatrix(workspace.save(_balanced(links).union(loops)), "other", "tag")
+
+        start = vector_of(dimensions, lambda axis: uniform("tag", axis) - 0.5)
+        basis, vectors = common.select("tag", start.alias("vector")), None
+        for _ in range(PASSES):
+            product = matrix.times(basis, dimensions).toDF("tag", "vector")
+            vectors = workspace.save(product, replacing=vectors)
+            basis = _orthonormal(vectors, dimensions)
+
+        length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+        unit = F.transform("vector", lambda x: x / F.col("length")).alias("vector")
+        return saved(vectors.withColumn("length", length).select("tag", unit))
+
+
+def _links(lifts: DataFrame) -> DataFrame:
+    """Each ``tag`` and ``other`` that meet more than by chance, weighed by how sure that is."""
+    value = F.log("lift") * F.sqrt("games")
+    return lifts.where("lift > 1").select(both_ways("tag_a", "tag_b"), value).toDF(
+        "tag", "other", "value"
     )
 
 
-def _parents(lifts: DataFrame) -> DataFrame:
-    """For each ``tag``, the commoner tag (``parent``) with the most local mutual information."""
-    ends = [
-        F.struct(F.col(f"games_{end}").alias("games"), F.col(f"tag_{end}").alias("tag"))
-        for end in "ab"
-    ]
-    information = F.col("games") * F.log("lift")
-    best = F.max(F.struct(information, F.greatest(*ends)["tag"].alias("parent")))
-    return (
-        lifts.where(F.col("lift") >= MIN_LIFT)
-        .groupBy(F.least(*ends)["tag"].alias("tag"))
-        .agg(best["parent"].alias("parent"))
-    )
+def _balanced(links: DataFrame) -> DataFrame:
+    """Scale each link by the totals of its ends, so that common tags do not fill every axis."""
+    one_end = with_group_stats(links, ["tag"], ["other"], own=F.sum("value"))
+    both_ends = with_group_stats(one_end, ["other"], ["tag"], others=F.sum("value"))
+    return both_ends.selectExpr("tag", "other", "value / sqrt(own * others) AS value")
 
 
-def _lineages(forest: DataFrame) -> DataFrame:
-    """Each ``tag`` with the ``lineage`` from itself upwards, which each pass doubles."""
-    lineages = checkpoint(forest.select("tag", F.array("tag").alias("lineage"), "parent"))
-    for _ in range(int(math.log2(GENERATIONS))):
-        if lineages.where(F.col("parent").isNotNull()).isEmpty():
-            break
-        lineages = checkpoint(
-            lineages.join(lineages.toDF("parent", "further", "next"), "parent", "left").select(
-                "tag",
-                F.concat("lineage", or_empty("further")).alias("lineage"),
-                F.col("next").alias("parent"),
-            )
-        )
-    return lineages
-
-
-def _coordinate(axis: Column) -> Column:
-    """Start in the direction of the oldest ancestor, and turn towards each descendant's."""
-
-    def direction(tag: Column) -> Column:
-        return uniform(tag, axis) - 0.5
-
-    downwards = F.reverse("lineage")
-    return F.aggregate(
-        after_position(downwards, F.lit(0)),
-        direction(downwards[0]),
-        lambda value, tag: KINSHIP * value + math.sqrt(1 - KINSHIP**2) * direction(tag),
-    )
+def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """The ``vectors`` times the inverse root of their small Gram matrix."""
+    gram = np.zeros((dimensions, dimensions))
+    products = vectors.select("vector", F.posexplode("vector").alias("axis", "x")).groupBy("axis")
+    for axis, row in products.agg(vector_sum(dimensions, "x * vector[{0}]")).collect():
+        gram[axis] = row
+    strengths, axes = np.linalg.eigh(gram)
+    used = strengths > 1e-12 * strengths[-1]
+    whitening = axes[:, used] / np.sqrt(strengths[used]) @ axes[:, used].T
+
+    def dot(weights):
+        terms = F.zip_with("vector", weights, lambda x, weight: x * weight)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    rows = F.from_json(F.lit(str(whitening.tolist())), "array<array<double>>")
+    return vectors.select("tag", F.transform(rows, dot).alias("vector"))

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from tagtally.functions.lists import has_value, value_set, with_total_marker
 from tagtally.operators.counts import games_per_tag, newest_period
-from tagtally.operators.ranking import top_per_group
-from tagtally.storage import ScratchTable
+from tagtally.operators.skew import HotKeys
+from tagtally.operators.top_sums import top_sums
+from tagtally.storage import ScratchTable, saved
 
 # A clue is weighed as if it had also been on this many average games, so rare clues count less.
 PRIOR_GAMES = 20
 
-# The model keeps for each clue this many of the tags that it speaks for most.
-TAGS_PER_CLUE = 16
+# Stands for a clue that every game has: that of being in the catalog.
+_CATALOG = 0
 
 
 def _clues() -> Column:
@@ -29,26 +30,17 @@ def _clues() -> Column:
     return F.concat(*map(hashes, sources))
 
 
-def _learn(known: DataFrame, shares: DataFrame) -> DataFrame:
-    """Each ``clue`` with its ``evidence``: by what ``excess`` it raises the ``share`` of tags."""
-    counts = ScratchTable(
-        known.select("tags", F.explode(_clues()).alias("clue"))
-        .select("clue", F.explode(with_total_marker(value_set("tags"))).alias("tag"))
-        .groupBy("clue", "tag")
-        .agg(F.count("*").alias("games"))
-    ).rows
+def _excesses(counts: DataFrame, shares: DataFrame) -> DataFrame:
+    """Each ``clue`` and ``tag`` with the ``excess`` by which the clue raises the tag's share."""
     per_clue = counts.where(F.col("tag").isNull()).select("clue", F.col("games").alias("seen"))
+    pairs = counts.where(F.col("tag").isNotNull())
+    with_shares = HotKeys.of(pairs, "tag").join(pairs, shares, "clue")
     excess = (F.col("games") - F.col("seen") * F.col("share")) / (F.col("seen") + PRIOR_GAMES)
-    telling = (
-        counts.join(shares, "tag")
-        .join(per_clue, "clue")
-        .withColumn("excess", excess)
-        .where("excess > 0")
-    )
     return (
-        top_per_group(telling, ["clue"], [F.desc("excess"), "tag"], TAGS_PER_CLUE)
-        .groupBy("clue")
-        .agg(F.collect_list(F.struct("tag", "share", "excess")).alias("evidence"))
+        HotKeys.of(pairs, "clue")
+        .join(with_shares, per_clue, "tag")
+        .select("clue", "tag", excess.alias("excess"))
+        .where("excess > 0")
     )
 
 
@@ -61,23 +53,17 @@ def suggest_game_tags(known: DataFrame, wanted: DataFrame, n: int = 5) -> DataFr
     """
     per_tag, tagged_games = games_per_tag(known)
     shares = per_tag.select("tag", (F.col("games") / F.lit(tagged_games)).alias("share"))
-    commonest = shares.orderBy(F.desc("share"), "tag").limit(n).withColumn("excess", F.lit(0.0))
-    default_evidence = commonest.agg(F.collect_list(F.struct("tag", "share", "excess"))).scalar()
-
-    evidence = (
-        wanted.select("game_id", F.explode(_clues()).alias("clue"))
-        .join(_learn(known, shares), "clue")
-        .select("game_id", "evidence")
-        .union(wanted.select("game_id", default_evidence))
-    )
-    scores = (
-        evidence.repartition("game_id")
-        .select("game_id", F.inline("evidence"))
-        .groupBy("game_id", "tag")
-        .agg((F.max("share") + F.sum("excess")).alias("score"))
-    )
-    best = top_per_group(scores, ["game_id"], [F.desc("score"), "tag"], n)
-    return best.select("game_id", "rank", "tag")
+    clues = F.explode(F.array_append(_clues(), F.lit(_CATALOG).cast("bigint")))
+    weights = wanted.select("game_id", clues, F.lit(1)).toDF("item", "source", "weight")
+    with ScratchTable(
+        known.select("tags", F.explode(_clues()).alias("clue"))
+        .select("clue", F.explode(with_total_marker(value_set("tags"))).alias("tag"))
+        .groupBy("clue", "tag")
+        .agg(F.count("*").alias("games"))
+    ) as counts:
+        lists = _excesses(counts, shares).union(shares.select(F.lit(_CATALOG), "tag", "share"))
+        best = top_sums(weights, lists.toDF("source", "tag", "value"), n)
+    return best.withColumnRenamed("item", "game_id")
 
 
 def evaluate_game_tags(games: DataFrame, n: int = 5) -> DataFrame:
@@ -86,10 +72,10 @@ def evaluate_game_tags(games: DataFrame, n: int = 5) -> DataFrame:
     ``hit`` says whether the game really has the tag.
     """
     is_known = (F.col("batch_id") < F.lit(newest_period(games))) & has_value("tags")
-    wanted = ScratchTable(games.where(~is_known)).rows
-    actual = wanted.select("game_id", value_set("tags").alias("actual"))
-    return (
-        suggest_game_tags(games.where(is_known), wanted.drop("tags"), n)
-        .join(actual, "game_id")
-        .select("game_id", "rank", "tag", F.array_contains("actual", F.col("tag")).alias("hit"))
-    )
+    with ScratchTable(games.where(~is_known)) as wanted:
+        actual = wanted.select("game_id", value_set("tags").alias("actual"))
+        return saved(
+            suggest_game_tags(games.where(is_known), wanted.drop("tags"), n)
+            .join(actual, "game_id")
+            .select("game_id", "rank", "tag", F.array_contains("actual", F.col("tag")).alias("hit"))
+        )

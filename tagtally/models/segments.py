@@ -1,71 +1,72 @@
-"""Segments of studios with similar tag profiles."""
+"""Segments of studios with similar tag profiles, by k-means with one dimension for every tag."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tagtally.models.matrices import SparseMatrix, column_sums, vector_of
 from tagtally.operators.counts import games_per_pair
-from tagtally.storage import ScratchTable
+from tagtally.operators.skew import with_group_stats
+from tagtally.storage import Workspace, saved
 
-# The commonest tags get a dimension each. All others are hashed into as many dimensions again,
-# so that vectors and centres keep their size however many tags there are.
-OWN_DIMENSIONS = 2048
+MAX_PASSES = 30
 
-MAX_PASSES = 20
-
-# Fitting stops once no centre moves further than this.
-SETTLED_DISTANCE = 0.01
-
-SEED = 1
+# Fitting stops once a pass lowers the mean squared distance to the centres by less than this.
+SETTLED_GAIN = 0.001
 
 
 def studio_segments(games: DataFrame, role: str, segments: int = 16) -> DataFrame:
-    """Each studio that has tags, with its k-means ``cluster``, numbered from 0."""
-    vectors = ScratchTable(_unit_vectors(games_per_pair(games, role), role)).rows
-    if vectors.isEmpty():
-        return vectors.select(role, F.lit(0).alias("cluster"))
-    # The block solver fails if there are fewer distinct vectors than segments.
-    means = KMeans(k=segments, maxIter=MAX_PASSES, tol=SETTLED_DISTANCE, seed=SEED, solver="row")
-    return means.fit(vectors).transform(vectors).select(role, F.col("prediction").alias("cluster"))
+    """Each studio that has tags, with its ``cluster``, numbered from 0.
 
+    A studio is its games per tag, scaled to length 1. The centres are a table with a row per tag
+    that holds the sum of each segment's members. They start on the axes of the heaviest tags, so
+    the result depends on the games alone.
+    """
+    with Workspace() as workspace:
+        entries = workspace.save(_unit_entries(games_per_pair(games, role), role))
+        by_studio, by_tag = SparseMatrix(entries, role, "tag"), SparseMatrix(entries, "tag", role)
+        sums = workspace.save(_heaviest_axes(entries, segments))
+        sizes = squares = column_sums(sums, segments)
+        one_hot = vector_of(segments, lambda place: (place == F.col("cluster")).cast("double"))
+        members, explained = None, 0.0
+        for _ in range(MAX_PASSES):
+            nearest = _nearest(by_studio.times(sums, segments), sizes, squares)
+            members = workspace.save(nearest.withColumn("vector", one_hot), replacing=members)
+            sums = workspace.save(by_tag.times(members, segments), replacing=sums)
+            sizes = column_sums(members, segments)
+            squares = column_sums(sums, segments, "pow(vector[{0}], 2)")
+            before, explained = explained, (squares / np.maximum(sizes, 1)).sum()
+            if explained - before <= SETTLED_GAIN * sizes.sum():
+                break
+        return saved(members.select(role, "cluster"))
 
-def _unit_vectors(counts: DataFrame, role: str) -> DataFrame:
-    """Each studio's games per tag as sparse ``features`` of length 1."""
-    counts = counts.withColumn("tag", F.xxhash64("tag"))
-    commonest_first = [F.desc("games"), "tag"]
-    own_dimensions = (
-        counts.groupBy("tag")
-        .agg(F.sum("games").alias("games"))
-        .orderBy(*commonest_first)
-        .limit(OWN_DIMENSIONS)
-        .select("tag", (F.row_number().over(Window.orderBy(*commonest_first)) - 1).alias("own"))
-    )
-    hashed = OWN_DIMENSIONS + F.pmod("tag", F.lit(OWN_DIMENSIONS))
-    entries = (
-        counts.join(F.broadcast(own_dimensions), "tag", "left")
-        .groupBy(role, F.coalesce("own", hashed).alias("dimension"))
-        .agg(F.pow(F.sum("games"), 2).alias("square"))
-        .groupBy(role)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("dimension", "square"))).alias("entries"),
-            F.sum("square").alias("squares"),
-        )
-    )
+
+def _unit_entries(counts: DataFrame, role: str) -> DataFrame:
+    square = F.pow("games", 2)
     # Dividing before taking the root gives proportional counts exactly the same vector.
-    values = F.transform("entries.square", lambda square: F.sqrt(square / F.col("squares")))
-    vector = _sparse_vector(2 * OWN_DIMENSIONS, F.col("entries.dimension"), values)
-    return entries.select(role, vector.alias("features"))
+    return with_group_stats(counts, [role], ["tag"], squares=F.sum(square)).select(
+        role, "tag", F.sqrt(square / F.col("squares")).alias("value")
+    )
+
+
+def _heaviest_axes(entries: DataFrame, segments: int) -> DataFrame:
+    weights = entries.groupBy("tag").agg(F.round(F.sum("value"), 6).alias("weight"))
+    heaviest = [row.tag for row in weights.orderBy(F.desc("weight"), "tag").take(segments)]
+    own_place = F.array_position(F.lit(heaviest).cast("array<string>"), F.col("tag")) - 1
+    axis = vector_of(segments, lambda place: (place == own_place).cast("double"))
+    return weights.select("tag", axis.alias("vector"))
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An MLlib sparse vector. Its JSON form is the only way to build one without a Python UDF."""
-    fields = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        indices.alias("indices"),
-        values.alias("values"),
+def _nearest(products: DataFrame, sizes: np.ndarray, squares: np.ndarray) -> DataFrame:
+    """Add the ``cluster`` of each studio, from its ``products`` with the segments' sums.
+
+    Distances are rounded, so that the order of summation cannot part equal studios.
+    """
+    distances = ", ".join(
+        f"round({square / size**2}D - vector[{place}] * {2 / size}D, 9)" if size else "double(null)"
+        for place, (size, square) in enumerate(zip(sizes, squares, strict=True))
+    )
+    return products.withColumn("distances", F.expr(f"array({distances})")).select(
+        products.columns[0],
+        F.expr("int(array_position(distances, array_min(distances))) - 1").alias("cluster"),
     )
-    schema = StructType().add("vector", VectorUDT())
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]

@@ -6,78 +6,41 @@ from pyspark.sql import functions as F
 from tagtally.graph.weighted import both_ways
 from tagtally.operators.cooccurrence import shared_games
 from tagtally.operators.counts import games_per_pair, games_per_tag, newest_period
-from tagtally.operators.ranking import number_rows, top_per_group
-from tagtally.storage import ScratchTable, checkpoint
-
-# A studio's taste is this many of its commonest tags.
-TASTE_TAGS = 10
-
-# The model keeps for each tag this many of the tags that most often come with it.
-COMPANIONS_PER_TAG = 40
+from tagtally.operators.skew import HotKeys
+from tagtally.operators.top_sums import top_sums
+from tagtally.storage import Workspace
 
 # A tag is weighed as if it had also been on this many games alone, so rare tags count less.
 PRIOR_GAMES = 10
 
+# The source of the votes of the whole catalog. No tag is blank.
+_CATALOG = ""
+
 
 def recommend_tags(history: DataFrame, role: str, n: int = 5) -> DataFrame:
     """For each studio with tags in ``history``, ``n`` tags that it has not carried, by ``rank``.
 
-    This is item-to-item collaborative filtering: each tag of a studio's taste votes for its
-    companions, by the share of its games that they are on. Where that yields fewer than ``n`` new
-    tags, the commonest of all remaining tags fill the list.
-    """
-    carried = ScratchTable(games_per_pair(history, role)).rows
-    per_tag, _ = games_per_tag(history)
-
-    taste = top_per_group(carried, [role], [F.desc("games"), "tag"], TASTE_TAGS)
-    votes = (
-        taste.join(_companions(history, per_tag), "tag")
-        .repartition(role)
-        .select(role, "games", F.inline("companions"))
-        .groupBy(role, "tag")
-        .agg(F.sum(F.col("games") * F.col("share")).alias("score"))
-        .join(carried, [role, "tag"], "anti")
-    )
-    voted = checkpoint(top_per_group(votes, [role], [F.desc("score"), "tag"], n))
-
-    taken = carried.select(role, "tag").union(voted.select(role, "tag"))
-    taken_by_unserved = taken.join(voted.where(F.col("rank") == n).select(role), role, "anti")
-    fillers = _commonest_free(taken_by_unserved, per_tag, role, n)
-    offers = voted.unionByName(fillers, allowMissingColumns=True)
-    best = top_per_group(offers, [role], [F.desc("score"), "place", "tag"], n)
-    return best.select(role, "rank", "tag")
-
-
-def _companions(history: DataFrame, per_tag: DataFrame) -> DataFrame:
-    """Each ``tag`` with its ``companions``: other tags, each with its ``share`` of the games."""
-    pairs = shared_games(history).withColumnRenamed("games", "shared")
-    links = pairs.select(both_ways("tag_a", "tag_b"), "shared")
-    share = F.col("shared") / (F.col("games") + PRIOR_GAMES)
-    return (
-        top_per_group(links, ["node"], [F.desc("shared"), "neighbour"], COMPANIONS_PER_TAG)
-        .join(per_tag.toDF("node", "games"), "node")
-        .groupBy("node")
-        .agg(F.collect_list(F.struct(F.col("neighbour").alias("tag"), share.alias("share"))))
-        .toDF("tag", "companions")
-    )
-
-
-def _commonest_free(taken: DataFrame, per_tag: DataFrame, role: str, n: int) -> DataFrame:
-    """At least the ``n`` commonest tags that each studio has not ``taken``, with their ``place``.
-
-    Each of these lies within ``n`` places after the top of the ranking or after a taken tag, so
-    there is no need to combine every studio with every tag.
+    This is item-to-item collaborative filtering: each tag of each game of a studio votes for every
+    other tag, by the share of its own games that this is on. The catalog adds one vote by each
+    tag's share of all games, so a list is short only if the studio has nearly all tags.
     """
-    places = checkpoint(number_rows(per_tag, [], [F.desc("games"), "tag"], "place").drop("games"))
-    taken_places = taken.join(places, "tag").select(role, "place")
-    starts = taken_places.union(taken.select(role).distinct().withColumn("place", F.lit(0)))
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + n))
-    return (
-        starts.select(role, following.alias("place"))
-        .distinct()
-        .join(taken_places, [role, "place"], "anti")
-        .join(places, "place")
-    )
+    per_tag, tagged_games = games_per_tag(history)
+    with Workspace() as workspace:
+        carried = workspace.save(games_per_pair(history, role).toDF("item", "tag", "weight"))
+        pairs = workspace.save(shared_games(history).withColumnRenamed("games", "shared"))
+        links = pairs.select(both_ways("tag_a", "tag_b"), "shared")
+        shares = HotKeys.of(links, "node").join(links, per_tag.toDF("node", "games"), "neighbour")
+        lists = shares.selectExpr("node", "neighbour", f"shared / (games + {PRIOR_GAMES})").union(
+            per_tag.select(F.lit(_CATALOG), "tag", F.col("games") / max(tagged_games, 1))
+        )
+        weights = carried.union(carried.select("item", F.lit(_CATALOG), F.lit(1)).distinct())
+        best = top_sums(
+            weights.toDF("item", "source", "weight"),
+            lists.toDF("source", "tag", "value"),
+            n,
+            excluded=carried,
+        )
+    return best.withColumnRenamed("item", role)
 
 
 def evaluate_recommendations(games: DataFrame, role: str, n: int = 5) -> DataFrame:

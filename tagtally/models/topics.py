@@ -1,100 +1,134 @@
-"""Hidden genres, by latent Dirichlet allocation with games as documents and tags as words."""
+"""Hidden genres, by latent Dirichlet allocation with games as documents and tags as words.
 
-import json
+The model is a table with a row per tag: how many of its games each genre accounts for. It is
+fitted by full passes of expectation maximisation. The games are dealt to blocks, and a block gets
+one copy of each tag that it needs, so the commonest tag costs no more than any other in it.
+"""
+
+import math
+from collections.abc import Callable
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtally.functions.hashing import uniform
 from tagtally.functions.lists import has_value, value_set
-from tagtally.operators.counts import games_per_tag
-from tagtally.storage import checkpoint
+from tagtally.models.matrices import column_sums, vector_of, vector_sum
+from tagtally.operators import kernels
+from tagtally.operators.ranking import number_rows, top_per_group
+from tagtally.storage import Workspace, saved
 
 GENRES = 20
+BLOCK_GAMES = 4096
+MAX_PASSES = 20
 
-# Genres are made of this many of the commonest tags, which fixes the size of the model.
-VOCABULARY_TAGS = 2048
-
-# Each update of the model learns from a fresh sample of about this many games, or from enough
-# more that all updates together see as many games as the catalog has.
-UPDATES = 20
-GAMES_PER_UPDATE = 4000
+# Fitting stops once a pass moves less than this share of the tags' games to other genres.
+SETTLED_SHARE = 0.02
 
 LABEL_TAGS = 5
-SEED = 1
-
-GENRE_TAGS_SCHEMA = "topic int, rank int, tag string, weight double"
-GAME_GENRES_SCHEMA = (
-    "game_id bigint, mixture array<double>, main_topic int, main_topic_tags array<string>"
-)
 
 
 class GenreModel:
-    """Genres (``topic``, numbered from 0) fitted to ``games``."""
+    """Genres (``topic``, numbered from 0) fitted to all tags of all ``games``.
+
+    The start is drawn from hashes of the tags, so the same games give the same genres.
+    """
 
     def __init__(self, games: DataFrame, genres: int = GENRES):
-        self.spark = games.sparkSession
         self.genres = genres
-        per_tag, tagged_games = games_per_tag(games)
-        commonest = per_tag.orderBy(F.desc("games"), "tag").limit(VOCABULARY_TAGS)
-        self.vocabulary = [row.tag for row in commonest.collect()]
-        if not self.vocabulary:
-            return
-        self._vectorizer = CountVectorizerModel.from_vocabulary(
-            self.vocabulary, inputCol="tags", outputCol="features"
-        )
-        self._model = LDA(
-            k=genres,
-            maxIter=UPDATES,
-            subsamplingRate=min(1.0, max(1 / UPDATES, GAMES_PER_UPDATE / tagged_games)),
-            learningOffset=1.0,
-            seed=SEED,
-        ).fit(checkpoint(self._documents(games)))
-
-    def genre_tags(self, n: int = VOCABULARY_TAGS) -> DataFrame:
-        """Each genre as a mixture of tags: its ``n`` tags of highest ``weight``, by ``rank``."""
-        if not self.vocabulary:
-            return self.spark.createDataFrame([], GENRE_TAGS_SCHEMA)
-        entries = F.posexplode(F.arrays_zip("termIndices", "termWeights"))
-        vocabulary = F.from_json(F.lit(json.dumps(self.vocabulary)), "array<string>")
-        return (
-            self._model.describeTopics(n)
-            .select("topic", entries.alias("position", "entry"))
-            .select(
-                "topic",
-                (F.col("position") + 1).alias("rank"),
-                vocabulary[F.col("entry.termIndices")].alias("tag"),
-                F.col("entry.termWeights").alias("weight"),
-            )
-        )
+        with Workspace() as workspace:
+            blocks = _Blocks(games, workspace)
+            counts = workspace.save(_random_counts(blocks.games, genres))
+            totals = column_sums(counts, genres)
+            for _ in range(MAX_PASSES):
+                expected = blocks.apply(kernels.genre_counts, counts, totals, "tag string")
+                changes = expected.withColumn("is_new", F.lit(True)).unionByName(
+                    counts.select("tag", "vector", F.lit(False).alias("is_new"))
+                )
+                counts = workspace.save(_summed(changes, genres), replacing=counts)
+                totals, moved = counts.agg(vector_sum(genres), F.sum("moved")).first()
+                if not moved or moved < SETTLED_SHARE * sum(totals):
+                    break
+            self._counts, self._totals = saved(counts.select("tag", "vector")), totals
+
+    def genre_tags(self) -> DataFrame:
+        """Each genre as a mixture of all tags: their ``weight``s, by ``rank``."""
+        ranked = number_rows(self._weights(), ["topic"], _heaviest_first(), "rank")
+        return ranked.select("topic", F.col("rank").cast("int"), "tag", "weight")
 
     def game_genres(self, games: DataFrame) -> DataFrame:
         """Each tagged game as a ``mixture`` of genres, with its main genre and that one's top tags.
 
-        A game that has only rare tags is an even mixture and has no main genre.
+        A game with only tags that the model never saw is an even mixture and has no main genre.
         """
-        if not self.vocabulary:
-            return self.spark.createDataFrame([], GAME_GENRES_SCHEMA)
         in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "tag")))["tag"]
-        labels = self.genre_tags(LABEL_TAGS).groupBy("topic").agg(in_rank_order)
-        inferred = self._model.transform(self._documents(games)).select(
-            "game_id", F.explode(F.array(vector_to_array("topicDistribution"))).alias("mixture")
+        top = top_per_group(self._weights(), ["topic"], _heaviest_first(), LABEL_TAGS)
+        labels = top.groupBy("topic").agg(in_rank_order).toDF("main_topic", "main_topic_tags")
+
+        highest = F.array_max("vector")
+        place = (F.array_position("vector", highest) - 1).cast("int")
+        main_topic = F.when(highest > F.array_min("vector"), place)
+        with Workspace() as workspace:
+            mixtures = _Blocks(games, workspace).apply(
+                kernels.genre_mixtures, self._counts, self._totals, "game_id bigint"
+            )
+            return saved(
+                mixtures.withColumn("main_topic", main_topic)
+                .join(F.broadcast(labels), "main_topic", "left")
+                .selectExpr("game_id", "vector AS mixture", "main_topic", "main_topic_tags")
+            )
+
+    def _weights(self) -> DataFrame:
+        totals = F.lit(self._totals).cast("array<double>")
+        weights = F.zip_with("vector", totals, lambda count, total: count / total)
+        return self._counts.select("tag", F.posexplode(weights).alias("topic", "weight"))
+
+
+class _Blocks:
+    """The tagged ``games`` in blocks, and the tags that each block needs."""
+
+    def __init__(self, games: DataFrame, workspace: Workspace):
+        tagged = workspace.save(
+            games.where(has_value("tags")).select("game_id", value_set("tags").alias("tags"))
+        )
+        count = max(1, math.ceil(tagged.count() / BLOCK_GAMES))
+        self.games = tagged.withColumn("block", F.pmod(F.xxhash64("game_id"), F.lit(count)))
+        self._needs = workspace.save(
+            self.games.select("block", F.explode("tags").alias("tag")).distinct()
         )
-        highest = F.array_max("mixture")
-        main_topic = (F.array_position("mixture", highest) - 1).cast("int")
-        even = F.array_repeat(F.lit(1 / self.genres), self.genres)
+
+    def apply(self, kernel: Callable, counts: DataFrame, totals: list, key: str) -> DataFrame:
+        """Run ``kernel`` on each block and its part of the model, for a ``vector`` per ``key``."""
+        parts = self._needs.join(counts.select("tag", "vector"), "tag")
         return (
-            inferred.select(
-                "game_id",
-                F.when(highest > 0, F.col("mixture")).otherwise(even).alias("mixture"),
-                F.when(highest > 0, main_topic).alias("main_topic"),
+            self.games.groupBy("block")
+            .cogroup(parts.groupBy("block"))
+            .applyInArrow(
+                lambda games, part: kernel(games, part, totals), f"{key}, vector array<double>"
             )
-            .join(F.broadcast(labels.toDF("main_topic", "main_topic_tags")), "main_topic", "left")
-            .select("game_id", "mixture", "main_topic", "main_topic_tags")
         )
 
-    def _documents(self, games: DataFrame) -> DataFrame:
-        tagged = games.where(has_value("tags")).select("game_id", value_set("tags").alias("tags"))
-        return self._vectorizer.transform(tagged).select("game_id", "features")
+
+def _random_counts(games: DataFrame, genres: int) -> DataFrame:
+    """Each tag's games, shared unevenly among the genres so that these start far apart."""
+    shares = vector_of(genres, lambda genre: F.col("count") * F.pow(uniform("tag", genre), 4))
+    per_tag = games.select(F.explode("tags").alias("tag")).groupBy("tag").count()
+    return per_tag.select("tag", shares.alias("vector"))
+
+
+def _summed(changes: DataFrame, genres: int) -> DataFrame:
+    """Each tag's sum of the vectors that are new, and the games ``moved`` since its old one."""
+    moved = F.aggregate("shift", F.lit(0.0), lambda total, shift: total + F.abs(shift) / 2)
+    return (
+        changes.groupBy("tag")
+        .agg(
+            vector_sum(genres, "if(is_new, vector[{0}], 0)"),
+            vector_sum(genres, "if(is_new, 1, -1) * vector[{0}]").alias("shift"),
+        )
+        .select("tag", "vector", moved.alias("moved"))
+    )
+
+
+def _heaviest_first() -> list:
+    """Weights are compared in single precision, so the order of summation cannot swap ties."""
+    return [F.col("weight").cast("float").desc(), "tag"]

@@ -1,4 +1,4 @@
-"""The two NumPy steps that run inside tasks, each on a bounded block of a partition's rows."""
+"""The NumPy steps that run inside tasks, each on a bounded block of a partition's rows."""
 
 import sys
 from collections.abc import Iterable, Iterator
@@ -14,6 +14,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Features are multiplied in dense slabs of this many, which bounds memory for any list length.
 SLAB_FEATURES = 4096
 
+# What a game gives each genre before its tags are seen. Little, as most games have few genres.
+GENRE_PRIOR = 0.05
+
+# The games that every genre is taken to have of every tag, on top of those counted.
+TAG_PRIOR = 0.01
+
+# How often the tags of a game are shared out anew among the genres.
+GENRE_ROUNDS = 8
+
 
 def blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """Recut batches into blocks of ``rows`` rows. The last block also takes the remainder."""
@@ -45,37 +54,32 @@ def local_roots(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[
         yield pa.record_batch({"node": names, "root": names.take(root)})
 
 
-def best_in_block(
-    batches: Iterable[pa.RecordBatch], block_rows: int, n: int
-) -> Iterator[pa.RecordBatch]:
-    """For each ``item``, the ``n`` most similar ``other`` items of its block and ``order``.
+def best_in_block(items: pa.Table, n: int) -> pa.Table:
+    """For each ``item`` of a block, the ``n`` most similar ``other`` ones.
 
     Items are lists of distinct ``features``. With ``weights`` their ``similarity`` is the dot
-    product, without it is the Jaccard index.
+    product, without it is the Jaccard index. Ties depend on the items' ``number``s only.
     """
-    for block in blocks(batches, block_rows):
-        features = block["features"]
-        sizes = features.value_lengths().to_numpy()
-        if "weights" in block.schema.names:
-            similarity = _dot_products(features, block["weights"].flatten().to_numpy())
-        else:
-            shared = _dot_products(features, np.ones(sizes.sum(), np.float32))
-            similarity = shared / np.maximum(sizes[:, None] + sizes - shared, 1)
-        np.fill_diagonal(similarity, 0)
-        orders = block["order"].to_numpy()
-        if orders[0] != orders[-1]:
-            similarity[orders[:, None] != orders] = 0
-
-        best = np.argpartition(-similarity, min(n, len(sizes)) - 1, axis=1)[:, :n]
-        items, places = np.nonzero(np.take_along_axis(similarity, best, axis=1) > 0)
-        others = best[items, places]
-        yield pa.record_batch(
-            {
-                "item": block["item"].take(items),
-                "other": block["item"].take(others),
-                "similarity": similarity[items, others],
-            }
-        )
+    [block] = items.sort_by("number").combine_chunks().to_batches()
+    features = block["features"]
+    sizes = features.value_lengths().to_numpy()
+    if "weights" in block.schema.names:
+        similarity = _dot_products(features, block["weights"].flatten().to_numpy())
+    else:
+        shared = _dot_products(features, np.ones(sizes.sum(), np.float32))
+        similarity = shared / np.maximum(sizes[:, None] + sizes - shared, 1)
+    np.fill_diagonal(similarity, 0)
+
+    best = np.argpartition(-similarity, min(n, len(sizes)) - 1, axis=1)[:, :n]
+    rows, places = np.nonzero(np.take_along_axis(similarity, best, axis=1) > 0)
+    others = best[rows, places]
+    return pa.table(
+        {
+            "item": block["item"].take(rows),
+            "other": block["item"].take(others),
+            "similarity": similarity[rows, others],
+        }
+    )
 
 
 def _dot_products(features: pa.ListArray, weights: np.ndarray) -> np.ndarray:
@@ -93,3 +97,46 @@ def _dot_products(features: pa.ListArray, weights: np.ndarray) -> np.ndarray:
         slab[rows[inside], columns[inside] - start] = weights[inside]
         products += slab @ slab.T
     return products
+
+
+def genre_counts(games: pa.Table, model: pa.Table, totals: list[float]) -> pa.Table:
+    """For each ``tag`` of a block of games, how many of them each genre accounts for."""
+    places, shares, _ = _share_out(games, model, totals)
+    counts = [np.bincount(places, genre, model.num_rows) for genre in shares.T]
+    return pa.table({"tag": model["tag"], "vector": _as_lists(np.stack(counts, axis=1))})
+
+
+def genre_mixtures(games: pa.Table, model: pa.Table, totals: list[float]) -> pa.Table:
+    """Each ``game_id`` of a block with the share of each genre in it."""
+    _, _, weights = _share_out(games, model, totals)
+    relative = weights / weights.max(axis=1, keepdims=True)
+    mixtures = relative / relative.sum(axis=1, keepdims=True)
+    return pa.table({"game_id": games["game_id"], "vector": _as_lists(mixtures)})
+
+
+def _share_out(games: pa.Table, model: pa.Table, totals: list[float]) -> tuple[np.ndarray, ...]:
+    """Share each tag of each game among the genres, by the model and by the game's other tags.
+
+    Returns each tag's place in the model and its shares, and each game's weight for each genre.
+    A tag that the model lacks gets no shares.
+    """
+    tags = games["tags"].combine_chunks()
+    sizes = tags.value_lengths().to_numpy()
+    owners, firsts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+    places = pc.index_in(tags.flatten(), model["tag"]).fill_null(model.num_rows).to_numpy()
+
+    counts = pc.list_flatten(model["vector"]).to_numpy().reshape(-1, len(totals))
+    known = (counts + TAG_PRIOR) / (np.array(totals) + 1)
+    fits = np.vstack([known, np.zeros(len(totals))])[places]
+    support = 1.0
+    for _ in range(GENRE_ROUNDS):
+        shares = fits * support
+        shares /= np.maximum(shares.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+        weights = np.add.reduceat(shares, firsts) + GENRE_PRIOR
+        support = weights[owners] - shares
+    return places, shares, weights
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -3,12 +3,10 @@
 Items are sorted by tags that are drawn from them by hashing. Two items draw the same tag with a
 probability that grows with their similarity (min-hashing), so that similar items end up close
 together. Each item is then compared with its block of the sorted list, in each of several such
-orders. The work per item is constant, and since the list is cut by range, a popular tag or a mass
-of identical items is spread over as many tasks as it fills. No item is left out.
+orders. The work per item is constant, and since the list is cut by count, a popular tag or a mass
+of identical items is spread over as many tasks as it fills. No item is left out, and runs agree.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +14,9 @@ from tagtally.functions.hashing import uniform
 from tagtally.functions.lists import has_value, value_set
 from tagtally.operators import kernels
 from tagtally.operators.counts import games_per_pair
-from tagtally.operators.ranking import top_per_group
-from tagtally.storage import ScratchTable, checkpoint
+from tagtally.operators.ranking import number_rows, top_per_group
+from tagtally.operators.skew import HotKeys
+from tagtally.storage import Workspace, saved
 
 # More orders and larger blocks find better neighbours, at a proportional cost.
 ORDERS = 4
@@ -26,19 +25,22 @@ BLOCK_ITEMS = 256
 # A studio is placed in each order by this many of its tags.
 PLACING_TAGS = 4
 
-# A studio is compared within its block by this many of its commonest tags.
-SEARCH_TAGS = 1000
+# Within a block, a studio is a projection of all its tags onto this many dimensions.
+PROJECTION_WIDTH = 4096
 
 
-def _candidates(items: DataFrame, placed_by: str, n: int, block_items: int) -> DataFrame:
-    """Each ``item`` with the best ``other`` items that any ``order`` puts into its block."""
+def _candidates(
+    items: DataFrame, count: int, placed_by: str, n: int, block_items: int
+) -> DataFrame:
+    """Each of ``count`` items with the best ``other`` ones that any ``order`` puts in its block."""
     item_type = items.schema["item"].dataType.simpleString()
-    position = ["order", placed_by, "item"]
+    # The last block also takes the remainder.
+    block = F.expr(f"least((number - 1) div {block_items}, {max(count // block_items - 1, 0)})")
     return (
-        items.repartitionByRange(*position)
-        .sortWithinPartitions(*position)
-        .mapInArrow(
-            partial(kernels.best_in_block, block_rows=block_items, n=n),
+        number_rows(items, ["order"], [placed_by, "item"], "number")
+        .groupBy("order", block)
+        .applyInArrow(
+            lambda rows: kernels.best_in_block(rows, n),
             f"item {item_type}, other {item_type}, similarity double",
         )
         .repartition("item")
@@ -52,13 +54,13 @@ def nearest_games(
 ) -> DataFrame:
     """Up to ``n`` games with nearly the most similar tags for each game, by Jaccard index."""
     hashes = F.transform("tags", lambda tag: F.xxhash64("order", tag))
+    tagged = games.where(has_value("tags"))
     items = (
-        games.where(has_value("tags"))
-        .select(F.col("game_id").alias("item"), value_set("tags").alias("tags"))
+        tagged.select(F.col("game_id").alias("item"), value_set("tags").alias("tags"))
         .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
         .select("order", "item", F.sort_array(hashes).alias("features"))
     )
-    candidates = _candidates(items, "features", n, block_items)
+    candidates = _candidates(items, tagged.count(), "features", n, block_items)
     return top_per_group(candidates, ["item"], [F.desc("similarity"), "other"], n).select(
         F.col("item").alias("game_id"), "rank", F.col("other").alias("similar_id"), "similarity"
     )
@@ -70,32 +72,30 @@ def nearest_studios(
     n: int = 5,
     orders: int = ORDERS,
     block_items: int = BLOCK_ITEMS,
-    search_tags: int = SEARCH_TAGS,
+    width: int = PROJECTION_WIDTH,
 ) -> DataFrame:
     """Up to ``n`` competitors with nearly the most similar games per tag, by cosine.
 
-    A large studio's tags would not fit into one row, so the search uses its ``search_tags``
-    commonest. Its candidates are then scored on all tags, so every similarity is exact.
+    A large studio's tags would not fit into one row. So the search adds each tag, with a random
+    sign, to one of ``width`` dimensions, which keeps dot products on average. The candidates are
+    then scored on the tags themselves, so every similarity is exact.
     """
-    counts = ScratchTable(games_per_pair(games, role).toDF("name", "tag", "games")).rows
-    items = _studio_items(counts, orders, search_tags)
-    candidates = checkpoint(_candidates(items, "place", n, block_items))
-
-    is_partial = F.greatest("item.tags", "other.tags") > search_tags
-    rescored = _full_cosines(candidates.where(is_partial), counts)
-    scored = candidates.where(~is_partial).union(rescored)
-    named = scored.select(
-        F.col("item.name").alias(role),
-        F.col("other.name").alias("competitor"),
-        F.least("similarity", F.lit(1.0)).alias("similarity"),
-    )
-    return top_per_group(named, [role], [F.desc("similarity"), "competitor"], n).select(
-        role, "rank", "competitor", "similarity"
-    )
+    with Workspace() as workspace:
+        counts = workspace.save(games_per_pair(games, role).toDF("name", "tag", "games"))
+        studios = workspace.save(_projected_studios(counts, orders, width))
+        items = studios.select("*", F.posexplode("places").alias("order", "place")).drop("places")
+        candidates = _candidates(items, studios.count(), "place", n, block_items)
+        named = _full_cosines(candidates, counts).select(
+            F.col("item.name").alias(role),
+            F.col("other.name").alias("competitor"),
+            F.least("similarity", F.lit(1.0)).alias("similarity"),
+        )
+        best = top_per_group(named, [role], [F.desc("similarity"), "competitor"], n)
+        return saved(best.select(role, "rank", "competitor", "similarity"))
 
 
-def _studio_items(counts: DataFrame, orders: int, search_tags: int) -> DataFrame:
-    """One row per studio and order, with its ``place`` there and its unit vector."""
+def _projected_studios(counts: DataFrame, orders: int, width: int) -> DataFrame:
+    """Each studio with its ``places`` in the orders and the projection of its unit vector."""
 
     def winner(race: int) -> Column:
         # Among exponential clocks, a tag comes first in proportion to its squared count.
@@ -107,36 +107,37 @@ def _studio_items(counts: DataFrame, orders: int, search_tags: int) -> DataFrame
         for order in range(orders)
     ]
     entries = counts.select(
-        "name", F.xxhash64("tag").alias("feature"), F.pow("games", 2).alias("square")
+        "name", "games", F.xxhash64("tag").alias("feature"), F.pow("games", 2).alias("square")
     )
     summaries = entries.groupBy("name").agg(
         F.count("*").alias("tags"),
         F.sqrt(F.sum("square")).alias("length"),
         F.array(*places).alias("places"),
     )
-    weights = F.transform("entries.square", lambda square: F.sqrt(square) / F.col("length"))
-    studios = checkpoint(
-        top_per_group(entries, ["name"], [F.desc("square"), "feature"], search_tags)
+    signed_games = F.when(F.col("feature") < 0, -F.col("games")).otherwise(F.col("games"))
+    return (
+        entries.groupBy("name", F.pmod("feature", F.lit(width)).alias("dimension"))
+        .agg(F.sum(signed_games).alias("sum"))
         .groupBy("name")
-        .agg(F.collect_list(F.struct("feature", "square")).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct("dimension", "sum"))).alias("entries"))
         .join(summaries, "name")
         .select(
             F.struct("tags", "name", "length").alias("item"),
-            F.col("entries.feature").alias("features"),
-            weights.alias("weights"),
+            F.col("entries.dimension").alias("features"),
+            F.transform("entries.sum", lambda games: games / F.col("length")).alias("weights"),
             "places",
         )
     )
-    return studios.select("*", F.posexplode("places").alias("order", "place")).drop("places")
 
 
 def _full_cosines(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     """Score each candidate by looking up the narrower studio's tags among the wider one's."""
     product = F.col("narrow_games").cast("double") * F.col("wide_games")
+    ends = {"narrow": F.least("item", "other")["name"], "wide": F.greatest("item", "other")["name"]}
+    narrow_counts = counts.toDF("narrow", "tag", "narrow_games")
     return (
-        candidates.withColumn("narrow", F.least("item", "other")["name"])
-        .withColumn("wide", F.greatest("item", "other")["name"])
-        .join(counts.toDF("narrow", "tag", "narrow_games"), "narrow")
+        HotKeys.of(narrow_counts, "narrow")
+        .join(narrow_counts, candidates.withColumns(ends), "tag")
         .join(counts.toDF("wide", "tag", "wide_games"), ["wide", "tag"])
         .groupBy("item", "other")
         .agg((F.sum(product) / (F.col("item.length") * F.col("other.length"))).alias("similarity"))

@@ -91,9 +91,21 @@ def test_the_newest_periods_tags_do_not_influence_suggestions(spark, small_dir,
     }
 
 
-def test_developer_segments_are_tight_and_settled(spark, medium_dir):
-    profiles = tags_by_studio(games_as_sets(medium_dir), "developer")
-    rows = learning.cluster_developers(spark, medium_dir).collect()
+@pytest.fixture
+def many_tags_dir(tmp_path):
+    """A catalog of sixteen themes, in which every game also has two tags of its own."""
+    games = [
+        game(n, [f"theme {n % 16}", f"mood {n % 16}" * (n % 3), f"a{n}", f"b{n}"], [f"d{n % 1600}"])
+        for n in range(2400)
+    ]
+    return write_tables(tmp_path, games=games)
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "many_tags_dir"])
+def test_developer_segments_are_tight_and_settled(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    profiles = tags_by_studio(games_as_sets(data_dir), "developer")
+    rows = learning.cluster_developers(spark, data_dir).collect()
     assert sorted(row.developer for row in rows) == sorted(profiles)
 
     tags = sorted(set().union(*profiles.values()))
@@ -125,12 +137,29 @@ def test_nearest_embeddings_are_tags_used_together(spark, medium_dir):
     assert list(tags) == sorted(tag for tag, count in holders.items() if count >= 20)
     assert vectors.shape[1] == 32 and np.allclose(np.linalg.norm(vectors, axis=1), 1)
     cosines_to_others = vectors @ vectors.T - 2 * np.eye(len(tags))
-    nearest = [tags[index] for index in cosines_to_others.argmax(axis=1)]
-    lifts = [
-        links[min(one, other), max(one, other)] * len(games) / (holders[one] * holders[other])
-        for one, other in zip(tags, nearest, strict=True)
-    ]
-    assert np.mean(np.array(lifts) >= 2) >= 0.9
+
+    def lift(one, other):
+        shared = links[min(one, other), max(one, other)]
+        return shared * len(games) / (holders[one] * holders[other])
+
+    nearest = np.argsort(-cosines_to_others, axis=1)[:, :5]
+    lifts = np.array([[lift(tag, tags[n]) for n in own] for tag, own in zip(tags, nearest)])
+    assert np.mean(lifts[:, 0] >= 2) >= 0.9
+    assert np.mean(lifts >= 2) >= 0.9
+
+
+def test_a_genre_of_the_rarest_tags_is_found_whatever_the_partitions(spark, tmp_path):
+    lists = [[f"common {n % 4} {tag}" for tag in range(520)] for n in range(24)]
+    rare = [f"rare {tag}" for tag in range(400)]
+    games = [game(number, tags) for number, tags in enumerate([rare] * 5 + lists)]
+    catalog = read_games(spark, write_tables(tmp_path, games=games))
+
+    weights = GenreModel(catalog.repartition(2)).genre_tags().collect()
+    assert len(weights) == 20 * (4 * 520 + 400)
+    genres = ranked_lists(weights, "topic")
+    for row in GenreModel(catalog.repartition(7)).game_genres(catalog).collect():
+        assert row.main_topic_tags == [entry.tag for entry in genres[row.main_topic][:5]]
+        assert set(row.main_topic_tags) <= set(games[row.game_id][-1])
 
 
 def test_planted_genres_are_found_in_unseen_games(spark, tmp_path):

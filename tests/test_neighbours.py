@@ -10,7 +10,14 @@ from tagtally.operators import kernels
 from tagtally.operators.neighbours import nearest_games, nearest_studios
 from tagtally.plans import similarity
 from tagtally.sources.tables import read_games
-from tests.support import game, games_as_sets, ranked_lists, tags_by_studio, write_tables
+from tests.support import (
+    assert_rows,
+    game,
+    games_as_sets,
+    ranked_lists,
+    tags_by_studio,
+    write_tables,
+)
 
 
 def assert_near_best(rows, vectors: dict, measure, share_of_best: float) -> None:
@@ -67,11 +74,25 @@ def test_similar_publishers(spark, request, tables):
     assert_near_best(rows, tags_by_studio(games_as_sets(data_dir), "publisher"), cosine, 0.95)
 
 
-def test_studios_searched_by_few_tags_are_scored_on_all(spark, small_dir):
-    rows = nearest_studios(read_games(spark, small_dir), "developer", search_tags=8).collect()
+def test_studios_searched_in_few_dimensions_are_scored_on_all_tags(spark, small_dir):
+    rows = nearest_studios(read_games(spark, small_dir), "developer", width=64).collect()
     assert_near_best(rows, tags_by_studio(games_as_sets(small_dir), "developer"), cosine, 0.85)
 
 
+def test_a_competitor_is_found_through_the_rarest_of_many_tags(spark, tmp_path):
+    common, rare = ([f"{kind} {n}" for n in range(1200)] for kind in ("common", "rare"))
+    lists = [("Giant", common), ("Giant", common + rare), ("Niche", rare)]
+    games = [game(number, tags, [name]) for number, (name, tags) in enumerate(lists)]
+    found = nearest_studios(read_games(spark, write_tables(tmp_path, games=games)), "developer")
+    assert_rows(found, [("Giant", 1, "Niche", 5**-0.5), ("Niche", 1, "Giant", 5**-0.5)])
+
+
+def test_similar_games_do_not_depend_on_the_run_or_the_partitions(spark, small_dir):
+    games = read_games(spark, small_dir)
+    first, second = (nearest_games(games.repartition(n), block_items=16).collect() for n in (2, 7))
+    assert sorted(first) == sorted(second)
+
+
 def test_every_one_of_a_mass_of_copies_gets_five_of_the_others(spark, tmp_path):
     games = [game(number, ["a", "b"]) for number in range(3000)] + [game(-1, ["a", "b", "c"])]
     data_dir = write_tables(tmp_path, games=games)
@@ -82,8 +103,8 @@ def test_every_one_of_a_mass_of_copies_gets_five_of_the_others(spark, tmp_path):
 def test_lists_longer_than_a_slab_are_compared_in_full():
     size = 3 * kernels.SLAB_FEATURES
     features = [list(range(size)), list(range(1, size + 1))]
-    block = pa.record_batch({"order": [1, 1], "item": [1, 2], "features": features})
-    [best] = kernels.best_in_block([block], block_rows=8, n=5)
+    block = pa.table({"number": [1, 2], "item": [1, 2], "features": features})
+    best = kernels.best_in_block(block, n=5)
     assert best["similarity"].to_pylist() == [(size - 1) / (size + 1)] * 2
 
 
