@@ -19,6 +19,10 @@ RETENTION_SECONDS = 3600.0
 
 _PART_NAME = re.compile(r"part_(\d+)_batches_(-?\d+)_(-?\d+)_[0-9a-f]+")
 
+# Spark sets this property in the thread in which a streaming query handles its batches.
+_QUERY_ID = "sql.streaming.queryId"
+_WRITER_PREFIX = "writer_"
+
 
 @dataclass(frozen=True, order=True)
 class Part:
@@ -37,7 +41,8 @@ class BatchTable:
     It then hides the earlier writes of the same batches. Nothing is changed in place, so an
     interrupted write loses nothing and readers never see half a batch.
 
-    A table has one writer. Any other instance sees it as it was when that instance was made.
+    A table has one writer, and refuses every streaming query but the first that wrote to it. Any
+    other instance sees the table as it was when that instance was made.
     """
 
     def __init__(
@@ -52,7 +57,9 @@ class BatchTable:
         self._sizes: dict[Part, int] = {}
         self._written: dict[Part, OwnFolder] = {}
         self._hidden_since: dict[Part, float] = {}
-        matches = filter(None, map(_PART_NAME.fullmatch, self.folder.names()))
+        names = self.folder.names()
+        self._writers = {name for name in names if name.startswith(_WRITER_PREFIX)}
+        matches = filter(None, map(_PART_NAME.fullmatch, names))
         self._parts = sorted(Part(*map(int, match.groups()), match.group()) for match in matches)
 
     @property
@@ -73,9 +80,17 @@ class BatchTable:
         """The table's rows. A job passes its current batch as ``before`` to be safe to replay."""
         return self.scan(self.parts(before))
 
-    def read_newest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last write, or of the last one ``before`` a batch."""
-        return self.scan(self.parts(before)[-1:])
+    def parts_to_merge(self) -> list[Part]:
+        """The newest parts, going back until a part is over twice their size.
+
+        A large part is thus rewritten only after changes of a comparable size have come in.
+        """
+        parts = self.parts()
+        sizes = [self.size(part) for part in parts]
+        start = max(len(parts) - 2, 0)
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        return parts[start:]
 
     def scan(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
@@ -102,6 +117,7 @@ class BatchTable:
                 f"cannot write batch {batch} to {self.folder.path}, which is at batch "
                 f"{self.last_batch}: a new checkpoint needs a new output location"
             )
+        self._check_writer()
         self._remove_expired(batch)
         serial = self._parts[-1].serial + 1 if self._parts else 0
         target = self.folder.new_child(f"part_{serial:08d}_batches_{since}_{batch}")
@@ -121,6 +137,19 @@ class BatchTable:
         names = sorted(filter(_PART_NAME.fullmatch, self.folder.names()))
         return [f"{self.folder.path}/{name}" for name in names if name not in needed]
 
+    def _check_writer(self) -> None:
+        """Batch numbers mean something only to one checkpoint, whose query keeps its id."""
+        query = self.spark.sparkContext.getLocalProperty(_QUERY_ID)
+        if query is None or _WRITER_PREFIX + query in self._writers:
+            return
+        if self._writers:
+            raise ValueError(
+                f"{self.folder.path} was written under another checkpoint: "
+                "a new checkpoint needs a new output location"
+            )
+        (self.folder / (_WRITER_PREFIX + query)).create()
+        self._writers.add(_WRITER_PREFIX + query)
+
     def _is_finished(self, part: Part) -> bool:
         if part not in self._finished:
             self._finished[part] = (self.folder / f"{part.name}/_SUCCESS").exists()

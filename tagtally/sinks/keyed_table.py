@@ -11,9 +11,12 @@ from tagtally.sinks.batch_table import INITIAL_BATCH, RETENTION_SECONDS, BatchTa
 # A table is compacted when a read would have to merge this many parts.
 MAX_PARTS = 16
 
+# Up to this many keys are named to the Parquet reader. More would touch most pages anyway.
+PUSHED_KEYS = 2048
+
 
 def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where("NOT _deleted").drop("_deleted", "_batch")
+    return rows.where("NOT _deleted").drop("_deleted", "_batch", "_hash")
 
 
 class KeyedTable:
@@ -21,6 +24,8 @@ class KeyedTable:
 
     An upsert writes only the rows that it changes, so its cost does not depend on the size of
     the table. Reads take the newest row of each key, and parts are merged as they pile up.
+    Files are sorted by a hash of the keys, or of those that rows are looked up by (``lookup_by``),
+    so that Parquet's page statistics lead a lookup to the pages that it needs.
     """
 
     def __init__(
@@ -31,9 +36,14 @@ class KeyedTable:
         keys: Sequence[str],
         max_parts: int = MAX_PARTS,
         retention: float = RETENTION_SECONDS,
+        lookup_by: Sequence[str] = (),
     ):
-        self.log = BatchTable(spark, path, f"{schema}, _deleted boolean, _batch bigint", retention)
+        stored = f"{schema}, _deleted boolean, _batch bigint, _hash int"
+        self.log = BatchTable(spark, path, stored, retention)
         self.keys = list(keys)
+        self._lookup_keys = list(lookup_by or keys)
+        typed_keys = [F.col(key).cast(self.log.schema[key].dataType) for key in self._lookup_keys]
+        self._hash = F.hash(*typed_keys)
         self.max_parts = max_parts
         self._key_columns = [F.col(key) for key in keys]
         self._newest_values = [
@@ -63,23 +73,29 @@ class KeyedTable:
         if batch == next_batch and len(self.log.parts()) >= self.max_parts:
             self._compact()
         marked = rows.selectExpr("*", f"({delete_if}) IS TRUE AS _deleted", f"{batch} AS _batch")
-        self.log.append(marked, batch)
+        self.log.append(marked.withColumn("_hash", self._hash).sortWithinPartitions("_hash"), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` the given batch."""
         return _visible(self._merge(self.log.parts(before)))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of ``read`` whose keys occur in the rows ``wanted``, which are read twice.
+        """The rows of ``read`` whose keys occur in the rows ``wanted``, which should be cached.
 
-        Other keys are dropped before any merging. If the wanted keys are few enough to be
-        broadcast, the table is scanned but not shuffled.
+        A few keys cost a few pages of each file. For more, the table is scanned, but it is not
+        shuffled as long as they can be broadcast. Other keys are dropped before any merging.
         """
         parts = self.log.parts(before)
         rows = self.log.scan(parts)
         if parts:
-            keys = broadcast_if_small(wanted.select(self._key_columns))
-            rows = null_safe_join(rows, keys, self.keys, "semi")
+            keys = wanted.select(self._lookup_keys)
+            hashes = [str(row[0]) for row in keys.select(self._hash).take(PUSHED_KEYS + 1)]
+            if len(hashes) <= PUSHED_KEYS:
+                # Files of earlier versions have no hashes, and are read in full.
+                rows = rows.where(f"_hash IS NULL OR _hash IN ({', '.join(hashes) or 'NULL'})")
+            else:
+                keys = broadcast_if_small(keys)
+            rows = null_safe_join(rows, keys, self._lookup_keys, "semi")
         return _visible(self._newest_per_key(rows) if len(parts) > 1 else rows)
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
@@ -98,16 +114,9 @@ class KeyedTable:
         return unchanged.unionByName(self._merge(newer))
 
     def _compact(self) -> None:
-        """Merge the newest parts, going back until a part is over twice their size.
-
-        A large part is thus rewritten only after changes of a comparable size have come in.
-        """
-        parts = self.log.parts()
-        sizes = [self.log.size(part) for part in parts]
-        start = max(len(parts) - 2, 0)
-        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
-            start -= 1
-        merged = self._merge(parts[start:])
-        if start == 0:
+        parts = self.log.parts_to_merge()
+        merged = self._merge(parts)
+        if parts == self.log.parts():
             merged = merged.where("NOT _deleted")
-        self.log.replace(merged, parts[-1].last, since=parts[start].first)
+        ordered = merged.repartitionByRange("_hash", *self.keys).sortWithinPartitions("_hash")
+        self.log.replace(ordered, parts[-1].last, since=parts[0].first)

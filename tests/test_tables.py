@@ -9,11 +9,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tagtally.plans.maintenance import APPLY_GAME_CHANGES_SQL
+from tagtally.session import temporary_settings
+from tagtally.sinks.append_table import AppendTable
 from tagtally.sinks.batch_table import BatchTable
 from tagtally.sinks.catalog import CatalogCopy
 from tagtally.sinks.keyed_table import KeyedTable
 from tagtally.sources.tables import read_table
-from tagtally.storage import scratch_folder, shared_path
+from tagtally.storage import Workspace, scratch_folder, shared_path
 from tests.support import assert_matches_sql, assert_rows
 
 SCHEMA = "studio string, tag string, count bigint"
@@ -111,6 +113,41 @@ def test_many_upserts_and_deletes_agree_with_a_dictionary(open_table, rows, tmp_
     assert len(list((tmp_path / "totals").iterdir())) < 9
 
 
+def test_a_lookup_of_one_key_reads_a_small_part_of_a_large_table(spark, open_table, rows):
+    table = open_table()
+    bulk = spark.range(1_000_000, numPartitions=2)
+    table.initialize(bulk.selectExpr("'a' AS studio", "string(id) AS tag", "id AS count"))
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.lookup(rows(("a", "4711", 0)))
+        assert found.collect() == [("a", "4711", 4711)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName()
+    assert scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
+def test_an_append_table_keeps_few_folders_and_each_rows_batch(spark, rows, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA, max_parts=3, retention=0)
+    for batch in [0, 1, 2, 3, 3, 4, 5, 6, 7, 8, 9]:
+        previous = [("a", str((batch - 1) // 5), batch - 1)] if batch else []
+        table.append(rows(("a", str(batch // 5), batch)), batch)
+        assert_rows(table.read_newest(before=batch), previous)
+        assert len(table.log.parts()) <= 3 and len(list(tmp_path.iterdir())) <= 6
+
+    assert_rows(table.read(), [("a", str(batch // 5), batch) for batch in range(10)])
+    assert_rows(table.read_newest_per("tag"), [("a", "0", 4), ("a", "1", 9)])
+
+
+def test_a_workspace_removes_replaced_tables_at_once_and_the_others_at_its_end(spark):
+    def exists(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    with Workspace() as workspace:
+        first = workspace.save(spark.range(3))
+        second = workspace.save(first, replacing=first)
+        assert exists(second) and not exists(first)
+    assert not exists(second)
+
+
 def test_replaced_parts_of_an_earlier_run_are_left_alone(spark, rows, tmp_path):
     first_run = BatchTable(spark, str(tmp_path), SCHEMA, retention=0)
     first_run.replace(rows(("a", "x", 0)), 0)
