@@ -5,6 +5,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +16,14 @@ from tagtally.sources.document_store import DocumentStore
 from tagtally.sources.documents import FILES_PER_BATCH, stream_documents, stream_json_lines
 from tagtally.sources.tables import SCHEMAS
 from tagtally.storage import remove_scratch, scratch_folder
+from tagtally.streaming.deduplication import DeduplicatedTotalsJob
 from tagtally.streaming.document_counts import DeveloperJob, PublisherJob, WordJob
 from tagtally.streaming.event_time import ClosedHourJob, SlidingWordCountJob
 from tagtally.streaming.heavy_pairs import HeavyPairsJob
 from tagtally.streaming.incremental import (
     CorrectedTotalsJob,
-    DeduplicatedTotalsJob,
     DeveloperProfileJob,
+    EditBurstJob,
 )
 from tagtally.streaming.job import Locations, StreamJob
 from tagtally.streaming.landing import LandingJob
@@ -32,7 +34,7 @@ from tagtally.streaming.monitors import (
     PreviewJob,
 )
 from tagtally.streaming.replay import backfill
-from tagtally.streaming.store_sync import sync_store
+from tagtally.streaming.store_sync import DOCUMENTS_PER_FILE, RESULT_COLLECTIONS, sync_store
 from tagtally.streaming.totals import AllTotalsJob, WarmStartJob, WordTotalsJob
 
 JOBS: dict[str, type[StreamJob]] = {
@@ -46,6 +48,7 @@ JOBS: dict[str, type[StreamJob]] = {
     "warm-totals": WarmStartJob,
     "corrected-totals": CorrectedTotalsJob,
     "deduplicated-totals": DeduplicatedTotalsJob,
+    "edit-bursts": EditBurstJob,
     "developer-profiles": DeveloperProfileJob,
     "developer-history": DeveloperHistoryJob,
     "leaderboard": LeaderboardJob,
@@ -98,7 +101,8 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    backfill(_open_job(spark, arguments), spark.read.parquet(arguments.table))
+    table = spark.read.parquet(arguments.table)
+    backfill(_open_job(spark, arguments), table, resumable=bool(arguments.checkpoint))
 
 
 def _source(job: StreamJob, arguments: argparse.Namespace) -> DataFrame:
@@ -120,9 +124,15 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    store = DocumentStore(spark, arguments.database, dict(arguments.option), arguments.connector)
-    locations = Locations(spark, arguments.output, arguments.checkpoint, store)
-    sync_store(locations, arguments.collection)
+    source = DocumentStore(spark, arguments.database, dict(arguments.option), arguments.connector)
+    results = replace(
+        source,
+        database=arguments.result_database or arguments.database,
+        names={name: getattr(arguments, name) for name in RESULT_COLLECTIONS},
+    )
+    locations = Locations(spark, arguments.output, arguments.checkpoint, results)
+    portions = (arguments.documents_per_file, arguments.files_per_batch)
+    sync_store(source, arguments.collection, locations, *portions)
 
 
 def _emit(rows: DataFrame, path: str | None) -> None:
@@ -159,6 +169,15 @@ def _add_options(parser: argparse.ArgumentParser, purpose: str) -> None:
     )
 
 
+def _add_files_per_batch(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--files-per-batch",
+        type=int,
+        default=FILES_PER_BATCH,
+        help="most files in one batch, or 0 for no limit (default: %(default)s)",
+    )
+
+
 def _add_save(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--save", help="write all rows to this new Parquet folder")
 
@@ -173,7 +192,8 @@ def _add_backfill(parser: argparse.ArgumentParser, job: type[StreamJob]) -> None
     _add_job(parser, job)
     parser.set_defaults(action=_backfill)
     parser.add_argument("--table", required=True, help=f"Parquet table like {job.input_table}")
-    parser.add_argument("--output", required=True, help="new folder for the job's tables")
+    parser.add_argument("--output", required=True, help="folder for the job's tables")
+    parser.add_argument("--checkpoint", help="keep the progress here, to resume or add periods")
 
 
 def _add_run(parser: argparse.ArgumentParser, job: type[StreamJob]) -> None:
@@ -186,12 +206,7 @@ def _add_run(parser: argparse.ArgumentParser, job: type[StreamJob]) -> None:
         help=f"Spark format of files with the columns of {job.input_table}, or 'documents' for "
         "one raw JSON document per line (default: %(default)s)",
     )
-    parser.add_argument(
-        "--files-per-batch",
-        type=int,
-        default=FILES_PER_BATCH,
-        help="most files in one batch, or 0 for no limit (default: %(default)s)",
-    )
+    _add_files_per_batch(parser)
     _add_options(parser, "option of Spark's file source, such as maxFileAge=30d")
     if job is not PreviewJob:
         _add_locations(parser)
@@ -202,6 +217,26 @@ def _add_run(parser: argparse.ArgumentParser, job: type[StreamJob]) -> None:
     parser.add_argument("--final", action="store_true", help="as --once, for the last input ever")
 
 
+def _add_sync(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(action=_sync)
+    parser.add_argument("--database", required=True)
+    parser.add_argument("--collection", required=True, help="the collection of games")
+    parser.add_argument("--result-database", help="where the results go (default: --database)")
+    for name in RESULT_COLLECTIONS:
+        flag = f"--{name.replace('_', '-')}"
+        parser.add_argument(flag, default=name, metavar="COLLECTION", help="(default: %(default)s)")
+    parser.add_argument(
+        "--documents-per-file",
+        type=int,
+        default=DOCUMENTS_PER_FILE,
+        help="most documents in one file of the collection's copy (default: %(default)s)",
+    )
+    _add_files_per_batch(parser)
+    parser.add_argument("--connector", default=DocumentStore.connector, help="Spark data source")
+    _add_options(parser, "option of the connector")
+    _add_locations(parser)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tagtally", description=__doc__)
     parser.add_argument("--log-level", default="WARN", help="of Spark (default: %(default)s)")
@@ -230,11 +265,5 @@ def _parser() -> argparse.ArgumentParser:
         query.add_argument("--data", required=True, help="folder of the Parquet tables")
         _add_save(query)
 
-    sync = commands.add_parser("sync", help="count a collection of a document database")
-    sync.set_defaults(action=_sync)
-    sync.add_argument("--database", required=True)
-    sync.add_argument("--collection", required=True, help="the collection of games")
-    sync.add_argument("--connector", default=DocumentStore.connector, help="Spark data source")
-    _add_options(sync, "option of the connector")
-    _add_locations(sync)
+    _add_sync(commands.add_parser("sync", help="count a collection of a document database"))
     return parser

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtally.plans import sql_parts as sql
 from tagtally.sources.documents import FILES_PER_BATCH
 from tagtally.sources.tables import read_game_docs, read_games, read_table
+from tagtally.streaming.deduplication import DeduplicatedTotalsJob
 from tagtally.streaming.document_counts import DeveloperJob, PublisherJob, WordJob
 from tagtally.streaming.event_time import ClosedHourJob, SlidingWordCountJob
 from tagtally.streaming.heavy_pairs import HeavyPairsJob
 from tagtally.streaming.incremental import (
     CorrectedTotalsJob,
-    DeduplicatedTotalsJob,
     DeveloperProfileJob,
+    EditBurstJob,
 )
 from tagtally.streaming.job import Locations
 from tagtally.streaming.landing import LandingJob
@@ -224,3 +225,29 @@ STREAM_CLOSED_HOUR_COUNTS_SQL = f"""
 def stream_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent publisher-tag pairs, tracked with state of a fixed size."""
     return backfill(HeavyPairsJob(Locations.scratch(spark)), read_games(spark, data_dir))
+
+
+def stream_edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's bursts of writes, with the number of tags that they disagree on."""
+    job = EditBurstJob(Locations.scratch(spark))
+    return backfill(job, read_table(spark, data_dir, "game_changes"))
+
+
+STREAM_EDIT_BURSTS_SQL = f"""
+    WITH paused AS (
+        SELECT *, changed_at - lag(changed_at) OVER in_order > INTERVAL 30 MINUTE AS opens
+        FROM (SELECT DISTINCT change_id, game_id, changed_at, op, tags FROM game_changes)
+        WINDOW in_order AS (PARTITION BY game_id ORDER BY changed_at)),
+    numbered AS (
+        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY game_id ORDER BY changed_at) AS burst
+        FROM paused),
+    bursts AS (
+        SELECT game_id, burst, min(changed_at) AS started_at, max(changed_at) AS ended_at,
+               count(*) AS changes, count(*) FILTER (op <> 'delete') AS writes
+        FROM numbered GROUP BY ALL),
+    holders AS (
+        SELECT game_id, burst, count(*) AS held
+        FROM (SELECT *, unnest({sql.as_set("tags")}) AS tag FROM numbered WHERE op <> 'delete')
+        GROUP BY game_id, burst, tag)
+    SELECT game_id, started_at, ended_at, changes, count(*) FILTER (held < writes) AS contested_tags
+    FROM bursts LEFT JOIN holders USING (game_id, burst) GROUP BY ALL"""

@@ -17,12 +17,16 @@ from tagtally.sources.tables import LISTS
 
 @dataclass(frozen=True)
 class DocumentStore:
-    """One ``database``. ``options`` are passed to the connector as they are."""
+    """One ``database``. ``options`` are passed to the connector as they are.
+
+    ``names`` gives the collections to use in place of those that the jobs name.
+    """
 
     spark: SparkSession
     database: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "mongodb"
+    names: Mapping[str, str] = field(default_factory=dict)
 
     def options_for(self, collection: str) -> dict[str, str]:
         return {**self.options, "database": self.database, "collection": collection}

@@ -11,15 +11,16 @@ from tagtally.operators.documents import decode
 from tagtally.sinks.console import show_counts
 from tagtally.sources.documents import RAW_SCHEMA
 from tagtally.storage import cached
-from tagtally.streaming.job import Locations, StreamJob, each_batch
+from tagtally.streaming.job import Locations, each_batch
+from tagtally.streaming.relay import TwoStepJob
 
 
-class DocumentCountJob(StreamJob):
+class DocumentCountJob(TwoStepJob):
     """Decodes documents and counts ``keys`` in them, both per batch and overall.
 
-    A streaming aggregation yields totals only, so the job has two queries. ``totals`` keeps the
-    running counts in Spark's state and upserts those that changed. ``periods`` has no state: it
-    reports each batch's own counts and records the documents that could not be decoded.
+    The first step parses each document, once. It reports the batch's own counts, records the
+    documents that could not be decoded, and passes the counts on. The second step adds them to the
+    running totals in Spark's state, and upserts those that changed.
     """
 
     input_table = "game_docs"
@@ -30,13 +31,14 @@ class DocumentCountJob(StreamJob):
 
     def __init__(self, locations: Locations):
         super().__init__(locations)
-        self.counts_schema = "".join(f"{key} string, " for key in self.keys) + "count bigint"
-        self.totals = locations.keyed_table(f"{self.name}_totals", self.counts_schema, self.keys)
-        self.undecodable = locations.batch_table(f"{self.name}_undecodable", RAW_SCHEMA)
+        self.second_step = f"{self.name}_totals"
+        self.passed_schema = "".join(f"{key} string, " for key in self.keys) + "count bigint"
+        self.totals = locations.keyed_table(f"{self.name}_totals", self.passed_schema, self.keys)
+        self.undecodable = locations.append_table(f"{self.name}_undecodable", RAW_SCHEMA)
 
     @abstractmethod
     def count(self, games: DataFrame) -> DataFrame:
-        """The ``count`` of each key in ``games``, which may be a stream."""
+        """The ``count`` of each key in ``games``."""
 
     def report(self, counts: DataFrame, batch: int) -> None:
         """Deal with the counts of one batch."""
@@ -44,17 +46,19 @@ class DocumentCountJob(StreamJob):
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         games = decode(source).withColumn("payload", F.when(F.col("undecodable"), F.col("payload")))
-        return {
-            f"{self.name}_totals": each_batch(self.count(games), self.totals.upsert),
-            f"{self.name}_periods": each_batch(games, self._inspect),
-        }
+        return {f"{self.name}_periods": each_batch(games, self._condense)}
+
+    def accumulating(self, passed: DataFrame) -> DataStreamWriter:
+        totals = passed.groupBy(*self.keys).agg(F.sum("count").alias("count"))
+        return each_batch(totals, self.totals.upsert)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _inspect(self, games: DataFrame, batch: int) -> None:
-        with cached(games):
-            self.report(self.count(games), batch)
+    def _condense(self, games: DataFrame, batch: int) -> None:
+        with cached(games), cached(self.count(games)) as counts:
+            self.pass_on(counts, batch)
+            self.report(counts, batch)
             flagged = games.where("undecodable")
             if not flagged.isEmpty():
                 self.undecodable.append(flagged, batch)
@@ -69,19 +73,18 @@ class WordJob(DocumentCountJob):
 
     def __init__(self, locations: Locations):
         super().__init__(locations)
-        self.latest = locations.keyed_table("word_latest_period", self.counts_schema, self.keys)
+        self.latest = locations.keyed_table("word_latest_period", self.passed_schema, self.keys)
 
     def count(self, games: DataFrame) -> DataFrame:
         return word_counts(games)
 
     def report(self, counts: DataFrame, batch: int) -> None:
-        with cached(counts):
-            self.latest.upsert(counts, batch)
-            super().report(counts, batch)
+        self.latest.upsert(counts, batch)
+        super().report(counts, batch)
 
     def result(self) -> DataFrame:
         latest = self.latest.read().withColumnRenamed("count", "period_count")
-        return self.totals.read().join(latest, "tag")
+        return self.totals.read().join(latest, "tag", "left")
 
 
 class StudioJob(DocumentCountJob):

@@ -63,11 +63,11 @@ class ClosedHourJob(StreamJob):
 
     def __init__(self, locations: Locations):
         super().__init__(locations)
-        self.closed = locations.batch_table(
+        self.closed = locations.append_table(
             "closed_hours", "hour_start timestamp, tag string, games bigint"
         )
         self.open = locations.batch_table("open_hours", "hour bigint, tag string, games bigint")
-        self.set_aside = locations.batch_table(
+        self.set_aside = locations.append_table(
             "set_aside_games",
             "game_id bigint, batch_id bigint, crawled_at timestamp, tags array<string>, "
             "reason string",
@@ -121,6 +121,6 @@ class ClosedHourJob(StreamJob):
         marker = self.spark.sql("SELECT bigint(?) AS hour", [first_open_hour])
         with cached(counts):
             final = counts.where(~is_open).withColumn("hour_start", F.timestamp_micros("hour"))
-            self.closed.replace(final, step, since=done + 1)
+            self.closed.append(final, step, since=done + 1)
             state = counts.where(is_open).unionByName(marker, allowMissingColumns=True)
             self.open.replace(state, step)

@@ -2,17 +2,15 @@
 
 Each batch first shrinks to one row per key, looks those keys up in the job's tables as they were
 before the batch, and upserts the outcome. A replay reads the same rows and so writes the same
-rows. A lookup scans its table, so these jobs suit longer periods.
+rows. A small batch reads only the pages of the tables that hold its keys.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagtally.functions.json_fields import json_object
-from tagtally.operators import expand
+from tagtally.operators import bursts, expand
 from tagtally.operators.counts import pair_counts, profiles
-from tagtally.operators.documents import decode
 from tagtally.sinks.catalog import CatalogCopy
 from tagtally.sinks.keyed_table import KeyedTable
 from tagtally.sources.tables import LISTS
@@ -60,45 +58,39 @@ class DeveloperProfileJob(StreamJob):
             self.profiles.upsert(profiles(totals, "developer"), batch)
 
 
-class DeduplicatedTotalsJob(StreamJob):
-    """Counts the documents per whole tag, taking each ``doc_id`` once however often it comes.
+class EditBurstJob(StreamJob):
+    """Groups each game's writes into bursts, and counts the tags contested in each.
 
-    The delivery that counts is the first that holds a JSON object, so a document that was cut
-    off is counted when it comes whole. Spark's state holds only each key's number of such
-    deliveries, and a document is new if all of them are in the current batch. Among these the
-    lowest ``batch_id`` wins, then the smallest payload. ``dropDuplicates`` would leave that choice
-    to chance, and would send all copies of a document to one task.
+    A change counts once, however often and however late it comes, so it may extend a burst or
+    join two. That rules out session windows, which close for good.
     """
 
-    input_table = "game_docs"
-    input_columns = ("doc_id", "batch_id", "payload")
+    input_table = "game_changes"
+    input_columns = ("change_id", "game_id", "changed_at", "op", "tags")
     default_period = "5 seconds"
 
     def __init__(self, locations: Locations):
         super().__init__(locations)
-        self.totals = locations.keyed_table("tag_totals", "tag string, documents bigint", ["tag"])
+        path, keys = f"{locations.output}/edit_bursts", ["game_id", "started_at"]
+        self.bursts = KeyedTable(self.spark, path, bursts.SCHEMA, keys, lookup_by=["game_id"])
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        deliveries = decode(source, ("tags",)).where("is_object")
-        is_object = json_object("payload", fields=()).isNotNull()
-        times_seen = source.where(is_object).groupBy("doc_id").agg(F.count("*").alias("times_seen"))
-        both = deliveries.select(*self.input_columns, "tags").unionByName(
-            times_seen, allowMissingColumns=True
-        )
-        return {"deduplicated_totals": each_batch(both, self._count_new)}
+        new = source.select(*self.input_columns).dropDuplicates(["change_id"])
+        return {"edit_bursts": each_batch(bursts.single_bursts(new), self._merge)}
 
     def result(self) -> DataFrame:
-        return self.totals.read()
-
-    def _count_new(self, deliveries_and_times_seen: DataFrame, batch: int) -> None:
-        first_tags = "min_by(tags, (batch_id, payload)) FILTER (WHERE payload IS NOT NULL) AS tags"
-        new = (
-            deliveries_and_times_seen.groupBy("doc_id")
-            .agg(F.expr(first_tags), F.expr("count(payload) = max(times_seen) AS is_new"))
-            .where("is_new")
-        )
-        tags = expand.distinct_tags(new).withColumn("documents", F.lit(1))
-        add_to_totals(self.totals, tags, "documents", batch)
+        return bursts.burst_report(self.bursts.read())
+
+    def _merge(self, arrivals: DataFrame, batch: int) -> None:
+        keys = self.bursts.keys
+        with (
+            cached(arrivals),
+            cached(self.bursts.lookup(arrivals.select("game_id").distinct(), batch)) as stored,
+        ):
+            merged = bursts.merge_bursts(arrivals.unionByName(stored))
+            compared = merged.join(stored.selectExpr(*keys, "changes AS before"), keys, "full")
+            changed = compared.where("changes IS DISTINCT FROM before")
+            self.bursts.upsert(changed, batch, delete_if="changes IS NULL")
 
 
 class CorrectedTotalsJob(StreamJob):

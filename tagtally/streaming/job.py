@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtally.session import SHUFFLE_PARTITIONS, temporary_settings, unless_set
+from tagtally.sinks.append_table import AppendTable
 from tagtally.sinks.batch_table import BatchTable
 from tagtally.sinks.keyed_table import KeyedTable
 from tagtally.sources.document_store import Collection, DocumentStore
@@ -32,6 +33,9 @@ LOCAL_CHECKPOINT_SETTINGS = {
     )
 }
 
+# The period of a job that takes each batch as soon as it can.
+NO_PAUSE = "0 seconds"
+
 
 @dataclass(frozen=True)
 class Locations:
@@ -55,9 +59,12 @@ class Locations:
     def batch_table(self, name: str, schema: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.output}/{name}", schema)
 
+    def append_table(self, name: str, schema: str) -> AppendTable:
+        return AppendTable(self.spark, f"{self.output}/{name}", schema)
+
     def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable | Collection:
         if self.store:
-            return Collection(self.store, name, schema, keys)
+            return Collection(self.store, self.store.names.get(name, name), schema, keys)
         return KeyedTable(self.spark, f"{self.output}/{name}", schema, keys)
 
 
@@ -115,9 +122,21 @@ class StreamJob(ABC):
         """
         period = period or self.default_period
         trigger = {"availableNow": True} if once else {"processingTime": period}
+        with self._started(self.writers(source), trigger, partitions) as queries:
+            yield queries
+
+    def run(self, source: DataFrame, period: str | None = None, once: bool = False) -> None:
+        """Run the job until it ends. If one of its queries fails, stop the others and raise."""
+        with self.running(source, period, once) as queries:
+            await_all(queries)
+
+    @contextmanager
+    def _started(
+        self, writers: dict[str, DataStreamWriter], trigger: dict, partitions: int | None
+    ) -> Iterator[list[StreamingQuery]]:
         queries = []
         try:
-            for name, writer in self.writers(source).items():
+            for name, writer in writers.items():
                 writer.option("checkpointLocation", f"{self.checkpoint}/{name}").trigger(**trigger)
                 # A query copies the session's settings as it starts.
                 with temporary_settings(self.spark, self._settings(partitions)):
@@ -127,11 +146,6 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def run(self, source: DataFrame, period: str | None = None, once: bool = False) -> None:
-        """Run the job until it ends. If one of its queries fails, stop the others and raise."""
-        with self.running(source, period, once) as queries:
-            await_all(queries)
-
     def _settings(self, partitions: int | None) -> dict[str, str]:
         settings = unless_set(self.spark, STATE_SETTINGS)
         if Folder(self.spark, self.checkpoint).is_local():

@@ -1,7 +1,8 @@
 """Jobs that publish something about each batch: a preview, a leaderboard, a snapshot, alerts.
 
 Their output is labelled with the ``batch_id`` of the games, or with the greatest one if a batch
-spans several periods. Games without a ``batch_id`` go by the number of their batch.
+spans several periods. Games without a ``batch_id`` go by the number of their batch. If a period
+arrives in several batches, the result shows what was published after the last of them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,7 @@ class PreviewJob(StreamJob):
 
     def __init__(self, locations: Locations):
         super().__init__(locations)
-        self.shown = locations.batch_table(
+        self.shown = locations.append_table(
             "word_previews", "batch_id bigint, line_no int, tag string, count bigint"
         )
 
@@ -40,7 +41,7 @@ class PreviewJob(StreamJob):
         return {"word_previews": each_batch(source.select(*self.input_columns), self._show)}
 
     def result(self) -> DataFrame:
-        return self.shown.read()
+        return self.shown.read_newest_per("batch_id")
 
     def _show(self, games: DataFrame, batch: int) -> None:
         labelled = games.withColumn("batch_id", _label(F.col("batch_id"), batch))
@@ -62,7 +63,7 @@ class LeaderboardJob(StreamJob):
 
     def __init__(self, locations: Locations):
         super().__init__(locations)
-        self.boards = locations.batch_table(
+        self.boards = locations.append_table(
             "word_leaderboards", "batch_id bigint, rank int, tag string, count bigint"
         )
 
@@ -76,7 +77,7 @@ class LeaderboardJob(StreamJob):
         return {"word_leaderboards": each_batch(totals, self._publish)}
 
     def result(self) -> DataFrame:
-        return self.boards.read()
+        return self.boards.read_newest_per("batch_id")
 
     def _publish(self, changed: DataFrame, batch: int) -> None:
         marker_then_best = changed.orderBy(F.isnotnull("tag"), F.desc("count"), "tag")
@@ -106,7 +107,7 @@ class DeveloperHistoryJob(StreamJob):
 
     def __init__(self, locations: Locations):
         super().__init__(locations)
-        self.history = locations.batch_table(
+        self.history = locations.append_table(
             "developer_history", "batch_id bigint, developer string, tag string, count bigint"
         )
 
@@ -114,7 +115,7 @@ class DeveloperHistoryJob(StreamJob):
         return {"developer_history": each_batch(source.select(*self.input_columns), self._append)}
 
     def result(self) -> DataFrame:
-        return self.history.read()
+        return self.history.read_newest_per("batch_id")
 
     def _append(self, games: DataFrame, batch: int) -> None:
         arrivals, period = games.selectExpr("count(*)", "max(batch_id)").first()
@@ -141,7 +142,7 @@ class NewTagAlertJob(StreamJob):
 
     def __init__(self, locations: Locations):
         super().__init__(locations)
-        self.alerts = locations.batch_table(
+        self.alerts = locations.append_table(
             "new_tag_alerts", "publisher string, tag string, batch_id bigint, count bigint"
         )
 

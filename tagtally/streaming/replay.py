@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tagtally.session import partitions_for
 from tagtally.sources.documents import stream_documents
-from tagtally.storage import scratch_folder
-from tagtally.streaming.job import StreamJob
+from tagtally.storage import Folder, scratch_folder
+from tagtally.streaming.job import NO_PAUSE, StreamJob
 
 # Each partition of a stream opens a state store, which less of the table than this is not worth.
 MIN_PARTITION_BYTES = 32 << 20
@@ -20,16 +20,23 @@ class Replay:
     The table is written once, in parallel, with a folder per period. The folders are then moved
     into the stream's inbox one by one, so a period may have any number of files. With
     ``files_per_batch``, a period of more files than that becomes several batches.
+
+    The inbox is a scratch folder, unless one inside ``home`` is to outlast the replay. A later
+    replay with the same ``home`` leaves out the periods that are already there.
     """
 
-    def __init__(self, table: DataFrame, files_per_batch: int | None = None):
+    def __init__(
+        self, table: DataFrame, files_per_batch: int | None = None, home: Folder | None = None
+    ):
         self.spark = table.sparkSession
         self.schema = table.schema
         self.files_per_batch = files_per_batch
-        self.folder = scratch_folder(self.spark, "replay")
+        self.folder = home.new_child("replay") if home else scratch_folder(self.spark, "replay")
         self._staged = self.folder / "staged"
-        self._inbox = self.folder / "inbox"
+        self._inbox = (home or self.folder) / "inbox"
 
+        if delivered := [int(name.removeprefix("period_")) for name in self._inbox.names()]:
+            table = table.where(~F.col("batch_id").isin(delivered))
         by_period = table.withColumn("period", F.col("batch_id"))
         by_period.write.partitionBy("period").parquet(self._staged.path)
         self._inbox.create()
@@ -66,7 +73,7 @@ class Replay:
             self._run(job, [])
 
     def _run(self, job: StreamJob, periods: Sequence[int]) -> None:
-        with job.running(self.stream(), "0 seconds", partitions=self._partitions) as queries:
+        with job.running(self.stream(), NO_PAUSE, partitions=self._partitions) as queries:
 
             def catch_up() -> None:
                 for query in queries:
@@ -78,10 +85,19 @@ class Replay:
                 catch_up()
 
 
-def backfill(job: StreamJob, table: DataFrame, files_per_batch: int | None = None) -> DataFrame:
-    """Run ``job`` over all periods of ``table`` in ascending order, and return its result."""
+def backfill(
+    job: StreamJob, table: DataFrame, files_per_batch: int | None = None, resumable: bool = False
+) -> DataFrame:
+    """Run ``job`` over all periods of ``table`` in ascending order, and return its result.
+
+    A ``resumable`` backfill keeps the periods that it has delivered beside the job's checkpoint.
+    Run again, it finishes the batch that was in flight and goes on with the other periods.
+    """
     needed = [name for name in table.columns if name in ("batch_id", *job.input_columns)]
-    with Replay(table.select(needed), files_per_batch) as replay:
+    home = Folder(job.spark, f"{job.checkpoint}/backfill_{type(job).__name__}")
+    if resumable and not home.moves_atomically():
+        raise ValueError(f"a stop could leave half a period in {home.path}; use a file system")
+    with Replay(table.select(needed), files_per_batch, home if resumable else None) as replay:
         replay.feed(job, replay.periods)
     job.finish()
     return job.result()

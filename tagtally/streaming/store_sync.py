@@ -2,26 +2,43 @@
 
 from contextlib import ExitStack
 
+from tagtally.session import temporary_settings
 from tagtally.sinks.batch_table import INITIAL_BATCH
-from tagtally.sources.documents import RAW_SCHEMA, stream_documents
+from tagtally.sources.document_store import DocumentStore
+from tagtally.sources.documents import FILES_PER_BATCH, RAW_SCHEMA, stream_documents
 from tagtally.streaming.document_counts import DeveloperJob, DocumentCountJob, PublisherJob, WordJob
 from tagtally.streaming.job import Locations, await_all
 
+RESULT_COLLECTIONS = ("word_totals", "word_latest_period", "developer_totals", "publisher_totals")
 
-def sync_store(locations: Locations, collection: str) -> list[DocumentCountJob]:
-    """Count the games of ``collection`` in ``locations.store``, and return the finished jobs.
+DOCUMENTS_PER_FILE = 1_000_000
+
+
+def sync_store(
+    source: DocumentStore,
+    collection: str,
+    locations: Locations,
+    documents_per_file: int = DOCUMENTS_PER_FILE,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> list[DocumentCountJob]:
+    """Count the games of a ``collection`` into ``locations.store``; return the finished jobs.
 
     A database cursor can be neither shared nor resumed. So the collection is first copied to the
-    output location, in one parallel scan, and all three jobs stream that copy. Run again with the
+    output location, in one parallel scan, and all three jobs stream that copy. A period is
+    ``files_per_batch`` of its files, each of at most ``documents_per_file``. Run again with the
     same locations, an interrupted sync goes on from the same copy.
     """
+    spark = locations.spark
     snapshot = locations.batch_table("collection_snapshot", RAW_SCHEMA)
     if snapshot.last_batch is None:
-        snapshot.append(locations.store.raw_documents(collection), INITIAL_BATCH)
-    source = stream_documents(locations.spark, snapshot.path_of(snapshot.parts()[0]), RAW_SCHEMA)
+        file_size = {"spark.sql.files.maxRecordsPerFile": str(documents_per_file)}
+        with temporary_settings(spark, file_size):
+            snapshot.append(source.raw_documents(collection), INITIAL_BATCH)
+    copy = snapshot.path_of(snapshot.parts()[0])
+    documents = stream_documents(spark, copy, RAW_SCHEMA, files_per_batch=files_per_batch)
 
     jobs = [WordJob(locations), DeveloperJob(locations), PublisherJob(locations)]
     with ExitStack() as stack:
-        running = [stack.enter_context(job.running(source, once=True)) for job in jobs]
+        running = [stack.enter_context(job.running(documents, once=True)) for job in jobs]
         await_all([query for queries in running for query in queries])
     return jobs

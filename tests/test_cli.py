@@ -162,6 +162,24 @@ def test_sync_upserts_four_collections_and_keeps_their_other_documents(spark, co
     }
 
 
+def test_sync_takes_portions_and_writes_to_chosen_collections(spark, command, tmp_path):
+    spark.dataSource.register(FolderDatabase)
+    (tmp_path / "shop" / "games").mkdir(parents=True)
+    (tmp_path / "shop" / "games" / "0").write_text(json.dumps(dict(enumerate(GAMES))))
+    command(
+        "sync --connector folder_database --option root=@ --database shop --collection games"
+        " --result-database stats --word-totals ever --word-latest-period lately"
+        f" --documents-per-file 1 --files-per-batch 2 {LOCATIONS}"
+    )
+
+    def count_of_open(name):
+        opened = FolderDatabase({"root": str(tmp_path), "database": "stats", "collection": name})
+        opened.fields = ("tag", "count")
+        return dict(opened.read(None))["Open"]
+
+    assert (count_of_open("ever"), count_of_open("lately")) == (3, 1)
+
+
 def test_default_periods():
     assert JOBS["developers"].default_period == "5 seconds"
     for name in ("words", "publishers", "preview"):

@@ -1,6 +1,7 @@
 """Streaming jobs across crashes, restarts and different batch cuts."""
 
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -13,13 +14,14 @@ from tagtally.sinks.batch_table import BatchTable
 from tagtally.sources.documents import stream_documents
 from tagtally.sources.tables import SCHEMAS, read_table
 from tagtally.storage import Folder
+from tagtally.streaming.deduplication import DeduplicatedTotalsJob
 from tagtally.streaming.document_counts import DeveloperJob, PublisherJob, WordJob
 from tagtally.streaming.event_time import ClosedHourJob, SlidingWordCountJob
 from tagtally.streaming.heavy_pairs import HeavyPairsJob
 from tagtally.streaming.incremental import (
     CorrectedTotalsJob,
-    DeduplicatedTotalsJob,
     DeveloperProfileJob,
+    EditBurstJob,
 )
 from tagtally.streaming.landing import LandingJob
 from tagtally.streaming.monitors import (
@@ -54,6 +56,7 @@ EXPECTED = {
     CorrectedTotalsJob: streams.STREAM_CORRECTED_TOTALS_SQL,
     DeduplicatedTotalsJob: streams.STREAM_DEDUPLICATED_TOTALS_SQL,
     DeveloperProfileJob: streams.STREAM_DEVELOPER_PROFILES_SQL,
+    EditBurstJob: streams.STREAM_EDIT_BURSTS_SQL,
     DeveloperHistoryJob: streams.DEVELOPER_TAG_HISTORY_SQL,
     LeaderboardJob: streams.STREAM_WORD_LEADERBOARD_SQL,
     NewTagAlertJob: streams.STREAM_NEW_PUBLISHER_TAGS_SQL,
@@ -73,6 +76,7 @@ CRASHES = [
     (CorrectedTotalsJob, "publisher_totals"),
     (DeduplicatedTotalsJob, "tag_totals"),
     (DeveloperProfileJob, "developer_profiles"),
+    (EditBurstJob, "edit_bursts"),
     (DeveloperHistoryJob, "developer_history"),
     (LeaderboardJob, "word_leaderboards"),
     (NewTagAlertJob, "new_tag_alerts"),
@@ -187,10 +191,75 @@ def test_a_period_of_many_files_is_one_batch(
     monkeypatch.setattr(Folder, "moves_atomically", lambda _: atomic_moves)
     job = PreviewJob(locations)
     shown = backfill(job, read_table(spark, awkward_dir, "games").repartition(5))
-    assert len(job.shown.parts()) == 5
+    assert len(job.shown.log.parts()) == 5
     assert_matches_sql(shown, streams.TAG_PREVIEW_JOB_SQL, awkward_dir)
 
 
+def test_a_table_of_one_batch_refuses_a_new_checkpoint(spark, locations, tmp_path):
+    def run(name, tags):
+        write_in_order(tmp_path / name, "games", [[game(1, tags)]])
+        job = WordTotalsJob(replace(locations, checkpoint=f"{locations.checkpoint}/{name}"))
+        job.run(stream_documents(spark, f"{tmp_path}/{name}", SCHEMAS["games"]), once=True)
+
+    run("first", ["Old Old Both"])
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        run("second", ["Both"])
+    assert_rows(WordTotalsJob(locations).result(), [("Old", 2), ("Both", 1)])
+
+
+def test_a_stopped_backfill_resumes_and_takes_later_periods(
+    spark, awkward_dir, locations, crash_after_writing
+):
+    games = read_table(spark, awkward_dir, "games")
+    crash_after_writing("word_totals").update({0, 2, 3, 4})
+    with pytest.raises(StreamingQueryException, match="planned crash"):
+        backfill(WordTotalsJob(locations), games.where("batch_id < 5"), resumable=True)
+    totals = backfill(WordTotalsJob(locations), games, resumable=True)
+    assert_matches_sql(totals, counts.TAG_COUNTS_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("job_class", "expected"),
+    [(LeaderboardJob, (5, 1, "x", 2)), (DeveloperHistoryJob, (5, "d", "x", 2))],
+)
+def test_a_period_in_two_batches_has_one_snapshot(spark, locations, tmp_path, job_class, expected):
+    portions = [[game(number, ["x"], ["d"], batch_id=5)] for number in range(2)]
+    write_in_order(tmp_path / "inbox", "games", portions)
+    job = job_class(locations)
+    source = stream_documents(spark, f"{tmp_path}/inbox", SCHEMAS["games"], files_per_batch=1)
+    job.run(source, once=True)
+    assert_rows(job.result(), [expected])
+
+
+@pytest.mark.parametrize("job_class", [WordJob, DeduplicatedTotalsJob])
+def test_each_document_is_read_once(spark, locations, tmp_path, job_class):
+    write_in_order(tmp_path / "inbox", "game_docs", [awkward.GAME_DOCS])
+    source = stream_documents(spark, f"{tmp_path}/inbox", SCHEMAS["game_docs"])
+    with job_class(locations).running(source, once=True) as [query]:
+        query.awaitTermination()
+        assert sum(step.numInputRows for step in query.recentProgress) == len(awkward.GAME_DOCS)
+
+
+def test_a_hand_over_that_breaks_off_between_two_files_is_completed(
+    spark, awkward_dir, locations, monkeypatch
+):
+    move, interrupted = Folder.move_to, set()
+
+    def move_then_crash(source, target):
+        move(source, target)
+        folder = Path(target.path).parent
+        if target.path.endswith(".parquet") and folder not in interrupted:
+            interrupted.add(folder)
+            raise InterruptedError("planned crash")
+
+    monkeypatch.setattr(Folder, "moves_atomically", lambda _: False)
+    monkeypatch.setattr(Folder, "move_to", move_then_crash)
+    documents = read_table(spark, awkward_dir, "game_docs")
+    job = run_despite_crashes(lambda: PublisherJob(locations), documents)
+    assert len(interrupted) == 3
+    assert_matches_sql(job.result(), EXPECTED[PublisherJob], awkward_dir)
+
+
 def test_a_small_backfill_opens_few_state_stores_and_leaves_the_session_as_it_was(
     spark, awkward_dir, locations
 ):
