@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtally.functions.lists import or_empty, value_set
+from tagtally.operators.expand import distinct_tags
 from tagtally.operators.ranking import number_rows
+from tagtally.operators.skew import HotKeys
 from tagtally.sources.tables import LISTS
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -35,18 +37,40 @@ def tag_intervals(games: DataFrame, changes: DataFrame) -> DataFrame:
     it still has it. No step puts a game's whole history into one task, and games that never
     changed are not sorted at all.
     """
-    originals = games.select("game_id", value_set("tags").alias("tags"))
-    tags_after = value_set(F.when(F.col("op") != DELETE, F.col("tags")))
-    edits = changes.select("game_id", *CHANGE_ORDER, tags_after.alias("tags")).distinct()
-    changed_games = changes.select("game_id").distinct()
+    unchanged = games.join(changes.select("game_id").distinct(), "game_id", "anti")
+    lifelong = distinct_tags(unchanged, ["game_id"]).withColumn("run_no", F.lit(1))
+    flips = _steps(games, changes, "tags").select(
+        "game_id", "version", "changed_at", F.explode(F.concat("gained", "lost")).alias("tag")
+    )
+    return _runs(flips).unionByName(lifelong, allowMissingColumns=True)
+
+
+def studio_transfers(games: DataFrame, changes: DataFrame, role: str) -> DataFrame:
+    """How often games went from one studio to another, and how many of them stayed there.
 
-    versions = edits.unionByName(
-        originals.join(changed_games, "game_id", "semi"), allowMissingColumns=True
+    A change makes a transfer from each studio that it removes to each that it adds. A game is
+    among the ``lasting_games`` if its last version has the new studio and not the old one.
+    """
+    old, new = f"from_{role}", f"to_{role}"
+    per_game = (
+        _steps(games, changes, role)
+        .withColumn(old, F.explode("lost"))
+        .withColumn(new, F.explode("gained"))
+        .groupBy("game_id", old, new)
+        .count()
     )
-    lifelong = originals.join(changed_games, "game_id", "anti").select(
-        "game_id", F.explode("tags").alias("tag"), F.lit(1).alias("run_no")
+    last = latest_changes(changes).select("game_id", value_set(role).alias("last"))
+    lasts = F.array_contains("last", F.col(new)) & ~F.array_contains("last", F.col(old))
+    hot = HotKeys.of(changes, "game_id")
+    return (
+        hot.join(per_game, last, old, new)
+        .groupBy(old, new)
+        .agg(
+            F.sum("count").alias("transfers"),
+            F.count("*").alias("games"),
+            F.count_if(lasts).alias("lasting_games"),
+        )
     )
-    return _runs(_flips(versions)).unionByName(lifelong, allowMissingColumns=True)
 
 
 def daily_totals(intervals: DataFrame) -> DataFrame:
@@ -66,16 +90,20 @@ def daily_totals(intervals: DataFrame) -> DataFrame:
     )
 
 
-def _flips(versions: DataFrame) -> DataFrame:
-    """One row for each tag that a version gains or loses."""
-    numbered = number_rows(versions, ["game_id"], CHANGE_ORDER, "version")
-    previous = numbered.select(
-        "game_id", (F.col("version") + 1).alias("version"), F.col("tags").alias("before")
+def _steps(games: DataFrame, changes: DataFrame, values: str) -> DataFrame:
+    """Each ``version`` of a changed game, with the ``values`` that it ``gained`` and ``lost``."""
+    after = value_set(F.when(F.col("op") != DELETE, F.col(values)))
+    edits = changes.select("game_id", *CHANGE_ORDER, after.alias("held")).distinct()
+    originals = games.select("game_id", value_set(values).alias("held")).join(
+        changes.select("game_id").distinct(), "game_id", "semi"
     )
+    versions = edits.unionByName(originals, allowMissingColumns=True)
+
+    numbered = number_rows(versions, ["game_id"], CHANGE_ORDER, "version")
+    previous = numbered.selectExpr("game_id", "version + 1 AS version", "held AS before")
     before = or_empty("before")
-    flipped = F.concat(F.array_except("tags", before), F.array_except(before, "tags"))
-    return numbered.join(previous, ["game_id", "version"], "left").select(
-        "game_id", "version", "changed_at", F.explode(flipped).alias("tag")
+    return numbered.join(previous, ["game_id", "version"], "left").withColumns(
+        {"gained": F.array_except("held", before), "lost": F.array_except(before, "held")}
     )
 
 

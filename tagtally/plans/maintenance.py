@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtally.operators import expand
-from tagtally.operators.changes import daily_totals, tag_intervals
+from tagtally.operators.changes import daily_totals, studio_transfers, tag_intervals
 from tagtally.operators.stored_totals import last_written, reconcile
 from tagtally.plans import sql_parts as sql
 from tagtally.plans.counts import publisher_tag_counts, tag_counts
@@ -130,3 +130,9 @@ DAILY_TAG_TOTALS_SQL = f"""
            count(*) FILTER ((added IS NULL OR added <= day) AND (removed <= day) IS NOT TRUE)
                AS games
     FROM days JOIN runs USING (tag) GROUP BY tag, day"""
+
+
+def publisher_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which publishers take over games from which others, and how many of these moves last."""
+    games, changes = (read_table(spark, data_dir, name) for name in ("games", "game_changes"))
+    return studio_transfers(games, changes, "publisher")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtally.graph.communities import communities
 from tagtally.graph.components import networks_of_studios
+from tagtally.graph.hierarchy import tag_tree
 from tagtally.graph.pagerank import pagerank
 from tagtally.graph.weighted import WeightedGraph
 from tagtally.operators.cooccurrence import shared_games
@@ -25,3 +26,8 @@ def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags divided into genre families that mostly occur together."""
     with WeightedGraph(shared_games(read_games(spark, data_dir))) as graph:
         return communities(graph).withColumnRenamed("node", "tag")
+
+
+def tag_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags arranged in a tree from broad to narrow, with the games under each branch."""
+    return tag_tree(read_games(spark, data_dir))

@@ -22,6 +22,7 @@ ROWS_FOR_ONE_GAME = {
     "game_tag_topics": 1,
     "stream_heavy_pairs": 1,
     "studio_networks": 1,
+    "tag_hierarchy": 1,
     "topic_tag_weights": 20,
 }
 
