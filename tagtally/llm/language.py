@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtally.functions.hashing import uniform
 from tagtally.llm.kernels import compression
 from tagtally.llm.kernels.resident import Resident
 from tagtally.llm.text import or_blank
 from tagtally.operators.ranking import top_per_group
-from tagtally.storage import ScratchTable
 
 UNDETERMINED = "und"
 
@@ -51,28 +51,35 @@ class LanguageModel:
         order of the rows nor on how often a text is copied. Rows without a language or without a
         letter teach nothing.
         """
-        usable = labelled.select("lang", "text", F.xxhash64("text").alias("lot")).where(
+        usable = labelled.select("lang", "text", uniform("text").alias("lot")).where(
             F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
         )
-        lots = usable.select("lang", "lot").distinct()
-        chosen = top_per_group(lots, ["lang"], ["lot"], sample_documents)
+        sizes = usable.groupBy("lang").agg(F.approx_count_distinct("lot")).take(MAX_LANGUAGES + 1)
+        if len(sizes) > MAX_LANGUAGES:
+            raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
+        if not sizes:
+            return cls({})
 
         @F.arrow_udf("binary")
         def excerpts(texts: pa.Array) -> pa.Array:
             cut = [compression.excerpt(text.as_py(), EXCERPT_BYTES) for text in texts]
             return pa.array(cut, pa.binary())
 
-        with ScratchTable(chosen) as sample:
-            if sample.where(F.col("rank") == 1).count() > MAX_LANGUAGES:
-                raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-            contents = (
-                usable.join(F.broadcast(sample), ["lang", "lot"])
-                .select("lang", F.struct("rank", excerpts("text").alias("words")).alias("excerpt"))
-                .groupBy("lang")
-                .agg(F.sort_array(F.collect_set("excerpt")).words)
-                .collect()
-            )
-        return cls({lang: b"".join(parts)[:dictionary_bytes] for lang, parts in sorted(contents)})
+        # About twice the sample passes these cutoffs, so that nothing more is shuffled or sorted.
+        cutoffs = F.map_from_arrays(
+            F.lit([lang for lang, _ in sizes]),
+            F.lit([(2 * sample_documents + 50) / size for _, size in sizes]),
+        )
+        drawn = usable.where(F.col("lot") < cutoffs[F.col("lang")])
+        sample = top_per_group(
+            drawn.select("lang", "lot", excerpts("text").alias("words")).distinct(),
+            ["lang"],
+            ["lot"],
+            sample_documents,
+        )
+        in_order = F.sort_array(F.collect_list(F.struct("lot", "words"))).words
+        contents = sorted(sample.groupBy("lang").agg(in_order).collect())
+        return cls({lang: b"".join(parts)[:dictionary_bytes] for lang, parts in contents})
 
     def identify(self, documents: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
         """Add ``lang_pred``, its ``score`` and whether it is ``rejected``, from the whole ``text``.

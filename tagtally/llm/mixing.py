@@ -25,6 +25,9 @@ MAX_COPIES = 3
 # The rows that meet in a node of the reduction tree.
 FAN_IN = 128
 
+# Rows that are equal in these columns are one unit, which is rounded as a whole.
+_UNIT = (*DOCUMENT_KEY, "source")
+
 # Adds a column ``weight`` to a table with one row for each ``source`` and its ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]
 
@@ -69,11 +72,9 @@ def plan_mix(
     Rows equal in id, text and source are decided together, as if they were one larger document.
     """
     with Workspace() as workspace:
-        units = workspace.save(
-            keyed(documents, "source", word_count("text", SPACED_WORD).alias("size"))
-            .groupBy(*DOCUMENT_KEY, "source", "size")
-            .agg(F.count("*").alias("rows"), F.sum("size").alias("words"))
-        )
+        size = word_count("text", SPACED_WORD).alias("size")
+        rows = workspace.save(keyed(documents, size, "source"))
+        units = workspace.save(rows.groupBy(*_UNIT).agg(F.sum("size").alias("words")))
         sources = workspace.save(
             units.groupBy("source").agg(
                 F.sum("words").alias("source_size"), F.count("*").alias("units")
@@ -82,15 +83,13 @@ def plan_mix(
         targets = _with_targets(workspace.save(weighting(sources)), budget, max_copies)
         rounded = _round_fractions(_leaves(units, targets, seed, fan_in), fan_in, workspace)
         copies = (F.col("whole") + F.round("fraction")).cast("int").alias("copies")
-        each_row = rounded.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-        return saved(
-            each_row.select(*DOCUMENT_KEY, "size", "source", "source_size", "target", copies)
-        )
+        decisions = rounded.select(*_UNIT, "source_size", "target", copies)
+        return saved(null_safe_join(rows, decisions, _UNIT))
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document as often as its ``plan`` says, with the repeats numbered from 0 in ``copy``."""
-    taken = plan.where(F.col("copies") > 0).select(*DOCUMENT_KEY, "source", "copies").distinct()
+    taken = plan.where(F.col("copies") > 0).select(*_UNIT, "copies").distinct()
     numbers = taken.withColumn("copy", F.sequence(F.lit(0), F.col("copies") - 1)).drop("copies")
     return attach(documents, numbers, "source").withColumn("copy", F.explode("copy"))
 
@@ -124,7 +123,7 @@ def _leaves(units: DataFrame, targets: DataFrame, seed: int, fan_in: int) -> Dat
     rated = HotKeys(rates, "origin", "units").join(
         units.withColumn("origin", origin), rates, *DOCUMENT_KEY
     )
-    lot = F.xxhash64(F.lit(seed), *DOCUMENT_KEY, "source")
+    lot = F.xxhash64(F.lit(seed), *_UNIT)
     fraction = F.col("rate") - F.floor("rate")
     return rated.select(
         *units.columns,
