@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tagtally.llm.kernels import pivotal
 from tagtally.llm.text import DOCUMENT_KEY, SPACED_WORD, attach, keyed, word_count
 from tagtally.operators.ranking import number_rows
-from tagtally.operators.skew import HotKeys
+from tagtally.operators.skew import HotKeys, null_safe_join
 from tagtally.storage import Workspace, saved
 
 MAX_COPIES = 3
