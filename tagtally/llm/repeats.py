@@ -100,12 +100,15 @@ def _search(documents: DataFrame, segments: DataFrame, length: int) -> DataFrame
     wanted = segments.groupBy(*DOCUMENT_KEY).agg(
         F.collect_list(F.struct("segment", "anchor", "parts", "start", "windows")).alias("wanted")
     )
-    cut = F.substring(utf8("text"), F.col("start") + 1, F.col("windows") + length - 1)
+    stops = F.transform("wanted", lambda segment: segment.start + segment.windows + length - 1)
+    pieces = _pieces(utf8("text"), F.col("wanted.start"), stops)
     part = F.pmod(F.xxhash64("segment"), "parts")
     return (
         attach(documents.select("doc_id", "text"), wanted)
-        .select("text", F.inline("wanted"))
-        .select("segment", "anchor", "parts", part.alias("part"), cut.alias("bytes"))
+        .where(F.isnotnull("wanted"))
+        .select(F.inline(F.arrays_zip("wanted", pieces)).alias("found", "bytes"))
+        .select("found.*", "bytes")
+        .select("segment", "anchor", "parts", part.alias("part"), "bytes")
         .repartition("anchor", "part")
         .sortWithinPartitions("anchor", "part")
         .mapInArrow(
@@ -131,8 +134,16 @@ def _longest_spans(spans: DataFrame) -> DataFrame:
 
 def _without(data: Column, spans: Column) -> Column:
     """The bytes of ``data`` outside the sorted ``spans``."""
-    starts = F.array_prepend(spans.stop, 0)
-    stops = F.array_append(spans.start, F.length(data))
-    gaps = F.zip_with(starts, stops, lambda start, stop: F.substring(data, start + 1, stop - start))
+    starts, stops = F.array_prepend(spans.stop, 0), F.array_append(spans.start, F.length(data))
     # The casts leave the bytes as they are, also where they are not valid UTF-8.
-    return F.array_join(gaps.cast("array<string>"), "").cast("binary")
+    return F.array_join(_pieces(data, starts, stops).cast("array<string>"), "").cast("binary")
+
+
+def _pieces(data: Column, starts: Column, stops: Column) -> Column:
+    """The bytes of ``data`` from each of the ``starts`` up to its stop."""
+
+    def cut(whole: Column) -> Column:
+        return F.zip_with(starts, stops, lambda a, b: F.substring(whole, a + 1, b - a))
+
+    # The lambda names the bytes, which Spark would otherwise copy anew for every piece.
+    return F.transform(F.array(data), cut)[0]
