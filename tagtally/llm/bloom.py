@@ -9,8 +9,6 @@ with built-in functions; only the finished bits leave the executors.
 import json
 import math
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,35 +39,42 @@ class _Shape:
         hashes = math.ceil(-math.log2(min(MAX_ERROR_RATE, held / max(others, 1))))
         return cls(level, math.ceil(held * hashes / math.log(2) / _WORD_BITS), hashes)
 
-    def bits(self, key: Column) -> list[tuple[Column, Column]]:
-        """The word and the bit within it, for each hash function."""
-        hashes = [F.xxhash64(F.lit(self.level), F.lit(n), key) for n in range(self.hashes)]
-        return [
-            (F.pmod(h, F.lit(self.words)).cast("int"), F.shiftrightunsigned(h, 58).cast("int"))
-            for h in hashes
-        ]
+    def functions(self) -> Column:
+        """The numbers of the hash functions."""
+        return F.sequence(F.lit(0), F.lit(self.hashes - 1))
+
+    def place(self, key: Column, function: Column) -> tuple[Column, Column]:
+        """The word, and the bit within it, that one hash ``function`` gives a key."""
+        hashed = F.xxhash64(F.lit(self.level), function, key)
+        word, bit = F.pmod(hashed, F.lit(self.words)), F.shiftrightunsigned(hashed, 58)
+        return word.cast("int"), bit.cast("int")
 
 
 class _Filter:
     """A Bloom filter of a table's ``key`` column."""
 
     def __init__(self, keys: DataFrame, shape: _Shape):
-        bits = [F.struct(w.alias("word"), b.alias("bit")) for w, b in shape.bits(F.col("key"))]
+        word, bit = shape.place(F.col("key"), F.col("function"))
         filled = (
-            keys.select(F.inline(F.array(*bits)))
+            keys.select("key", F.explode(shape.functions()).alias("function"))
+            .select(word.alias("word"), bit.alias("bit"))
             .groupBy("word")
             .agg(F.expr("bit_or(shiftleft(1L, bit))"))
         )
         words = [0] * shape.words
-        for word, value in filled.toLocalIterator():
-            words[word] = value
+        for index, value in filled.toLocalIterator():
+            words[index] = value
         self._shape = shape
         # One string crosses to the JVM, where the optimizer folds it into a constant array.
         self._words = F.from_json(F.lit(json.dumps(words)), "array<bigint>")
 
     def passes(self, key: Column) -> Column:
-        bits = self._shape.bits(key)
-        return reduce(and_, [F.bit_get(F.get(self._words, word), bit) == 1 for word, bit in bits])
+        def is_set(function: Column) -> Column:
+            word, bit = self._shape.place(key, function)
+            return F.bit_get(F.get(self._words, word), bit) == 1
+
+        # One term for each function would put as many copies of the bits into the plan.
+        return F.forall(self._shape.functions(), is_set)
 
 
 class BloomCascade:
@@ -103,6 +108,10 @@ class BloomCascade:
         return len(self._filters)
 
     def contains(self, key: Column) -> Column:
+        """Whether ``key`` is listed. The expression holds the key, and each filter, just once."""
+        return F.exists(F.array(key), self._is_listed)
+
+    def _is_listed(self, key: Column) -> Column:
         in_deeper_level = F.lit(False)
         for level in reversed(self._filters):
             in_deeper_level = level.passes(key) & ~in_deeper_level

@@ -6,29 +6,37 @@ the keys that are rules. A second one knows which rules block. The pages are jud
 lie, with no join and no shuffle, so a host that holds most of them is no burden.
 """
 
+import json
+import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtally.llm.bloom import BloomCascade
 from tagtally.llm.text import ascii_lower, or_blank
+from tagtally.storage import ScratchTable
 
 ALLOW, BLOCK = "allow", "block"
 
+# A rule takes up to five bytes of a cascade among a trillion keys, so this many fit its size bound.
+RULES_PER_PASS = 4_000_000
+
 # After the first "://": the host up to "/", "?" or "#", and then the path up to "?" or "#".
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Rules for ``judge_urls`` from triples of host, path and verdict."""
-    schema = pa.schema(dict.fromkeys(["host", "path", "verdict"], pa.string()))
-    records = [dict(zip(schema.names, rule, strict=True)) for rule in rules]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+    records = [{"host": host, "path": path, "verdict": verdict} for host, path, verdict in rules]
+    schema = "array<struct<host: string, path: string, verdict: string>>"
+    listed = F.from_json(F.lit(json.dumps(records)), schema)
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, otherwise: str = ALLOW, rules_per_pass: int = RULES_PER_PASS
+) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that fits and the ``verdict``.
 
     ``rules`` has the columns ``host``, ``path`` and ``verdict`` (allow or block). A rule fits its
@@ -39,34 +47,55 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = ALLOW) -> Da
     Hosts are compared with A to Z lower-cased. A URL that is null or lacks "://" has an empty host
     and path. Where no rule fits, ``rule`` is null and the verdict is ``otherwise``. The pages are
     read more than once, and must not change until the result has been used.
+
+    A list of more than ``rules_per_pass`` rules is applied in several passes, with the same result.
+    The pages are stored between the passes, so leave out their large columns then.
     """
     rules = _checked(rules)
-    labels, lengths = rules.agg(
-        F.max(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))
+    count, labels, lengths = rules.agg(
+        F.count("*"), F.max(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))
     ).first()
     candidates = _candidate_keys(F.col("host"), F.col("path"), labels or 1, sorted(lengths))
 
     url = or_blank("url")
-    parsed = pages.withColumns(
+    judged = pages.withColumns(
         {
             "host": ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)),
             "path": F.regexp_extract(url, _HOST_AND_PATH, 2),
+            "rule": F.lit(None).cast("string"),
+            "verdict": F.lit(otherwise),
         }
     )
-    is_rule = BloomCascade(rules, parsed.select(F.explode(candidates).alias("key")))
+    passes, stored = math.ceil(count / rules_per_pass), None
+    for number in range(passes):
+        if number:
+            previous, stored = stored, ScratchTable(judged)
+            judged = stored.rows
+            if previous:
+                previous.remove()
+        share = rules.where(F.pmod(F.hash("key"), F.lit(passes)) == number)
+        judged = _overruled(judged, share, candidates)
+    return judged
+
+
+def _overruled(judged: DataFrame, rules: DataFrame, candidates: Column) -> DataFrame:
+    """Replace the ``rule`` and ``verdict`` of each page that one of ``rules`` fits better."""
+    is_rule = BloomCascade(rules, judged.select(F.explode(candidates).alias("key")))
     blocks = BloomCascade(rules.where(F.col("verdict") == BLOCK), rules)
 
     def better(best: Column, key: Column) -> Column:
-        wins = (F.length(key) >= F.length(or_blank(best))) & is_rule.contains(key)
-        return F.when(wins, key).otherwise(best)
+        wins = is_rule.contains(key) & (_precedence(key) > _precedence(or_blank(best.rule)))
+        verdict = F.when(blocks.contains(key), BLOCK).otherwise(ALLOW)
+        return F.when(wins, F.struct(key.alias("rule"), verdict.alias("verdict"))).otherwise(best)
 
-    verdict = (
-        F.when(F.isnull("rule"), otherwise)
-        .when(blocks.contains(F.col("rule")), BLOCK)
-        .otherwise(ALLOW)
-    )
-    rule = F.aggregate(candidates, F.lit(None).cast("string"), better)
-    return parsed.withColumn("rule", rule).withColumn("verdict", verdict)
+    # The pair borrows the column that its first half then takes over.
+    paired = judged.withColumn("rule", F.aggregate(candidates, F.struct("rule", "verdict"), better))
+    return paired.withColumns({"rule": F.col("rule.rule"), "verdict": F.col("rule.verdict")})
+
+
+def _precedence(key: Column) -> Column:
+    """Orders rules by the length of their name, and then of their host."""
+    return F.array(F.length(key), F.length(F.substring_index(key, "/", 1)))
 
 
 def _checked(rules: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """All addresses here are made up for the tests."""
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tagtally.llm.bloom import BloomCascade
 from tagtally.llm.queries import URL_RULES, url_verdicts
 from tagtally.llm.sql import URL_VERDICTS_SQL
-from tagtally.llm.url_filter import judge_urls, rule_table
+from tagtally.llm.url_filter import RULES_PER_PASS, judge_urls, rule_table
 from tests.llm.corpus import assert_matches_sql, assert_no_python, table
 from tests.support import assert_rows, final_plan
 
@@ -19,13 +22,27 @@ def test_a_cascade_is_exact_over_its_universe(spark):
     assert universe.where(cascade.contains(F.col("key")) != (F.col("id") % 10 == 0)).count() == 0
 
 
+def test_a_filter_on_the_verdict_carries_the_bits_once(spark):
+    sites = spark.range(60_000).select("id", F.concat("id", F.lit(".test")).alias("host"))
+    pages = sites.select("id", F.concat(F.lit("http://www."), "host", F.lit("/a")).alias("url"))
+    rules = sites.where("id % 3 = 0").selectExpr(
+        "host", "'/' AS path", "if(id % 2 = 0, 'block', 'allow') AS verdict"
+    )
+    blocked = judge_urls(pages, rules).where("verdict = 'block'").select("id")
+    assert_rows(blocked, [(number,) for number in range(0, 60_000, 6)])
+
+    words = Counter(re.findall(r"\d{15,}", blocked._jdf.queryExecution().optimizedPlan().toString()))
+    assert len(words) > 1000 and set(words.values()) == {1}
+
+
 def test_a_cascade_beyond_its_size_bound_is_refused(spark):
     keys = spark.range(1000).toDF("key")
     with pytest.raises(ValueError, match="split the list"):
         BloomCascade(keys, keys, max_bytes=100)
 
 
-def test_the_longest_fitting_rule_wins_without_a_join(spark):
+@pytest.mark.parametrize("rules_per_pass", [RULES_PER_PASS, 3])
+def test_the_longest_fitting_rule_wins_without_a_join(spark, rules_per_pass):
     more = [("Ads.Test", None, "block"), ("t.org", "/", "allow"), ("t.org", "/", "block")]
     more += [("a.b", "/", "allow"), ("b", "/cd", "block"), (None, "/", "block")]
     long_host = "a." * 20_000 + "net"
@@ -50,7 +67,8 @@ def test_the_longest_fitting_rule_wins_without_a_join(spark):
     ]
     urls = [(row[0], "clash", "clash") for row in expected]
     pages = table(spark, urls, "url string, host string, rule string")
-    judged = judge_urls(pages, rule_table(spark, [*URL_RULES, *more]))
+    rules = rule_table(spark, [*URL_RULES, *more])
+    judged = judge_urls(pages, rules, rules_per_pass=rules_per_pass)
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), expected)
     assert_no_python(judged)
     assert "Join" not in final_plan(judged) and "Exchange" not in final_plan(judged)
