@@ -7,7 +7,8 @@ the next. So neighbouring diagonals are merged into spans, and each span is then
 the template's words. Only votes are shuffled, and their groups never reach beyond one document.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tagtally.llm.license_templates import TEMPLATES, Template
 from tagtally.llm.text import DOCUMENT_KEY, keyed, words
+from tagtally.storage import saved
 
 # The lengths of the runs of words that vote. A template uses the longest that fits into it.
 GRAM_WORDS = (1, 2, 4)
@@ -22,7 +24,7 @@ GRAM_WORDS = (1, 2, 4)
 # The most words that may be added or missing at one place in a notice.
 MAX_DRIFT = 8
 
-# The templates are broadcast, which takes up to about 25 times the bytes of their texts.
+# The templates of a pass are broadcast, which takes up to about 25 times the bytes of their texts.
 MAX_TEMPLATE_BYTES = 8 << 20
 
 _MATCH_KEY = (*DOCUMENT_KEY, "template")
@@ -35,7 +37,32 @@ def license_spans(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     ``start`` and ``stop`` in words from 0, and its ``score``: the words that line up, as a share
     of the longer of span and template. Case (A to Z) and punctuation are ignored. Null and empty
     texts have no spans, templates without words match nothing, and equal rows give one result.
+
+    The documents are read once for every ``MAX_TEMPLATE_BYTES`` of templates.
     """
+    *earlier, last = _portions(templates)
+    # Storing the spans of a pass lets its broadcasts go before the next pass makes its own.
+    found = [saved(_scan(documents, portion)) for portion in earlier]
+    return reduce(DataFrame.union, found, _scan(documents, last))
+
+
+def _portions(templates: Sequence[Template]) -> list[dict[int, Template]]:
+    """The templates by their index, in at least one portion, each small enough to broadcast."""
+    portions, room = [{}], MAX_TEMPLATE_BYTES
+    for index, template in enumerate(templates):
+        size = len(template.text.encode())
+        if size > MAX_TEMPLATE_BYTES:
+            raise ValueError(f"template {index} has {size} bytes; scan for it in parts")
+        if size > room:
+            portions.append({})
+            room = MAX_TEMPLATE_BYTES
+        portions[-1][index] = template
+        room -= size
+    return portions
+
+
+def _scan(documents: DataFrame, templates: Mapping[int, Template]) -> DataFrame:
+    """Vote, merge and verify, for one portion of the templates."""
     catalog = _catalog(documents.sparkSession, templates)
     sizes = sorted(row.size for row in catalog.select("size").distinct().collect())
     index = (
@@ -56,16 +83,15 @@ def license_spans(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     return _verified(spans.join(F.broadcast(catalog), "template"))
 
 
-def _catalog(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+def _catalog(spark: SparkSession, templates: Mapping[int, Template]) -> DataFrame:
     """Each template's ``words``, the ``size`` of its grams and the ``drift`` that it tolerates."""
-    if sum(len(template.text.encode()) for template in templates) > MAX_TEMPLATE_BYTES:
-        raise ValueError(f"templates may hold {MAX_TEMPLATE_BYTES} bytes; scan for them in parts")
+    listed = templates.values()
     table = pa.table(
         {
-            "template": pa.array(range(len(templates)), pa.int32()),
-            "label": pa.array([template.label for template in templates], pa.string()),
-            "text": pa.array([template.text for template in templates], pa.string()),
-            "min_score": pa.array([template.min_score for template in templates], pa.float64()),
+            "template": pa.array(list(templates), pa.int32()),
+            "label": pa.array([template.label for template in listed], pa.string()),
+            "text": pa.array([template.text for template in listed], pa.string()),
+            "min_score": pa.array([template.min_score for template in listed], pa.float64()),
         }
     )
     length = F.size("words")

@@ -71,6 +71,15 @@ def test_no_documents_or_no_templates_give_no_spans(spark):
     assert license_spans(table(spark, [(1, "MIT License")]), []).count() == 0
 
 
+def test_templates_beyond_one_broadcast_give_the_same_spans_in_several_passes(spark, monkeypatch):
+    documents = table(spark, [(n, f"{prose(n, 5)} {one.text}") for n, one in enumerate(NOTICES)])
+    in_one_pass = license_spans(documents).collect()
+    assert {span.label for span in in_one_pass} == {notice.label for notice in NOTICES}
+
+    monkeypatch.setattr(licenses, "MAX_TEMPLATE_BYTES", 1000)
+    assert_rows(license_spans(documents), [tuple(span) for span in in_one_pass])
+
+
 def test_templates_too_large_to_broadcast_are_refused(spark, monkeypatch):
     monkeypatch.setattr(licenses, "MAX_TEMPLATE_BYTES", 10)
     with pytest.raises(ValueError, match="in parts"):
