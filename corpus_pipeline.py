@@ -3,8 +3,13 @@
 Each stage is a function of (spark, docs, sf_dir), where ``docs`` is all that the stage before kept
 and ``sf_dir`` is the folder of the corpus's tables. All stages but the last return the columns of
 ``documents``; any other columns are dropped. An empty table stays empty.
+
+    spark-submit corpus_pipeline.py --data /data/corpus --output /data/tokens
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,9 @@ from tagtally.llm.language import LanguageModel
 from tagtally.llm.mixing import apply_mix, plan_mix
 from tagtally.llm.queries import SOURCE_WEIGHTS, tokenize_and_audit
 from tagtally.llm.tables import DOCUMENT_COLUMNS, read_documents, read_table
-from tagtally.storage import ScratchTable
+from tagtally.llm.token_files import require_empty
+from tagtally.session import build_session
+from tagtally.storage import ScratchTable, remove_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +49,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return apply_mix(docs.select(*DOCUMENT_COLUMNS), plan).select(*DOCUMENT_COLUMNS)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write every row, repeats too, to token files; return each one's place and checksum there."""
-    return tokenize_and_audit(docs)
+    return tokenize_and_audit(docs, output)
 
 
 STAGES = [
@@ -56,12 +65,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    The token files go to the new or empty folder ``output``, or else to a scratch folder.
+    """
+    if output:
+        require_empty(spark, output)
     docs, previous = read_documents(spark, sf_dir), None
     for _, stage in STAGES:
-        table = ScratchTable(stage(spark, docs, sf_dir))
+        options = {"output": output} if stage is write_token_ids else {}
+        table = ScratchTable(stage(spark, docs, sf_dir, **options))
         if previous:
             previous.remove()
         docs, previous = table.rows, table
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into files of token ids.")
+    parser.add_argument("--data", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="new or empty folder for the token files")
+    options = parser.parse_args(arguments)
+    try:
+        written = run(build_session("corpus pipeline"), options.data, options.output)
+        documents, tokens = written.agg(F.count("*"), F.sum("n_tokens")).first()
+        print(f"{documents} documents and {tokens or 0} tokens in {options.output}")
+    finally:
+        remove_scratch()
+
+
+if __name__ == "__main__":
+    main()

@@ -32,6 +32,12 @@ def load_encoder(name: str, by_word: bool = False, folder: str | None = None) ->
     return Encoder(path.read_text(encoding="utf-8"), by_word)
 
 
+def require_empty(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless a data set could be written to ``path``."""
+    if Folder(spark, path).names():
+        raise FileExistsError(f"{path} is not empty")
+
+
 def write_token_files(
     documents: DataFrame, path: str, encoder: Encoder, end_id: int, shard_ids: int = SHARD_IDS
 ) -> None:
@@ -42,9 +48,8 @@ def write_token_files(
     written, in the order of their texts' hashes. An empty table gives an empty manifest.
     """
     spark = documents.sparkSession
+    require_empty(spark, path)
     folder = Folder(spark, path)
-    if folder.names():
-        raise FileExistsError(f"{path} is not empty")
     folder.create()
 
     # The last key lets even a mass of equal rows be cut into several ranges.

@@ -5,8 +5,10 @@ import pytest
 
 import corpus_pipeline
 from tagtally.llm.tables import DOCUMENT_COLUMNS
+from tagtally.llm.token_files import read_token_files
 from tagtally.storage import saved
 from tests.llm.corpus import edited, stored_rows, table
+from tests.support import assert_rows
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -21,7 +23,7 @@ def write_corpus(spark, small_dir, tmp_path):
     return write
 
 
-def test_each_stage_removes_what_was_planted_for_it(spark, small_dir, write_corpus):
+def test_each_stage_removes_what_was_planted_for_it(spark, small_dir, write_corpus, tmp_path):
     rows = stored_rows(small_dir, "documents", *DOCUMENT_COLUMNS)
     english = sorted({word for row in rows if row[2] == "en" for word in row[1].split()})
     clean = [" ".join(english[start::70]) for start in range(4)]
@@ -54,7 +56,17 @@ def test_each_stage_removes_what_was_planted_for_it(spark, small_dir, write_corp
     assert kept["source_mix"].keys() < kept["decontamination"].keys()
     assert set(kept["source_mix"].values()) == {1, 2, 3}
     assert kept["token_ids"] == kept["source_mix"]
-    assert set(corpus_pipeline.run(spark, data_dir).collect()) == set(docs.collect())
+
+    output = str(tmp_path / "tokens")
+    assert set(corpus_pipeline.run(spark, data_dir, output).collect()) == set(docs.collect())
+    places = [tuple(row) for row in docs.select("doc_id", "start").collect()]
+    assert_rows(read_token_files(spark, output).select("doc_id", "start"), places)
+
+
+def test_an_output_folder_in_use_is_refused_before_any_work(spark, tmp_path):
+    (tmp_path / "earlier.ids").touch()
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, str(tmp_path / "no tables"), str(tmp_path))
 
 
 def test_an_empty_corpus_passes_all_stages(spark, write_corpus):
