@@ -16,6 +16,7 @@ from tagtally.functions.lists import has_value, value_set
 from tagtally.models.matrices import column_sums, vector_of, vector_sum
 from tagtally.operators import kernels
 from tagtally.operators.ranking import number_rows, top_per_group
+from tagtally.operators.skew import HotKeys
 from tagtally.storage import Workspace, saved
 
 GENRES = 20
@@ -96,13 +97,17 @@ class _Blocks:
         self._needs = workspace.save(
             self.games.select("block", F.explode("tags").alias("tag")).distinct()
         )
+        self._hot = HotKeys.of(self._needs, "tag")
+
+    def parts(self, counts: DataFrame) -> DataFrame:
+        """Each block's part of the model. A tag that most blocks need is served by many tasks."""
+        return self._hot.join(self._needs, counts.select("tag", "vector"), "block")
 
     def apply(self, kernel: Callable, counts: DataFrame, totals: list, key: str) -> DataFrame:
         """Run ``kernel`` on each block and its part of the model, for a ``vector`` per ``key``."""
-        parts = self._needs.join(counts.select("tag", "vector"), "tag")
         return (
             self.games.groupBy("block")
-            .cogroup(parts.groupBy("block"))
+            .cogroup(self.parts(counts).groupBy("block"))
             .applyInArrow(
                 lambda games, part: kernel(games, part, totals), f"{key}, vector array<double>"
             )

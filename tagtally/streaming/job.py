@@ -25,6 +25,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark would otherwise keep every shuffle partition of a cached batch, and write a file for each.
+BATCH_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 # On a local disk, Spark's default checkpoint writer starts several processes for each file.
 LOCAL_CHECKPOINT_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -147,7 +150,7 @@ class StreamJob(ABC):
                 query.stop()
 
     def _settings(self, partitions: int | None) -> dict[str, str]:
-        settings = unless_set(self.spark, STATE_SETTINGS)
+        settings = unless_set(self.spark, STATE_SETTINGS | BATCH_SETTINGS)
         if Folder(self.spark, self.checkpoint).is_local():
             settings |= unless_set(self.spark, LOCAL_CHECKPOINT_SETTINGS)
         if partitions:

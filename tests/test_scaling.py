@@ -8,13 +8,17 @@ from pyspark import SparkContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tagtally.models import topics
 from tagtally.operators.counts import pair_counts
 from tagtally.operators.documents import decode
 from tagtally.operators.ranking import number_rows
 from tagtally.operators.skew import HotKeys, broadcast_if_small, with_group_stats
 from tagtally.plans import counts, documents, expansions, rankings
 from tagtally.session import temporary_settings
+from tagtally.sources.documents import RAW_SCHEMA, stream_documents
 from tagtally.sources.tables import read_game_docs, read_games
+from tagtally.storage import Workspace
+from tagtally.streaming.document_counts import WordJob
 from tests.support import assert_rows, final_plan, tuples
 
 
@@ -114,6 +118,27 @@ def test_a_join_on_hot_keys_equals_a_plain_one_and_spreads_the_hottest(spark, sk
         assert largest_task_share(plain) > 0.5 and largest_task_share(split) < 0.3
 
 
+def test_a_tag_that_every_block_of_the_genre_model_needs_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(topics, "BLOCK_GAMES", 1)
+    games = spark.range(10_000).selectExpr("id AS game_id", "array('Indie') AS tags")
+    counts = spark.range(1).selectExpr("'Indie' AS tag", "array(1.0) AS vector")
+    with large_data_plans(spark), Workspace() as workspace:
+        blocks = topics._Blocks(games, workspace)
+        parts = blocks.parts(counts)
+        assert_rows(parts.select("block"), tuples(blocks.games[["block"]].distinct().toArrow()))
+        assert largest_task_share(parts) < 0.4
+
+
+def test_a_small_batch_is_not_written_as_a_file_per_shuffle_partition(
+    spark, small_dir, tmp_path, locations
+):
+    read_game_docs(spark, small_dir).write.parquet(f"{tmp_path}/inbox")
+    job = WordJob(locations)
+    job.run(stream_documents(spark, f"{tmp_path}/inbox", RAW_SCHEMA), once=True)
+    assert job.latest.read().count() > 100
+    assert len(job.latest.read().inputFiles()) == 1
+
+
 def test_only_measured_small_rows_are_broadcast(spark, skewed):
     keys = spark.range(100).toDF("key")
     with large_data_plans(spark):
