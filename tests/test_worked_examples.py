@@ -277,3 +277,34 @@ def test_a_migration_recovers_fields_and_can_be_repeated(spark, tmp_path):
                 (5, 0, ["7"], None, None, True),
             ],
         )
+
+
+def test_a_game_is_late_once_an_earlier_period_has_passed_its_hour_by_the_grace(run):
+    crawls = [(0, 10), (0, 2), (0, None), (3, 10), (3, 9.99), (3, 8.5), (3, 3), (4, None), (7, 6.5)]
+    games = [
+        game(number, [], batch_id=period, crawled_at=None if hours is None else at(hours))
+        for number, (period, hours) in enumerate(crawls)
+    ]
+    graces = (0, 1, 3, 6, 12, 24, 48, 96)
+    dated = {0: 2, 3: 4, 7: 1}
+    late = {(3, 0): 3, (3, 1): 2, (3, 3): 1, (3, 6): 1, (7, 0): 1, (7, 1): 1, (7, 3): 1}
+    assert_rows(
+        run("late_arrival_report", games=games),
+        [
+            (period, grace, count, late.get((period, grace), 0))
+            for period, count in dated.items()
+            for grace in graces
+        ],
+    )
+
+
+def test_a_document_is_new_with_its_first_whole_delivery(run):
+    documents = [
+        *[(1, 0, "{}"), (1, 0, "{}"), (1, 2, '{"tags": {}}')],
+        *[(2, 0, '{"tags": ["cut'), (2, 2, '{"tags": ["cut"]}'), (2, 2, "")],
+        *[(3, 2, "[]"), (3, 5, None)],
+    ]
+    assert_rows(
+        run("redelivery_report", game_docs=documents),
+        [(0, 3, 1, 1, 1), (2, 4, 1, 1, 2), (5, 1, 0, 0, 1)],
+    )
