@@ -50,12 +50,7 @@ def find_contamination(
             ],
         )
         phrases = workspace.save(windows.select("phrase").distinct())
-        occurrences = (
-            candidates.join(broadcast_if_small(phrases, BROADCAST_BYTES), "phrase", "left_semi")
-            .groupBy(*DOCUMENT_KEY, "phrase")
-            .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-        )
-        return saved(_by_document(workspace.save(occurrences), windows))
+        return saved(_by_document(workspace.save(_occurrences(candidates, phrases)), windows))
 
 
 def drop_contaminated(
@@ -150,10 +145,26 @@ def _phrase(word_list: str, start: Column) -> Column:
     return F.array_join(F.slice(word_list, start + 1, "length"), " ")
 
 
+def _occurrences(candidates: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Each document's ``phrases`` that are among the benchmark's, and their ``spans``.
+
+    Grouping by phrase as well would reuse the join's partitions, which Spark then cannot split.
+    """
+    return (
+        candidates.join(broadcast_if_small(phrases, BROADCAST_BYTES), "phrase", "left_semi")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(
+            F.collect_set("phrase").alias("phrases"),
+            F.collect_set(F.struct("start", "stop")).alias("spans"),
+        )
+    )
+
+
 def _by_document(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
     """The ``spans`` and ``items`` of each document in which a phrase occurs."""
     sources = broadcast_if_small(windows.select("phrase", "item_id"), BROADCAST_BYTES)
-    items = occurrences.join(sources, "phrase").select(*DOCUMENT_KEY, "item_id")
+    quoted = occurrences.select(*DOCUMENT_KEY, F.explode("phrases").alias("phrase"))
+    items = quoted.join(sources, "phrase").select(*DOCUMENT_KEY, "item_id")
     spans = occurrences.select(*DOCUMENT_KEY, F.inline("spans"))
     gathered = (
         spans.unionByName(items.distinct(), allowMissingColumns=True)

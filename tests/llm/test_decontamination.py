@@ -9,8 +9,9 @@ from tagtally.llm.decontamination import drop_contaminated, find_contamination,
 from tagtally.llm.queries import contamination_report
 from tagtally.llm.sql import CONTAMINATION_REPORT_SQL
 from tagtally.llm.text import words
+from tagtally.session import temporary_settings
 from tests.llm.corpus import ODD_ROWS, assert_matches_sql, assert_no_python, prose, table
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 ITEMS = "item_id bigint, text string"
 
@@ -70,6 +71,22 @@ def test_repetitive_texts_and_items_of_every_length_agree_with_sql(
     assert_matches_sql(report, CONTAMINATION_REPORT_SQL, str(tmp_path))
 
 
+def test_a_passage_in_most_documents_is_split_when_nothing_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 0)
+    candidates = spark.range(30_000).selectExpr(
+        "id doc_id", "id text_hash", "0 start", "10 stop", "if(id % 3 = 0, id, 1) phrase"
+    )
+    as_for_large_tables = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with temporary_settings(spark, as_for_large_tables):
+        found = decontamination._occurrences(candidates, spark.range(3).toDF("phrase"))
+        assert "skew=true" in final_plan(found)
+        assert found.count() == 20_001
+
+
 def test_empty_tables_give_no_findings(spark):
     assert find_contamination(table(spark, ODD_ROWS), table(spark, [], ITEMS)).count() == 0
     assert find_contamination(table(spark, []), table(spark, [(1, "x")], ITEMS)).count() == 0
