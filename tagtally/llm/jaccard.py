@@ -40,7 +40,8 @@ _GROUP = ("leader", "band")
 class JaccardJoin:
     """All links of a corpus, without expanding documents that have the same set into pairs."""
 
-    # Each document's doc_id, n_shingles and class_id: the smallest doc_id with the same set.
+    # Each document's doc_id, n_shingles and class_id: the smallest doc_id with the same set. Its
+    # n_links counts the other rows that it links with, those of its own class included.
     classes: DataFrame
     # class_id, other_class_id and similarity, once for each linked pair of different sets.
     links: DataFrame
@@ -55,7 +56,11 @@ def jaccard_join(
     """
     with Workspace() as workspace:
         search = _Search(documents, scheme, chunk_sets, workspace)
-        links = search.all_links()
+        links = workspace.save(search.all_links())
+        firsts = _with_link_counts(search.sets.drop("shingles"), links).select(
+            "digest", F.col("example").alias("first"), "n_links"
+        )
+        classes = search.documents(firsts, "class_id", F.zeroifnull("n_links").alias("n_links"))
         for end in ("one", "other"):
             examples = search.sets.select(F.col("node").alias(end), "example")
             links = links.join(examples, end).withColumn(end, F.col("example")).drop("example")
@@ -64,9 +69,7 @@ def jaccard_join(
             F.greatest("one", "other").doc_id.alias("other_class_id"),
             "similarity",
         )
-        firsts = search.sets.select("digest", F.col("example").alias("first"))
-        classes = search.documents(firsts, "class_id")
-        return JaccardJoin(saved(classes.select("doc_id", "n_shingles", "class_id")), saved(links))
+        return JaccardJoin(saved(classes.drop("text_hash", "is_first")), saved(links))
 
 
 def near_duplicate_groups(
@@ -113,7 +116,7 @@ class _Search:
         self.sets = self._distinct_sets(documents)
         self._members = self._pigeonhole_join()
 
-    def documents(self, firsts: DataFrame, name: str) -> DataFrame:
+    def documents(self, firsts: DataFrame, name: str, *more: Column) -> DataFrame:
         """Every document, with the id of its ``digest``'s ``first``, or its own, as ``name``."""
         hot = HotKeys(self.sets, "digest", "copies")
         first = F.coalesce("first", _rank())
@@ -122,6 +125,7 @@ class _Search:
             F.col("size").alias("n_shingles"),
             first.doc_id.alias(name),
             (first == _rank()).alias("is_first"),
+            *more,
         )
 
     def all_links(self) -> DataFrame:
@@ -282,5 +286,17 @@ def _tiles(members: DataFrame, partners: Column) -> DataFrame:
     )
 
 
+def _with_link_counts(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``n_links``: a set's other ``copies``, and all those of the sets that it links with."""
+    ends = links.selectExpr("stack(2, one, other, other, one) AS (node, partner)")
+    reached = (
+        ends.join(sets.select(F.col("node").alias("partner"), "copies"), "partner")
+        .groupBy("node")
+        .agg(F.sum("copies").alias("reached"))
+    )
+    n_links = F.col("copies") - 1 + F.zeroifnull("reached")
+    return sets.join(reached, "node", "left").withColumn("n_links", n_links)
+
+
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

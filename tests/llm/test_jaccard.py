@@ -31,6 +31,12 @@ def brute_force_groups(rows) -> list[tuple]:
     ]
 
 
+def brute_force_link_counts(sets, percent: int = 80) -> list[int]:
+    return [
+        sum(100 * len(a & b) >= percent * len(a | b) for b in sets) - 1 if a else 0 for a in sets
+    ]
+
+
 def crowded_corpus() -> list[tuple]:
     """Large groups on both sides of the threshold, and texts that are mostly one passage."""
     draws = random.Random(0)
@@ -80,7 +86,10 @@ def test_the_join_lists_every_link_between_different_sets_once(spark, scheme):
     class_ids = {own: sets.index(own) for own in sets}
     joined = jaccard_join(table(spark, rows), scheme, chunk_sets=40)
 
-    assert_rows(joined.classes, [(n, len(own), class_ids[own]) for n, own in enumerate(sets)])
+    counts = brute_force_link_counts(sets, scheme.percent)
+    assert_rows(
+        joined.classes, [(n, len(own), class_ids[own], counts[n]) for n, own in enumerate(sets)]
+    )
     assert_rows(
         joined.links,
         [
@@ -91,6 +100,15 @@ def test_the_join_lists_every_link_between_different_sets_once(spark, scheme):
     )
 
 
+def test_links_are_counted_by_row_also_for_null_and_repeated_ids(spark):
+    text = prose(0, 100)
+    rows = [(1, text), (1, text), (None, text), (1, edited(text, 1, 0)), (2, prose(1, 100))]
+    rows += ODD_ROWS
+    counts = brute_force_link_counts([shingle_set(text) for _, text in rows])
+    classes = jaccard_join(table(spark, rows)).classes
+    assert_rows(classes.select("doc_id", "n_links"), [(row[0], n) for row, n in zip(rows, counts)])
+
+
 def test_one_row_of_each_group_stays(spark):
     text, nameless = prose(0, 100), prose(1, 100)
     rows = [(3, text), (2, edited(text, 1, 0)), (2, edited(text, 1, 1)), (None, text)]
