@@ -1,9 +1,11 @@
 """Spark session set-up."""
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -46,6 +48,18 @@ def partitions_for(spark: SparkSession, full_partitions: int) -> int:
     return min(useful, shuffle_partitions(spark))
 
 
+def side_by_side(spark: SparkSession, first: Callable, *others: Callable) -> None:
+    """Run independent Spark actions at the same time. An error is raised once all have ended.
+
+    Each has the caller's job group and other local properties, and so is cancelled with it.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        first()
+    for action in running:
+        action.result()
+
+
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of the ``defaults`` for which the session has no value of its own."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -1,6 +1,7 @@
 """The three main jobs: from raw JSON documents to word, developer and publisher totals."""
 
 from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tagtally.operators.counts import pair_counts, word_counts
 from tagtally.operators.documents import decode
+from tagtally.session import side_by_side
 from tagtally.sinks.console import show_counts
 from tagtally.sources.documents import RAW_SCHEMA
 from tagtally.storage import cached
@@ -40,10 +42,6 @@ class DocumentCountJob(TwoStepJob):
     def count(self, games: DataFrame) -> DataFrame:
         """The ``count`` of each key in ``games``."""
 
-    def report(self, counts: DataFrame, batch: int) -> None:
-        """Deal with the counts of one batch."""
-        show_counts(counts, f"{self.name} counts of batch {batch}", self.preview_rows)
-
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         games = decode(source).withColumn("payload", F.when(F.col("undecodable"), F.col("payload")))
         return {f"{self.name}_periods": each_batch(games, self._condense)}
@@ -57,11 +55,17 @@ class DocumentCountJob(TwoStepJob):
 
     def _condense(self, games: DataFrame, batch: int) -> None:
         with cached(games), cached(self.count(games)) as counts:
-            self.pass_on(counts, batch)
-            self.report(counts, batch)
-            flagged = games.where("undecodable")
-            if not flagged.isEmpty():
-                self.undecodable.append(flagged, batch)
+            # The preview fills both caches, so the writes do not race to parse the same documents.
+            show_counts(counts, f"{self.name} counts of batch {batch}", self.preview_rows)
+            side_by_side(
+                self.spark,
+                partial(self.pass_on, counts, batch),
+                partial(self._record, games.where("undecodable"), batch),
+            )
+
+    def _record(self, flagged: DataFrame, batch: int) -> None:
+        if not flagged.isEmpty():
+            self.undecodable.append(flagged, batch)
 
 
 class WordJob(DocumentCountJob):
@@ -78,9 +82,9 @@ class WordJob(DocumentCountJob):
     def count(self, games: DataFrame) -> DataFrame:
         return word_counts(games)
 
-    def report(self, counts: DataFrame, batch: int) -> None:
-        self.latest.upsert(counts, batch)
-        super().report(counts, batch)
+    def pass_on(self, rows: DataFrame, batch: int) -> None:
+        hand_over = partial(super().pass_on, rows, batch)
+        side_by_side(self.spark, hand_over, partial(self.latest.upsert, rows, batch))
 
     def result(self) -> DataFrame:
         latest = self.latest.read().withColumnRenamed("count", "period_count")
