@@ -33,7 +33,7 @@ from tagtally.streaming.monitors import (
     NewTagAlertJob,
     PreviewJob,
 )
-from tagtally.streaming.replay import backfill
+from tagtally.streaming.replay import backfill_stored
 from tagtally.streaming.store_sync import DOCUMENTS_PER_FILE, RESULT_COLLECTIONS, sync_store
 from tagtally.streaming.totals import AllTotalsJob, WarmStartJob, WordTotalsJob
 
@@ -101,8 +101,8 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    table = spark.read.parquet(arguments.table)
-    backfill(_open_job(spark, arguments), table, resumable=bool(arguments.checkpoint))
+    job = _open_job(spark, arguments)
+    backfill_stored(job, arguments.table, resumable=bool(arguments.checkpoint))
 
 
 def _source(job: StreamJob, arguments: argparse.Namespace) -> DataFrame:

@@ -1,5 +1,6 @@
 """Backfills: running a streaming job over a stored table, period by period."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,12 +8,15 @@ from pyspark.sql import functions as F
 
 from tagtally.session import partitions_for
 from tagtally.sources.documents import stream_documents
+from tagtally.sources.tables import SCHEMAS
 from tagtally.storage import Folder, scratch_folder
-from tagtally.streaming.job import NO_PAUSE, StreamJob
+from tagtally.streaming.job import NO_PAUSE, StreamJob, await_all
 
 # Each partition of a stream opens a state store, which less of the table than this is not worth.
 MIN_PARTITION_BYTES = 32 << 20
 
+_PERIOD_FOLDER = re.compile(r"batch_id=(-?\d+)")
+
 
 class Replay:
     """Delivers a table to a stream so that each ``batch_id`` becomes one batch.
@@ -94,10 +98,49 @@ def backfill(
     Run again, it finishes the batch that was in flight and goes on with the other periods.
     """
     needed = [name for name in table.columns if name in ("batch_id", *job.input_columns)]
-    home = Folder(job.spark, f"{job.checkpoint}/backfill_{type(job).__name__}")
+    home = _home(job)
+    if (home / "in_place").exists():
+        raise ValueError(f"the backfill in {job.checkpoint} needs its table with period folders")
     if resumable and not home.moves_atomically():
         raise ValueError(f"a stop could leave half a period in {home.path}; use a file system")
     with Replay(table.select(needed), files_per_batch, home if resumable else None) as replay:
         replay.feed(job, replay.periods)
     job.finish()
     return job.result()
+
+
+def backfill_stored(job: StreamJob, path: str, resumable: bool = False) -> DataFrame:
+    """``backfill`` from the Parquet table at ``path``, without a copy if its layout allows.
+
+    A table that is partitioned by ``batch_id`` is read as it lies: the job runs once for each
+    period's folder, and its checkpoint recalls the files that it took. Nothing is moved, so such a
+    backfill can always be resumed, also in an object store. Files that were added to a period
+    since are then taken too, so those already taken must not be rewritten under new names.
+    """
+    spark, table, home = job.spark, Folder(job.spark, path), _home(job)
+    folders = [_PERIOD_FOLDER.fullmatch(name) for name in table.names() if name[0] not in "_."]
+    # A checkpoint that knows copies of the files would take the files themselves for new ones.
+    if not folders or not all(folders) or (home / "inbox").exists():
+        return backfill(job, spark.read.parquet(path), resumable=resumable)
+
+    (home / "in_place").create()
+    partitions = partitions_for(spark, table.usage().bytes // MIN_PARTITION_BYTES)
+    for folder in sorted(folders, key=lambda match: int(match[1])):
+        # Only for a path with a pattern does the stream read ``batch_id`` from the folder's name.
+        period = stream_documents(
+            spark,
+            f"{table.path}/{{{folder[0]}}}",
+            SCHEMAS[job.input_table],
+            files_per_batch=None,
+            recursiveFileLookup="false",
+            basePath=table.path,
+        )
+        with job.running(period, once=True, partitions=partitions) as queries:
+            await_all(queries)
+    job.finish()
+    return job.result()
+
+
+def _home(job: StreamJob) -> Folder:
+    """Where a backfill keeps what it needs to go on later."""
+    return Folder(job.spark, f"{job.checkpoint}/backfill_{type(job).__name__}")

@@ -1,5 +1,6 @@
 """Streaming jobs across crashes, restarts and different batch cuts."""
 
+import threading
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tagtally.plans import counts, streams
-from tagtally.session import SHUFFLE_PARTITIONS, temporary_settings
+from tagtally.session import SHUFFLE_PARTITIONS, side_by_side, temporary_settings
 from tagtally.sinks.batch_table import BatchTable
 from tagtally.sources.documents import stream_documents
 from tagtally.sources.tables import SCHEMAS, read_table
@@ -30,7 +31,7 @@ from tagtally.streaming.monitors import (
     NewTagAlertJob,
     PreviewJob,
 )
-from tagtally.streaming.replay import Replay, backfill
+from tagtally.streaming.replay import Replay, backfill, backfill_stored
 from tagtally.streaming.totals import AllTotalsJob, WarmStartJob, WordTotalsJob
 from tests import awkward
 from tests.support import (
@@ -218,6 +219,59 @@ def test_a_stopped_backfill_resumes_and_takes_later_periods(
     assert_matches_sql(totals, counts.TAG_COUNTS_SQL, awkward_dir)
 
 
+def test_a_partitioned_table_is_backfilled_in_place_and_resumed(
+    spark, awkward_dir, locations, crash_after_writing, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(Folder, "moves_atomically", lambda _: False)
+    games, path = read_table(spark, awkward_dir, "games"), f"{tmp_path}/games"
+    games.where("batch_id < 5").write.partitionBy("batch_id").parquet(path)
+    crash_after_writing("word_totals").update({0, 2, 3, 4})
+    with pytest.raises(StreamingQueryException, match="planned crash"):
+        backfill_stored(WordTotalsJob(locations), path, resumable=True)
+
+    games.where("batch_id >= 5").write.partitionBy("batch_id").parquet(path, "append")
+    totals = backfill_stored(WordTotalsJob(locations), path, resumable=True)
+    assert_matches_sql(totals, counts.TAG_COUNTS_SQL, awkward_dir)
+    assert not list(Path(locations.checkpoint).rglob("*.parquet"))
+    with pytest.raises(ValueError, match="period folders"):
+        backfill(WordTotalsJob(locations), games)
+
+
+def test_each_period_folder_is_one_batch_in_numeric_order(spark, locations, tmp_path):
+    games = [game(number, ["x"], batch_id=9 + number % 2) for number in range(6)]
+    table = read_table(spark, write_tables(tmp_path, games=games), "games").repartition(3)
+    table.write.partitionBy("batch_id").parquet(f"{tmp_path}/by_period")
+    job = LeaderboardJob(locations)
+    assert_rows(backfill_stored(job, f"{tmp_path}/by_period"), [(9, 1, "x", 3), (10, 1, "x", 6)])
+    assert job.boards.log.last_batch == 1
+
+
+def test_a_backfill_that_began_with_copies_counts_no_period_twice(spark, locations, tmp_path):
+    games = read_table(spark, write_tables(tmp_path, games=[game(1, ["x"])]), "games")
+    games.write.partitionBy("batch_id").parquet(f"{tmp_path}/by_period")
+    backfill(WordTotalsJob(locations), games, resumable=True)
+    totals = backfill_stored(WordTotalsJob(locations), f"{tmp_path}/by_period", resumable=True)
+    assert_rows(totals, [("x", 1)])
+
+
+def test_actions_side_by_side_overlap_inherit_properties_and_report_errors(spark):
+    context, meeting, seen = spark.sparkContext, threading.Barrier(3, timeout=30), []
+
+    def look():
+        meeting.wait()
+        seen.append(context.getLocalProperty("owner"))
+
+    def fail():
+        meeting.wait()
+        raise InterruptedError("planned crash")
+
+    context.setLocalProperty("owner", "caller")
+    with pytest.raises(InterruptedError):
+        side_by_side(spark, look, fail, look)
+    context.setLocalProperty("owner", None)
+    assert seen == ["caller", "caller"]
+
+
 @pytest.mark.parametrize(
     ("job_class", "expected"),
     [(LeaderboardJob, (5, 1, "x", 2)), (DeveloperHistoryJob, (5, "d", "x", 2))],
