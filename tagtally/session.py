@@ -53,8 +53,16 @@ def side_by_side(spark: SparkSession, first: Callable, *others: Callable) -> Non
 
     Each has the caller's job group and other local properties, and so is cancelled with it.
     """
+
+    def in_session(action: Callable) -> None:
+        # A new thread has no active session, in which Spark would look for registered data sources.
+        sessions = getattr(spark._jvm, "org.apache.spark.sql.SparkSession")
+        sessions.setActiveSession(spark._jsparkSession)
+        action()
+
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        running = [pool.submit(inheriting(in_session), action) for action in others]
         first()
     for action in running:
         action.result()
