@@ -15,7 +15,7 @@ from tagtally.functions.lists import has_value, value_set
 from tagtally.operators import kernels
 from tagtally.operators.counts import games_per_pair
 from tagtally.operators.ranking import number_rows, top_per_group
-from tagtally.operators.skew import HotKeys
+from tagtally.operators.skew import HotKeys, broadcast_if_small
 from tagtally.storage import Workspace, saved
 
 # More orders and larger blocks find better neighbours, at a proportional cost.
@@ -28,17 +28,33 @@ PLACING_TAGS = 4
 # Within a block, a studio is a projection of all its tags onto this many dimensions.
 PROJECTION_WIDTH = 4096
 
+# A studio of at most this many tags takes them along to its blocks, and is scored there.
+LISTED_TAGS = 2048
+
+# One task projects about this many pairs of a studio and a tag.
+TASK_PAIRS = 200_000
+
 
 def _candidates(
-    items: DataFrame, count: int, placed_by: str, n: int, block_items: int
+    items: DataFrame,
+    count: int,
+    placed_by: str,
+    n: int,
+    block_items: int,
+    details: DataFrame | None = None,
 ) -> DataFrame:
-    """Each of ``count`` items with the best ``other`` ones that any ``order`` puts in its block."""
+    """Each of ``count`` items with the best ``other`` ones that any ``order`` puts in its block.
+
+    The ``details`` of each item are added after the sorting, which does not need them.
+    """
     item_type = items.schema["item"].dataType.simpleString()
     # The last block also takes the remainder.
     block = F.expr(f"least((number - 1) div {block_items}, {max(count // block_items - 1, 0)})")
+    numbered = number_rows(items, ["order"], [placed_by, "item"], "number")
+    if details is not None:
+        numbered = numbered.drop(placed_by).join(details, "item")
     return (
-        number_rows(items, ["order"], [placed_by, "item"], "number")
-        .groupBy("order", block)
+        numbered.groupBy("order", block)
         .applyInArrow(
             lambda rows: kernels.best_in_block(rows, n),
             f"item {item_type}, other {item_type}, similarity double",
@@ -78,24 +94,34 @@ def nearest_studios(
 
     A large studio's tags would not fit into one row. So the search adds each tag, with a random
     sign, to one of ``width`` dimensions, which keeps dot products on average. The candidates are
-    then scored on the tags themselves, so every similarity is exact.
+    then scored on the tags themselves, so every similarity is exact: within their block, or by a
+    join if one of the two has too many tags to list.
     """
     with Workspace() as workspace:
         counts = workspace.save(games_per_pair(games, role).toDF("name", "tag", "games"))
         studios = workspace.save(_projected_studios(counts, orders, width))
-        items = studios.select("*", F.posexplode("places").alias("order", "place")).drop("places")
-        candidates = _candidates(items, studios.count(), "place", n, block_items)
-        named = _full_cosines(candidates, counts).select(
+        items = studios.select("item", F.posexplode("places").alias("order", "place"))
+        candidates = workspace.save(
+            _candidates(items, studios.count(), "place", n, block_items, studios.drop("places"))
+        ).withColumnRenamed("similarity", "product")
+        unscored = candidates.where(F.isnull("product")).drop("product")
+        joined = _joined_products(unscored, counts, workspace)
+        products = candidates.where("product > 0").union(joined)
+        cosine = F.col("product") / (F.col("item.length") * F.col("other.length"))
+        named = products.select(
             F.col("item.name").alias(role),
             F.col("other.name").alias("competitor"),
-            F.least("similarity", F.lit(1.0)).alias("similarity"),
+            F.least(cosine, F.lit(1.0)).alias("similarity"),
         )
         best = top_per_group(named, [role], [F.desc("similarity"), "competitor"], n)
         return saved(best.select(role, "rank", "competitor", "similarity"))
 
 
 def _projected_studios(counts: DataFrame, orders: int, width: int) -> DataFrame:
-    """Each studio with its ``places`` in the orders and the projection of its unit vector."""
+    """Each studio with its ``places`` in the orders and the projection of its unit vector.
+
+    Its ``tags`` and their ``games`` are listed in full, or not at all if they are too many.
+    """
 
     def winner(race: int) -> Column:
         # Among exponential clocks, a tag comes first in proportion to its squared count.
@@ -106,6 +132,8 @@ def _projected_studios(counts: DataFrame, orders: int, width: int) -> DataFrame:
         F.array(*[winner(order * PLACING_TAGS + race) for race in range(PLACING_TAGS)])
         for order in range(orders)
     ]
+    # One shuffle serves all the aggregates and joins below.
+    counts = counts.repartition(counts.count() // TASK_PAIRS + 2, "name")
     entries = counts.select(
         "name", "games", F.xxhash64("tag").alias("feature"), F.pow("games", 2).alias("square")
     )
@@ -114,6 +142,11 @@ def _projected_studios(counts: DataFrame, orders: int, width: int) -> DataFrame:
         F.sqrt(F.sum("square")).alias("length"),
         F.array(*places).alias("places"),
     )
+    listed = (
+        counts.join(summaries.where(F.col("tags") <= LISTED_TAGS), "name", "semi")
+        .groupBy("name")
+        .agg(F.collect_list(F.struct("tag", "games")).alias("listed"))
+    )
     signed_games = F.when(F.col("feature") < 0, -F.col("games")).otherwise(F.col("games"))
     return (
         entries.groupBy("name", F.pmod("feature", F.lit(width)).alias("dimension"))
@@ -121,24 +154,29 @@ def _projected_studios(counts: DataFrame, orders: int, width: int) -> DataFrame:
         .groupBy("name")
         .agg(F.sort_array(F.collect_list(F.struct("dimension", "sum"))).alias("entries"))
         .join(summaries, "name")
+        .join(listed, "name", "left")
         .select(
             F.struct("tags", "name", "length").alias("item"),
-            F.col("entries.dimension").alias("features"),
+            F.col("entries.dimension").cast("array<int>").alias("features"),
             F.transform("entries.sum", lambda games: games / F.col("length")).alias("weights"),
+            F.coalesce("listed.tag", F.array()).alias("tags"),
+            F.coalesce("listed.games", F.array()).alias("games"),
             "places",
         )
     )
 
 
-def _full_cosines(candidates: DataFrame, counts: DataFrame) -> DataFrame:
+def _joined_products(candidates: DataFrame, counts: DataFrame, workspace: Workspace) -> DataFrame:
     """Score each candidate by looking up the narrower studio's tags among the wider one's."""
     product = F.col("narrow_games").cast("double") * F.col("wide_games")
     ends = {"narrow": F.least("item", "other")["name"], "wide": F.greatest("item", "other")["name"]}
+    names = candidates.select(F.explode(F.array("item.name", "other.name")).alias("name"))
+    counts = workspace.save(counts.join(broadcast_if_small(names.distinct()), "name", "semi"))
     narrow_counts = counts.toDF("narrow", "tag", "narrow_games")
     return (
         HotKeys.of(narrow_counts, "narrow")
         .join(narrow_counts, candidates.withColumns(ends), "tag")
         .join(counts.toDF("wide", "tag", "wide_games"), ["wide", "tag"])
         .groupBy("item", "other")
-        .agg((F.sum(product) / (F.col("item.length") * F.col("other.length"))).alias("similarity"))
+        .agg(F.sum(product).alias("product"))
     )
