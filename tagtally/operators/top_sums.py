@@ -1,9 +1,13 @@
 """The exact top tags of weighted sums of long lists, without reading the lists to their ends.
 
 An item draws on several sources, each a list of tags with values. A tag's score is the sum of its
-values, each times the item's weight for the source. This is the threshold algorithm: the lists are
-read from the top, and an item is settled once its nth best sum so far reaches what a tag could get
-from the unread rests alone. Only the other items read further.
+values, each times the item's weight for the source. The leading tags, which have the most value in
+all lists together, are summed for blocks of items at once. That settles an item if no other tag
+could reach its nth best sum.
+
+For the remaining items the other tags are searched by the threshold algorithm: the lists are read
+from the top, and an item is settled once its nth best sum so far reaches what a tag could get from
+the unread rests alone. Only the other items read further.
 """
 
 from functools import reduce
@@ -11,10 +15,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtally.operators import kernels
+from tagtally.operators.blocks import Blocks
 from tagtally.operators.ranking import number_rows, top_per_group
-from tagtally.operators.skew import HotKeys
+from tagtally.operators.skew import HotKeys, broadcast_if_small
 from tagtally.storage import Workspace, saved
 
+# The number of leading tags, and of weights in a block. They affect the cost, not the result.
+LEADING_TAGS = 1024
+BLOCK_WEIGHTS = 1 << 19
+
 # Lists are read in pages of this many tags. Each round reads so many times as far as the last.
 PAGE_TAGS = 32
 DEEPENING = 8
@@ -30,43 +40,116 @@ def top_sums(
 
     ``weights`` has a positive ``weight`` per ``item`` and ``source``, and ``lists`` a positive
     ``value`` per ``source`` and ``tag``. The pairs of ``item`` and ``tag`` in ``excluded`` are
-    never chosen. Sources that most items use, and items with very many sources, are split.
+    never chosen. Sources that most items use are split.
     """
     with Workspace() as workspace:
-        weights = workspace.save(weights)
-        ranked = workspace.save(
-            number_rows(workspace.save(lists), ["source"], [F.desc("value"), "tag"], "place")
+        weights, lists = workspace.save(weights), workspace.save(lists)
+        leading = F.broadcast(workspace.save(_leading_tags(lists)))
+        sums = workspace.save(_leading_sums(weights, lists, leading, n, excluded, workspace))
+        scores = (
+            sums.select("item", F.inline(F.arrays_zip("columns", "scores")).alias("column", "sum"))
+            .where("sum > 0")
+            .join(leading, "column")
+            .select("item", "tag", F.round("sum", _DECIMALS).alias("score"))
         )
-        reader = _Reader(weights, ranked, workspace)
 
-        unsettled, pages, contenders = weights, 1, []
-        while True:
-            sums, ceilings = reader.read(unsettled, pages)
+        # A tag that only ties with the nth best can still take its place.
+        floor = F.greatest(F.element_at("scores", n) - 10.0**-_DECIMALS, F.lit(0.0))
+        floors = sums.where(floor < F.col("unread")).select("item", floor.alias("floor"))
+        if not floors.isEmpty():
+            floors = broadcast_if_small(floors)
+            weights = workspace.save(weights.join(floors, "item", "semi"))
+            others = lists.join(leading, "tag", "anti").join(weights, "source", "semi")
             if excluded is not None:
-                sums = sums.join(excluded, ["item", "tag"], "anti")
-            sums = workspace.save(sums)
-            nth = top_per_group(sums, ["item"], [F.desc("least")], n).where(F.col("rank") == n)
-            items = workspace.save(
-                ceilings.join(nth.selectExpr("item", "least AS bar"), "item", "left").fillna(0.0)
-            )
-            can_reach_bar = F.round(F.col("unread") + F.col("lead") - F.col("bar"), _DECIMALS) >= 0
-            settled = reader.hot_items.join(sums, items.where("bar >= unread"), "tag")
-            contenders.append(settled.where(can_reach_bar).select("item", "tag"))
-
-            waiting = items.where("bar < unread")
-            if waiting.isEmpty():
-                break
-            unsettled = workspace.save(
-                reader.hot_items.join(weights, waiting, "source", how="semi")
+                excluded = workspace.save(
+                    excluded.join(leading, "tag", "anti").join(floors, "item", "semi")
+                )
+            scores = scores.union(
+                _threshold_scores(weights, workspace.save(others), floors, n, excluded, workspace)
             )
-            pages *= DEEPENING
-
-        pairs = reader.hot_items.join(weights, reduce(DataFrame.union, contenders), "source")
-        scores = _exact_scores(workspace.save(pairs), ranked)
         best = top_per_group(scores, ["item"], [F.desc("score"), "tag"], n)
         return saved(best.select("item", "rank", "tag"))
 
 
+def _leading_tags(lists: DataFrame) -> DataFrame:
+    """The leading tags, each with its ``column``: its place among them in ascending order."""
+    totals = lists.groupBy("tag").agg(F.sum("value").cast("float").alias("total"))
+    return (
+        totals.orderBy(F.desc("total"), "tag")
+        .limit(LEADING_TAGS)
+        .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+        .select(F.posexplode("tags").alias("column", "tag"))
+    )
+
+
+def _leading_sums(
+    weights: DataFrame,
+    lists: DataFrame,
+    leading: DataFrame,
+    n: int,
+    excluded: DataFrame | None,
+    workspace: Workspace,
+) -> DataFrame:
+    """Each item's ``n`` best ``leading`` tags, and the most that an ``unread`` tag could score."""
+    is_leading, value = F.isnotnull("column"), F.col("value").cast("double")
+    heads = (
+        lists.join(leading, "tag", "left")
+        .groupBy("source")
+        .agg(
+            F.collect_list(F.when(is_leading, F.struct("column", value.alias("value")))),
+            F.max(F.when(is_leading, 0.0).otherwise(value)),
+        )
+        .toDF("source", "head", "rest")
+        .selectExpr("source", "head.column AS columns", "head.value AS values", "rest")
+    )
+    rows = weights.select("item", "source", "weight", F.lit(None).cast("int").alias("barred"))
+    if excluded is not None:
+        barred = excluded.join(leading, "tag").select("item", F.col("column").alias("barred"))
+        rows = rows.unionByName(barred, allowMissingColumns=True)
+
+    item_type = weights.schema["item"].dataType.simpleString()
+    schema = f"item {item_type}, columns array<int>, scores array<double>, unread double"
+    blocks = Blocks(rows, "item", F.col("source"), BLOCK_WEIGHTS, workspace, reused=False)
+    return blocks.apply(kernels.best_sums, heads, schema, LEADING_TAGS, n, _DECIMALS)
+
+
+def _threshold_scores(
+    weights: DataFrame,
+    lists: DataFrame,
+    floors: DataFrame,
+    n: int,
+    excluded: DataFrame | None,
+    workspace: Workspace,
+) -> DataFrame:
+    """The ``score`` of each tag that could be above its item's ``floor`` and among its best."""
+    ranked = workspace.save(number_rows(lists, ["source"], [F.desc("value"), "tag"], "place"))
+    reader = _Reader(weights, ranked, workspace)
+
+    unsettled, pages, contenders = weights, 1, []
+    while True:
+        sums, ceilings = reader.read(unsettled, pages)
+        if excluded is not None:
+            sums = sums.join(excluded, ["item", "tag"], "anti")
+        sums = workspace.save(sums)
+        nth = top_per_group(sums, ["item"], [F.desc("least")], n).where(F.col("rank") == n)
+        items = workspace.save(
+            ceilings.join(floors, "item")
+            .join(nth, "item", "left")
+            .select("item", "unread", F.greatest("least", "floor").alias("bar"))
+        )
+        can_reach_bar = F.round(F.col("unread") + F.col("lead") - F.col("bar"), _DECIMALS) >= 0
+        settled = reader.hot_items.join(sums, items.where("bar >= unread"), "tag")
+        contenders.append(settled.where(can_reach_bar).select("item", "tag"))
+
+        waiting = items.where("bar < unread")
+        if waiting.isEmpty():
+            break
+        unsettled = workspace.save(reader.hot_items.join(weights, waiting, "source", how="semi"))
+        pages *= DEEPENING
+
+    return _exact_scores(workspace.save(reduce(DataFrame.union, contenders)), weights, ranked)
+
+
 class _Reader:
     """Reads the tops of the ``ranked`` lists on behalf of items."""
 
@@ -104,13 +187,26 @@ class _Reader:
         return sums, limits.groupBy("item").agg(F.sum(weight * rest).alias("unread"))
 
 
-def _exact_scores(pairs: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Look up the value of each ``source`` and ``tag`` in ``pairs``, and sum per item and tag."""
-    entry = F.struct("source", "tag").alias("entry")
-    wanted = pairs.select("item", "tag", "weight", entry)
+def _exact_scores(contenders: DataFrame, weights: DataFrame, lists: DataFrame) -> DataFrame:
+    """The ``score`` of each ``item`` and ``tag`` in ``contenders``.
+
+    It needs the sources that both have. These are looked for among those of whichever has fewer.
+    """
+    per_item = weights.groupBy("item").agg(F.count("*").alias("of_item"))
+    per_tag = lists.groupBy("tag").agg(F.count("*").alias("of_tag"))
+    sized = contenders.join(per_item, "item").join(per_tag, "tag")
+    through_items = (
+        HotKeys(per_item, "item", "of_item")
+        .join(weights, sized.where("of_item <= of_tag"), "source")
+        .join(lists, ["source", "tag"])
+    )
+    through_tags = (
+        HotKeys(per_tag, "tag", "of_tag")
+        .join(lists, sized.where("of_item > of_tag"), "source")
+        .join(weights, ["item", "source"])
+    )
     return (
-        HotKeys.of(wanted, "entry")
-        .join(wanted, ranked.select(entry, "value"), "item")
+        through_items.unionByName(through_tags)
         .groupBy("item", "tag")
         .agg(F.round(F.sum(F.col("weight") * F.col("value")), _DECIMALS).alias("score"))
     )

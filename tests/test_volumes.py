@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from tagtally.operators import neighbours
+from tagtally.models.studio_tags import recommend_tags
+from tagtally.operators import neighbours, top_sums
 from tagtally.sources.tables import read_games
 from tests.support import assert_rows, game, tuples, write_tables
 from tests.test_scaling import large_data_plans
@@ -50,3 +51,13 @@ def test_studios_too_wide_to_list_get_the_same_competitors(spark, catalog, monke
     expected = tuples(neighbours.nearest_studios(catalog, "publisher").toArrow())
     monkeypatch.setattr(neighbours, "LISTED_TAGS", 51)
     assert_rows(neighbours.nearest_studios(catalog, "publisher"), expected)
+
+
+def test_recommendations_do_not_shuffle_the_votes(spark, catalog):
+    assert shuffled_rows(spark, lambda: recommend_tags(catalog, "publisher")) < 5 * PAIRS
+
+
+def test_recommendations_do_not_depend_on_which_tags_lead(spark, catalog, monkeypatch):
+    expected = tuples(recommend_tags(catalog, "publisher").toArrow())
+    monkeypatch.setattr(top_sums, "LEADING_TAGS", 8)
+    assert_rows(recommend_tags(catalog, "publisher"), expected)
