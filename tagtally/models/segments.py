@@ -4,48 +4,60 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.models.matrices import SparseMatrix, column_sums, vector_of
+from tagtally.models.matrices import column_sums, vector_of, vector_sum
+from tagtally.operators import kernels
+from tagtally.operators.blocks import Blocks
 from tagtally.operators.counts import games_per_pair
-from tagtally.operators.skew import with_group_stats
 from tagtally.storage import Workspace, saved
 
+BLOCK_STUDIOS = 32_768
 MAX_PASSES = 30
 
 # Fitting stops once a pass lowers the mean squared distance to the centres by less than this.
 SETTLED_GAIN = 0.001
 
+_SUMS_SCHEMA = "tag string, vector array<double>"
+
 
 def studio_segments(games: DataFrame, role: str, segments: int = 16) -> DataFrame:
     """Each studio that has tags, with its ``cluster``, numbered from 0.
 
     A studio is its games per tag, scaled to length 1. The centres are a table with a row per tag
     that holds the sum of each segment's members. They start on the axes of the heaviest tags, so
-    the result depends on the games alone.
+    the result depends on the games alone. The studios stay in their blocks through all passes.
     """
     with Workspace() as workspace:
-        entries = workspace.save(_unit_entries(games_per_pair(games, role), role))
-        by_studio, by_tag = SparseMatrix(entries, role, "tag"), SparseMatrix(entries, "tag", role)
+        studios = workspace.save(_unit_vectors(games_per_pair(games, role), role))
+        blocks = Blocks(studios, "name", F.explode("tags").alias("tag"), BLOCK_STUDIOS, workspace)
+        entries = studios.select(F.inline(F.arrays_zip("tags", "values")).alias("tag", "value"))
         sums = workspace.save(_heaviest_axes(entries, segments))
         sizes = squares = column_sums(sums, segments)
-        one_hot = vector_of(segments, lambda place: (place == F.col("cluster")).cast("double"))
-        members, explained = None, 0.0
+        model, explained = None, 0.0
         for _ in range(MAX_PASSES):
-            nearest = _nearest(by_studio.times(sums, segments), sizes, squares)
-            members = workspace.save(nearest.withColumn("vector", one_hot), replacing=members)
-            sums = workspace.save(by_tag.times(members, segments), replacing=sums)
-            sizes = column_sums(members, segments)
-            squares = column_sums(sums, segments, "pow(vector[{0}], 2)")
+            outdated, model, centres = model, sums, (sizes, squares)
+            parts = blocks.apply(kernels.segment_sums, model, _SUMS_SCHEMA, *centres)
+            sums = workspace.save(parts.groupBy("tag").agg(vector_sum(segments)), outdated)
+            sizes = column_sums(sums.where("tag IS NULL"), segments)
+            squares = column_sums(sums.where("tag IS NOT NULL"), segments, "pow(vector[{0}], 2)")
             before, explained = explained, (squares / np.maximum(sizes, 1)).sum()
             if explained - before <= SETTLED_GAIN * sizes.sum():
                 break
-        return saved(members.select(role, "cluster"))
+        members = blocks.apply(kernels.segment_members, model, "name string, cluster int", *centres)
+        return saved(members.toDF(role, "cluster"))
 
 
-def _unit_entries(counts: DataFrame, role: str) -> DataFrame:
-    square = F.pow("games", 2)
+def _unit_vectors(counts: DataFrame, role: str) -> DataFrame:
+    """Each studio (``name``) with its ``tags`` and their ``values``."""
     # Dividing before taking the root gives proportional counts exactly the same vector.
-    return with_group_stats(counts, [role], ["tag"], squares=F.sum(square)).select(
-        role, "tag", F.sqrt(square / F.col("squares")).alias("value")
+    values = F.transform("entries.games", lambda games: F.sqrt(F.pow(games, 2) / F.col("squares")))
+    return (
+        counts.groupBy(role)
+        .agg(
+            F.collect_list(F.struct("tag", "games")).alias("entries"),
+            F.sum(F.pow("games", 2)).alias("squares"),
+        )
+        .select(role, "entries.tag", values)
+        .toDF("name", "tags", "values")
     )
 
 
@@ -55,18 +67,3 @@ def _heaviest_axes(entries: DataFrame, segments: int) -> DataFrame:
     own_place = F.array_position(F.lit(heaviest).cast("array<string>"), F.col("tag")) - 1
     axis = vector_of(segments, lambda place: (place == own_place).cast("double"))
     return weights.select("tag", axis.alias("vector"))
-
-
-def _nearest(products: DataFrame, sizes: np.ndarray, squares: np.ndarray) -> DataFrame:
-    """Add the ``cluster`` of each studio, from its ``products`` with the segments' sums.
-
-    Distances are rounded, so that the order of summation cannot part equal studios.
-    """
-    distances = ", ".join(
-        f"round({square / size**2}D - vector[{place}] * {2 / size}D, 9)" if size else "double(null)"
-        for place, (size, square) in enumerate(zip(sizes, squares, strict=True))
-    )
-    return products.withColumn("distances", F.expr(f"array({distances})")).select(
-        products.columns[0],
-        F.expr("int(array_position(distances, array_min(distances))) - 1").alias("cluster"),
-    )

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tagtally.models.segments import studio_segments
 from tagtally.models.studio_tags import recommend_tags
 from tagtally.operators import neighbours, top_sums
 from tagtally.sources.tables import read_games
@@ -61,3 +62,7 @@ def test_recommendations_do_not_depend_on_which_tags_lead(spark, catalog, monkey
     expected = tuples(recommend_tags(catalog, "publisher").toArrow())
     monkeypatch.setattr(top_sums, "LEADING_TAGS", 8)
     assert_rows(recommend_tags(catalog, "publisher"), expected)
+
+
+def test_segments_do_not_shuffle_the_studios_in_every_pass(spark, catalog):
+    assert shuffled_rows(spark, lambda: studio_segments(catalog, "developer")) < 2 * PAIRS
