@@ -1,17 +1,20 @@
 """Tag suggestions for games, from the words of their titles and from their studios."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtally.functions.lists import has_value, value_set, with_total_marker
 from tagtally.operators.counts import games_per_tag, newest_period
-from tagtally.operators.skew import HotKeys
+from tagtally.operators.skew import light_and_heavy
 from tagtally.operators.top_sums import top_sums
-from tagtally.storage import ScratchTable, saved
+from tagtally.storage import ScratchTable, Workspace, saved
 
 # A clue is weighed as if it had also been on this many average games, so rare clues count less.
 PRIOR_GAMES = 20
 
+# The shares of this many of the commonest tags are broadcast. The others join by shuffle.
+COMMON_TAGS = 4096
+
 # Stands for a clue that every game has: that of being in the catalog.
 _CATALOG = 0
 
@@ -30,15 +33,34 @@ def _clues() -> Column:
     return F.concat(*map(hashes, sources))
 
 
+def _clue_counts(known: DataFrame, needed: DataFrame, workspace: Workspace) -> DataFrame:
+    """The ``games`` of each ``clue`` and ``tag``, and how many the clue was ``seen`` on in all.
+
+    A game's tags travel as one list. Small clues are counted only if they are ``needed``.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        pairs = rows.select("clue", F.explode(with_total_marker("tags")).alias("tag"))
+        return pairs.groupBy("clue", "tag").agg(F.count("*").alias("games"))
+
+    tag_sets = known.withColumn("tags", value_set("tags"))
+    clues = tag_sets.select("tags", F.explode(_clues()).alias("clue"))
+    light, heavy = light_and_heavy(clues, ["clue"])
+    seen = F.max("games").over(Window.partitionBy("clue"))
+    light = counted(light.join(needed.hint("shuffle_hash"), "clue", "semi"))
+    heavy = workspace.save(counted(heavy))
+    per_clue = F.broadcast(heavy.where("tag IS NULL").selectExpr("clue", "games AS seen"))
+    counts = light.withColumn("seen", seen).unionByName(heavy.join(per_clue, "clue"))
+    return workspace.save(counts.where("tag IS NOT NULL"))
+
+
 def _excesses(counts: DataFrame, shares: DataFrame) -> DataFrame:
     """Each ``clue`` and ``tag`` with the ``excess`` by which the clue raises the tag's share."""
-    per_clue = counts.where(F.col("tag").isNull()).select("clue", F.col("games").alias("seen"))
-    pairs = counts.where(F.col("tag").isNotNull())
-    with_shares = HotKeys.of(pairs, "tag").join(pairs, shares, "clue")
+    common = F.broadcast(shares.orderBy(F.desc("share"), "tag").limit(COMMON_TAGS))
     excess = (F.col("games") - F.col("seen") * F.col("share")) / (F.col("seen") + PRIOR_GAMES)
     return (
-        HotKeys.of(pairs, "clue")
-        .join(with_shares, per_clue, "tag")
+        counts.join(common, "tag")
+        .unionByName(counts.join(common, "tag", "anti").join(shares, "tag"))
         .select("clue", "tag", excess.alias("excess"))
         .where("excess > 0")
     )
@@ -55,12 +77,8 @@ def suggest_game_tags(known: DataFrame, wanted: DataFrame, n: int = 5) -> DataFr
     shares = per_tag.select("tag", (F.col("games") / F.lit(tagged_games)).alias("share"))
     clues = F.explode(F.array_append(_clues(), F.lit(_CATALOG).cast("bigint")))
     weights = wanted.select("game_id", clues, F.lit(1)).toDF("item", "source", "weight")
-    with ScratchTable(
-        known.select("tags", F.explode(_clues()).alias("clue"))
-        .select("clue", F.explode(with_total_marker(value_set("tags"))).alias("tag"))
-        .groupBy("clue", "tag")
-        .agg(F.count("*").alias("games"))
-    ) as counts:
+    with Workspace() as workspace:
+        counts = _clue_counts(known, weights.selectExpr("source AS clue").distinct(), workspace)
         lists = _excesses(counts, shares).union(shares.select(F.lit(_CATALOG), "tag", "share"))
         best = top_sums(weights, lists.toDF("source", "tag", "value"), n)
     return best.withColumnRenamed("item", "game_id")

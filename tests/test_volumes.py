@@ -4,9 +4,10 @@ import random
 
 import pytest
 
+from tagtally.models import game_tags
 from tagtally.models.segments import studio_segments
 from tagtally.models.studio_tags import recommend_tags
-from tagtally.operators import neighbours, top_sums
+from tagtally.operators import neighbours, skew, top_sums
 from tagtally.sources.tables import read_games
 from tests.support import assert_rows, game, tuples, write_tables
 from tests.test_scaling import large_data_plans
@@ -66,3 +67,15 @@ def test_recommendations_do_not_depend_on_which_tags_lead(spark, catalog, monkey
 
 def test_segments_do_not_shuffle_the_studios_in_every_pass(spark, catalog):
     assert shuffled_rows(spark, lambda: studio_segments(catalog, "developer")) < 2 * PAIRS
+
+
+def test_suggestions_do_not_shuffle_a_row_per_clue_and_tag(spark, catalog):
+    assert shuffled_rows(spark, lambda: game_tags.evaluate_game_tags(catalog)) < PAIRS
+
+
+def test_heavy_clues_and_uncommon_tags_give_the_same_suggestions(spark, catalog, monkeypatch):
+    expected = tuples(game_tags.evaluate_game_tags(catalog).toArrow())
+    monkeypatch.setattr(skew, "SIZE_BUCKETS", 12)
+    monkeypatch.setattr(skew, "TASK_ROWS", 200)
+    monkeypatch.setattr(game_tags, "COMMON_TAGS", 50)
+    assert_rows(game_tags.evaluate_game_tags(catalog), expected)
