@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtally.operators.skew import broadcast_if_small
 from tagtally.sinks.batch_table import RETENTION_SECONDS, BatchTable
 
 MAX_PARTS = 32
@@ -41,7 +42,10 @@ class AppendTable:
         return self.log.scan(parts).where(is_newest).drop("_batch")
 
     def read_newest_per(self, column: str) -> DataFrame:
-        """For each value of ``column``, the rows of the last batch that wrote any with it."""
+        """For each value of ``column``, the rows of the last batch that wrote any with it.
+
+        While the values are few, such as periods, the rows are filtered where they lie.
+        """
         rows = self.log.read()
-        newest = rows.groupBy(column).agg(F.max("_batch").alias("_batch"))
+        newest = broadcast_if_small(rows.groupBy(column).agg(F.max("_batch").alias("_batch")))
         return rows.join(newest, [column, "_batch"], "semi").select(rows.columns[:-1])

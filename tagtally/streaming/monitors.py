@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tagtally.functions.lists import with_total_marker
 from tagtally.functions.words import words_of
 from tagtally.operators import expand
-from tagtally.operators.counts import word_counts
+from tagtally.operators.counts import pair_counts, word_counts
 from tagtally.operators.ranking import top_per_group
 from tagtally.operators.skew import with_group_stats
 from tagtally.sinks.console import show_counts
@@ -20,6 +20,10 @@ from tagtally.sources.tables import LISTS
 from tagtally.storage import cached
 from tagtally.streaming.job import Locations, StreamJob, each_batch
 
+# One task of a snapshot takes about this many earlier totals, or new games.
+TASK_TOTALS = 400_000
+TASK_GAMES = 20_000
+
 
 def _label(period: Column | int | None, batch: int) -> Column:
     return F.coalesce(F.lit(period), F.lit(batch))
@@ -121,10 +125,12 @@ class DeveloperHistoryJob(StreamJob):
         arrivals, period = games.selectExpr("count(*)", "max(batch_id)").first()
         if not arrivals:
             return
+        before = self.history.read_newest(before=batch).drop("batch_id")
+        tasks = max(before.count() // TASK_TOTALS, arrivals // TASK_GAMES) + 2
+        # Rows that lie together by developer take far less room in shuffles and in files.
         snapshot = (
-            expand.pairs(games, "developer")
-            .withColumn("count", F.lit(1))
-            .unionByName(self.history.read_newest(before=batch).drop("batch_id"))
+            before.unionByName(pair_counts(games, "developer"))
+            .repartition(tasks, "developer")
             .groupBy("developer", "tag")
             .agg(F.sum("count").alias("count"))
         )

@@ -8,6 +8,7 @@ from tagtally.models import game_tags
 from tagtally.models.segments import studio_segments
 from tagtally.models.studio_tags import recommend_tags
 from tagtally.operators import neighbours, skew, top_sums
+from tagtally.sinks.append_table import AppendTable
 from tagtally.sources.tables import read_games
 from tests.support import assert_rows, game, tuples, write_tables
 from tests.test_scaling import large_data_plans
@@ -79,3 +80,11 @@ def test_heavy_clues_and_uncommon_tags_give_the_same_suggestions(spark, catalog,
     monkeypatch.setattr(skew, "TASK_ROWS", 200)
     monkeypatch.setattr(game_tags, "COMMON_TAGS", 50)
     assert_rows(game_tags.evaluate_game_tags(catalog), expected)
+
+
+def test_snapshots_are_read_without_gathering_each_period(spark, tmp_path):
+    history = AppendTable(spark, str(tmp_path), "period bigint, id bigint")
+    for batch in range(3):
+        history.append(spark.range(5000).selectExpr(f"{batch // 2} AS period", "id"), batch)
+    assert history.read_newest_per("period").count() == 10_000
+    assert shuffled_rows(spark, lambda: history.read_newest_per("period")) < 1000
