@@ -2,12 +2,10 @@
 
 The model is a table with a row per tag: how many of its games each genre accounts for. It is
 fitted by full passes of expectation maximisation. The games are dealt to blocks, and a block gets
-one copy of each tag that it needs, so the commonest tag costs no more than any other in it.
+one copy of each tag that it needs, so the commonest tag costs no more than any other in it. The
+games stay in their blocks through all passes.
 """
 
-import math
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,8 @@ from tagtally.functions.hashing import uniform
 from tagtally.functions.lists import has_value, value_set
 from tagtally.models.matrices import column_sums, vector_of, vector_sum
 from tagtally.operators import kernels
+from tagtally.operators.blocks import Blocks
 from tagtally.operators.ranking import number_rows, top_per_group
-from tagtally.operators.skew import HotKeys
 from tagtally.storage import Workspace, saved
 
 GENRES = 20
@@ -28,6 +26,9 @@ SETTLED_SHARE = 0.02
 
 LABEL_TAGS = 5
 
+_COUNTS_SCHEMA = "tag string, vector array<double>"
+_MIXTURES_SCHEMA = "game_id bigint, vector array<double>"
+
 
 class GenreModel:
     """Genres (``topic``, numbered from 0) fitted to all tags of all ``games``.
@@ -42,9 +43,10 @@ class GenreModel:
             counts = workspace.save(_random_counts(blocks.games, genres))
             totals = column_sums(counts, genres)
             for _ in range(MAX_PASSES):
-                expected = blocks.apply(kernels.genre_counts, counts, totals, "tag string")
+                model = counts.select("tag", "vector")
+                expected = blocks.apply(kernels.genre_counts, model, _COUNTS_SCHEMA, totals)
                 changes = expected.withColumn("is_new", F.lit(True)).unionByName(
-                    counts.select("tag", "vector", F.lit(False).alias("is_new"))
+                    model.withColumn("is_new", F.lit(False))
                 )
                 counts = workspace.save(_summed(changes, genres), replacing=counts)
                 totals, moved = counts.agg(vector_sum(genres), F.sum("moved")).first()
@@ -69,15 +71,14 @@ class GenreModel:
         highest = F.array_max("vector")
         place = (F.array_position("vector", highest) - 1).cast("int")
         main_topic = F.when(highest > F.array_min("vector"), place)
-        with Workspace() as workspace:
-            mixtures = _Blocks(games, workspace).apply(
-                kernels.genre_mixtures, self._counts, self._totals, "game_id bigint"
-            )
-            return saved(
-                mixtures.withColumn("main_topic", main_topic)
-                .join(F.broadcast(labels), "main_topic", "left")
-                .selectExpr("game_id", "vector AS mixture", "main_topic", "main_topic_tags")
-            )
+        # The result is read from the blocks' tables, which are much smaller than a copy of it.
+        blocks = _Blocks(games, Workspace(), reused=False)
+        return (
+            blocks.apply(kernels.genre_mixtures, self._counts, _MIXTURES_SCHEMA, self._totals)
+            .withColumn("main_topic", main_topic)
+            .join(F.broadcast(labels), "main_topic", "left")
+            .selectExpr("game_id", "vector AS mixture", "main_topic", "main_topic_tags")
+        )
 
     def _weights(self) -> DataFrame:
         totals = F.lit(self._totals).cast("array<double>")
@@ -85,33 +86,16 @@ class GenreModel:
         return self._counts.select("tag", F.posexplode(weights).alias("topic", "weight"))
 
 
-class _Blocks:
+class _Blocks(Blocks):
     """The tagged ``games`` in blocks, and the tags that each block needs."""
 
-    def __init__(self, games: DataFrame, workspace: Workspace):
+    def __init__(self, games: DataFrame, workspace: Workspace, reused: bool = True):
         tagged = workspace.save(
             games.where(has_value("tags")).select("game_id", value_set("tags").alias("tags"))
         )
-        count = max(1, math.ceil(tagged.count() / BLOCK_GAMES))
-        self.games = tagged.withColumn("block", F.pmod(F.xxhash64("game_id"), F.lit(count)))
-        self._needs = workspace.save(
-            self.games.select("block", F.explode("tags").alias("tag")).distinct()
-        )
-        self._hot = HotKeys.of(self._needs, "tag")
-
-    def parts(self, counts: DataFrame) -> DataFrame:
-        """Each block's part of the model. A tag that most blocks need is served by many tasks."""
-        return self._hot.join(self._needs, counts.select("tag", "vector"), "block")
-
-    def apply(self, kernel: Callable, counts: DataFrame, totals: list, key: str) -> DataFrame:
-        """Run ``kernel`` on each block and its part of the model, for a ``vector`` per ``key``."""
-        return (
-            self.games.groupBy("block")
-            .cogroup(self.parts(counts).groupBy("block"))
-            .applyInArrow(
-                lambda games, part: kernel(games, part, totals), f"{key}, vector array<double>"
-            )
-        )
+        needs = F.explode("tags").alias("tag")
+        super().__init__(tagged, "game_id", needs, BLOCK_GAMES, workspace, reused)
+        self.games = self.rows
 
 
 def _random_counts(games: DataFrame, genres: int) -> DataFrame:

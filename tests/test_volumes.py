@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tagtally.models import game_tags
+from tagtally.models import game_tags, topics
 from tagtally.models.segments import studio_segments
 from tagtally.models.studio_tags import recommend_tags
 from tagtally.operators import neighbours, skew, top_sums
@@ -88,3 +88,10 @@ def test_snapshots_are_read_without_gathering_each_period(spark, tmp_path):
         history.append(spark.range(5000).selectExpr(f"{batch // 2} AS period", "id"), batch)
     assert history.read_newest_per("period").count() == 10_000
     assert shuffled_rows(spark, lambda: history.read_newest_per("period")) < 1000
+
+
+def test_genres_do_not_shuffle_the_games_in_every_pass(spark, catalog, monkeypatch):
+    monkeypatch.setattr(topics, "SETTLED_SHARE", 0)
+    monkeypatch.setattr(topics, "MAX_PASSES", 6)
+    moved = shuffled_rows(spark, lambda: topics.GenreModel(catalog).game_genres(catalog))
+    assert moved < 6 * GAMES
