@@ -18,7 +18,7 @@ from tagtally.operators.ranking import number_rows, top_per_group
 from tagtally.storage import Workspace, saved
 
 GENRES = 20
-BLOCK_GAMES = 4096
+BLOCK_GAMES = 131_072
 MAX_PASSES = 20
 
 # Fitting stops once a pass moves less than this share of the tags' games to other genres.

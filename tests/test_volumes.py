@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark import SparkContext
 
 from tagtally.models import game_tags, topics
 from tagtally.models.segments import studio_segments
@@ -10,6 +11,7 @@ from tagtally.models.studio_tags import recommend_tags
 from tagtally.operators import neighbours, skew, top_sums
 from tagtally.sinks.append_table import AppendTable
 from tagtally.sources.tables import read_games
+from tagtally.storage import Workspace
 from tests.support import assert_rows, game, tuples, write_tables
 from tests.test_scaling import large_data_plans
 
@@ -95,3 +97,11 @@ def test_genres_do_not_shuffle_the_games_in_every_pass(spark, catalog, monkeypat
     monkeypatch.setattr(topics, "MAX_PASSES", 6)
     moved = shuffled_rows(spark, lambda: topics.GenreModel(catalog).game_genres(catalog))
     assert moved < 6 * GAMES
+
+
+def test_a_large_catalog_needs_few_copies_of_the_genre_model(spark, monkeypatch):
+    games = spark.range(300_000).selectExpr("id AS game_id", "array(string(id % 100)) AS tags")
+    counts = spark.range(100).selectExpr("string(id) AS tag", "array(1.0) AS vector")
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    with Workspace() as workspace:
+        assert topics._Blocks(games, workspace).parts(counts).count() <= 4 * 100
