@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tagtally.operators.skew import broadcast_if_small, null_safe_join
+from tagtally.operators.skew import broadcast_if_small, likely_matches, null_safe_join
 from tagtally.sinks.batch_table import INITIAL_BATCH, RETENTION_SECONDS, BatchTable, Part
 
 # A table is compacted when a read would have to merge this many parts.
@@ -42,8 +43,10 @@ class KeyedTable:
         self.log = BatchTable(spark, path, stored, retention)
         self.keys = list(keys)
         self._lookup_keys = list(lookup_by or keys)
-        typed_keys = [F.col(key).cast(self.log.schema[key].dataType) for key in self._lookup_keys]
-        self._hash = F.hash(*typed_keys)
+        self._typed_keys = [
+            F.col(key).cast(self.log.schema[key].dataType) for key in self._lookup_keys
+        ]
+        self._hash = F.hash(*self._typed_keys)
         self.max_parts = max_parts
         self._key_columns = [F.col(key) for key in keys]
         self._newest_values = [
@@ -93,11 +96,31 @@ class KeyedTable:
             if len(hashes) <= PUSHED_KEYS:
                 # Files of earlier versions have no hashes, and are read in full.
                 rows = rows.where(f"_hash IS NULL OR _hash IN ({', '.join(hashes) or 'NULL'})")
+                rows = null_safe_join(rows, keys, self._lookup_keys, "semi")
             else:
-                keys = broadcast_if_small(keys)
-            rows = null_safe_join(rows, keys, self._lookup_keys, "semi")
+                rows = self._matching(parts, keys)
         return _visible(self._newest_per_key(rows) if len(parts) > 1 else rows)
 
+    def _matching(self, parts: Sequence[Part], keys: DataFrame) -> DataFrame:
+        """The rows of many ``keys``. Those that a newer one replaces may be left out."""
+        rows = self.log.scan(parts)
+        is_rewritten = sum(map(self.log.size, parts[1:])) > self.log.size(parts[0])
+        if is_rewritten and any(isinstance(field.dataType, ArrayType) for field in rows.schema):
+            # Lists are costly to move, so the newest versions are found from the keys alone.
+            newest = likely_matches(rows, keys).groupBy(self._key_columns)
+            rows = likely_matches(rows, newest.agg(F.max("_batch").alias("_batch")))
+        if (small := broadcast_if_small(keys)) is not keys:
+            return null_safe_join(rows, small, self._lookup_keys, "semi")
+        # Unlike a join in which null matches null, this leaves the rows partitioned by their keys.
+        is_wanted = F.bool_or(F.isnull("_batch")).over(Window.partitionBy(*self._lookup_keys))
+        typed = keys.select(self._typed_keys)
+        return (
+            rows.unionByName(typed, allowMissingColumns=True)
+            .withColumn("_wanted", is_wanted)
+            .where("_wanted AND _batch IS NOT NULL")
+            .drop("_wanted")
+        )
+
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self._key_columns).agg(*self._newest_values)
 

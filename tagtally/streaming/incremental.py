@@ -33,6 +33,9 @@ class DeveloperProfileJob(StreamJob):
     input_columns = ("developer", "tags")
     default_period = "5 seconds"
 
+    # Without state stores, small partitions cost little and keep the merging in memory.
+    partition_bytes = 2 << 20
+
     def __init__(self, locations: Locations):
         super().__init__(locations)
         self.profiles = locations.keyed_table(
@@ -48,10 +51,13 @@ class DeveloperProfileJob(StreamJob):
         return self.profiles.read()
 
     def _merge(self, games: DataFrame, batch: int) -> None:
-        with cached(pair_counts(games, "developer")) as arrivals:
-            before = self.profiles.lookup(arrivals.select("developer").distinct(), before=batch)
+        with cached(profiles(pair_counts(games, "developer"), "developer")) as arrivals:
+            before = self.profiles.lookup(arrivals, before=batch).toDF("developer", "before")
+            # The lists are unpacked only once they are together, so they sum up in place.
             totals = (
-                arrivals.unionByName(before.select("developer", F.inline("profile")))
+                arrivals.hint("merge")
+                .join(before, "developer", "left")
+                .select("developer", F.inline(F.concat("profile", F.coalesce("before", F.array()))))
                 .groupBy("developer", "tag")
                 .agg(F.sum("count").alias("count"))
             )

@@ -46,9 +46,7 @@ class Replay:
         self._inbox.create()
         names = [name for name in self._staged.names() if name.startswith("period=")]
         self.periods = sorted(int(name.removeprefix("period=")) for name in names)
-
-        size = self._staged.usage().bytes
-        self._partitions = partitions_for(self.spark, size // MIN_PARTITION_BYTES)
+        self._size = self._staged.usage().bytes
 
     def __enter__(self) -> "Replay":
         return self
@@ -77,7 +75,8 @@ class Replay:
             self._run(job, [])
 
     def _run(self, job: StreamJob, periods: Sequence[int]) -> None:
-        with job.running(self.stream(), NO_PAUSE, partitions=self._partitions) as queries:
+        partitions = _partitions(job, self._size)
+        with job.running(self.stream(), NO_PAUSE, partitions=partitions) as queries:
 
             def catch_up() -> None:
                 for query in queries:
@@ -124,7 +123,7 @@ def backfill_stored(job: StreamJob, path: str, resumable: bool = False) -> DataF
         return backfill(job, spark.read.parquet(path), resumable=resumable)
 
     (home / "in_place").create()
-    partitions = partitions_for(spark, table.usage().bytes // MIN_PARTITION_BYTES)
+    partitions = _partitions(job, table.usage().bytes)
     for folder in sorted(folders, key=lambda match: int(match[1])):
         # Only for a path with a pattern does the stream read ``batch_id`` from the folder's name.
         period = stream_documents(
@@ -141,6 +140,11 @@ def backfill_stored(job: StreamJob, path: str, resumable: bool = False) -> DataF
     return job.result()
 
 
+def _partitions(job: StreamJob, size: int) -> int:
+    """The shuffle partitions for a backfill from a table of ``size`` bytes."""
+    return partitions_for(job.spark, size // (job.partition_bytes or MIN_PARTITION_BYTES))
+
+
 def _home(job: StreamJob) -> Folder:
     """Where a backfill keeps what it needs to go on later."""
     return Folder(job.spark, f"{job.checkpoint}/backfill_{type(job).__name__}")

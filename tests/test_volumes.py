@@ -9,10 +9,13 @@ from tagtally.models import game_tags, topics
 from tagtally.models.segments import studio_segments
 from tagtally.models.studio_tags import recommend_tags
 from tagtally.operators import neighbours, skew, top_sums
+from tagtally.plans import streams
+from tagtally.session import temporary_settings
+from tagtally.sinks import keyed_table
 from tagtally.sinks.append_table import AppendTable
 from tagtally.sources.tables import read_games
 from tagtally.storage import Workspace
-from tests.support import assert_rows, game, tuples, write_tables
+from tests.support import assert_matches_sql, assert_rows, game, tuples, write_tables
 from tests.test_scaling import large_data_plans
 
 GAMES, TAGS_PER_GAME = 1500, 30
@@ -105,3 +108,25 @@ def test_a_large_catalog_needs_few_copies_of_the_genre_model(spark, monkeypatch)
     monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
     with Workspace() as workspace:
         assert topics._Blocks(games, workspace).parts(counts).count() <= 4 * 100
+
+
+@pytest.fixture
+def many_keys(monkeypatch):
+    """Look keys up as if they were too many to name or to broadcast."""
+    monkeypatch.setattr(keyed_table, "PUSHED_KEYS", 0)
+    monkeypatch.setattr(keyed_table, "broadcast_if_small", lambda keys: keys)
+
+
+def test_a_lookup_does_not_shuffle_replaced_lists(spark, tmp_path, many_keys):
+    table = keyed_table.KeyedTable(spark, str(tmp_path), "key bigint, list array<int>", ["key"])
+    keys = spark.range(1000, numPartitions=1).selectExpr("nullif(id, 0) AS key")
+    for batch in range(8):
+        table.upsert(keys.selectExpr("key", f"array({batch}) AS list"))
+    assert_rows(table.lookup(keys), [(key or None, [7]) for key in range(1000)])
+    with temporary_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert shuffled_rows(spark, lambda: table.lookup(keys)) < 6000
+
+
+def test_profiles_of_many_developers_are_merged_exactly(spark, awkward_dir, many_keys):
+    profiles = streams.stream_developer_profiles(spark, awkward_dir)
+    assert_matches_sql(profiles, streams.STREAM_DEVELOPER_PROFILES_SQL, awkward_dir)
