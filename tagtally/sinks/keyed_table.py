@@ -85,8 +85,8 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of ``read`` whose keys occur in the rows ``wanted``, which should be cached.
 
-        A few keys cost a few pages of each file. For more, the table is scanned, but it is not
-        shuffled as long as they can be broadcast. Other keys are dropped before any merging.
+        A few keys cost a few pages of each file. For more, the table is scanned, and other keys
+        are dropped in the scan: all if the wanted ones can be broadcast, and otherwise most.
         """
         parts = self.log.parts(before)
         rows = self.log.scan(parts)
@@ -113,9 +113,9 @@ class KeyedTable:
             return null_safe_join(rows, small, self._lookup_keys, "semi")
         # Unlike a join in which null matches null, this leaves the rows partitioned by their keys.
         is_wanted = F.bool_or(F.isnull("_batch")).over(Window.partitionBy(*self._lookup_keys))
-        typed = keys.select(self._typed_keys)
         return (
-            rows.unionByName(typed, allowMissingColumns=True)
+            likely_matches(rows, keys)
+            .unionByName(keys.select(self._typed_keys), allowMissingColumns=True)
             .withColumn("_wanted", is_wanted)
             .where("_wanted AND _batch IS NOT NULL")
             .drop("_wanted")

@@ -130,3 +130,19 @@ def test_a_lookup_does_not_shuffle_replaced_lists(spark, tmp_path, many_keys):
 def test_profiles_of_many_developers_are_merged_exactly(spark, awkward_dir, many_keys):
     profiles = streams.stream_developer_profiles(spark, awkward_dir)
     assert_matches_sql(profiles, streams.STREAM_DEVELOPER_PROFILES_SQL, awkward_dir)
+
+
+def test_a_lookup_of_many_keys_does_not_shuffle_the_table(spark, tmp_path, many_keys):
+    table = keyed_table.KeyedTable(spark, str(tmp_path), "key bigint, count bigint", ["key"])
+    table.initialize(spark.range(50_000).selectExpr("nullif(id, 0) AS key", "id AS count"))
+    keys = spark.range(-10, 500).selectExpr("int(nullif(id, 0)) AS key")
+    assert_rows(table.lookup(keys.union(keys)), [(key or None, key) for key in range(500)])
+    assert shuffled_rows(spark, lambda: table.lookup(keys)) < 5000
+
+
+def test_totals_are_corrected_exactly_through_an_overfull_filter(
+    spark, awkward_dir, many_keys, monkeypatch
+):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 1)
+    totals = streams.stream_corrected_totals(spark, awkward_dir)
+    assert_matches_sql(totals, streams.STREAM_CORRECTED_TOTALS_SQL, awkward_dir)
