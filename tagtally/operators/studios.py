@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagtally.functions.lists import value_set, with_total_marker
 from tagtally.operators.ranking import top_per_group
-from tagtally.operators.skew import with_group_stats
+from tagtally.operators.skew import by_group, with_group_stats
 
 
 def _pairs_per_studio(totals: DataFrame, role: str) -> DataFrame:
@@ -78,10 +78,14 @@ def tag_concentration(totals: DataFrame, role: str) -> DataFrame:
 
 def partnerships(games: DataFrame) -> DataFrame:
     """Each developer and publisher with shared ``games``, and the ``top_tag`` of these games."""
+    links = games.withColumn("developer", F.explode(value_set("developer")))
+    links = links.withColumn("publisher", F.explode(value_set("publisher")))
+    return by_group(links, ["developer", "publisher"], _games_and_top_tag)
+
+
+def _games_and_top_tag(links: DataFrame) -> DataFrame:
     per_tag = (
-        games.withColumn("developer", F.explode(value_set("developer")))
-        .withColumn("publisher", F.explode(value_set("publisher")))
-        .withColumn("tag", F.explode(with_total_marker(value_set("tags"))))
+        links.withColumn("tag", F.explode(with_total_marker(value_set("tags"))))
         .groupBy("developer", "publisher", "tag")
         .count()
     )

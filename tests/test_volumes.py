@@ -8,8 +8,8 @@ from pyspark import SparkContext
 from tagtally.models import game_tags, topics
 from tagtally.models.segments import studio_segments
 from tagtally.models.studio_tags import recommend_tags
-from tagtally.operators import neighbours, skew, top_sums
-from tagtally.plans import streams
+from tagtally.operators import neighbours, skew, studios, top_sums
+from tagtally.plans import rankings, streams
 from tagtally.session import temporary_settings
 from tagtally.sinks import keyed_table
 from tagtally.sinks.append_table import AppendTable
@@ -146,3 +146,19 @@ def test_totals_are_corrected_exactly_through_an_overfull_filter(
     monkeypatch.setattr(skew, "FILTER_WORDS", 1)
     totals = streams.stream_corrected_totals(spark, awkward_dir)
     assert_matches_sql(totals, streams.STREAM_CORRECTED_TOTALS_SQL, awkward_dir)
+
+
+@pytest.fixture
+def tiny_tasks(monkeypatch):
+    """Make some groups of a small catalog heavy, and deal the others to many tasks."""
+    monkeypatch.setattr(skew, "TASK_ROWS", 40)
+    monkeypatch.setattr(skew, "SIZE_BUCKETS", 32)
+
+
+def test_partnerships_shuffle_games_rather_than_their_tags(spark, catalog):
+    assert shuffled_rows(spark, lambda: studios.partnerships(catalog)) < 2 * GAMES
+
+
+def test_heavy_and_light_partnerships_are_all_counted(spark, small_dir, tiny_tasks):
+    links = rankings.developer_publisher_links(spark, small_dir)
+    assert_matches_sql(links, rankings.DEVELOPER_PUBLISHER_LINKS_SQL, small_dir)
