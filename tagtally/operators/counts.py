@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tagtally.functions.lists import has_value, value_set, with_total_marker
 from tagtally.operators import expand
+from tagtally.operators.skew import by_group
 from tagtally.storage import checkpoint
 
 
@@ -71,18 +72,18 @@ def studio_rollup(games: DataFrame) -> DataFrame:
     inside_parent = F.lit(True)
     for level in levels:
         groups = with_total_marker(F.when(inside_parent, F.col(level)))
-        rows = rows.withColumn(level, F.explode(groups))
+        rows = rows.withColumn(level, groups if level == "tag" else F.explode(groups))
         inside_parent = F.col(level).isNotNull()
 
+    def counted(part: DataFrame) -> DataFrame:
+        unpacked = part.withColumn("tag", F.explode_outer("tag"))
+        return unpacked.groupBy(*levels).agg(F.sum("games").alias("games"))
+
     # This row gives a catalog without such games its grand total of 0.
     no_game = games.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("games"))
-    return (
-        rows.withColumn("games", F.lit(1))
-        .unionByName(no_game, allowMissingColumns=True)
-        .groupBy(*levels)
-        .agg(F.sum("games").alias("games"))
-        .select(sum(F.col(level).isNotNull().cast("int") for level in levels).alias("depth"), "*")
-    )
+    rows = rows.withColumn("games", F.lit(1)).unionByName(no_game, allowMissingColumns=True)
+    depth = sum(F.col(level).isNotNull().cast("int") for level in levels)
+    return by_group(rows, levels[:-1], counted).select(depth.alias("depth"), "*")
 
 
 def newest_period(games: DataFrame) -> int | None:

@@ -9,7 +9,8 @@ from tagtally.models import game_tags, topics
 from tagtally.models.segments import studio_segments
 from tagtally.models.studio_tags import recommend_tags
 from tagtally.operators import neighbours, skew, studios, top_sums
-from tagtally.plans import rankings, streams
+from tagtally.operators.counts import studio_rollup
+from tagtally.plans import counts, rankings, streams
 from tagtally.session import temporary_settings
 from tagtally.sinks import keyed_table
 from tagtally.sinks.append_table import AppendTable
@@ -162,3 +163,14 @@ def test_partnerships_shuffle_games_rather_than_their_tags(spark, catalog):
 def test_heavy_and_light_partnerships_are_all_counted(spark, small_dir, tiny_tasks):
     links = rankings.developer_publisher_links(spark, small_dir)
     assert_matches_sql(links, rankings.DEVELOPER_PUBLISHER_LINKS_SQL, small_dir)
+
+
+def test_the_rollup_gets_more_tasks_for_more_games(spark, small_dir, tiny_tasks, monkeypatch):
+    monkeypatch.setattr(skew, "SIZE_BUCKETS", 1024)
+    rollup = counts.publisher_developer_tag_rollup(spark, small_dir)
+    assert rollup.rdd.getNumPartitions() > 25
+    assert_matches_sql(rollup, counts.PUBLISHER_DEVELOPER_TAG_ROLLUP_SQL, small_dir)
+
+
+def test_the_rollup_shuffles_games_rather_than_their_tags(spark, catalog):
+    assert shuffled_rows(spark, lambda: studio_rollup(catalog)) < 5 * GAMES
