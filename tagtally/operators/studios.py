@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tagtally.functions.lists import value_set, with_total_marker
 from tagtally.operators.ranking import top_per_group
-from tagtally.operators.skew import by_group, with_group_stats
+from tagtally.operators.skew import HotKeys, by_group
+from tagtally.storage import Workspace, saved
 
 
 def _pairs_per_studio(totals: DataFrame, role: str) -> DataFrame:
@@ -37,18 +38,28 @@ def signature_tags(totals: DataFrame, role: str, n: int = 3, min_count: int = 3)
 
     Tags that the studio has fewer than ``min_count`` times are too likely to be chance.
     """
-    candidates = with_group_stats(totals, ["tag"], [role], tag_pairs=F.sum("count")).where(
-        F.col("count") >= min_count
-    )
-    # Within a studio, lift goes by this quotient. As a single division it keeps ties exact.
-    share_of_tag = F.col("count") / F.col("tag_pairs")
-    all_pairs = totals.agg(F.sum("count").cast("double")).scalar()
-    lift = F.col("count") * all_pairs / (F.col("studio_pairs").cast("double") * F.col("tag_pairs"))
-    return (
-        top_per_group(candidates, [role], [share_of_tag.desc(), "tag"], n)
-        .join(_pairs_per_studio(totals, role), role)
-        .select(role, "rank", "tag", "count", lift.alias("lift"))
-    )
+    with Workspace() as workspace:
+        # In a struct, the null tag joins like any other.
+        totals = workspace.save(totals).withColumn("key", F.struct("tag"))
+        per_tag = workspace.save(
+            totals.groupBy("tag").agg(
+                F.sum("count").alias("tag_pairs"),
+                F.count_if(F.col("count") >= min_count).alias("candidates"),
+            )
+        ).select(F.struct("tag").alias("key"), "tag_pairs", "candidates")
+        candidates = HotKeys(per_tag, "key", "candidates").join(
+            totals.where(F.col("count") >= min_count), per_tag.where("candidates > 0"), role
+        )
+        # Within a studio, lift goes by this quotient. As a single division it keeps ties exact.
+        share_of_tag = F.col("count") / F.col("tag_pairs")
+        all_pairs = per_tag.agg(F.sum("tag_pairs").cast("double")).scalar()
+        by_chance = F.col("studio_pairs").cast("double") * F.col("tag_pairs")
+        lift = F.col("count") * all_pairs / by_chance
+        return saved(
+            top_per_group(candidates, [role], [share_of_tag.desc(), "tag"], n)
+            .join(_pairs_per_studio(totals, role), role)
+            .select(role, "rank", "tag", "count", lift.alias("lift"))
+        )
 
 
 def tag_breadth(totals: DataFrame, role: str) -> DataFrame:

@@ -9,13 +9,13 @@ from tagtally.models import game_tags, topics
 from tagtally.models.segments import studio_segments
 from tagtally.models.studio_tags import recommend_tags
 from tagtally.operators import neighbours, skew, studios, top_sums
-from tagtally.operators.counts import studio_rollup
+from tagtally.operators.counts import pair_counts, studio_rollup
 from tagtally.plans import counts, rankings, streams
 from tagtally.session import temporary_settings
 from tagtally.sinks import keyed_table
 from tagtally.sinks.append_table import AppendTable
 from tagtally.sources.tables import read_games
-from tagtally.storage import Workspace
+from tagtally.storage import Workspace, saved
 from tests.support import assert_matches_sql, assert_rows, game, tuples, write_tables
 from tests.test_scaling import large_data_plans
 
@@ -174,3 +174,10 @@ def test_the_rollup_gets_more_tasks_for_more_games(spark, small_dir, tiny_tasks,
 
 def test_the_rollup_shuffles_games_rather_than_their_tags(spark, catalog):
     assert shuffled_rows(spark, lambda: studio_rollup(catalog)) < 5 * GAMES
+
+
+def test_signature_tags_compute_their_totals_once(spark, catalog):
+    totals = saved(pair_counts(catalog, "developer"))
+    dealt = totals.repartition(2, "developer")
+    moved = shuffled_rows(spark, lambda: studios.signature_tags(dealt, "developer"))
+    assert moved < 1.5 * totals.count()
