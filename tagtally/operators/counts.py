@@ -1,7 +1,8 @@
 """Counts of words, pairs and tags.
 
 Every task sums its own rows before the shuffle, so a word or a studio that is on most games
-sends one row per task to its reducer, like any other.
+sends one row per task to its reducer, like any other. Small studios would gain nothing from that,
+so their games are gathered in tasks of bounded size and counted there.
 """
 
 from collections.abc import Sequence
@@ -22,7 +23,12 @@ def word_counts(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def pair_counts(games: DataFrame, role: str, by: Sequence[str] = ()) -> DataFrame:
     """``count`` of each studio and whole ``tag``, apart for each value of the columns ``by``."""
-    return expand.pairs(games, role, by).groupBy(*by, role, "tag").count()
+    keys, studios = [*by, role], expand.studio_games(games, role, by)
+
+    def counted(part: DataFrame) -> DataFrame:
+        return expand.whole_tags(part, keys).groupBy(*keys, "tag").count()
+
+    return counted(studios) if games.isStreaming else by_group(studios, keys, counted)
 
 
 def latest_period(period_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,7 +40,13 @@ def latest_period(period_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def games_per_pair(games: DataFrame, role: str) -> DataFrame:
     """The number of ``games`` that each studio has with each ``tag``."""
-    return expand.distinct_pairs(games, role).groupBy(role, "tag").agg(F.count("*").alias("games"))
+
+    def counted(part: DataFrame) -> DataFrame:
+        pairs = expand.distinct_tags(part, [role])
+        return pairs.groupBy(role, "tag").agg(F.count("*").alias("games"))
+
+    studios = expand.distinct_studios(games, role)
+    return counted(studios) if games.isStreaming else by_group(studios, [role], counted)
 
 
 def games_per_tag(games: DataFrame) -> tuple[DataFrame, int]:

@@ -32,21 +32,32 @@ def words(games: DataFrame, keep: Sequence[str] = (), markup: Sequence[str] = MA
     return games.select(*keep, F.explode(words_of("tags", markup)).alias("tag"))
 
 
-def pairs(
+def studio_games(
     games: DataFrame, role: str, keep: Sequence[str] = (), guard: str = "developer"
 ) -> DataFrame:
-    """One row per named studio and whole ``tag`` of each game that passes ``drop_blank_games``.
-
-    The lists are bags: repeated elements pair again, and null and blank tags are kept.
-    """
+    """One row per named studio of each game that passes ``drop_blank_games``, with its ``tags``."""
     return (
         drop_blank_games(games, guard)
         .select(*keep, F.explode(role).alias(role), "tags")
         .where(F.col(role) != "")
-        .select(*keep, role, F.explode("tags").alias("tag"))
     )
 
 
+def whole_tags(games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per element of each game's tags, in column ``tag``."""
+    return games.select(*keep, F.explode("tags").alias("tag"))
+
+
+def pairs(
+    games: DataFrame, role: str, keep: Sequence[str] = (), guard: str = "developer"
+) -> DataFrame:
+    """One row per named studio and whole ``tag`` of each game that passes ``drop_blank_games``.
+
+    The lists are bags: repeated elements pair again, and null and blank tags are kept.
+    """
+    return whole_tags(studio_games(games, role, keep, guard), [*keep, role])
+
+
 def pairs_or_placeholder(games: DataFrame, role: str, keep: Sequence[str]) -> DataFrame:
     """``pairs``, plus rows with a null studio and tag, so that every game has at least one row.
 
@@ -89,7 +100,11 @@ def distinct_tags(games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return games.select(*keep, F.explode(value_set("tags")).alias("tag"))
 
 
+def distinct_studios(games: DataFrame, role: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per game and studio of its set of studios, with its ``tags``."""
+    return games.select(*keep, F.explode(value_set(role)).alias(role), "tags")
+
+
 def distinct_pairs(games: DataFrame, role: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per game, studio and ``tag``, taking the lists as sets and skipping no game."""
-    studios = games.select(*keep, F.explode(value_set(role)).alias(role), "tags")
-    return distinct_tags(studios, [*keep, role])
+    return distinct_tags(distinct_studios(games, role, keep), [*keep, role])

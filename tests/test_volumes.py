@@ -181,3 +181,12 @@ def test_signature_tags_compute_their_totals_once(spark, catalog):
     dealt = totals.repartition(2, "developer")
     moved = shuffled_rows(spark, lambda: studios.signature_tags(dealt, "developer"))
     assert moved < 1.5 * totals.count()
+
+
+def test_pairs_are_counted_without_shuffling_them(spark, catalog):
+    assert shuffled_rows(spark, lambda: pair_counts(catalog, "developer", ["batch_id"])) < 3 * GAMES
+
+
+def test_heavy_and_light_studios_are_all_counted(spark, small_dir, tiny_tasks):
+    found = counts.period_developer_counts(spark, small_dir)
+    assert_matches_sql(found, counts.PERIOD_DEVELOPER_COUNTS_SQL, small_dir)
