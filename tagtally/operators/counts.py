@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagtally.functions.lists import has_value, value_set, with_total_marker
 from tagtally.operators import expand
-from tagtally.operators.skew import by_group
+from tagtally.operators.skew import by_group, size_up
 from tagtally.storage import checkpoint
 
 
@@ -31,6 +31,19 @@ def pair_counts(games: DataFrame, role: str, by: Sequence[str] = ()) -> DataFram
     return counted(studios) if games.isStreaming else by_group(studios, keys, counted)
 
 
+def packed_pairs(games: DataFrame, role: str) -> DataFrame:
+    """The pairs as rows of a studio and ``tags``, of which each stands for ``count`` pairs.
+
+    These are fit to be shuffled by studio: a small studio has a row per game, and a large one is
+    summed up to a row per tag.
+    """
+    studios = expand.studio_games(games, role)
+    is_heavy, _ = size_up(studios, [role])
+    light = studios.where(~is_heavy).withColumn("count", F.lit(1))
+    heavy = expand.whole_tags(studios.where(is_heavy), [role]).groupBy(role, "tag").count()
+    return light.unionByName(heavy.select(role, F.array("tag").alias("tags"), "count"))
+
+
 def latest_period(period_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's last ``batch_id`` among the ``period_counts``, and its ``count`` there."""
     return period_counts.groupBy(*keys).agg(

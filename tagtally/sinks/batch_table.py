@@ -17,6 +17,8 @@ INITIAL_BATCH = -1
 # How long a replaced part stays on disk for the readers that had already opened it.
 RETENTION_SECONDS = 3600.0
 
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _PART_NAME = re.compile(r"part_(\d+)_batches_(-?\d+)_(-?\d+)_[0-9a-f]+")
 
 # Spark sets this property in the thread in which a streaming query handles its batches.
@@ -121,9 +123,7 @@ class BatchTable:
         self._remove_expired(batch)
         serial = self._parts[-1].serial + 1 if self._parts else 0
         target = self.folder.new_child(f"part_{serial:08d}_batches_{since}_{batch}")
-        writer = rows.select(*self._columns).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(target.path)
+        self._write(rows.select(*self._columns), target)
         part = Part(serial, since, batch, target.name)
         self._parts.append(part)
         self._written[part] = target
@@ -137,6 +137,9 @@ class BatchTable:
         names = sorted(filter(_PART_NAME.fullmatch, self.folder.names()))
         return [f"{self.folder.path}/{name}" for name in names if name not in needed]
 
+    def _write(self, rows: DataFrame, target: Folder) -> None:
+        rows.write.options(**WRITE_OPTIONS).parquet(target.path)
+
     def _check_writer(self) -> None:
         """Batch numbers mean something only to one checkpoint, whose query keeps its id."""
         query = self.spark.sparkContext.getLocalProperty(_QUERY_ID)

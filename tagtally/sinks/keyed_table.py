@@ -29,6 +29,8 @@ class KeyedTable:
     so that Parquet's page statistics lead a lookup to the pages that it needs.
     """
 
+    _log_type = BatchTable
+
     def __init__(
         self,
         spark: SparkSession,
@@ -40,7 +42,7 @@ class KeyedTable:
         lookup_by: Sequence[str] = (),
     ):
         stored = f"{schema}, _deleted boolean, _batch bigint, _hash int"
-        self.log = BatchTable(spark, path, stored, retention)
+        self.log = self._log_type(spark, path, stored, retention)
         self.keys = list(keys)
         self._lookup_keys = list(lookup_by or keys)
         self._typed_keys = [
@@ -92,15 +94,20 @@ class KeyedTable:
         rows = self.log.scan(parts)
         if parts:
             keys = wanted.select(self._lookup_keys)
-            hashes = [str(row[0]) for row in keys.select(self._hash).take(PUSHED_KEYS + 1)]
-            if len(hashes) <= PUSHED_KEYS:
-                # Files of earlier versions have no hashes, and are read in full.
-                rows = rows.where(f"_hash IS NULL OR _hash IN ({', '.join(hashes) or 'NULL'})")
-                rows = null_safe_join(rows, keys, self._lookup_keys, "semi")
+            if pages := self._pages_of(keys):
+                rows = null_safe_join(rows.where(pages), keys, self._lookup_keys, "semi")
             else:
                 rows = self._matching(parts, keys)
         return _visible(self._newest_per_key(rows) if len(parts) > 1 else rows)
 
+    def _pages_of(self, wanted: DataFrame) -> str | None:
+        """A condition that leads a scan to the ``wanted`` keys; none if they are too many."""
+        hashes = [str(row[0]) for row in wanted.select(self._hash).take(PUSHED_KEYS + 1)]
+        if len(hashes) > PUSHED_KEYS:
+            return None
+        # Files of earlier versions have no hashes, and are read in full.
+        return f"_hash IS NULL OR _hash IN ({', '.join(hashes) or 'NULL'})"
+
     def _matching(self, parts: Sequence[Part], keys: DataFrame) -> DataFrame:
         """The rows of many ``keys``. Those that a newer one replaces may be left out."""
         rows = self.log.scan(parts)
@@ -141,5 +148,7 @@ class KeyedTable:
         merged = self._merge(parts)
         if parts == self.log.parts():
             merged = merged.where("NOT _deleted")
-        ordered = merged.repartitionByRange("_hash", *self.keys).sortWithinPartitions("_hash")
-        self.log.replace(ordered, parts[-1].last, since=parts[0].first)
+        self.log.replace(self._arranged(merged), parts[-1].last, since=parts[0].first)
+
+    def _arranged(self, merged: DataFrame) -> DataFrame:
+        return merged.repartitionByRange("_hash", *self.keys).sortWithinPartitions("_hash")

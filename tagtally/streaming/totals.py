@@ -1,16 +1,20 @@
-"""Jobs that keep running totals of a stream of games in Spark's state and in keyed tables."""
+"""Jobs that keep running totals of a stream of games in keyed tables."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagtally.operators import expand
-from tagtally.operators.counts import word_counts
+from tagtally.operators.counts import packed_pairs, word_counts
+from tagtally.session import side_by_side
 from tagtally.sinks.batch_table import INITIAL_BATCH
+from tagtally.sinks.totals_table import BUCKET_SETTINGS, TotalsTable
 from tagtally.sources.documents import stream_documents
 from tagtally.sources.tables import LISTS
 from tagtally.storage import cached
-from tagtally.streaming.job import Locations, StreamJob, each_batch
+from tagtally.streaming.job import BATCH_SETTINGS, Locations, StreamJob, each_batch
 
 WORD_TOTALS_SCHEMA = "tag string, count bigint"
 
@@ -39,23 +43,29 @@ class WordTotalsJob(StreamJob):
 
 
 class AllTotalsJob(StreamJob):
-    """Keeps the word, developer and publisher totals from one scan and one shuffle per batch.
+    """Keeps the word, developer and publisher totals from one scan per batch.
 
-    If the job stops between two tables, the replay writes the same totals to all three again.
+    Each table is its own state: a batch adds its counts to the totals as they were before it. If
+    the job stops between two tables, the replay writes the same totals to all three again. With a
+    document store, the totals that changed are also upserted into its collections.
     """
 
     input_columns = LISTS
+    batch_settings = BATCH_SETTINGS | BUCKET_SETTINGS
 
     def __init__(self, locations: Locations):
         super().__init__(locations)
-        self.tables = {"word": locations.keyed_table("word_totals", WORD_TOTALS_SCHEMA, ["tag"])}
-        for role in expand.ROLES:
-            schema = pair_totals_schema(role)
-            self.tables[role] = locations.keyed_table(f"{role}_totals", schema, [role, "tag"])
+        layouts = {"word": (WORD_TOTALS_SCHEMA, ["tag"])}
+        layouts |= {role: (pair_totals_schema(role), [role, "tag"]) for role in expand.ROLES}
+        self.tables, self._collections = {}, {}
+        for kind, layout in layouts.items():
+            name = f"{kind}_totals"
+            self.tables[kind] = TotalsTable(self.spark, f"{locations.output}/{name}", *layout)
+            if locations.store:
+                self._collections[kind] = locations.keyed_table(name, *layout)
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        totals = expand.words_and_pairs(source).groupBy("kind", "studio", "tag").count()
-        return {"all_totals": each_batch(totals, self._save)}
+        return {"all_totals": each_batch(source.select(*self.input_columns), self._add)}
 
     def result(self) -> DataFrame:
         """The three tables stacked, told apart by ``kind``."""
@@ -66,11 +76,30 @@ class AllTotalsJob(StreamJob):
             stacked = stacked.unionByName(pairs, allowMissingColumns=True)
         return stacked.select("kind", "studio", "tag", "count")
 
-    def _save(self, changed: DataFrame, batch: int) -> None:
-        with cached(changed):
-            for kind, table in self.tables.items():
-                rows = changed.where(F.col("kind") == kind).withColumnRenamed("studio", kind)
-                table.upsert(rows, batch)
+    def _add(self, games: DataFrame, batch: int) -> None:
+        def most_pairs(role: str) -> Column:
+            return F.zeroifnull(F.sum(F.array_size(role).cast("bigint") * F.array_size("tags")))
+
+        with cached(games):
+            # This also fills the cache, so the three tables do not race to read the same games.
+            sizes = games.agg(*[most_pairs(role).alias(role) for role in expand.ROLES]).first()
+            side_by_side(
+                self.spark,
+                partial(self._add_words, games, batch),
+                *[partial(self._add_pairs, games, batch, *size) for size in sizes.asDict().items()],
+            )
+        for kind, collection in self._collections.items():
+            collection.upsert(self.tables[kind].last_changes(), batch)
+
+    def _add_words(self, games: DataFrame, batch: int) -> None:
+        with cached(word_counts(games)) as counts:
+            table, size = self.tables["word"], counts.count()
+            table.add(table.dealt(counts, size), batch, size)
+
+    def _add_pairs(self, games: DataFrame, batch: int, role: str, size: int) -> None:
+        table = self.tables[role]
+        packed = table.dealt(packed_pairs(games, role), size)
+        table.add(expand.whole_tags(packed, ["_hash", role, "count"]), batch, size)
 
 
 class WarmStartJob(StreamJob):
