@@ -15,6 +15,10 @@ from tagtally.streaming.job import NO_PAUSE, StreamJob, await_all
 # Each partition of a stream opens a state store, which less of the table than this is not worth.
 MIN_PARTITION_BYTES = 32 << 20
 
+# A row group is read by one task, and a table in order of arrival puts a period into few files.
+# With row groups this small, every core gets a share of each batch all the same.
+STAGED_ROW_GROUP_BYTES = 1 << 20
+
 _PERIOD_FOLDER = re.compile(r"batch_id=(-?\d+)")
 
 
@@ -41,8 +45,8 @@ class Replay:
 
         if delivered := [int(name.removeprefix("period_")) for name in self._inbox.names()]:
             table = table.where(~F.col("batch_id").isin(delivered))
-        by_period = table.withColumn("period", F.col("batch_id"))
-        by_period.write.partitionBy("period").parquet(self._staged.path)
+        by_period = table.withColumn("period", F.col("batch_id")).write.partitionBy("period")
+        by_period.option("parquet.block.size", STAGED_ROW_GROUP_BYTES).parquet(self._staged.path)
         self._inbox.create()
         names = [name for name in self._staged.names() if name.startswith("period=")]
         self.periods = sorted(int(name.removeprefix("period=")) for name in names)

@@ -19,6 +19,8 @@ from tagtally.sources.documents import RAW_SCHEMA, stream_documents
 from tagtally.sources.tables import read_game_docs, read_games
 from tagtally.storage import Workspace
 from tagtally.streaming.document_counts import WordJob
+from tagtally.streaming.job import each_batch
+from tagtally.streaming.replay import Replay
 from tests.support import assert_rows, final_plan, tuples
 
 
@@ -139,6 +141,19 @@ def test_a_small_batch_is_not_written_as_a_file_per_shuffle_partition(
     assert len(job.latest.read().inputFiles()) == 1
 
 
+def test_a_period_that_lies_in_one_file_is_shared_among_tasks(spark):
+    table = spark.range(200_000, numPartitions=1)
+    table = table.selectExpr("0L AS batch_id", "sha2(string(id), 256) AS payload")
+    four_cores, shares = {"spark.sql.files.minPartitionNum": "4"}, []
+    with Replay(table) as replay, temporary_settings(spark, four_cores):
+        replay.deliver(0)
+        source = replay.stream()
+        writer = each_batch(source, lambda rows, _: shares.append(largest_task_share(rows)))
+        writer.trigger(availableNow=True).start().awaitTermination()
+    [share] = shares
+    assert share < 0.5
+
+
 def test_only_measured_small_rows_are_broadcast(spark, skewed):
     keys = spark.range(100).toDF("key")
     with large_data_plans(spark):
