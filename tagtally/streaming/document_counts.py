@@ -11,9 +11,10 @@ from tagtally.operators.counts import pair_counts, word_counts
 from tagtally.operators.documents import decode
 from tagtally.session import side_by_side
 from tagtally.sinks.console import show_counts
+from tagtally.sinks.totals_table import BUCKET_SETTINGS, TotalsTable
 from tagtally.sources.documents import RAW_SCHEMA
 from tagtally.storage import cached
-from tagtally.streaming.job import Locations, each_batch
+from tagtally.streaming.job import BATCH_SETTINGS, Locations, each_batch
 from tagtally.streaming.relay import TwoStepJob
 
 
@@ -22,7 +23,7 @@ class DocumentCountJob(TwoStepJob):
 
     The first step parses each document, once. It reports the batch's own counts, records the
     documents that could not be decoded, and passes the counts on. The second step adds them to the
-    running totals in Spark's state, and upserts those that changed.
+    running totals, by default in Spark's state, and upserts those that changed.
     """
 
     input_table = "game_docs"
@@ -92,13 +93,33 @@ class WordJob(DocumentCountJob):
 
 
 class StudioJob(DocumentCountJob):
-    """Counts the whole tags of each studio in the list that the job is named for."""
+    """Counts the whole tags of each studio in the list that the job is named for.
+
+    Most pairs are keys of their own, so the totals are added up in their table, in bulk. A document
+    store cannot show them as they were before a batch, so with one they stay in Spark's state.
+    """
 
     preview_rows = 50
+    batch_settings = BATCH_SETTINGS | BUCKET_SETTINGS
+
+    def __init__(self, locations: Locations):
+        super().__init__(locations)
+        if not locations.store:
+            path = f"{locations.output}/{self.name}_totals"
+            self.totals = TotalsTable(self.spark, path, self.passed_schema, self.keys)
 
     def count(self, games: DataFrame) -> DataFrame:
         return pair_counts(games, self.name)
 
+    def accumulating(self, passed: DataFrame) -> DataStreamWriter:
+        if isinstance(self.totals, TotalsTable):
+            return each_batch(passed, self._add)
+        return super().accumulating(passed)
+
+    def _add(self, counts: DataFrame, batch: int) -> None:
+        size = counts.count()
+        self.totals.add(self.totals.dealt(counts, size), batch, size)
+
 
 class DeveloperJob(StudioJob):
     """Counts each developer's whole tags."""

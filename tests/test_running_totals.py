@@ -12,6 +12,7 @@ from tagtally.session import SHUFFLE_PARTITIONS, temporary_settings
 from tagtally.sinks import totals_table
 from tagtally.sinks.totals_table import BUCKET_SETTINGS, TotalsTable
 from tagtally.sources.tables import read_table
+from tagtally.streaming.document_counts import DeveloperJob, PublisherJob
 from tagtally.streaming.replay import backfill
 from tagtally.streaming.totals import AllTotalsJob
 from tests.support import assert_matches_sql, assert_rows
@@ -72,3 +73,14 @@ def test_all_totals_of_large_and_small_studios_need_no_state_per_key(
     totals = backfill(AllTotalsJob(locations), games.withColumn("batch_id", games.game_id % 3))
     assert_matches_sql(totals, streams.ALL_TOTALS_JOB_SQL, small_dir)
     assert not list(Path(locations.checkpoint).rglob("*.changelog"))
+
+
+@pytest.mark.parametrize(
+    ("job_class", "sql"),
+    [(DeveloperJob, streams.DEVELOPER_TAG_JOB_SQL), (PublisherJob, streams.PUBLISHER_TAG_JOB_SQL)],
+    ids=["developer", "publisher"],
+)
+def test_studio_totals_need_no_state_per_key(spark, awkward_dir, locations, job_class, sql):
+    totals = backfill(job_class(locations), read_table(spark, awkward_dir, "game_docs"))
+    assert_matches_sql(totals, sql, awkward_dir)
+    assert not list(Path(locations.checkpoint).rglob("*.changelog"))
